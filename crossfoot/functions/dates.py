@@ -87,7 +87,8 @@ def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed hours, unrounded."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double") / 3600
+    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
+    return F.rint(seconds * 1e6) / 3600e6
 
 
 def time_slot(column: ColumnOrName, width: timedelta) -> Column:

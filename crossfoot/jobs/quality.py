@@ -4,61 +4,64 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import first_label, named
-from crossfoot.functions.dates import midnight, since
+from crossfoot.functions.dates import since
 from crossfoot.functions.numbers import or_zero
 from crossfoot.operators import quality
 from crossfoot.operators.duplicates import deduplicate, dropped_duplicates
-from crossfoot.operators.outliers import group_outliers
+from crossfoot.operators.outliers import amount_baseline, outliers_against
 from crossfoot.operators.volume import daily_volume_trend
-from crossfoot.policy import CRITICAL_FIELDS, DEFAULT_AS_OF
-from crossfoot.primitives.joins import with_totals
+from crossfoot.policy import CRITICAL_FIELDS, DEFAULT_AS_OF, LOOKBACK_MONTHS, RECENT_DAYS, TREND_DAYS
 from crossfoot.primitives.rows import stack_labelled
 from crossfoot.sources.files import join_path
 from crossfoot.sources.history import DayRange, replace_days
-from crossfoot.sources.reports import write_report, write_reports
-from crossfoot.sources.scratch import scratch_path
+from crossfoot.sources.reports import write_report, write_reports, write_split
+from crossfoot.sources.scratch import scratch_path, staged
 from crossfoot.sources.tables import Tables
 
-_RECENT_DAYS, _TREND_DAYS = 1, 14
-
 
 def daily_quality_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Run the six daily data-quality rules, write each one's findings, and return a scorecard."""
+    """Run the six daily data-quality rules, write each one's findings, and return a scorecard.
+
+    Five of the rules judge only the last days' rows, so those are picked out of the ledger once.
+    """
     tables = Tables(spark, data_dir)
-    ledger = tables.ledger
+    fortnight = staged(tables.ledger_since(as_of, days=TREND_DAYS).drop("settlement_date"))
+    recent = fortnight.where(since("transaction_date", as_of, days=RECENT_DAYS))
+    baseline = amount_baseline(tables.ledger_since(as_of, months=LOOKBACK_MONTHS))
     reports = {
-        "null_check": quality.null_check(ledger, as_of),
-        "duplicate_keys": quality.duplicate_keys(ledger),
-        "orphan_records": quality.orphan_records(ledger, tables.partners, as_of, days=_RECENT_DAYS),
-        "group_outliers": group_outliers(ledger, as_of, days=_RECENT_DAYS),
-        "status_distribution": quality.status_distribution(ledger, as_of),
-        "daily_volume_trend": daily_volume_trend(ledger, as_of, days=_TREND_DAYS),
+        "null_check": quality.null_check(fortnight, as_of),
+        "duplicate_keys": quality.duplicate_keys(tables.ledger),
+        "orphan_records": quality.orphan_records(fortnight, tables.partners, as_of),
+        "group_outliers": outliers_against(recent, baseline),
+        "status_distribution": quality.status_distribution(fortnight, as_of),
+        "daily_volume_trend": daily_volume_trend(fortnight, as_of),
     }
     stored = write_reports(reports, output_dir or scratch_path(spark, "quality_checks"))
 
-    # Each check's report, what counts as a finding in it, and the transactions that it looked at.
-    today, recent = since("transaction_date", midnight(as_of)), since("transaction_date", as_of, days=_RECENT_DAYS)
-    null_cells = or_zero(F.sum(sum(F.col(counter) for counter in CRITICAL_FIELDS.values())))
-    falls = F.count_if(F.col("day_over_day_change") < 0)
-    checks = {
-        "nulls": ("null_check", null_cells, today),
-        "duplicates": ("duplicate_keys", F.count("*"), F.lit(True)),
-        "orphans": ("orphan_records", F.count("*"), recent),
-        "outliers": ("group_outliers", F.count("*"), recent),
-        "statuses": ("status_distribution", F.count("*"), today),
-        "volume": ("daily_volume_trend", falls, since("transaction_date", as_of, days=_TREND_DAYS)),
+    def summed(report: str, rows_checked: str, findings: Column) -> DataFrame:
+        return stored[report].agg(*named(rows_checked=or_zero(F.sum(rows_checked)), findings=or_zero(findings)))
+
+    def listed(report: str, checked: DataFrame) -> DataFrame:
+        return stored[report].agg(F.count("*").alias("findings")).select(
+            checked.agg(F.count("*")).scalar().alias("rows_checked"), "findings"
+        )
+
+    null_cells = F.sum(sum(F.col(counter) for counter in CRITICAL_FIELDS.values()))
+    scorecard = {
+        "nulls": summed("null_check", "total_records", null_cells),
+        "duplicates": listed("duplicate_keys", tables.ledger),
+        "orphans": listed("orphan_records", recent),
+        "outliers": listed("group_outliers", recent),
+        "statuses": summed("status_distribution", "record_count", F.count("*")),
+        "volume": summed("daily_volume_trend", "record_count", F.count_if(F.col("day_over_day_change") < 0)),
     }
-    findings = {check: stored[report].agg(found.alias("findings")) for check, (report, found, _) in checks.items()}
-    sizes = F.map_from_arrays(F.lit(list(checks)), F.array(*(F.count_if(scope) for _, _, scope in checks.values())))
-    return with_totals(stack_labelled("check_name", findings), ledger.agg(sizes.alias("sizes"))).select(
-        "check_name", F.col("sizes")[F.col("check_name")].alias("rows_checked"), "findings"
-    )
+    return stack_labelled("check_name", scorecard)
 
 
 def quality_history_backfill(
@@ -84,9 +87,8 @@ def transaction_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     tables = Tables(spark, data_dir)
     validated = quality.validate_transactions(tables.ledger, tables.partners, tables.programs)
     judged = validated.withColumn("verdict", first_label({"clean": F.col("reasons") == ""}, "quarantined"))
-    path = join_path(output_dir or scratch_path(spark, "quarantine"), "validated_transactions")
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
-    return spark.read.schema(judged.schema).parquet(path).where(F.col("verdict") == "quarantined").drop("verdict")
+    output_dir = output_dir or scratch_path(spark, "quarantine")
+    return write_split(judged, output_dir, "validated_transactions", "verdict", ("clean", "quarantined"))["quarantined"]
 
 
 def transaction_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

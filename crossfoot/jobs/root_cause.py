@@ -11,7 +11,7 @@ from crossfoot.functions.columns import named
 from crossfoot.operators.eligibility import eligibility_check
 from crossfoot.operators.loads import load_delay_trace
 from crossfoot.operators.settlement import settlement_lag_breaches, settlement_lag_by_program
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS
 from crossfoot.primitives.rows import stack_labelled
 from crossfoot.sources.reports import write_reports
 from crossfoot.sources.scratch import scratch_path
@@ -26,7 +26,7 @@ def root_cause_investigation(
     Writes the four reports and returns, from what was written, each one's counts and worst gap or delay.
     """
     tables = Tables(spark, data_dir)
-    ledger = tables.ledger
+    ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
     reports = {
         "settlement_lag_breaches": settlement_lag_breaches(ledger, as_of),
         "settlement_lag_by_program": settlement_lag_by_program(ledger, as_of),

@@ -21,6 +21,9 @@ from crossfoot.sources.scratch import staged
 # The last days of a month, on which claims are rushed in before the close.
 _MONTH_END_DAYS = 3
 
+# Faster change than this is a one-off step rather than growth, and is not carried forward.
+_MAX_DAILY_GROWTH = 0.02
+
 # A day counts as a failed load if it brought under half of what was due, and enough was due to rule out chance.
 _FAILED_SHARE, _FAILED_MIN_ROWS = 0.5, 20
 
@@ -58,12 +61,14 @@ def _calendar_index(days: DataFrame) -> DataFrame:
     mid_month = F.when(to_close == _MONTH_END_DAYS, size - level)
     adjusted, due = size - weekly - monthly, F.exp(level + weekly + monthly)
     failed = (due >= _FAILED_MIN_ROWS) & (F.col("total") < _FAILED_SHARE * due)
+    credible_growth = F.greatest(F.least("growth", F.lit(_MAX_DAILY_GROWTH)), F.lit(-_MAX_DAILY_GROWTH))
     return (
         days.withColumn("size", F.ln("total"))
         .withColumn("level", F.percentile(size, 0.5).over(in_order.rowsBetween(-14, 13)))
         .withColumn("weekly", or_zero(F.median(mid_month).over(Window.partitionBy(F.dayofweek("txn_date")))))
         .withColumn("monthly", or_zero(F.median(size - level - weekly).over(Window.partitionBy(to_close))))
         .withColumn("growth", (adjusted - F.lag(adjusted, 28).over(in_order)) / 28)
-        .withColumn("index", F.exp(weekly + monthly + or_zero(F.median("growth").over(all_days)) * F.col("tick")))
+        .withColumn("growth", or_zero(F.median("growth").over(all_days)))
+        .withColumn("index", F.exp(weekly + monthly + credible_growth * F.col("tick")))
         .select("tick", "index", (present("total") & ~failed).alias("is_sound"))
     )

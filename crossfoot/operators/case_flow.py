@@ -23,16 +23,17 @@ def trace_cases(source: DataFrame, downstream: DataFrame, limits: Mapping[str, i
     """One row per case id in either system, comparing its latest export in each.
 
     `flow_status` is the first that fits of NOT_DELIVERED, NOT_IN_SOURCE, ALTERED (see `changed_columns`),
-    REPEATED (downstream holds more rows than were sent) and DELIVERED. A source row without an id cannot
+    REPEATED (downstream holds more rows than were sent) and DELIVERED. A row without an id cannot
     be followed, and is listed as UNKEYED. `breached` follows the source where it has the case;
     `breach_hidden` marks a breach that the downstream system does not show.
     """
     export = F.struct(*_FIELDS, F.coalesce(breaches_sla(limits), F.lit(False)).alias("breached"))
     exports = stack(source.select("case_id", export.alias("sent")), downstream.select("case_id", export.alias("held")))
     keyed = exports.where(present("case_id")).groupBy("case_id")
+    unkeyed = exports.where(~present("case_id"))
     cases = stack(
         keyed.agg(*named(sent=F.max("sent"), held=F.max("held"), sent_rows=F.count("sent"), held_rows=F.count("held"))),
-        source.where(~present("case_id")).select(*named(sent=export, sent_rows=F.lit(1), held_rows=F.lit(0))),
+        unkeyed.withColumns({f"{side}_rows": present(side).cast("long") for side in ("sent", "held")}),
     )
     sent, held = F.col("sent"), F.col("held")
     changed = F.when(present(sent, held), all_labels({name: ~sent[name].eqNullSafe(held[name]) for name in _FIELDS}))
@@ -53,7 +54,7 @@ def trace_cases(source: DataFrame, downstream: DataFrame, limits: Mapping[str, i
             flow_status=first_label(statuses, "DELIVERED"),
             changed_columns=F.nullif(changed, F.lit("")),
             breached=known["breached"],
-            breach_hidden=known["breached"] & ~F.coalesce(held["breached"], F.lit(False)),
+            breach_hidden=present("case_id") & known["breached"] & ~F.coalesce(held["breached"], F.lit(False)),
         ),
     )
 

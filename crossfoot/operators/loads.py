@@ -15,7 +15,7 @@ from crossfoot.functions.rules import has_status, settles_late
 from crossfoot.policy import BOOKING_KEY, FINANCIAL_FEEDS, INCENTIVE_FEED, LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS
 from crossfoot.primitives.joins import lookup
 from crossfoot.primitives.ordered import interval_totals, join_next_event, order_statistics, percentile
-from crossfoot.primitives.rows import sort_rows, stack
+from crossfoot.primitives.rows import sort_findings, stack
 from crossfoot.sources.scratch import staged
 
 
@@ -39,7 +39,7 @@ def load_delay_trace(
         "record_count",
         *named(load_status="status", load_delay_minutes=_delay_minutes()),
     )
-    return sort_rows(trace, F.desc("load_timestamp"))
+    return sort_findings(trace, F.desc("load_timestamp"))
 
 
 def load_count_control(load_log: DataFrame, lake: DataFrame, feed: str = INCENTIVE_FEED) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named, present, without_nan
-from crossfoot.functions.dates import day_of, instant, look_back, midnight, since
+from crossfoot.functions.dates import day_of, instant, look_back, midnight, month_start, since
 from crossfoot.functions.numbers import deviation, mean, or_zero, round_to_even, rounded_mean, z_score
-from crossfoot.policy import LOOKBACK_MONTHS, Z_THRESHOLD
+from crossfoot.policy import LOOKBACK_MONTHS, RECENT_DAYS, Z_THRESHOLD
 from crossfoot.primitives.joins import lookup, with_totals
 from crossfoot.primitives.ordered import magnitude_band, medians
-from crossfoot.primitives.rows import sort_rows
-from crossfoot.sources.scratch import staged
+from crossfoot.primitives.rows import sort_findings
+from crossfoot.sources.scratch import materialize, staged
 
 CLAIM_COLUMNS = ("transaction_id", "partner_id", "program_code")
 
@@ -28,28 +28,38 @@ def amount_baseline(df: DataFrame, by: str = "program_code", column: str = "ince
     return df.where(present(by)).groupBy(by).agg(*named(avg_amount=mean(column), std_amount=deviation(column)))
 
 
+def outliers_against(
+    df: DataFrame,
+    baseline: DataFrame,
+    by: str = "program_code",
+    threshold: float = Z_THRESHOLD,
+    column: str = "incentive_amount",
+    id_columns: Sequence[str] = CLAIM_COLUMNS,
+) -> DataFrame:
+    """The rows whose unrounded score against their group's `amount_baseline` exceeds `threshold`, farthest first."""
+    z = z_score(column, "avg_amount", "std_amount")
+    outliers = lookup(df, staged(baseline), by, "inner", where=F.abs(z) > threshold)
+    report = outliers.select(*id_columns, column, "avg_amount", "std_amount", F.round(z, 2).alias("z_score"))
+    return sort_findings(report, F.abs(z).desc())
+
+
 def group_outliers(
     df: DataFrame,
     as_of: datetime,
     by: str = "program_code",
     threshold: float = Z_THRESHOLD,
     baseline_months: int = LOOKBACK_MONTHS,
-    days: int = 1,
+    days: int = RECENT_DAYS,
     column: str = "incentive_amount",
     date_column: str = "transaction_date",
     id_columns: Sequence[str] = CLAIM_COLUMNS,
 ) -> DataFrame:
     """The last days' rows that lie over `threshold` deviations from their group's recent mean, farthest first.
 
-    The baseline includes the rows being judged, and the score is tested before it is rounded.
+    The baseline includes the rows being judged.
     """
     baseline = amount_baseline(df.where(since(date_column, as_of, months=baseline_months)), by, column)
-    z = z_score(column, "avg_amount", "std_amount")
-    latest = df.where(since(date_column, as_of, days=days))
-    outliers = lookup(latest, staged(baseline), by, "inner", where=F.abs(z) > threshold)
-    return sort_rows(outliers, F.abs(z).desc()).select(
-        *id_columns, column, "avg_amount", "std_amount", F.round(z, 2).alias("z_score")
-    )
+    return outliers_against(df.where(since(date_column, as_of, days=days)), baseline, by, threshold, column, id_columns)
 
 
 def _scored_against_table(df: DataFrame, column: str) -> DataFrame:
@@ -86,30 +96,33 @@ def rolling_baselines(claims: DataFrame, months: int = LOOKBACK_MONTHS) -> DataF
     """Per program and booking `day`, the mean and deviation of the amounts of the months up to that day.
 
     Days are summarised once and their moments pooled, so a row is not read again for every day that it
-    belongs to. Baselines of equal amounts are left out.
+    belongs to. A baseline of equal amounts has no deviation.
     """
     amount = F.col("incentive_amount").cast("double")
-    days = claims.groupBy("program_code", day_of("transaction_date").alias("day")).agg(
-        *named(
-            n=F.count("*"),
-            centre=mean("incentive_amount"),
-            variance=F.var_pop(amount),
-            low=F.min(amount),
-            high=F.max(amount),
-        )
+    moments = named(
+        n=F.count("*"), centre=mean("incentive_amount"), variance=F.var_pop(amount), low=F.min(amount), high=F.max(amount)
+    )
+    days = materialize(claims.groupBy("program_code", day_of("transaction_date").alias("past_day")).agg(*moments))
+    days = days.withColumn("month", month_start("past_day"))
+
+    # A day meets only the days of its own month and of the months that its baseline reaches into.
+    judged = days.select(
+        "program_code",
+        *named(day="past_day", first_day=F.add_months("past_day", -months), pivot="centre"),
+        F.explode(F.array(*(F.add_months("month", -back) for back in range(months + 1)))).alias("month"),
     )
-    # Months differ in length, so a day is offered to the longest possible stretch and then filtered.
-    offered = days.withColumn("judged", F.explode(F.sequence("day", F.date_add("day", 31 * months))))
-    offered = offered.where(F.col("day") >= F.add_months("judged", -months))
-    baseline = Window.partitionBy("program_code", "judged")
-    n, centre = F.col("n"), F.col("centre")
-    pooled = offered.withColumn("avg_amount", F.sum(n * centre).over(baseline) / F.sum(n).over(baseline))
-    squares = F.sum(n * (F.col("variance") + (centre - F.col("avg_amount")) ** 2))
+    in_reach = F.col("past_day").between(F.col("first_day"), F.col("day"))
+    pooled = lookup(judged, days, ["program_code", "month"], "inner", where=in_reach)
+
+    # Sums are taken about the judged day's own mean, so that large amounts do not cancel out their digits.
+    n, offset = F.col("n"), F.col("centre") - F.col("pivot")
+    shift = F.sum(n * offset) / F.sum(n)
+    squares = F.sum(n * (F.col("variance") + offset * offset)) - F.sum(n) * shift * shift
+    spread = F.when(F.min("low") < F.max("high"), F.sqrt(F.try_divide(F.abs(squares), F.sum(n) - 1)))
     return (
-        pooled.groupBy("program_code", "judged", "avg_amount")
-        .agg(F.when(F.min("low") < F.max("high"), F.sqrt(squares / (F.sum(n) - 1))).alias("std_amount"))
-        .where(present("std_amount"))
-        .withColumnRenamed("judged", "day")
+        pooled.groupBy("program_code", "day", "pivot")
+        .agg(*named(avg_amount=F.col("pivot") + shift, std_amount=spread))
+        .drop("pivot")
     )
 
 

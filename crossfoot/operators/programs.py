@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named, present
@@ -16,7 +16,7 @@ from crossfoot.policy import DASHBOARD_YEARS, SETTLEMENT_TIER_DAYS
 from crossfoot.primitives.joins import lookup
 from crossfoot.primitives.ordered import running, time_band
 from crossfoot.primitives.timeline import dense_series
-from crossfoot.sources.scratch import staged
+from crossfoot.sources.scratch import materialize, staged
 
 
 def program_monthly_trend(ledger: DataFrame, as_of: datetime, years: int = DASHBOARD_YEARS) -> DataFrame:
@@ -61,8 +61,7 @@ def budget_exhaustion(ledger: DataFrame, programs: DataFrame) -> DataFrame:
     days = bookings.groupBy(*day).agg(*figures, F.sum(F.when(amount > 0, amount)).alias("rise"))
     earlier = Window.partitionBy("program_code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumns({f"{name}_before": or_zero(F.sum(name).over(earlier)) for name in ("spent", "booked")})
-    days = days.withColumn("peak_before", F.max(F.col("spent_before") + F.col("spent")).over(earlier))
-    days = staged(days)
+    days = materialize(days.withColumn("peak_before", F.max(F.col("spent_before") + F.col("spent")).over(earlier)))
 
     budget = F.col("program_budget")
     could_cross = F.col("spent_before") + or_zero("rise") > budget
@@ -100,43 +99,55 @@ def incentive_kpi_cube(
     """Figures for all 16 combinations of quarter, program, region and tier, with exact counts of partners.
 
     `grouped_by` has a 1 for each of those dimensions that a row is grouped by, which tells a null value
-    from a total. A partner has one region and tier, so counts of partners add up along those two. Only
-    quarter and program are therefore expanded per partner, and the rest on the small result.
+    from a total. A partner has one region and tier, so it is enough to mark its first row overall, in each
+    quarter and in each program. Counts of partners are then sums of marks, and the cube is rolled up from
+    the finest cells instead of from sixteen copies of the ledger.
     """
+    dimensions = ["quarter", "program_code", "region", "partner_tier"]
     additive = {
         "transaction_count": F.count("*"),
         "total_incentive": F.sum("incentive_amount"),
         "error_count": F.count_if(has_status("ERROR")),
         "on_time_count": F.count_if(settlement_gap() <= on_time_days),
     }
-    sums = [F.sum(name).alias(name) for name in additive]
-    quarters = (
+    per_partner = (
         ledger.where(since("transaction_date", as_of, years=years))
         .groupBy("partner_id", "program_code", F.trunc(day_of("transaction_date"), "quarter").alias("quarter"))
         .agg(*named(**additive))
     )
-    partner, when_what, where_who = ["partner_id"], ["quarter", "program_code"], ["region", "partner_tier"]
-    per_partner = _cube_within(with_partner_attributes(quarters, partners, *where_who), partner + where_who, when_what, sums)
-    cells = per_partner.groupBy(*named(first_half="grouped_by"), *when_what, *where_who).agg(
-        *sums, F.count("partner_id").alias("active_partners")
+    by_quarter, by_program = (Window.partitionBy("partner_id").orderBy(name) for name in dimensions[:2])
+    marks = {
+        "first_overall": F.row_number().over(by_quarter) == 1,
+        "first_in_quarter": F.row_number().over(by_quarter) == F.rank().over(by_quarter),
+        "first_in_program": F.row_number().over(by_program) == F.rank().over(by_program),
+        "first_in_both": F.lit(True),
+    }
+    cells = (
+        with_partner_attributes(per_partner.withColumns(marks), partners, *dimensions[2:])
+        .groupBy(*dimensions)
+        .agg(
+            *(F.sum(name).alias(name) for name in additive),
+            *(F.count_if(F.col(mark) & present("partner_id")).alias(mark) for mark in marks),
+        )
+    )
+    in_quarter, in_program = (F.grouping(name) == 0 for name in dimensions[:2])
+    partner_count = (
+        F.when(in_quarter & in_program, F.sum("first_in_both"))
+        .when(in_quarter, F.sum("first_in_quarter"))
+        .when(in_program, F.sum("first_in_program"))
+        .otherwise(F.sum("first_overall"))
+    )
+    grouped_by = F.concat(*((1 - F.grouping(name)).cast("string") for name in dimensions))
+    cube = cells.cube(*dimensions).agg(
+        *named(grouped_by=grouped_by, active_partners=partner_count), *(F.sum(name).alias(name) for name in additive)
     )
-    cube = _cube_within(cells, ["first_half", *when_what], where_who, [*sums, *named(active_partners=F.sum("active_partners"))])
     return cube.select(
-        F.concat("first_half", "grouped_by").alias("grouped_by"),
+        "grouped_by",
         F.concat(F.year("quarter"), F.lit("-Q"), F.quarter("quarter")).alias("quarter"),
-        "program_code",
-        *where_who,
+        *dimensions[1:],
         "transaction_count",
         money("total_incentive").alias("total_incentive"),
         "active_partners",
         "error_count",
         "on_time_count",
     )
-
-
-def _cube_within(rows: DataFrame, fixed: list[str], dimensions: list[str], aggregates: list[Column]) -> DataFrame:
-    """Group by `fixed` and every subset of two dimensions; `grouped_by` says which of the two are in it."""
-    one, other = dimensions
-    subsets = [[*fixed, *subset] for subset in ([], [one], [other], [one, other])]
-    grouped_by = F.concat(*((1 - F.grouping(name)).cast("string") for name in dimensions))
-    return rows.groupingSets(subsets, *fixed, *dimensions).agg(grouped_by.alias("grouped_by"), *aggregates)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions.columns import all_labels, named, present
 from crossfoot.functions.dates import day_of, midnight, since
 from crossfoot.functions.numbers import or_zero, percentage
-from crossfoot.policy import BOOKING_KEY, CRITICAL_FIELDS, KNOWN_STATUSES
+from crossfoot.policy import BOOKING_KEY, CRITICAL_FIELDS, KNOWN_STATUSES, RECENT_DAYS
 from crossfoot.primitives.joins import flag_matches, lookup, with_totals
 from crossfoot.primitives.rows import sort_rows
 
@@ -49,7 +49,7 @@ def orphan_records(
     parent: DataFrame,
     as_of: datetime,
     key: str = "partner_id",
-    days: int = 1,
+    days: int = RECENT_DAYS,
     date_column: str = "transaction_date",
     columns: Sequence[str] = (*BOOKING_KEY, "incentive_amount"),
 ) -> DataFrame:

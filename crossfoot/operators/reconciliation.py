@@ -18,6 +18,7 @@ from crossfoot.functions.numbers import money, or_zero
 from crossfoot.primitives.joins import lookup, matching
 from crossfoot.primitives.rows import repeat_rows, sort_rows, stack
 from crossfoot.sources.history import DayRange
+from crossfoot.sources.scratch import staged
 
 
 @dataclass(frozen=True)
@@ -169,7 +170,7 @@ def recon_phantoms(source: DataFrame, target: DataFrame, day: date, layout: Layo
     """The day's target rows whose key the source never held. A null key is always a phantom."""
     key = layout.key
     reported = target.where(DayRange(day, day).contains(layout.target_date))
-    sourced = matching(source, reported, key).select(key).distinct()
+    sourced = staged(matching(source, reported, key).select(key).distinct())
     return lookup(reported, sourced, key, "left_anti").select(
         key, *layout.context, layout.amount, layout.target_date, F.lit("PHANTOM_IN_TARGET").alias("issue_type")
     )

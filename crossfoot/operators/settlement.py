@@ -21,7 +21,7 @@ from crossfoot.operators.eligibility import flag_eligible
 from crossfoot.operators.partners import with_partner_attributes
 from crossfoot.policy import DASHBOARD_YEARS, LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS
 from crossfoot.primitives.joins import lookup, matching, with_totals
-from crossfoot.primitives.rows import sort_rows
+from crossfoot.primitives.rows import sort_findings
 from crossfoot.primitives.timeline import open_levels
 from crossfoot.sources.scratch import staged
 
@@ -44,7 +44,7 @@ def settlement_lag_breaches(
     months: int = LOOKBACK_MONTHS,
 ) -> DataFrame:
     """The recent transactions of one status that settle late, longest gap first."""
-    return sort_rows(_recent_breaches(ledger, as_of, status, threshold_days, months), F.desc("days_gap"))
+    return sort_findings(_recent_breaches(ledger, as_of, status, threshold_days, months), F.desc("days_gap"))
 
 
 def settlement_lag_by_program(
@@ -108,7 +108,7 @@ def late_settlement_causes(
     """
     late = _recent_breaches(ledger, as_of, "PENDING", threshold_days, months)
     arrivals = matching(lake, late, "transaction_id").groupBy("transaction_id")
-    arrivals = arrivals.agg(F.min("load_date").alias("first_load_date"))
+    arrivals = staged(arrivals.agg(F.min("load_date").alias("first_load_date")))
     traced = lookup(flag_eligible(late, partners, "eligible"), arrivals, "transaction_id")
     causes = {
         "UNKNOWN_PARTNER": F.col("eligible").isNull(),

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from crossfoot.functions.columns import named, present
 from crossfoot.functions.dates import day_of, days_from, look_back, since
 from crossfoot.functions.numbers import or_zero
-from crossfoot.policy import LOOKBACK_MONTHS
+from crossfoot.policy import LOOKBACK_MONTHS, TREND_DAYS
 from crossfoot.primitives.timeline import dense_series
 
 
 def daily_volume_trend(
     df: DataFrame,
     as_of: datetime,
-    days: int = 14,
+    days: int = TREND_DAYS,
     fill_gaps: bool = False,
     date_column: str = "transaction_date",
     amount_column: str = "incentive_amount",

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators import loads
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS
 from crossfoot.sources.tables import Tables
 
 
@@ -25,7 +25,8 @@ def load_count_control(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_load_wait(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show how long each recent transaction waited for the next successful incentive load."""
     tables = Tables(spark, data_dir)
-    return loads.transaction_load_wait(tables.ledger, tables.load_log, as_of)
+    ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
+    return loads.transaction_load_wait(ledger, tables.load_log, as_of)
 
 
 def load_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.models.anomalies import combination_anomalies
 from crossfoot.operators import outliers
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS
 from crossfoot.sources.tables import Tables
 
 
 def group_outliers(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Flag the last day's amounts that lie over three deviations from their program's three-month mean."""
-    return outliers.group_outliers(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, months=LOOKBACK_MONTHS)
+    return outliers.group_outliers(ledger, as_of)
 
 
 def global_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the transactions by program and the cases by type."""
     counts = {name: profiling.category_counts(df) for name, df in _domains(spark, data_dir).items()}
-    return stack_labelled("domain", counts).orderBy("domain", "record_count", ascending=False)
+    return stack_labelled("domain", counts)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators import duplicates, quality
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import DEFAULT_AS_OF, RECENT_DAYS
 from crossfoot.sources.tables import Tables
 
 
 def null_check(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Count the missing values in the critical fields of today's transactions."""
-    return quality.null_check(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, days=RECENT_DAYS)
+    return quality.null_check(ledger, as_of)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +25,14 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_records(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the last day's transactions that have no partner record."""
     tables = Tables(spark, data_dir)
-    return quality.orphan_records(tables.ledger, tables.partners, as_of)
+    ledger = tables.ledger_since(as_of, days=RECENT_DAYS)
+    return quality.orphan_records(ledger, tables.partners, as_of)
 
 
 def status_distribution(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Count today's transactions by status, to show unexpected values."""
-    return quality.status_distribution(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, days=RECENT_DAYS)
+    return quality.status_distribution(ledger, as_of)
 
 
 def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:

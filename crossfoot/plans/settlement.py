@@ -7,18 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators import eligibility, settlement
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS
 from crossfoot.sources.tables import Tables
 
 
 def settlement_lag_breaches(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the last three months' pending transactions that settle more than five days after booking."""
-    return settlement.settlement_lag_breaches(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, months=LOOKBACK_MONTHS)
+    return settlement.settlement_lag_breaches(ledger, as_of)
 
 
 def settlement_lag_by_program(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Find programs with systemic delays: breach rate, mean and longest gap over three months."""
-    return settlement.settlement_lag_by_program(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, months=LOOKBACK_MONTHS)
+    return settlement.settlement_lag_by_program(ledger, as_of)
 
 
 def elapsed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +36,15 @@ def settlement_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_settlement_causes(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Blame each late pending settlement on partner set-up, late data or processing."""
     tables = Tables(spark, data_dir)
-    return settlement.late_settlement_causes(tables.ledger, tables.partners, tables.lake, as_of)
+    ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
+    return settlement.late_settlement_causes(ledger, tables.partners, tables.lake, as_of)
 
 
 def breach_hotspots(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Find the combinations of program, weekday and partner attributes where late settlements concentrate."""
     tables = Tables(spark, data_dir)
-    return settlement.breach_hotspots(tables.ledger, tables.partners, as_of)
+    ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
+    return settlement.breach_hotspots(ledger, tables.partners, as_of)
 
 
 def unsettled_balance_daily(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -51,7 +55,8 @@ def unsettled_balance_daily(spark: SparkSession, data_dir: str, as_of: datetime
 def eligibility_check(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Label recent pending transactions as before, inside or after their partner's eligibility."""
     tables = Tables(spark, data_dir)
-    return eligibility.eligibility_check(tables.ledger, tables.partners, as_of)
+    ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
+    return eligibility.eligibility_check(ledger, tables.partners, as_of)
 
 
 def ineligible_payouts(spark: SparkSession, data_dir: str) -> DataFrame:

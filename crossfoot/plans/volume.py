@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.models.forecast import forecast_daily_volume
 from crossfoot.operators import volume
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import DEFAULT_AS_OF, TREND_DAYS
 from crossfoot.sources.tables import Tables
 
 
 def daily_volume_trend(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show fourteen days of volume with the change from day to day."""
-    return volume.daily_volume_trend(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, days=TREND_DAYS)
+    return volume.daily_volume_trend(ledger, as_of)
 
 
 def volume_drop_alerts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -3,14 +3,17 @@
 from datetime import datetime
 from types import MappingProxyType
 
-# The clock of a run that is given none. Nothing in the library reads the wall clock, so that a run
-# can be repeated and one that crosses midnight does not mix two days.
+# The clock of a run that is given none. No operator or job reads the wall clock, so that a run can be
+# repeated and one that crosses midnight does not mix two days.
 DEFAULT_AS_OF = datetime(2024, 1, 30, 18, 0)
 
 # A settlement is late when it comes more than this many days after booking.
 SETTLEMENT_THRESHOLD_DAYS = 5
 
-# How far back investigations and outlier baselines look, and how far back dashboards do.
+# How far back the daily checks look for new rows, and how far back the volume trend, the investigations
+# with their outlier baselines, and the dashboards do.
+RECENT_DAYS = 1
+TREND_DAYS = 14
 LOOKBACK_MONTHS = 3
 DASHBOARD_YEARS = 2
 

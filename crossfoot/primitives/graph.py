@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named
 from crossfoot.primitives.joins import lookup
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, staged
 
 
 def cluster_members(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
@@ -23,8 +23,9 @@ def cluster_members(memberships: DataFrame, member: str, group: Sequence[str]) -
     Returns each member that shares a group with another, with `cluster_id`, the cluster's least member,
     and `cluster_size`. A group is linked as a star around its least member, never pair by pair.
     """
+    memberships = staged(memberships.select(member, *group).distinct())
     hubs = memberships.groupBy(*group).agg(*named(hub=F.min(member), _greatest=F.max(member)))
-    hubs = hubs.where("hub < _greatest").drop("_greatest")
+    hubs = staged(hubs.where("hub < _greatest").drop("_greatest"))
     spokes = materialize(lookup(memberships, hubs, group, "inner").select(member, "hub").distinct())
 
     # Only members of several groups join stars together, so the graph to contract is usually tiny.

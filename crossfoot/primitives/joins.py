@@ -29,7 +29,7 @@ def lookup(
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it
     relies on its partitioning. A join to an aggregate by the same key fails the first test, and a join
     followed by one fails the second. Joining on the keys' hash as well gives the join a shuffle of its
-    own, and lets the sort compare numbers instead of ids that all start alike.
+    own, which passes both, and costs next to nothing when the table is broadcast instead.
 
     `null_safe` lets null keys match each other, and `where` is a further join condition.
     """

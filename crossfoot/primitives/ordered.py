@@ -17,7 +17,7 @@ from crossfoot.functions.dates import slot_start, time_slot
 from crossfoot.functions.numbers import or_zero
 from crossfoot.primitives.joins import flag_matches, lookup
 from crossfoot.primitives.rows import stack
-from crossfoot.sources.scratch import staged
+from crossfoot.sources.scratch import materialize, staged
 
 TIME_BAND = timedelta(minutes=15)
 _BANDS_PER_E_FOLD = 128
@@ -165,7 +165,7 @@ def interval_totals(
     A null end is open, and an empty interval gets 0. A total is the difference of two running totals, so
     intervals may overlap or last for years. Rows keep their own instant only in the bands that hold a bound.
     """
-    intervals = staged(intervals)
+    intervals = materialize(intervals)
     start, end = bounds
     marks = stack(
         intervals.withColumns({"_at": F.col(start), "_sign": F.lit(1)}),

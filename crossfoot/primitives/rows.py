@@ -24,10 +24,21 @@ def stack_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def sort_rows(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-    """Sort a long report. Ties stay split by input partition, or a common sort key would fill one task."""
+    """Sort a long report without letting a common sort key fill one task.
+
+    Ties stay split by the partition that they come from, which is the same when a lost task runs again.
+    """
     return rows.orderBy(*order, F.spark_partition_id())
 
 
+def sort_findings(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort the few rows that a scan of a large table has found.
+
+    A sort runs its input twice, first to sample it. Shuffling the findings beforehand spares the second scan.
+    """
+    return sort_rows(rows.hint("rebalance"), *order)
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row that many times, undoing a count of exact copies. A huge count is spread over many tasks."""
     counted = rows.withColumn("_times", times).where("_times > 0")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from crossfoot.sources.files import join_path
+from crossfoot.sources.files import Location, join_path
+
+# Unlike Spark's defaults, these keep microseconds and the blanks around a value, and quote as RFC 4180 does.
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+EXPORT_FORMATS = {"parquet": {}, "orc": {}, "csv": _CSV | _FULL_PRECISION, "json": _FULL_PRECISION}
 
 
 def write_report(report: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -29,6 +34,24 @@ def write_reports(reports: Mapping[str, DataFrame], output_dir: str) -> dict[str
     return {name: write.result() for name, write in writes.items()}
 
 
+def write_split(rows: DataFrame, output_dir: str, name: str, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
+    """In one pass, replace a table `<name>/<column>=<value>` for each value, and return the stored rows of each."""
+    spark, path, schema = rows.sparkSession, join_path(output_dir, name), rows.drop(column).schema
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+    folders = {value: Location(spark, path) / f"{column}={value}" for value in values}
+    for folder in folders.values():
+        if not folder.exists():
+            rows.drop(column).where(F.lit(False)).write.parquet(folder.path)
+    return {value: spark.read.schema(schema).parquet(folder.path) for value, folder in folders.items()}
+
+
+def export_report(report: DataFrame, output_dir: str, name: str, file_format: str) -> str:
+    """Write a report for another tool as `<name>.<file_format>`, replacing the last export, and return its path."""
+    path = join_path(output_dir, f"{name}.{file_format}")
+    report.write.mode("overwrite").format(file_format).options(**EXPORT_FORMATS[file_format]).save(path)
+    return path
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
     """Write rows to a partitioned table, replacing only the partitions that they fall in."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -6,9 +6,12 @@ The source systems enforce no constraints: any column may be null, and any key o
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crossfoot.functions.dates import look_back, since
 from crossfoot.sources.files import join_path
 
 LEDGER = "incentive_transactions"
@@ -46,22 +49,52 @@ SCHEMAS = {
     ),
 }
 
+# The column by which a large ledger should be partitioned: the date of `transaction_date`.
+LEDGER_PARTITION = "booking_date"
+
+_CATALOG = "catalog:"
+
+
+def declared_columns(rows: DataFrame, table: str) -> DataFrame:
+    """Exactly the columns that a table is declared to have, in their order and types."""
+    return rows.selectExpr(*("CAST({0} AS {1}) AS {0}".format(*field.split()) for field in SCHEMAS[table].split(", ")))
+
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of one input folder, where each is a file or folder named `<table>.parquet`."""
+    """The tables of one input.
+
+    That is either a folder in which each table is a file or folder named `<table>.parquet`, or
+    `catalog:<namespace>` for the like-named tables of any catalog that the session knows.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def path(self, table: str) -> str:
-        """Where a table lies."""
+        """Where a table of an input folder lies."""
         return join_path(self.data_dir, f"{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared schema, so no file is opened to infer one."""
+        """A table with its declared schema."""
+        return declared_columns(self._stored(table), table)
+
+    def _stored(self, table: str) -> DataFrame:
+        if str(self.data_dir).startswith(_CATALOG):
+            return self.spark.table(f"{self.data_dir.removeprefix(_CATALOG)}.{table}")
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    def ledger_since(self, as_of: datetime, *, years: int = 0, months: int = 0, days: int = 0) -> DataFrame:
+        """The claims booked from that long before `as_of` onwards, skipping the partitions of earlier days.
+
+        Spark does not use Parquet's statistics for timestamps without a zone, so a filter on the booking
+        time alone still reads every file.
+        """
+        stored, cutoff = self._stored(LEDGER), look_back(as_of, years=years, months=months, days=days)
+        if LEDGER_PARTITION in stored.columns:
+            stored = stored.where(F.col(LEDGER_PARTITION) >= cutoff.date())
+        return declared_columns(stored, LEDGER).where(since("transaction_date", cutoff))
+
     @property
     def ledger(self) -> DataFrame:
         """Incentive claims as booked."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.sources.files import Location, join_path
-from crossfoot.sources.tables import SCHEMAS, Tables
+from crossfoot.sources.tables import SCHEMAS, Tables, declared_columns
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 4_000
@@ -17,8 +18,8 @@ _MAX_ROWS_PER_PIECE = 250_000
 
 def follow_folder(spark: SparkSession, path: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files in a folder and those that land there later, with the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", min(max(files_per_batch, 1), MAX_FILES_PER_BATCH)).parquet(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
+    return declared_columns(reader.schema(SCHEMAS[table]).parquet(path), table)
 
 
 def replay_table(tables: Tables, table: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -38,7 +39,7 @@ def replay_table(tables: Tables, table: str, work_dir: str, batches: int = REPLA
     for file in sorted(files):
         folder = pieces / hashlib.sha256(file.encode()).hexdigest()[:24]
         if not folder.is_complete():
-            rows = reader.parquet(file)
+            rows = reader.parquet(unquote(file))
             size = min(ceil(rows.count() / batches), _MAX_ROWS_PER_PIECE)
             rows.write.mode("overwrite").option("maxRecordsPerFile", size).parquet(folder.path)
         count += sum(name.endswith(".parquet") for name in folder.names())

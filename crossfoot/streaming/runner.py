@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crossfoot.sources.files import join_path
+from crossfoot.sources.scratch import is_local
 
 # State with an entry per transaction outgrows the executors' heap; RocksDB keeps it on their disks.
 _LARGE_STATE_SETTINGS = {
@@ -38,7 +39,11 @@ def start_stream(
     """
     writer = updates.writeStream.outputMode("update").foreachBatch(store_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(updates.sparkSession, _LARGE_STATE_SETTINGS if large_state else {}):
+    spark, settings = updates.sparkSession, dict(_LARGE_STATE_SETTINGS) if large_state else {}
+    if is_local(spark):
+        # Each partition is a state store that every batch must commit, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.option("checkpointLocation", join_path(work_dir, "checkpoint")).start()
 
 

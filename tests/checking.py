@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -34,6 +35,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, when: Callable[..., bool] | None = None, afterwards: bool = False) -> Iterator:
+    """Raise `Stopped` instead of, or just after, the calls of a function whose arguments meet `when`."""
+    original = getattr(owner, name)
+
+    def interrupted(*args: object, **kwargs: object) -> object:
+        if when and not when(*args, **kwargs):
+            return original(*args, **kwargs)
+        if afterwards:
+            original(*args, **kwargs)
+        raise Stopped
+
+    with mock.patch.object(owner, name, interrupted):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:

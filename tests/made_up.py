@@ -67,7 +67,9 @@ def deliver(folder: Path, **records: list[dict]) -> str:
     for name, table in TABLES.items():
         files = folder / f"{table}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, records.get(name, [])), files / f"{len(list(files.iterdir()))}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(arrow_table(name, records.get(name, [])), folder / "arriving")
+        (folder / "arriving").rename(files / f"{len(list(files.iterdir()))}.parquet")
     return str(folder)
 
 
