@@ -57,3 +57,8 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """The names of all conditions that hold, separated by commas; empty if none does."""
     return F.concat_ws(",", *(F.when(condition, label) for label, condition in conditions.items()))
+
+
+def changed_fields(one: Column, other: Column, fields: Iterable[str]) -> Column:
+    """The fields in which two structs differ, as `all_labels` lists them; null if either struct is."""
+    return F.when(present(one, other), all_labels({name: ~one[name].eqNullSafe(other[name]) for name in fields}))

@@ -72,15 +72,11 @@ def run_daily_jobs(
     return ran
 
 
-def daily_support_run(
+def daily_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Run the five daily jobs with one clock, skipping finished ones, and count the rows of each output.
-
-    The run goes in two legs, as a scheduler would start it: the three controls, then what is published.
-    """
+    """Run the five daily jobs with one clock, skipping those that have finished, and count each output's rows."""
     output_dir = output_dir or scratch_path(spark, "daily_run")
-    run_daily_jobs(spark, data_dir, output_dir, as_of, stop_after="daily_reconciliation")
     run_daily_jobs(spark, data_dir, output_dir, as_of)
 
     def count_rows(job: str, output: str) -> DataFrame:

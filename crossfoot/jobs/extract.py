@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named
-from crossfoot.functions.dates import instant, look_back, since
+from crossfoot.functions.dates import since
 from crossfoot.operators import extract
 from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF
 from crossfoot.primitives.joins import with_totals
@@ -19,8 +19,6 @@ from crossfoot.sources.scratch import scratch_path
 from crossfoot.sources.tables import Tables
 from crossfoot.sources.versioned import VersionedTable, month_partition
 
-ROLLING_EXTRACT = "bi_extract_rolling"
-
 
 def bi_extract(
     spark: SparkSession,
@@ -68,20 +66,17 @@ def _fingerprint() -> Column:
     return F.concat_ws(":", F.count("*"), F.sum(F.col("hash").cast("decimal(28,0)")))
 
 
-def bi_extract_refresh(
+def rolling_extract(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The extract that `roll_extract_forward` keeps in an output folder."""
+    return VersionedTable(spark, join_path(output_dir, "bi_extract_rolling"))
+
+
+def roll_extract_forward(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Roll the stored extract forward, rewriting only the months that changed, and return its control figures.
-
-    A new store starts as the extract of a month earlier, from the transactions booked by then.
-    """
-    tables = Tables(spark, data_dir)
-    ledger, dimensions = tables.ledger, (tables.partners, tables.programs)
-    store = VersionedTable(spark, join_path(output_dir or scratch_path(spark, "extract"), ROLLING_EXTRACT))
-    if not store.version:
-        earlier = look_back(as_of, months=1)
-        refresh_extract(store, ledger.where(F.col("transaction_date") <= instant(earlier)), *dimensions, earlier)
-    refresh_extract(store, ledger, *dimensions, as_of)
+    """Bring a stored extract up to date, rewriting only the months that changed, and return its control figures."""
+    tables, store = Tables(spark, data_dir), rolling_extract(spark, output_dir or scratch_path(spark, "extract"))
+    refresh_extract(store, tables.ledger, tables.partners, tables.programs, as_of)
 
     # Grouping by the monthly figures too would show a month whose rows disagree on them as two rows.
     group = ("txn_year", "txn_month", "program_code")

@@ -34,7 +34,8 @@ def late_settlement_model(
     booked, settled = (since(name, as_of, months=LOOKBACK_MONTHS) for name in ("transaction_date", "settlement_date"))
     path = join_path(output_dir or scratch_path(spark, "models"), "late_settlement_model")
     scored = _train_and_score(LATE_SETTLEMENT, examples.where(~booked & ~settled), examples.where(booked), path)
-    return scored.select("transaction_id", "partner_id", "program_code", "transaction_date", "is_late", "late_probability")
+    copied = ("transaction_id", "partner_id", "program_code", "transaction_date")
+    return scored.select(*copied, "is_late", "late_probability")
 
 
 def sla_breach_model(

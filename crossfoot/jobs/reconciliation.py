@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,26 +54,21 @@ def daily_reconciliation(
     return stack_labelled("report", findings).groupBy("report", "finding").agg(F.count("*").alias("row_count"))
 
 
-def recon_audit_append(
+def append_audit_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    days_back: Sequence[int] = (1, 0, 0),
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Append a series of reconciliation runs to the audit log, which keeps every run, and return the log.
-
-    `days_back` names each run's day. By default: yesterday's close, then today twice, as when a day is rechecked.
-    """
+    """Add one day's summary to the audit log without looking for its breaks, and return the whole log."""
     path = join_path(output_dir or scratch_path(spark, "audit"), AUDIT_LOG)
-    tables = Tables(spark, data_dir)
-    for days in days_back:
-        day = as_of.date() - timedelta(days=days)
-        append_run(recon_summary(tables.lake, tables.reporting, day), path, day)
+    tables, day = Tables(spark, data_dir), as_of.date()
+    append_run(recon_summary(tables.lake, tables.reporting, day), path, day, run_id)
     return read_audit_log(spark, path)
 
 
-def recon_audit_backfill(
+def backfill_audit_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
@@ -84,16 +78,8 @@ def recon_audit_backfill(
 ) -> DataFrame:
     """Rebuild the null-safe audit history for a range of days, replacing those days only, and return all of it.
 
-    Without a range, all days through that of `as_of` are filled, and then its month is done again: a full
-    backfill runs for long, and the open month keeps receiving rows meanwhile.
+    By default the range is every day through that of `as_of`.
     """
     path = join_path(output_dir or scratch_path(spark, "audit"), AUDIT_HISTORY)
-    tables, today = Tables(spark, data_dir), as_of.date()
-
-    def fill(days: DayRange) -> DataFrame:
-        return replace_days(recon_history(tables.lake, tables.reporting, days), path, "run_date", days)
-
-    if first_day or last_day:
-        return fill(DayRange(first_day, last_day or today))
-    fill(DayRange(last=today))
-    return fill(DayRange(today.replace(day=1), today))
+    tables, days = Tables(spark, data_dir), DayRange(first_day, last_day or as_of.date())
+    return replace_days(recon_history(tables.lake, tables.reporting, days), path, "run_date", days)

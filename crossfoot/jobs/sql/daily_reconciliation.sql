@@ -3,7 +3,8 @@ WITH loaded AS (
 ), reported AS (
     FROM reporting_transactions WHERE report_date = DATE '2024-01-30'
 ), programs_compared AS (
-    SELECT CASE WHEN program_code IS NULL OR t.n IS NULL THEN 'MISSING_IN_TARGET' WHEN s.n IS NULL THEN 'MISSING_IN_SOURCE'
+    SELECT CASE WHEN program_code IS NULL OR t.n IS NULL THEN 'MISSING_IN_TARGET'
+                WHEN s.n IS NULL THEN 'MISSING_IN_SOURCE'
                 WHEN s.n = t.n AND s.total = t.total THEN 'MATCHED' ELSE 'VARIANCE' END AS finding
     FROM (SELECT program_code, count(*) AS n, sum(incentive_amount) AS total FROM loaded GROUP BY ALL) s
     FULL JOIN (SELECT program_code, count(*) AS n, sum(incentive_amount) AS total FROM reported GROUP BY ALL) t

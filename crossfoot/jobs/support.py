@@ -57,7 +57,10 @@ def _headlines(spark: SparkSession, data_dir: str) -> DataFrame:
         avg_gap_breaches="avg_gap_breaches",
     )
     cases = listed(
-        sla.sla_overview(spark, data_dir), record_count="total_cases", breach_count="sla_breaches", breach_pct="breach_pct"
+        sla.sla_overview(spark, data_dir),
+        record_count="total_cases",
+        breach_count="sla_breaches",
+        breach_pct="breach_pct",
     )
     return stack_labelled("domain", {"transactions": stack(amounts, gaps), "cases": cases})
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import all_of, named, present
 from crossfoot.functions.dates import hours_between
-from crossfoot.functions.numbers import deviation, or_zero, z_score
+from crossfoot.functions.numbers import deviation, or_zero, round_to_even, z_score
 from crossfoot.operators.partners import with_partner_attributes
 from crossfoot.policy import Z_THRESHOLD
 from crossfoot.primitives.joins import lookup
@@ -51,7 +51,8 @@ def _standardized(ledger: DataFrame) -> DataFrame:
         *(F.struct(*named(centre=F.avg(trait), spread=deviation(trait))).alias(f"{trait}_norm") for trait in TRAITS)
     )
     scores = {trait: z_score(trait, F.col(f"{trait}_norm.centre"), F.col(f"{trait}_norm.spread")) for trait in TRAITS}
-    return lookup(measured, materialize(norms), "program_code", null_safe=True).select(*ledger.columns, *named(**scores))
+    normed = lookup(measured, materialize(norms), "program_code", null_safe=True)
+    return normed.select(*ledger.columns, *named(**scores))
 
 
 def _habits(standardized: DataFrame, partners: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def _habits(standardized: DataFrame, partners: DataFrame) -> DataFrame:
     own = own.agg(*(F.sum(t).alias(f"{t}_sum") for t in TRAITS), *(F.count(t).alias(f"{t}_rows") for t in TRAITS))
     own = materialize(with_partner_attributes(own, partners, *_PEERS))
     # Each partner counts once among its peers, or the largest would set the habit of all.
-    peers = own.groupBy(*_PEERS).agg(*(F.avg(F.try_divide(f"{t}_sum", f"{t}_rows")).alias(f"{t}_peers") for t in TRAITS))
+    usual = (F.avg(F.try_divide(f"{t}_sum", f"{t}_rows")).alias(f"{t}_peers") for t in TRAITS)
+    peers = own.groupBy(*_PEERS).agg(*usual)
     return lookup(own, peers, _PEERS, null_safe=True).select(
         "partner_id",
         *((F.col(f"{t}_sum") + _PEER_WEIGHT * or_zero(f"{t}_peers")).alias(f"{t}_sum") for t in TRAITS),
@@ -78,8 +80,10 @@ def score_transactions(ledger: DataFrame, partners: DataFrame) -> DataFrame:
     }
     odd_alone = ~all_of(F.abs(or_zero(trait)) <= Z_THRESHOLD for trait in TRAITS)
     judged = lookup(standardized, materialize(_habits(standardized, partners)), "partner_id")
-    judged = judged.select(*ledger.columns, *named(**surprises, odd_alone=odd_alone))
-    return judged.withColumn("anomaly_score", _mahalanobis(judged, [F.col(name) for name in surprises]))
+    # A filter on plain columns would be pushed below them, and compute each trait anew for every term.
+    judged = judged.select(*ledger.columns, F.inline(F.array(F.struct(*named(**surprises, odd_alone=odd_alone)))))
+    distance = _mahalanobis(judged, [F.col(name) for name in surprises])
+    return judged.withColumn("anomaly_score", round_to_even(distance, 4))
 
 
 def _mahalanobis(rows: DataFrame, axes: list[Column]) -> Column:

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.functions.columns import all_labels, first_label, named, present
+from crossfoot.functions.columns import changed_fields, first_label, named, present
 from crossfoot.functions.dates import calendar_days, day_of, month_start
 from crossfoot.functions.numbers import money_sum, or_zero
 from crossfoot.functions.rules import record_version
 from crossfoot.operators.reconciliation import both_sides, side_totals
-from crossfoot.primitives.joins import flag_matches, lookup
+from crossfoot.primitives.joins import flag_matches, lookup, matching
 from crossfoot.primitives.rows import stack
 from crossfoot.sources.scratch import staged
 
@@ -33,7 +33,7 @@ def recon_full_diff(source: DataFrame, target: DataFrame) -> DataFrame:
         .agg(*named(ours=F.max(F.when(in_source, version)), theirs=F.max(F.when(~in_source, version))))
     )
     ours, theirs = F.col("ours"), F.col("theirs")
-    changed = F.when(present(ours, theirs), all_labels({name: ~ours[name].eqNullSafe(theirs[name]) for name in _FIELDS}))
+    changed = changed_fields(ours, theirs, _FIELDS)
     kinds = {"NOT_IN_TARGET": theirs.isNull(), "PHANTOM_IN_TARGET": ours.isNull(), "CHANGED": changed != ""}
     return current.select(
         "transaction_id",
@@ -186,3 +186,26 @@ def transaction_flow_trace(ledger: DataFrame, lake: DataFrame, reporting: DataFr
             ),
         )
     )
+
+
+def lake_amount_faults(ledger: DataFrame, lake: DataFrame) -> DataFrame:
+    """The booked amounts that no lake row of their id carries, although the id was loaded.
+
+    Reporting copies such faults faithfully, so the daily reconciliation never sees them. `fault` is
+    CENTS_CUT if the lake has the amount without its cents, AMOUNT_LOST if it has no amount, else ALTERED.
+    """
+    key, amount = ["transaction_id", "incentive_amount"], F.col("incentive_amount")
+    sightings = stack(
+        ledger.where(present(amount)).select(*key, F.lit(False).alias("loaded")),
+        lake.select(*key, F.lit(True).alias("loaded")),
+    )
+    amounts = sightings.where(present("transaction_id")).groupBy(*key).agg(F.bool_or("loaded").alias("loaded"))
+    unmatched = staged(amounts.where("NOT loaded").select("transaction_id", amount.alias("ledger_amount")))
+
+    delivered = staged(matching(lake, unmatched, "transaction_id").select(*key).distinct())
+    ranges = delivered.groupBy("transaction_id").agg(*named(least_loaded=F.min(amount), greatest_loaded=F.max(amount)))
+    without_cents = (F.col("ledger_amount") - F.col("ledger_amount") % 1).alias("incentive_amount")
+    faulty = lookup(unmatched, ranges, "transaction_id", "inner")
+    fault = first_label({"CENTS_CUT": F.col("cut"), "AMOUNT_LOST": F.col("least_loaded").isNull()}, "ALTERED")
+    checked = flag_matches(faulty.select("*", without_cents), delivered, key, "cut")
+    return checked.select(*faulty.columns, fault.alias("fault"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.functions.columns import all_labels, first_label, named, present
+from crossfoot.functions.columns import changed_fields, first_label, named, present
 from crossfoot.functions.numbers import percentage
 from crossfoot.functions.rules import breaches_sla
 from crossfoot.policy import SLA_LIMIT_HOURS
@@ -36,7 +36,7 @@ def trace_cases(source: DataFrame, downstream: DataFrame, limits: Mapping[str, i
         unkeyed.withColumns({f"{side}_rows": present(side).cast("long") for side in ("sent", "held")}),
     )
     sent, held = F.col("sent"), F.col("held")
-    changed = F.when(present(sent, held), all_labels({name: ~sent[name].eqNullSafe(held[name]) for name in _FIELDS}))
+    changed = changed_fields(sent, held, _FIELDS)
     statuses = {
         "UNKEYED": F.col("case_id").isNull(),
         "NOT_DELIVERED": held.isNull(),

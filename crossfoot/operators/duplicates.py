@@ -76,8 +76,8 @@ def duplicate_partner_clusters(partners: DataFrame, ledger: DataFrame) -> DataFr
 
     Two ids are linked if they share a country and a name, apart from case, spaces, commas and full stops.
     """
-    spelled = partners.select("partner_id", "country", F.translate(F.lower("partner_name"), _NAME_PUNCTUATION, ""))
-    names = spelled.toDF("partner_id", "country", "name").where(present("partner_id", "country") & (F.col("name") != ""))
+    name = F.translate(F.lower("partner_name"), _NAME_PUNCTUATION, "")
+    names = partners.withColumn("name", name).where(present("partner_id", "country") & (name != ""))
     clusters = staged(cluster_members(names, "partner_id", ["name", "country"]))
     drawn = lookup(ledger, clusters, "partner_id", "inner").groupBy("cluster_id")
     totals = drawn.agg(F.sum("incentive_amount").alias("cluster_total"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import first_label, named, present
-from crossfoot.functions.dates import clock_minutes, day_of, since, week_start
+from crossfoot.functions.dates import clock_minutes, day_of, instant, since, week_start
 from crossfoot.functions.numbers import money, or_zero
 from crossfoot.functions.rules import has_status, settles_late
 from crossfoot.policy import BOOKING_KEY, FINANCIAL_FEEDS, INCENTIVE_FEED, LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS
@@ -118,6 +118,30 @@ def load_outage_impact(
     return impact.withColumn("total_incentive", money("total_incentive"))
 
 
+def unrecovered_loads(load_log: DataFrame, as_of: datetime) -> DataFrame:
+    """The loads of which no attempt had succeeded by `as_of`, with their last attempt and minutes overdue.
+
+    An attempt without a timestamp is still running, and counts as the last.
+    """
+    made, running = F.col("load_timestamp"), F.col("load_timestamp").isNull()
+    return (
+        load_log.where(present("load_id") & (running | (made <= instant(as_of))))
+        .groupBy("source_system", "load_id")
+        .agg(
+            *named(
+                successes=F.count_if(has_status("SUCCESS")),
+                attempt_count=F.count("*"),
+                last_attempt_at=F.max(made),
+                last_status=F.max(F.struct(running, made, "status"))["status"],
+                expected_load_time=F.min("expected_load_time"),
+            )
+        )
+        .where("successes = 0")
+        .drop("successes")
+        .withColumn("overdue_minutes", clock_minutes("expected_load_time", instant(as_of)))
+    )
+
+
 def feed_reliability(load_log: DataFrame) -> DataFrame:
     """Per feed and week: attempts, failures, records delivered, and the exact delay percentiles of successful loads."""
     week = ["source_system", "week_start"]

@@ -100,7 +100,11 @@ def rolling_baselines(claims: DataFrame, months: int = LOOKBACK_MONTHS) -> DataF
     """
     amount = F.col("incentive_amount").cast("double")
     moments = named(
-        n=F.count("*"), centre=mean("incentive_amount"), variance=F.var_pop(amount), low=F.min(amount), high=F.max(amount)
+        n=F.count("*"),
+        centre=mean("incentive_amount"),
+        variance=F.var_pop(amount),
+        low=F.min(amount),
+        high=F.max(amount),
     )
     days = materialize(claims.groupBy("program_code", day_of("transaction_date").alias("past_day")).agg(*moments))
     days = days.withColumn("month", month_start("past_day"))

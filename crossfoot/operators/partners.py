@@ -33,7 +33,7 @@ def with_partner_attributes(rows: DataFrame, partners: DataFrame, *attributes: s
 
 def partner_master_audit(partners: DataFrame, ledger: DataFrame, day: date) -> DataFrame:
     """Partners whose records would multiply extract rows or mislead the eligibility check, and their transactions."""
-    records = partners.where(present("partner_id")).select("partner_id", "active_flag", *period_days(*ELIGIBILITY_PERIOD))
+    records = partners.where(present("partner_id")).select("*", *period_days(*ELIGIBILITY_PERIOD))
     active, first_day, last_day = F.col("active_flag") == 1, F.col("first_day"), F.col("last_day")
     proper_end = F.when(first_day <= last_day, last_day)
     starts = records.groupBy("partner_id", "first_day").agg(
@@ -128,13 +128,13 @@ def partner_activity_trend(ledger: DataFrame, day: date) -> DataFrame:
     arrival = first_label({"new": before.isNull(), "retained": F.add_months(before, 1) == month}, "returning")
     visits = activity.withColumns({"arrival": arrival, "departure": F.when(~after.eqNullSafe(next_month), "lapsed")})
     moves = F.stack(F.lit(2), month, "arrival", next_month, "departure").alias("month_start", "move")
-    move = F.col("move")
+    move, kinds = F.col("move"), ("new", "retained", "returning", "lapsed")
     return (
         visits.select("program_code", moves)
         .where(present(move) & (month <= day))
         .groupBy("program_code", "month_start")
         .agg(
             F.count_if(move != "lapsed").alias("active_partners"),
-            *(F.count_if(move == kind).alias(f"{kind}_partners") for kind in ("new", "retained", "returning", "lapsed")),
+            *(F.count_if(move == kind).alias(f"{kind}_partners") for kind in kinds),
         )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,9 @@ from pyspark.sql.types import StringType, StructField
 from crossfoot.functions.columns import as_column, named, present, without_nan
 from crossfoot.functions.dates import instant
 from crossfoot.functions.numbers import or_zero, percentage
+from crossfoot.primitives.joins import lookup
 from crossfoot.primitives.rows import stack
+from crossfoot.sources.scratch import staged
 
 # The columns that serve as a table's main category, in order of preference.
 CATEGORY_COLUMNS = ("program_code", "case_type")
@@ -91,3 +94,21 @@ def column_profile(df: DataFrame) -> DataFrame:
         )
         .drop("position")
     )
+
+
+def label_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of text columns that differ from a more usual one only in case or in blanks around them.
+
+    The reports keep such spellings apart, while a database that ignores case and trailing blanks merges them.
+    """
+    cells = df.select(*columns).unpivot([], list(columns), "column_name", "value").where(present("value"))
+    spellings = staged(cells.groupBy("column_name", "value").agg(F.count("*").alias("record_count")))
+    spellings = spellings.withColumn("label", F.lower(F.trim("value")))
+    most_used = F.min(F.struct(-F.col("record_count"), "value"))["value"]
+    usual = (
+        spellings.groupBy("column_name", "label")
+        .agg(*named(usual_value=most_used, usual_count=F.max("record_count"), ways=F.count("*")))
+        .where("ways > 1")
+    )
+    variants = lookup(spellings, usual, ["column_name", "label"], "inner", where=F.col("value") != F.col("usual_value"))
+    return variants.drop("label", "ways")

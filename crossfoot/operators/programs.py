@@ -71,10 +71,11 @@ def budget_exhaustion(ledger: DataFrame, programs: DataFrame) -> DataFrame:
     instants = lookup(bookings, suspects.select(*day), day, "left_semi").groupBy(*day, "transaction_date").agg(*figures)
     steps = running(instants, day, "transaction_date", time_band("transaction_date"), ["spent", "booked"])
     is_over = F.col("spent_before") + F.col("running_spent") > budget
+    booked_by_then = F.col("booked_before") + F.col("running_booked")
     crossings = (
         lookup(steps.drop("spent", "booked"), suspects, day, "inner", where=is_over)
         .groupBy("program_code")
-        .agg(*named(exhausted_at=F.min("transaction_date"), until=F.min(F.col("booked_before") + F.col("running_booked"))))
+        .agg(*named(exhausted_at=F.min("transaction_date"), until=F.min(booked_by_then)))
     )
     totals = days.groupBy("program_code").agg(*named(spent=F.sum("spent"), booked=F.sum("booked")))
     return lookup(lookup(budgets, totals, "program_code"), crossings, "program_code").select(

@@ -138,9 +138,10 @@ def recon_breaks(
     """
     key, context = layout.key, layout.context
     loaded = source.where(DayRange(day, day).contains(layout.source_date))
-    ours = loaded.groupBy(key, *context, *named(source_amount=layout.amount, source_status=layout.status))
-    theirs = matching(target, loaded, key).groupBy(key, *named(target_amount=layout.amount, target_status=layout.status))
-    pairs = lookup(ours.agg(F.count("*").alias("source_copies")), theirs.agg(F.count("*").alias("target_copies")), key)
+
+    def versions(rows: DataFrame, side: str, *also: str) -> DataFrame:
+        compared = {f"{side}_amount": layout.amount, f"{side}_status": layout.status}
+        return rows.groupBy(key, *also, *named(**compared)).agg(F.count("*").alias(f"{side}_copies"))
 
     def differs(field: str) -> Column:
         one, other = F.col(f"source_{field}"), F.col(f"target_{field}")
@@ -151,6 +152,7 @@ def recon_breaks(
         "AMOUNT_MISMATCH": differs("amount"),
         "STATUS_MISMATCH": differs("status"),
     }
+    pairs = lookup(versions(loaded, "source", *context), versions(matching(target, loaded, key), "target"), key)
     broken = pairs.withColumn("break_type", first_label(kinds)).where(present("break_type"))
     breaks = repeat_rows(broken, F.col("source_copies") * F.coalesce("target_copies", F.lit(1))).select(
         key,

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import first_label, named, present
-from crossfoot.functions.dates import calendar_days, days_from, look_back, since, whole_days
+from crossfoot.functions.dates import calendar_days, days_from, instant, look_back, since, whole_days
 from crossfoot.functions.numbers import money, percentage, rounded_ratio
 from crossfoot.functions.rules import has_status, settlement_gap, settles_late
 from crossfoot.operators.eligibility import flag_eligible
 from crossfoot.operators.partners import with_partner_attributes
 from crossfoot.policy import DASHBOARD_YEARS, LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS
-from crossfoot.primitives.joins import lookup, matching, with_totals
+from crossfoot.primitives.joins import flag_matches, lookup, matching, with_totals
 from crossfoot.primitives.rows import sort_findings
 from crossfoot.primitives.timeline import open_levels
 from crossfoot.sources.scratch import staged
@@ -121,6 +121,22 @@ def late_settlement_causes(
     )
 
 
+def stalled_claims(ledger: DataFrame, as_of: datetime, threshold_days: int = SETTLEMENT_THRESHOLD_DAYS) -> DataFrame:
+    """The claims of any age that are still pending beyond the threshold, with no settlement ahead of them.
+
+    The breach report measures up to the planned date, so it misses these. `stall` is SUPERSEDED if another
+    row of the id has settled, else UNSCHEDULED without a planned date, else PAST_DUE.
+    """
+    waited, planned = calendar_days("transaction_date", instant(as_of)), F.col("settlement_date")
+    nothing_ahead = planned.isNull() | (planned < instant(as_of))
+    stalled = ledger.where(has_status("PENDING") & (waited > threshold_days) & nothing_ahead)
+    settled = matching(ledger.where(has_status("SETTLED")), stalled, "transaction_id")
+    stall = first_label({"SUPERSEDED": F.col("settled"), "UNSCHEDULED": planned.isNull()}, "PAST_DUE")
+    return flag_matches(stalled, settled, "transaction_id", "settled").select(
+        *_CLAIM, "settlement_date", "incentive_amount", *named(days_pending=waited, stall=stall)
+    )
+
+
 def breach_hotspots(
     ledger: DataFrame,
     partners: DataFrame,

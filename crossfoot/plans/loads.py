@@ -38,3 +38,8 @@ def load_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every feed week by week on failures, records delivered and delays."""
     return loads.feed_reliability(Tables(spark, data_dir).load_log)
+
+
+def unrecovered_loads(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """List the loads that no retry has delivered, and that must be requested again."""
+    return loads.unrecovered_loads(Tables(spark, data_dir).load_log, as_of)

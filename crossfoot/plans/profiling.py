@@ -11,7 +11,15 @@ from crossfoot.operators.settlement import elapsed_days
 from crossfoot.operators.sla import sla_classify
 from crossfoot.policy import DEFAULT_AS_OF
 from crossfoot.primitives.rows import stack, stack_labelled
-from crossfoot.sources.tables import SCHEMAS, Tables
+from crossfoot.sources.tables import CASES, LEDGER, LOAD_LOG, PARTNERS, SCHEMAS, Tables
+
+# The text columns that the reports filter, group or join by.
+_LABELS = {
+    LEDGER: ("partner_id", "program_code", "status"),
+    PARTNERS: ("partner_tier", "region", "country", "partner_type"),
+    LOAD_LOG: ("source_system", "status"),
+    CASES: ("case_type", "priority", "assigned_team", "status"),
+}
 
 
 def _domains(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -43,6 +51,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("table_name", {name: profiling.column_profile(tables.read(name)) for name in SCHEMAS})
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys and labels that are misspelt in case or blanks, each with its usual spelling."""
+    tables = Tables(spark, data_dir)
+    variants = {name: profiling.label_variants(tables.read(name), columns) for name, columns in _LABELS.items()}
+    return stack_labelled("table_name", variants)
+
+
 def approx_daily_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every daily lake load with estimated distinct values, to show collapsed or exploding fields."""
     return sketches.load_profile(Tables(spark, data_dir).lake)

@@ -66,7 +66,11 @@ def recon_rekey_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_missing_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the whole history for ids that one side lacks, reading nothing but the ids."""
+    """Screen the whole history for ids that one side lacks, reading nothing but the ids.
+
+    A screen could afford a few misses, but this one has none. A Bloom filter of the whole history is too
+    large to broadcast, and a partitioned one costs more than the single shuffle of the exact answer.
+    """
     tables = Tables(spark, data_dir)
     return break_analysis.one_sided_ids(tables.lake, tables.reporting)
 
@@ -75,3 +79,9 @@ def transaction_flow_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every transaction from ledger through lake to reporting."""
     tables = Tables(spark, data_dir)
     return break_analysis.transaction_flow_trace(tables.ledger, tables.lake, tables.reporting)
+
+
+def lake_amount_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the amounts that were cut, lost or altered on their way from the ledger into the lake."""
+    tables = Tables(spark, data_dir)
+    return break_analysis.lake_amount_faults(tables.ledger, tables.lake)

@@ -40,6 +40,11 @@ def late_settlement_causes(spark: SparkSession, data_dir: str, as_of: datetime =
     return settlement.late_settlement_causes(ledger, tables.partners, tables.lake, as_of)
 
 
+def stalled_claims(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """List the long-pending claims that have no planned date, have missed it, or were settled on another row."""
+    return settlement.stalled_claims(Tables(spark, data_dir).ledger, as_of)
+
+
 def breach_hotspots(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Find the combinations of program, weekday and partner attributes where late settlements concentrate."""
     tables = Tables(spark, data_dir)

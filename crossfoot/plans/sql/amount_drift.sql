@@ -5,7 +5,8 @@ WITH claims AS (
       AND transaction_date::DATE BETWEEN DATE '2023-10-01' AND DATE '2024-01-31'
 ), passed AS (
     SELECT *,
-           count(*) FILTER (NOT is_new) OVER upwards / nullif(count(*) FILTER (NOT is_new) OVER program, 0) AS old_share,
+           count(*) FILTER (NOT is_new) OVER upwards / nullif(count(*) FILTER (NOT is_new) OVER program, 0)
+               AS old_share,
            count(*) FILTER (is_new) OVER upwards / nullif(count(*) FILTER (is_new) OVER program, 0) AS new_share
     FROM claims
     WINDOW program AS (PARTITION BY program_code), upwards AS (PARTITION BY program_code ORDER BY amount)

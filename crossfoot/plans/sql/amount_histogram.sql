@@ -9,6 +9,7 @@ WITH amounts AS (
     SELECT *, 40 * low + bin_index * span AS edge FROM (SELECT *, unnest(range(40))::INT AS bin_index FROM extent)
 )
 SELECT bin_index, edge / 4000 AS bin_start, (edge + span) / 4000 AS bin_end,
-       (SELECT count(*) FROM amounts WHERE 40 * cents >= edge AND (40 * cents < edge + span OR bin_index = 39)) AS frequency,
+       (SELECT count(*) FROM amounts WHERE 40 * cents >= edge AND (40 * cents < edge + span OR bin_index = 39))
+           AS frequency,
        mean_value
 FROM bins

@@ -5,7 +5,8 @@ WITH cases AS (
     WHERE assigned_team IS NOT NULL AND created_date IS NOT NULL AND resolution_hours > 0
 ), hours AS (
     SELECT assigned_team,
-           unnest(generate_series(TIMESTAMP '2023-10-30 18:00', TIMESTAMP '2024-01-30 18:00', INTERVAL 1 HOUR)) AS at_hour
+           unnest(generate_series(TIMESTAMP '2023-10-30 18:00', TIMESTAMP '2024-01-30 18:00', INTERVAL 1 HOUR))
+               AS at_hour
     FROM (SELECT DISTINCT assigned_team FROM cases)
 )
 SELECT h.assigned_team, at_hour, count(created_date) AS open_cases, count(*) FILTER (due < at_hour) AS overdue_cases

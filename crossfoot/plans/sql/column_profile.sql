@@ -25,7 +25,8 @@ SELECT table_name, name AS column_name, value.n AS row_count,
        row_count - coalesce(list_count(value.cells), 0) AS null_count,
        coalesce(list_unique(value.cells), 0)::BIGINT AS distinct_count,
        coalesce(list_max(map_values(list_histogram(value.cells))), 0)::BIGINT AS top_value_count,
-       if(value.kind = 'VARCHAR', coalesce(len([c FOR c IN value.cells IF replace(c, ' ', '') = '']), 0), NULL) AS blank_count,
+       if(value.kind = 'VARCHAR', coalesce(len([c FOR c IN value.cells IF replace(c, ' ', '') = '']), 0), NULL)
+           AS blank_count,
        if(value.kind = 'VARCHAR', list_max([length(c) FOR c IN value.cells]), NULL)::INT AS max_length,
        distinct_count = row_count AS is_key
 FROM profiles

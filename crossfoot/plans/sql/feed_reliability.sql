@@ -4,7 +4,8 @@ WITH weeks AS (
            count(DISTINCT load_id) AS load_count,
            count(*) FILTER (status = 'FAILED') AS failed_count,
            coalesce(sum(record_count) FILTER (status = 'SUCCESS'), 0)::BIGINT AS records_loaded,
-           list_sort(list(date_sub('minute', date_trunc('minute', expected_load_time), date_trunc('minute', load_timestamp)))
+           list_sort(list(date_sub('minute', date_trunc('minute', expected_load_time),
+               date_trunc('minute', load_timestamp)))
                      FILTER (status = 'SUCCESS' AND expected_load_time IS NOT NULL)) AS delays
     FROM edl_load_log
     WHERE load_timestamp IS NOT NULL

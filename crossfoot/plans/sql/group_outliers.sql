@@ -1,5 +1,6 @@
 WITH scored AS (
-    SELECT *, avg(incentive_amount) OVER program AS avg_amount, stddev_samp(incentive_amount) OVER program AS std_amount,
+    SELECT *, avg(incentive_amount) OVER program AS avg_amount,
+           stddev_samp(incentive_amount) OVER program AS std_amount,
            min(incentive_amount) OVER program < max(incentive_amount) OVER program AS varies,
            (incentive_amount - avg_amount) / if(varies, std_amount, NULL) AS z
     FROM incentive_transactions

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT transaction_id, program_code, load_date AS day, 1 AS ours, 0 AS theirs, coalesce(incentive_amount, 0) AS amount
+    SELECT transaction_id, program_code, load_date AS day, 1 AS ours, 0 AS theirs,
+           coalesce(incentive_amount, 0) AS amount
     FROM edl_transactions
     UNION ALL
     SELECT transaction_id, program_code, report_date, 0, 1, coalesce(incentive_amount, 0) FROM reporting_transactions

@@ -1,7 +1,9 @@
 WITH transactions AS (
-    SELECT COLUMNS(*) IS NULL FROM (SELECT *, settlement_date - transaction_date AS days_to_settle FROM incentive_transactions)
+    SELECT COLUMNS(*) IS NULL
+    FROM (SELECT *, settlement_date - transaction_date AS days_to_settle FROM incentive_transactions)
 ), cases AS (
-    SELECT COLUMNS(*) IS NULL FROM (SELECT *, list_position(['P1', 'P2', 'P3'], priority) AS sla_threshold FROM support_cases)
+    SELECT COLUMNS(*) IS NULL
+    FROM (SELECT *, list_position(['P1', 'P2', 'P3'], priority) AS sla_threshold FROM support_cases)
 ), cells AS (
     SELECT 'transactions' AS domain, * FROM (UNPIVOT transactions ON COLUMNS(*) INTO NAME column_name VALUE missing)
     UNION ALL

@@ -5,7 +5,8 @@ WITH activity AS (
 ), this_month AS (
     SELECT *, month_start = min(month_start) OVER (PARTITION BY program_code, partner_id) AS is_first FROM activity
 ), last_month AS (
-    SELECT program_code, partner_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, true AS was_active FROM activity
+    SELECT program_code, partner_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, true AS was_active
+    FROM activity
 )
 SELECT program_code, month_start, count(is_first) AS active_partners, count(*) FILTER (is_first) AS new_partners,
        count(is_first) FILTER (was_active) AS retained_partners,

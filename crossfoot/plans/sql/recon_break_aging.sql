@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT 'SOURCE' AS side, transaction_id, program_code, incentive_amount, status, load_date AS day FROM edl_transactions
+    SELECT 'SOURCE' AS side, transaction_id, program_code, incentive_amount, status, load_date AS day
+    FROM edl_transactions
     UNION ALL
     SELECT 'TARGET', transaction_id, program_code, incentive_amount, status, report_date FROM reporting_transactions
 ), numbered AS (

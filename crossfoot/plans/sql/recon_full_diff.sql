@@ -8,7 +8,8 @@ WITH s AS (
              partner_id DESC NULLS LAST, program_code DESC NULLS LAST
 )
 SELECT transaction_id,
-       if(t.transaction_id IS NULL, 'NOT_IN_TARGET', if(s.transaction_id IS NULL, 'PHANTOM_IN_TARGET', 'CHANGED')) AS diff_type,
+       if(t.transaction_id IS NULL, 'NOT_IN_TARGET', if(s.transaction_id IS NULL, 'PHANTOM_IN_TARGET', 'CHANGED'))
+           AS diff_type,
        if(diff_type = 'CHANGED', concat_ws(',',
            if(s.partner_id IS DISTINCT FROM t.partner_id, 'partner_id', NULL),
            if(s.program_code IS DISTINCT FROM t.program_code, 'program_code', NULL),

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT program_code, incentive_amount AS amount, true AS ours FROM edl_transactions WHERE load_date = DATE '2024-01-30'
+    SELECT program_code, incentive_amount AS amount, true AS ours
+    FROM edl_transactions WHERE load_date = DATE '2024-01-30'
     UNION ALL
     SELECT program_code, incentive_amount, false FROM reporting_transactions WHERE report_date = DATE '2024-01-30'
 )

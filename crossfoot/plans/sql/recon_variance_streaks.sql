@@ -3,7 +3,8 @@ WITH entries AS (
     UNION ALL
     SELECT program_code, report_date, -1, -coalesce(incentive_amount, 0) FROM reporting_transactions
 ), days AS (
-    SELECT program_code, day, sum(n) AS rows_apart, sum(amount) AS amount_apart, rows_apart = 0 AND amount_apart = 0 AS even
+    SELECT program_code, day, sum(n) AS rows_apart, sum(amount) AS amount_apart,
+           rows_apart = 0 AND amount_apart = 0 AS even
     FROM entries WHERE program_code IS NOT NULL AND day IS NOT NULL GROUP BY program_code, day
 ), uneven AS (
     SELECT *, (SELECT min(day) FROM days m WHERE m.even AND m.program_code = d.program_code AND m.day > d.day) AS ended

@@ -10,5 +10,6 @@ SELECT * EXCLUDE (hours),
        hours[ceil(50 * len(hours) / 100)::BIGINT] AS median_hours,
        hours[ceil(90 * len(hours) / 100)::BIGINT] AS p90_hours,
        (SELECT 100 * sum(breaches) / sum(total) FROM weeks recent
-        WHERE recent.assigned_team = w.assigned_team AND w.week_start - recent.week_start BETWEEN 0 AND 21) AS breach_pct_4w
+        WHERE recent.assigned_team = w.assigned_team AND w.week_start - recent.week_start BETWEEN 0
+          AND 21) AS breach_pct_4w
 FROM weeks w

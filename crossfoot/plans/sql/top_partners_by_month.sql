@@ -10,7 +10,8 @@ SELECT program_code, month_start,
        (row_number() OVER (PARTITION BY program_code, month_start ORDER BY total_incentive DESC, partner_id))::INT
            AS partner_rank,
        partner_id, total_incentive,
-       100 * total_incentive / nullif(sum(total_incentive) OVER (PARTITION BY program_code, month_start), 0) AS share_pct,
+       100 * total_incentive / nullif(sum(total_incentive) OVER (PARTITION BY program_code, month_start), 0)
+           AS share_pct,
        (SELECT total_incentive FROM earnings before
         WHERE before.program_code = e.program_code AND before.partner_id = e.partner_id
           AND before.month_start = e.month_start - INTERVAL 1 MONTH) AS prev_month_total

@@ -34,14 +34,16 @@ def write_reports(reports: Mapping[str, DataFrame], output_dir: str) -> dict[str
     return {name: write.result() for name, write in writes.items()}
 
 
-def write_split(rows: DataFrame, output_dir: str, name: str, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
+def write_split(
+    rows: DataFrame, output_dir: str, name: str, column: str, values: Sequence[str]
+) -> dict[str, DataFrame]:
     """In one pass, replace a table `<name>/<column>=<value>` for each value, and return the stored rows of each."""
     spark, path, schema = rows.sparkSession, join_path(output_dir, name), rows.drop(column).schema
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
     folders = {value: Location(spark, path) / f"{column}={value}" for value in values}
     for folder in folders.values():
         if not folder.exists():
-            rows.drop(column).where(F.lit(False)).write.parquet(folder.path)
+            rows.drop(column).where("false").write.parquet(folder.path)
     return {value: spark.read.schema(schema).parquet(folder.path) for value, folder in folders.items()}
 
 

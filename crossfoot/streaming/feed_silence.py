@@ -39,7 +39,9 @@ _SPELLS = (
 )
 
 
-def extend_spells(spells: DataFrame, entries: DataFrame, as_of: datetime, limit: timedelta = SILENCE_LIMIT) -> DataFrame:
+def extend_spells(
+    spells: DataFrame, entries: DataFrame, as_of: datetime, limit: timedelta = SILENCE_LIMIT
+) -> DataFrame:
     """The spells after further log entries, each with the quiet time that follows it, measured up to `as_of`."""
     feed = ["source_system"]
     delivered = has_status("SUCCESS") & present(*feed) & (F.col("load_timestamp") <= instant(as_of))
@@ -71,7 +73,7 @@ def start_feed_silence(
     interval: str | None = None,
     limit: timedelta = SILENCE_LIMIT,
 ) -> StreamingQuery:
-    """Keep the stored silences current. `clock` is asked for the time at each batch; a live job passes `datetime.now`."""
+    """Keep the stored silences current. Each batch asks `clock` for the time; a live job passes `datetime.now`."""
     table = VersionedTable(entries.sparkSession, join_path(output_dir, NAME))
     table.create_if_absent(StructType.fromDDL(_SPELLS))
 

@@ -51,7 +51,8 @@ def arrow_table(name: str, records: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, records: list[dict], **shared: object) -> DataFrame:
     """Records as a DataFrame, with the `shared` fields filled in on all of them."""
-    return spark.createDataFrame(arrow_table(name, [shared | record for record in records]), tables.SCHEMAS[TABLES[name]])
+    table = arrow_table(name, [shared | record for record in records])
+    return spark.createDataFrame(table, tables.SCHEMAS[TABLES[name]])
 
 
 def write_tables(folder: Path, **records: list[dict]) -> str:
@@ -80,6 +81,8 @@ def odd_tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
 
 class _OddData:
     PROGRAMS = ["A", "A", "A", "B", "C", "FLAT", "a", "A ", "", "É", "￮", "\U0001f600"]
+    LISTED_PROGRAMS = ["A", "B", "B", "C", "FLAT", "É", "", "IDLE", None]
+    COMMON_ENDS = [date(2024, 1, 1), AS_OF.date(), date(2099, 12, 31), None]
     STATUSES = ["SETTLED"] * 4 + ["PENDING"] * 4 + ["ERROR", "CANCELLED", "pending", "SETTLED ", "", "  ", "x" * 300]
     CUTOFFS = [
         AS_OF,
@@ -113,7 +116,7 @@ class _OddData:
             "lake": lake,
             "reporting": self.spoil(self.passed_on(lake, "load_date", "report_date"), nulls=0.01, copies=0.03),
             "partners": self.spoil([self.partner() for _ in range(70)]),
-            "programs": self.spoil([self.program(code) for code in ["A", "B", "B", "C", "FLAT", "É", "", "IDLE", None]]),
+            "programs": self.spoil([self.program(code) for code in self.LISTED_PROGRAMS]),
             "load_log": self.spoil([self.load() for _ in range(self.size // 3)]),
             "cases": self.spoil([self.case() for _ in range(self.size // 2)]),
         }
@@ -142,7 +145,8 @@ class _OddData:
             return Decimal("0.10")
         if self.random.random() < 0.04:
             return Decimal(self.pick([-4000, 900, 2500, 4000, 12000]))
-        return Decimal(self.pick([0, 1000, 1000, -550, self.random.randrange(30000), self.random.randrange(30000)])) / 100
+        cents = self.pick([0, 1000, 1000, -550, self.random.randrange(30000), self.random.randrange(30000)])
+        return Decimal(cents) / 100
 
     def claim(self) -> dict:
         booked, program = self.moment(), self.pick(self.PROGRAMS)
@@ -163,7 +167,8 @@ class _OddData:
             claim = self.claim()
             for _ in range(self.random.randrange(2, 7)):
                 later = claim["transaction_date"] + timedelta(hours=24) + self.pick([-1, 0, 0, 1]) * TICK
-                claim = claim | {"transaction_id": f"R{self.random.randrange(self.size // 10)}", "transaction_date": later}
+                new_id = f"R{self.random.randrange(self.size // 10)}"
+                claim = claim | {"transaction_id": new_id, "transaction_date": later}
                 chains.append(claim)
         return chains
 
@@ -191,7 +196,7 @@ class _OddData:
             "partner_id": self.pick(["HOT"] + [f"P{number}" for number in range(36)]),
             "partner_name": self.pick([f"{stem} Öl", f"{stem.upper()}, ÖL.", f"{stem} Ol", " ., ", f'{stem}\n"x"']),
             "eligibility_start_date": self.pick([start, start, date(2024, 1, 1), None]),
-            "eligibility_end_date": self.pick([self.day(), start, date(2024, 1, 1), AS_OF.date(), date(2099, 12, 31), None]),
+            "eligibility_end_date": self.pick([self.day(), start, *self.COMMON_ENDS]),
             "partner_tier": self.pick(["Base", "Top", "top"]),
             "region": self.pick(["North", "South", "Île"]),
             "country": self.pick(["X", "X", "X", "Y"]),

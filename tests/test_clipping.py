@@ -52,7 +52,7 @@ def test_the_result_does_not_depend_on_how_many_amounts_a_pass_sees_singly(spark
         "flat but one": [0.1] * 30 + [0.2],
         "single": [5],
     }
-    claims = [{"program_code": code, "incentive_amount": f"{x:.2f}"} for code, amounts in programs.items() for x in amounts]
+    claims = [{"program_code": code, "incentive_amount": f"{x:.2f}"} for code in programs for x in programs[code]]
     ledger = frame(spark, "ledger", claims)
     cuts = clipping_cuts(ledger, tail_amounts=tail_amounts)
     assert_clipped(ledger, clipped_baselines(ledger, cuts), clipped_rows(ledger, cuts))
@@ -62,4 +62,5 @@ def test_the_result_does_not_depend_on_how_many_amounts_a_pass_sees_singly(spark
 def test_the_job_writes_the_removed_rows(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     baselines = iterative_outlier_clipping(spark, data_dir, str(tmp_path))
-    assert_clipped(Tables(spark, data_dir).ledger, baselines, spark.read.parquet(str(tmp_path / "clipped_transactions")))
+    removed = spark.read.parquet(str(tmp_path / "clipped_transactions"))
+    assert_clipped(Tables(spark, data_dir).ledger, baselines, removed)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.catalog import plain_sql, runnables
-from crossfoot.jobs import daily_run, extract, quality, reconciliation, repair, support
+from crossfoot.jobs import daily_run, drills, extract, quality, reconciliation, repair, support
 from crossfoot.operators.extract import bi_extract
 from crossfoot.sources.audit_log import read_audit_log
 from crossfoot.sources.files import Location
@@ -45,7 +45,7 @@ def test_a_daily_run_stopped_twice_stores_what_an_unbroken_one_would(spark, odd_
     assert files(tmp_path / "eligibility_check") == first_job
 
     finished = files(tmp_path)
-    counts = dict(rows(daily_run.daily_support_run(spark, odd_dir, str(tmp_path)), "output", "row_count"))
+    counts = dict(rows(daily_run.daily_run(spark, odd_dir, str(tmp_path)), "output", "row_count"))
     assert files(tmp_path) == finished
 
     reports = {path.name: expected(odd_dir, path.name) for path in tmp_path.iterdir() if path.name in runnables()}
@@ -68,7 +68,7 @@ def test_a_job_that_another_run_began_to_overwrite_is_no_longer_finished(spark,
 
 
 def test_a_daily_run_on_empty_tables_still_accounts_for_every_output(spark, empty_dir):
-    counts = dict(rows(daily_run.daily_support_run(spark, empty_dir), "output", "row_count"))
+    counts = dict(rows(drills.daily_support_run(spark, empty_dir), "output", "row_count"))
     assert len(counts) == 16 and +Counter(counts) == {"null_check": 1, "support_report": 11}
 
 
@@ -87,7 +87,7 @@ def test_a_backfill_replaces_its_own_days_even_with_nothing(spark, tmp_path):
         return write_tables(tmp_path / name, lake=[{"load_date": day} for day in days])
 
     def backfill(data_dir: str, *days: date) -> list[tuple]:
-        history = reconciliation.recon_audit_backfill(spark, data_dir, str(tmp_path / "out"), *days)
+        history = reconciliation.backfill_audit_history(spark, data_dir, str(tmp_path / "out"), *days)
         return [(str(day), count) for day, count in sorted_rows(history, "run_date", "source_count")]
 
     backfill(lake("before", "2023-11-05", "2023-12-30", "2023-12-31", "2024-01-02", "2024-01-09"))
@@ -180,4 +180,5 @@ def test_a_faithful_downstream_copy_has_only_delivered_and_unkeyed_cases(spark,
     cases = Tables(spark, odd_dir).cases
     scorecard = support.validate_case_flow(cases, cases, str(tmp_path))
     assert set(rows(scorecard, "flow_status")) == {("DELIVERED",), ("UNKEYED",)}
-    assert {path.name for path in tmp_path.iterdir()} == {"case_flow_trace", "case_flow_scorecard", "case_breach_sources"}
+    written = {path.name for path in tmp_path.iterdir()}
+    assert written == {"case_flow_trace", "case_flow_scorecard", "case_breach_sources"}

@@ -30,7 +30,8 @@ def error_against_shares(scored: list[tuple], shares: dict) -> float:
 
 
 def test_late_settlements_are_predicted_better_than_by_program(spark, sample_dir, tmp_path):
-    scored = rows(late_settlement_model(spark, sample_dir, str(tmp_path)), "program_code", "is_late", "late_probability")
+    result = late_settlement_model(spark, sample_dir, str(tmp_path))
+    scored = rows(result, "program_code", "is_late", "late_probability")
     shares = f"""SELECT program_code, avg(({IS_LATE})::INT) FROM incentive_transactions
                  WHERE transaction_date < '{SPLIT}' AND settlement_date < '{SPLIT}'
                  GROUP BY ROLLUP (program_code) ORDER BY grouping(program_code)"""
@@ -68,7 +69,9 @@ def test_every_odd_row_is_scored_and_its_outcome_plays_no_part(spark, odd_dir, t
     assert all(0 < value < 1 for (value,) in rows(scored, probability))
 
     (table, dated_by, other_outcome), tables = change, odd_tables(seed=1)
-    tables[table] = [row | other_outcome if (row.get(dated_by) or datetime.min) >= SPLIT else row for row in tables[table]]
+    for row in tables[table]:
+        if (row.get(dated_by) or datetime.min) >= SPLIT:
+            row.update(other_outcome)
     assert_same(job(spark, write_tables(tmp_path, **tables)).drop(outcome), scored.drop(outcome))
 
 
@@ -102,7 +105,8 @@ def test_the_forecast_learns_the_calendar_and_ignores_failed_loads_and_the_futur
 
 
 def test_the_forecast_is_a_finite_count_on_odd_rows(spark, odd_dir):
-    assert all(0 <= forecast < math.inf for (forecast,) in rows(daily_volume_forecast(spark, odd_dir), "expected_count"))
+    forecasts = rows(daily_volume_forecast(spark, odd_dir), "expected_count")
+    assert forecasts and all(0 <= forecast < math.inf for (forecast,) in forecasts)
 
 
 def test_segments_are_tight_and_described(spark, sample_dir, tmp_path):
@@ -118,7 +122,8 @@ def test_segments_are_tight_and_described(spark, sample_dir, tmp_path):
 
 
 def test_segment_features_on_odd_rows(spark, odd_dir):
-    sql = f"""SELECT partner_id, ln(count(*)) AS log_count, ln(1 + coalesce(avg(abs(incentive_amount)), 0)) AS log_amount,
+    sql = f"""SELECT partner_id, ln(count(*)) AS log_count,
+                     ln(1 + coalesce(avg(abs(incentive_amount)), 0)) AS log_amount,
                      count(*) FILTER (status = 'ERROR') / count(*) AS error_share,
                      count(*) FILTER ({IS_LATE}) / count(*) AS breach_share
               FROM incentive_transactions
@@ -128,7 +133,8 @@ def test_segment_features_on_odd_rows(spark, odd_dir):
 
 @pytest.mark.parametrize(("partners", "segments"), [("", {}), ("ab", {"a": 0, "b": 0}), ("abb", {"a": 0, "b": 1})])
 def test_fewer_kinds_of_partner_than_segments(spark, tmp_path, partners, segments):
-    data_dir = write_tables(tmp_path, ledger=[{"partner_id": partner, "transaction_date": SPLIT} for partner in partners])
+    claims = [{"partner_id": partner, "transaction_date": SPLIT} for partner in partners]
+    data_dir = write_tables(tmp_path, ledger=claims)
     assert dict(rows(partner_segments(spark, data_dir), "partner_id", "segment")) == segments
 
 

@@ -59,7 +59,12 @@ def test_elapsed_days_reads_dates_from_text(spark):
 
 @pytest.mark.parametrize(
     ("days", "expected"),
-    [((1, 2, None), (3, 0.0, 1)), ((-1, -2), (2, 0.0, -1)), ((6,) + (0,) * 31, (32, 3.13, 0)), ((None,), (1, 0.0, None))],
+    [
+        ((1, 2, None), (3, 0.0, 1)),
+        ((-1, -2), (2, 0.0, -1)),
+        ((6,) + (0,) * 31, (32, 3.13, 0)),
+        ((None,), (1, 0.0, None)),
+    ],
 )
 def test_the_mean_gap_is_cut_toward_zero_and_the_rate_rounds_halves_up(spark, days, expected):
     report = settlement.settlement_lag_by_program(gaps(spark, *days), AS_OF)
@@ -127,7 +132,7 @@ def test_tier_bounds_are_inclusive_and_an_unknown_gap_is_critical(spark):
 def test_a_case_without_limit_or_hours_is_within_its_sla(spark):
     cases = [("P1", 4.0), ("P1", 5.0), ("P4", 999.0), ("P1", None), ("P1", float("nan"))]
     classified = sla.sla_classify(spark.createDataFrame(cases, "priority string, resolution_hours double"))
-    assert [status == "SLA_BREACH" for (status,) in rows(classified, "sla_status")] == [False, True, False, False, False]
+    assert rows(classified.where("sla_status != 'WITHIN_SLA'")) == [("P1", 5.0, 4, "SLA_BREACH")]
     assert rows(sla.sla_by_priority(classified)) == [("P1", 4, 1, 25.0, 4.5), ("P4", 1, 0, 0.0, 999.0)]
     assert rows(dashboard.breach_rate_panel(classified)) == [("P1", 25.0), ("P2", None), ("P3", None)]
 
@@ -230,10 +235,12 @@ def test_tables_with_other_columns_can_be_reconciled(spark):
 
 
 def test_tables_with_other_columns_can_be_checked(spark):
-    sales = [(1, "x", 0.0, TODAY)] * 10 + [(2, "x", 11.0, TODAY), (3, None, None, TODAY), (4, None, 1.0, date(2020, 1, 1))]
+    sales = [(1, "x", 0.0, TODAY)] * 10
+    sales += [(2, "x", 11.0, TODAY), (3, None, None, TODAY), (4, None, 1.0, date(2020, 1, 1))]
     df = spark.createDataFrame(sales, "sale int, shop string, price double, sold date")
     dated = {"as_of": AS_OF, "date_column": "sold"}
-    assert rows(quality.null_check(df, columns={"shop": "gaps"}, table_name="s", **dated)) == [("NULL_CHECK", "s", 12, 1)]
+    nulls = quality.null_check(df, columns={"shop": "null_shop"}, table_name="sales", **dated)
+    assert rows(nulls) == [("NULL_CHECK", "sales", 12, 1)]
     assert rows(quality.duplicate_keys(df, ["sale"])) == [(1, 10)]
     assert rows(quality.orphan_records(df, df, key="shop", columns=["sale"], **dated)) == [(3,)]
     assert rows(outliers.group_outliers(df, by="shop", column="price", id_columns=["sale"], **dated), "sale") == [(2,)]

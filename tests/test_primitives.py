@@ -79,7 +79,8 @@ def test_the_next_event_is_found_across_empty_bands(spark, strictly_later):
     )
 
     def next_event(group: str, at: datetime | None) -> datetime | None:
-        return min((e for g, e in events if g == group and at and (e > at if strictly_later else e >= at)), default=None)
+        later = (e for g, e in events if g == group and at and (e > at if strictly_later else e >= at))
+        return min(later, default=None)
 
     assert Counter(rows(joined)) == Counter((group, at, next_event(group, at)) for group, at in asked)
 

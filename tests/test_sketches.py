@@ -67,7 +67,8 @@ def test_daily_load_profile(spark, data_dir):
 def test_settlement_quantiles(spark, data_dir):
     sql = f"""SELECT program_code, date_trunc('month', transaction_date)::DATE, measure, count(*), list(x ORDER BY x)
               FROM (SELECT *, unnest(['amount', 'hours_to_settle']) AS measure,
-                           unnest([incentive_amount, (epoch_us(settlement_date) - epoch_us(transaction_date)) / 3600e6]) AS x
+                           (epoch_us(settlement_date) - epoch_us(transaction_date)) / 3600e6 AS hours,
+                           unnest([incentive_amount, hours]) AS x
                     FROM {RECENT})
               WHERE x IS NOT NULL GROUP BY ALL"""
     groups = {row[:4]: row[4] for row in rows(run_sql(data_dir, sql))}

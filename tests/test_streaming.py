@@ -63,11 +63,13 @@ def test_a_late_copy_is_held_back_and_a_late_first_occurrence_is_not(spark, tmp_
         data_dir = deliver(tmp_path / "in", ledger=list(claims))
         return sorted_rows(stream_duplicate_filter(spark, data_dir, str(tmp_path / "out")), "transaction_id", "status")
 
-    old, new = {"transaction_id": "old", "transaction_date": "2001-01-01"}, {"transaction_id": "new", "transaction_date": AS_OF}
+    old = {"transaction_id": "old", "transaction_date": "2001-01-01"}
+    new = {"transaction_id": "new", "transaction_date": AS_OF}
     assert after() == []
     assert after(old | {"status": "PENDING"}, new) == [("new", None), ("old", "PENDING")]
     older = {"transaction_id": "older", "transaction_date": "1999-01-01"}
-    assert after(old | {"status": "SETTLED"}, older, {}) == [(None, None), ("new", None), ("old", "PENDING"), ("older", None)]
+    passed = after(old | {"status": "SETTLED"}, older, {})
+    assert passed == [(None, None), ("new", None), ("old", "PENDING"), ("older", None)]
 
 
 def test_a_break_opens_clears_and_opens_again(spark, tmp_path):
@@ -85,7 +87,7 @@ def test_an_older_version_that_comes_later_only_adds_to_the_count(spark, tmp_pat
     for version in ({"load_date": "2024-01-09"}, {"load_date": "2024-01-02", "incentive_amount": 7}):
         data_dir = deliver(tmp_path / "in", lake=[version | {"transaction_id": "T"}, version])
         current = stream_lake_upsert(spark, data_dir, output_dir)
-    ((amount, loaded, first_loaded, count),) = rows(current, "incentive_amount", "load_date", "first_load_date", "delivery_count")
+    ((*_, amount, _, loaded, first_loaded, count),) = rows(current)
     assert (amount, loaded.day, first_loaded.day, count) == (None, 9, 2, 2)
     assert sorted_rows(unkeyed_deliveries_table(spark, output_dir).read(), "incentive_amount") == [(None,), (7,)]
 
@@ -136,7 +138,8 @@ def test_a_table_is_replayed_in_several_batches_and_copied_only_if_it_has_few_fi
 
 def test_a_large_upsert_table_defers_merging_without_changing_what_is_read(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["k"], rewrite_bytes=0, max_change_sets=2)
-    batches = [(0, {"a": 1, None: 1}), (1, {"a": 0, "b": 2}), (2, {None: 3}), (3, {"a": 4}), (4, {"b": 0}), (4, {"b": 0})]
+    batches = list(enumerate([{"a": 1, None: 1}, {"a": 0, "b": 2}, {None: 3}, {"a": 4}, {"b": 0}]))
+    batches.append(batches[-1])
     current, stored_sets = {}, []
     for batch_id, changes in batches:
         table.upsert(spark.createDataFrame(list(changes.items()), "k string, v int"), batch_id, F.col("v") == 0)
