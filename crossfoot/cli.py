@@ -56,8 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser(list(catalog))
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, runnable in catalog.items():
-            print(f"{name:29}{inspect.getdoc(runnable).splitlines()[0]}")
+        print("\n".join(f"{name:29}{inspect.getdoc(run).splitlines()[0]}" for name, run in catalog.items()))
         return
 
     runnable = catalog[options.name]

@@ -47,6 +47,12 @@ def z_score(value: ColumnOrName, centre: ColumnOrName, spread: ColumnOrName) ->
     return F.try_divide(as_column(value).cast("double") - as_column(centre), as_column(spread))
 
 
+def signed_log(column: ColumnOrName) -> Column:
+    """A logarithmic scale that takes zero and negative values, and never falls as the value rises."""
+    value = as_column(column).cast("double")
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def round_to_even(column: ColumnOrName, places: int) -> Column:
     """Round a double with halves going to the even digit, as NumPy and pandas do."""
     return F.rint(as_column(column) * 10**places) / 10**places

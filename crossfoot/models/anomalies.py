@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import all_of, named, present
 from crossfoot.functions.dates import hours_between
-from crossfoot.functions.numbers import deviation, or_zero, round_to_even, z_score
+from crossfoot.functions.numbers import deviation, or_zero, round_to_even, signed_log, z_score
 from crossfoot.operators.partners import with_partner_attributes
 from crossfoot.policy import Z_THRESHOLD
 from crossfoot.primitives.joins import lookup
@@ -35,11 +35,11 @@ _MIDDLE_OF_WORKDAY = 13
 
 
 def _traits() -> dict[str, Column]:
-    """The traits on scales where they are roughly symmetric. `asinh` is a logarithm that takes any sign."""
+    """The traits on scales where they are roughly symmetric."""
     from_middle = F.abs(F.hour("transaction_date") + F.minute("transaction_date") / 60 - _MIDDLE_OF_WORKDAY)
     return {
-        "amount": F.asinh(F.col("incentive_amount").cast("double")),
-        "gap": F.asinh(hours_between("transaction_date", "settlement_date") / 24),
+        "amount": signed_log("incentive_amount"),
+        "gap": signed_log(hours_between("transaction_date", "settlement_date") / 24),
         "hour": F.least(from_middle, 24 - from_middle),
     }
 

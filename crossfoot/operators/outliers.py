@@ -101,6 +101,7 @@ def rolling_baselines(claims: DataFrame, months: int = LOOKBACK_MONTHS) -> DataF
     amount = F.col("incentive_amount").cast("double")
     moments = named(
         n=F.count("*"),
+        total=F.sum("incentive_amount"),
         centre=mean("incentive_amount"),
         variance=F.var_pop(amount),
         low=F.min(amount),
@@ -123,11 +124,8 @@ def rolling_baselines(claims: DataFrame, months: int = LOOKBACK_MONTHS) -> DataF
     shift = F.sum(n * offset) / F.sum(n)
     squares = F.sum(n * (F.col("variance") + offset * offset)) - F.sum(n) * shift * shift
     spread = F.when(F.min("low") < F.max("high"), F.sqrt(F.try_divide(F.abs(squares), F.sum(n) - 1)))
-    return (
-        pooled.groupBy("program_code", "day", "pivot")
-        .agg(*named(avg_amount=F.col("pivot") + shift, std_amount=spread))
-        .drop("pivot")
-    )
+    average = F.sum("total").cast("double") / F.sum(n)
+    return pooled.groupBy("program_code", "day").agg(*named(avg_amount=average, std_amount=spread))
 
 
 def outlier_history(ledger: DataFrame, threshold: float = Z_THRESHOLD, months: int = LOOKBACK_MONTHS) -> DataFrame:

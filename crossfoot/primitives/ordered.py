@@ -12,9 +12,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.functions.columns import ColumnOrName, as_column, named, present
+from crossfoot.functions.columns import ColumnOrName, named, present
 from crossfoot.functions.dates import slot_start, time_slot
-from crossfoot.functions.numbers import or_zero
+from crossfoot.functions.numbers import or_zero, signed_log
 from crossfoot.primitives.joins import flag_matches, lookup
 from crossfoot.primitives.rows import stack
 from crossfoot.sources.scratch import materialize, staged
@@ -27,8 +27,7 @@ Position = Callable[[Column], Column]
 
 def magnitude_band(column: ColumnOrName) -> Column:
     """A band number that never falls as the value rises. Bands are 0.8% wide: 11,200 cover all 64-bit numbers."""
-    value = as_column(column).cast("double")
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+    return F.floor(signed_log(column) * _BANDS_PER_E_FOLD)
 
 
 def time_band(column: ColumnOrName) -> Column:

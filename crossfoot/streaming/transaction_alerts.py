@@ -14,10 +14,10 @@ from crossfoot.functions.numbers import z_score
 from crossfoot.functions.rules import has_status, settles_late
 from crossfoot.operators.outliers import amount_baseline
 from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS, Z_THRESHOLD
-from crossfoot.primitives.joins import flag_matches, lookup
+from crossfoot.primitives.joins import lookup
 from crossfoot.sources.files import Location, join_path
 from crossfoot.sources.reports import write_report
-from crossfoot.sources.scratch import scratch_path
+from crossfoot.sources.scratch import scratch_path, staged
 from crossfoot.sources.tables import LEDGER, Tables
 from crossfoot.streaming.feeds import replay_table
 from crossfoot.streaming.runner import start_stream, work_folder
@@ -33,15 +33,16 @@ _SCHEMA = (
 
 def transaction_alerts(
     transactions: DataFrame,
-    partners: DataFrame,
+    partner_ids: DataFrame,
     baseline: DataFrame,
     z_threshold: float = Z_THRESHOLD,
     threshold_days: int = SETTLEMENT_THRESHOLD_DAYS,
 ) -> DataFrame:
-    """One row per transaction and alert that it raises. `baseline` comes from `amount_baseline`."""
-    checked = lookup(flag_matches(transactions, partners, "partner_id", "known"), baseline, "program_code")
+    """One row per transaction and alert that it raises, given the distinct partner ids and an `amount_baseline`."""
+    with_partner = lookup(transactions, partner_ids.withColumn("known", F.lit(True)), "partner_id")
+    checked = lookup(with_partner, baseline, "program_code")
     rules = {
-        "ORPHAN": ~F.col("known"),
+        "ORPHAN": F.col("known").isNull(),
         "OUTLIER": F.abs(z_score("incentive_amount", "avg_amount", "std_amount")) > z_threshold,
         "LATE_SETTLEMENT": has_status("PENDING") & settles_late(threshold_days),
     }
@@ -60,9 +61,10 @@ def start_transaction_alerts(
 ) -> StreamingQuery:
     """Append each batch's alerts to the stored table. The joins run per batch, where hot keys can be split."""
     table = alerts_table(transactions.sparkSession, output_dir)
+    partner_ids = staged(partners.select("partner_id").distinct())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(transaction_alerts(batch, partners, baseline), batch_id)
+        table.append(transaction_alerts(batch, partner_ids, baseline), batch_id)
 
     return start_stream(transactions, store, work_folder(output_dir, NAME), interval)
 

@@ -38,6 +38,12 @@ def odd_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    """Odd tables with the largest amounts, the earliest and latest dates, and control characters."""
+    return made_up.write_tables(tmp_path_factory.mktemp("extreme"), **made_up.extreme_tables(seed=5))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Tables without rows."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -79,6 +80,23 @@ def odd_tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
     return _OddData(seed, size).tables()
 
 
+def extreme_tables(seed: int, size: int = 500) -> dict[str, list[dict]]:
+    """Odd tables in which some values lie at the ends of their type's range."""
+    extremes = {
+        datetime: [datetime(1, 5, 1), datetime(1582, 10, 10, 5), datetime(9999, 12, 20, 23, 59, 59, 999999)],
+        date: [date(1, 5, 1), date(1900, 1, 1), date.max],
+        Decimal: ["9999999999999999.99", "-9999999999999999.99", "0.01"],
+        str: ["", "\t", "a/b=c%", "null", "\x00", "e\u0301"],
+        int: [-5, 10**9],
+    }
+    draw, all_tables = random.Random(seed), odd_tables(seed, size)
+    for record in chain(*all_tables.values()):
+        for field, value in record.items():
+            if value is not None and draw.random() < 0.03:
+                record[field] = draw.choice(extremes[type(value)])
+    return all_tables
+
+
 class _OddData:
     PROGRAMS = ["A", "A", "A", "B", "C", "FLAT", "a", "A ", "", "É", "￮", "\U0001f600"]
     LISTED_PROGRAMS = ["A", "B", "B", "C", "FLAT", "É", "", "IDLE", None]
@@ -211,7 +229,7 @@ class _OddData:
             "program_type": self.pick(["Rebate", "Launch"]),
             "start_date": self.pick([date(2022, 1, 30), date(2024, 1, 1), None]),
             "end_date": self.pick([date(2023, 10, 1), AS_OF.date(), None]),
-            "budget_amount": self.pick(["0", "-5", "3.20", "800", "5000", "20000", "1000000", None]),
+            "budget_amount": self.pick([*map(Decimal, ["0", "-5", "3.20", "800", "5000", "20000", "1000000"]), None]),
         }
 
     def load(self) -> dict:

@@ -2,34 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from crossfoot.catalog import plain_sql, runnables
 from tests.checking import NOTHING_IS_SMALL, assert_same, run_sql, settings
 
-STATED = [pytest.param(run, id=name) for name, run in runnables().items() if plain_sql(run)]
+STATED = {name: run for name, run in runnables().items() if plain_sql(run)}
+
+
+class Trial(NamedTuple):
+    folder_fixture: str
+    session_settings: dict[str, str]
+    every_result_has_rows: bool
 
 
-@pytest.mark.parametrize("run", STATED)
-def test_on_the_sample_tables(spark, sample_dir, run):
-    expected = run_sql(sample_dir, plain_sql(run))
-    assert expected.num_rows > 0
-    assert_same(run(spark, sample_dir), expected)
+TRIALS = {
+    "sample": Trial("sample_dir", {}, True),
+    "odd_rows_on_the_plans_of_a_large_input": Trial("odd_dir", NOTHING_IS_SMALL, True),
+    "extreme_values": Trial("extreme_dir", {}, False),
+    "nothing_but_nulls": Trial("blank_dir", {}, False),
+    "no_rows": Trial("empty_dir", {}, False),
+}
 
 
-@pytest.mark.parametrize("run", STATED)
-def test_on_odd_rows_with_the_plans_of_a_large_input(spark, odd_dir, run):
-    expected = run_sql(odd_dir, plain_sql(run))
-    assert expected.num_rows > 0
-    with settings(spark, NOTHING_IS_SMALL):
-        assert_same(run(spark, odd_dir), expected)
+@pytest.fixture(scope="module", params=TRIALS)
+def trial(request) -> Trial:
+    return TRIALS[request.param]
 
 
-@pytest.mark.parametrize("run", STATED)
-def test_on_empty_tables(spark, empty_dir, run):
-    assert_same(run(spark, empty_dir), run_sql(empty_dir, plain_sql(run)))
+@pytest.fixture(scope="module")
+def results(spark, request, trial) -> Iterator[dict[str, Future]]:
+    """The results of all selected tests, computed side by side: one small query leaves most cores idle."""
+    data_dir = request.getfixturevalue(trial.folder_fixture)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with settings(spark, trial.session_settings), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(lambda run: run(spark, data_dir).toArrow(), STATED[name]) for name in sorted(selected)}
 
 
-@pytest.mark.parametrize("run", STATED)
-def test_on_rows_of_nothing_but_nulls(spark, blank_dir, run):
-    assert_same(run(spark, blank_dir), run_sql(blank_dir, plain_sql(run)))
+@pytest.mark.parametrize("name", STATED)
+def test_matches_its_plain_sql(request, trial, results, name):
+    expected = run_sql(request.getfixturevalue(trial.folder_fixture), plain_sql(STATED[name]))
+    assert expected.num_rows > 0 or not trial.every_result_has_rows
+    assert_same(results[name].result(), expected)

@@ -11,9 +11,11 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from crossfoot.jobs.learning import late_settlement_model, partner_segments, sla_breach_model
+from crossfoot.models.anomalies import score_transactions
 from crossfoot.models.segments import FEATURES
 from crossfoot.plans.outliers import multivariate_anomalies
 from crossfoot.plans.volume import daily_volume_forecast
+from crossfoot.sources.tables import Tables
 from tests.checking import assert_same, rows, run_sql
 from tests.made_up import odd_tables, write_tables
 
@@ -104,9 +106,13 @@ def test_the_forecast_learns_the_calendar_and_ignores_failed_loads_and_the_futur
         assert forecast == pytest.approx({"A": usual(day), "ENDED": 0}[program], rel=0.02)
 
 
-def test_the_forecast_is_a_finite_count_on_odd_rows(spark, odd_dir):
-    forecasts = rows(daily_volume_forecast(spark, odd_dir), "expected_count")
-    assert forecasts and all(0 <= forecast < math.inf for (forecast,) in forecasts)
+@pytest.mark.parametrize("tables", ["odd_dir", "extreme_dir"])
+def test_forecasts_and_anomaly_scores_are_finite_on_odd_rows(spark, request, tables):
+    given = Tables(spark, request.getfixturevalue(tables))
+    forecasts = rows(daily_volume_forecast(spark, given.data_dir), "expected_count")
+    scores = rows(score_transactions(given.ledger, given.partners), "anomaly_score")
+    assert forecasts and len(scores) == given.ledger.count()
+    assert all(0 <= value < math.inf for (value,) in forecasts + scores)
 
 
 def test_segments_are_tight_and_described(spark, sample_dir, tmp_path):
