@@ -30,10 +30,13 @@ def late_settlement_model(
 ) -> DataFrame:
     """Learn from older settlements, save the model, and give the last three months' transactions their risk."""
     tables = Tables(spark, data_dir)
-    examples = settlement_examples(tables.ledger, tables.partners, tables.programs)
     booked, settled = (since(name, as_of, months=LOOKBACK_MONTHS) for name in ("transaction_date", "settlement_date"))
+    past, new = (
+        settlement_examples(claims, tables.partners, tables.programs)
+        for claims in (tables.ledger.where(~booked & ~settled), tables.ledger_since(as_of, months=LOOKBACK_MONTHS))
+    )
     path = join_path(output_dir or scratch_path(spark, "models"), "late_settlement_model")
-    scored = _train_and_score(LATE_SETTLEMENT, examples.where(~booked & ~settled), examples.where(booked), path)
+    scored = _train_and_score(LATE_SETTLEMENT, past, new, path)
     copied = ("transaction_id", "partner_id", "program_code", "transaction_date")
     return scored.select(*copied, "is_late", "late_probability")
 

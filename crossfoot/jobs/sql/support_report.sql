@@ -1,6 +1,6 @@
 WITH scored AS (
     SELECT incentive_amount AS amount, (amount - avg(amount) OVER ()) / nullif(stddev_samp(amount) OVER (), 0) AS z,
-           floor((epoch_us(settlement_date) - epoch_us(transaction_date)) / 86400e6) AS gap
+           settlement_date::DATE - transaction_date::DATE - (settlement_date::TIME < transaction_date::TIME)::INT AS gap
     FROM incentive_transactions
 ), judged AS (
     SELECT resolution_hours > MAP {'P1': 4, 'P2': 24, 'P3': 72}[priority] AS breached FROM support_cases

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from crossfoot.functions.columns import all_of, named, present
 from crossfoot.functions.dates import hours_between
 from crossfoot.functions.numbers import deviation, or_zero, round_to_even, signed_log, z_score
-from crossfoot.operators.partners import with_partner_attributes
+from crossfoot.operators.partners import partner_attributes
 from crossfoot.policy import Z_THRESHOLD
-from crossfoot.primitives.joins import lookup
+from crossfoot.primitives.joins import equijoin, lookup
 from crossfoot.primitives.ordered import rank_descending
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, staged
 
 TRAITS = ("amount", "gap", "hour")
 
@@ -59,10 +59,10 @@ def _habits(standardized: DataFrame, partners: DataFrame) -> DataFrame:
     """Per partner and trait, the sum and the number of its scores, its peers' share included."""
     own = standardized.where(present("partner_id")).groupBy("partner_id")
     own = own.agg(*(F.sum(t).alias(f"{t}_sum") for t in TRAITS), *(F.count(t).alias(f"{t}_rows") for t in TRAITS))
-    own = materialize(with_partner_attributes(own, partners, *_PEERS))
+    own = materialize(equijoin(own, partner_attributes(partners, *_PEERS), "partner_id"))
     # Each partner counts once among its peers, or the largest would set the habit of all.
     usual = (F.avg(F.try_divide(f"{t}_sum", f"{t}_rows")).alias(f"{t}_peers") for t in TRAITS)
-    peers = own.groupBy(*_PEERS).agg(*usual)
+    peers = staged(own.groupBy(*_PEERS).agg(*usual))
     return lookup(own, peers, _PEERS, null_safe=True).select(
         "partner_id",
         *((F.col(f"{t}_sum") + _PEER_WEIGHT * or_zero(f"{t}_peers")).alias(f"{t}_sum") for t in TRAITS),
@@ -79,7 +79,7 @@ def score_transactions(ledger: DataFrame, partners: DataFrame) -> DataFrame:
         for t in TRAITS
     }
     odd_alone = ~all_of(F.abs(or_zero(trait)) <= Z_THRESHOLD for trait in TRAITS)
-    judged = lookup(standardized, materialize(_habits(standardized, partners)), "partner_id")
+    judged = lookup(standardized, materialize(_habits(standardized, partners)), "partner_id", keys_like=ledger)
     # A filter on plain columns would be pushed below them, and compute each trait anew for every term.
     judged = judged.select(*ledger.columns, F.inline(F.array(F.struct(*named(**surprises, odd_alone=odd_alone)))))
     distance = _mahalanobis(judged, [F.col(name) for name in surprises])

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named, present
 from crossfoot.functions.rules import breaches_sla, settles_late, sla_limit
-from crossfoot.operators.partners import with_partner_attributes
+from crossfoot.operators.partners import partner_attributes
 from crossfoot.policy import SETTLEMENT_THRESHOLD_DAYS, SLA_LIMIT_HOURS
 from crossfoot.primitives.joins import lookup
 from crossfoot.primitives.rows import stack
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, staged
 
 _HASHED_FEATURES = 2**14
 
@@ -78,8 +78,9 @@ def settlement_examples(
 ) -> DataFrame:
     """The transactions, each once, with the predictors and outcome of `LATE_SETTLEMENT`."""
     kinds = programs.groupBy("program_code").agg(F.min("program_type").alias("program_type"))
-    described = with_partner_attributes(ledger, partners, "partner_type", "partner_tier", "region")
-    return lookup(described, kinds, "program_code").withColumns(
+    attributes = staged(partner_attributes(partners, "partner_type", "partner_tier", "region"))
+    described = lookup(lookup(ledger, attributes, "partner_id"), kinds, "program_code", keys_like=ledger)
+    return described.withColumns(
         {"weekday": F.dayofweek("transaction_date"), "is_late": settles_late(threshold_days)}
     )
 

@@ -147,7 +147,8 @@ def recon_rekey_matches(source: DataFrame, target: DataFrame, max_days: int = 3)
 
     flagged = pairs
     for id_name in ("source_id", "target_id"):
-        flagged = flag_matches(flagged, pairs.groupBy(id_name).count().where("count > 1"), id_name, f"shared_{id_name}")
+        shared = pairs.groupBy(id_name).count().where("count > 1")
+        flagged = flag_matches(flagged, shared, id_name, f"shared_{id_name}", keys_like=pairs)
     return flagged.select(*pairs.columns, F.expr("NOT (shared_source_id OR shared_target_id)").alias("unambiguous"))
 
 

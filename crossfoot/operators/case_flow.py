@@ -11,7 +11,7 @@ from crossfoot.functions.columns import changed_fields, first_label, named, pres
 from crossfoot.functions.numbers import percentage
 from crossfoot.functions.rules import breaches_sla
 from crossfoot.policy import SLA_LIMIT_HOURS
-from crossfoot.primitives.joins import lookup
+from crossfoot.primitives.joins import equijoin
 from crossfoot.primitives.rows import stack
 from crossfoot.sources.scratch import staged
 
@@ -82,7 +82,7 @@ def breach_sources(traced: DataFrame) -> DataFrame:
     usual = cells.groupBy("priority").agg((F.sum("breaches") / F.sum("cases")).alias("usual_rate"))
     expected = F.sum(F.col("cases") * F.col("usual_rate"))
     return (
-        lookup(cells, usual, "priority", null_safe=True)
+        equijoin(cells, usual, "priority", null_safe=True)
         .groupBy("assigned_team", "case_type")
         .agg(
             *named(

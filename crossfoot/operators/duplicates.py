@@ -80,5 +80,5 @@ def duplicate_partner_clusters(partners: DataFrame, ledger: DataFrame) -> DataFr
     names = partners.withColumn("name", name).where(present("partner_id", "country") & (name != ""))
     clusters = staged(cluster_members(names, "partner_id", ["name", "country"]))
     drawn = lookup(ledger, clusters, "partner_id", "inner").groupBy("cluster_id")
-    totals = drawn.agg(F.sum("incentive_amount").alias("cluster_total"))
+    totals = staged(drawn.agg(F.sum("incentive_amount").alias("cluster_total")))
     return lookup(clusters, totals, "cluster_id").withColumn("cluster_total", money(or_zero("cluster_total")))

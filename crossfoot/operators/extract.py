@@ -14,7 +14,7 @@ from crossfoot.functions.numbers import mean, percentage
 from crossfoot.functions.rules import has_status, settlement_gap
 from crossfoot.operators.partners import active_partners
 from crossfoot.policy import DASHBOARD_YEARS, SETTLEMENT_TIER_DAYS, SETTLEMENT_TIERS
-from crossfoot.primitives.joins import lookup
+from crossfoot.primitives.joins import equijoin, lookup
 from crossfoot.primitives.rows import sort_rows
 from crossfoot.sources.scratch import staged
 
@@ -72,7 +72,7 @@ def program_dimension(programs: DataFrame) -> DataFrame:
 def enrich_dimensions(facts: DataFrame, partners: DataFrame, programs: DataFrame) -> DataFrame:
     """Add partner and program attributes. A fact without a match gets nulls; one with several is repeated."""
     with_partner = lookup(facts, partner_dimension(partners), "partner_id")
-    return lookup(with_partner, program_dimension(programs), "program_code")
+    return lookup(with_partner, program_dimension(programs), "program_code", keys_like=facts)
 
 
 def monthly_metrics(facts: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def settlement_tiers(facts: DataFrame, bounds: Sequence[int] = SETTLEMENT_TIER_D
 
 
 def _against_budget(monthly: DataFrame, programs: DataFrame) -> DataFrame:
-    budgeted = lookup(monthly, program_dimension(programs), "program_code")
+    budgeted = equijoin(monthly, program_dimension(programs), "program_code")
     return budgeted.withColumn("budget_utilization_pct", percentage("total_incentive", "program_budget", 2))
 
 
@@ -133,5 +133,5 @@ def bi_extract(
         "txn_year", "txn_month", *_PROGRAM, *named(**_MONTHLY), "budget_utilization_pct"
     )
     with_partner = lookup(facts, partner_dimension(partners), "partner_id")
-    extract = lookup(with_partner, staged(months), _PROGRAM_MONTH).select(*EXTRACT_COLUMNS)
+    extract = lookup(with_partner, staged(months), _PROGRAM_MONTH, keys_like=facts).select(*EXTRACT_COLUMNS)
     return sort_rows(extract, F.desc("transaction_date")) if ordered else extract

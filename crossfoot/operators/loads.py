@@ -13,7 +13,7 @@ from crossfoot.functions.dates import clock_minutes, day_of, instant, since, wee
 from crossfoot.functions.numbers import money, or_zero
 from crossfoot.functions.rules import has_status, settles_late
 from crossfoot.policy import BOOKING_KEY, FINANCIAL_FEEDS, INCENTIVE_FEED, LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS
-from crossfoot.primitives.joins import lookup
+from crossfoot.primitives.joins import equijoin
 from crossfoot.primitives.ordered import interval_totals, join_next_event, order_statistics, percentile
 from crossfoot.primitives.rows import sort_findings, stack
 from crossfoot.sources.scratch import staged
@@ -156,4 +156,4 @@ def feed_reliability(load_log: DataFrame) -> DataFrame:
     )
     delays = staged(attempts.where(has_status("SUCCESS")).groupBy(*week, _delay_minutes().alias("delay")).count())
     positions = {"median_delay": percentile(50), "p95_delay": percentile(95), "max_delay": percentile(100)}
-    return lookup(volumes, order_statistics(delays, week, "delay", positions, "count"), week, null_safe=True)
+    return equijoin(volumes, order_statistics(delays, week, "delay", positions, "count"), week, null_safe=True)

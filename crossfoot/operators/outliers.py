@@ -12,7 +12,7 @@ from crossfoot.functions.columns import named, present, without_nan
 from crossfoot.functions.dates import day_of, instant, look_back, midnight, month_start, since
 from crossfoot.functions.numbers import deviation, mean, or_zero, round_to_even, rounded_mean, z_score
 from crossfoot.policy import LOOKBACK_MONTHS, RECENT_DAYS, Z_THRESHOLD
-from crossfoot.primitives.joins import lookup, with_totals
+from crossfoot.primitives.joins import equijoin, lookup, with_totals
 from crossfoot.primitives.ordered import magnitude_band, medians
 from crossfoot.primitives.rows import sort_findings
 from crossfoot.sources.scratch import materialize, staged
@@ -117,7 +117,7 @@ def rolling_baselines(claims: DataFrame, months: int = LOOKBACK_MONTHS) -> DataF
         F.explode(F.array(*(F.add_months("month", -back) for back in range(months + 1)))).alias("month"),
     )
     in_reach = F.col("past_day").between(F.col("first_day"), F.col("day"))
-    pooled = lookup(judged, days, ["program_code", "month"], "inner", where=in_reach)
+    pooled = equijoin(judged, days, ["program_code", "month"], "inner", where=in_reach)
 
     # Sums are taken about the judged day's own mean, so that large amounts do not cancel out their digits.
     n, offset = F.col("n"), F.col("centre") - F.col("pivot")
@@ -185,7 +185,7 @@ def amount_drift(ledger: DataFrame, as_of: datetime, baseline_months: int = LOOK
     passed = values.select(*band, *named(old=F.sum("old").over(upwards), new=F.sum("new").over(upwards)))
     gap = _share_gap(F.col("old_below") + F.col("old"), F.col("new_below") + F.col("new"))
     return (
-        lookup(passed, contenders, band, "inner")
+        equijoin(passed, contenders, band, "inner")
         .groupBy("program_code", "baseline_count", "current_count", "baseline_mean", "current_mean")
         .agg(F.max(gap).alias("drift"))
     )

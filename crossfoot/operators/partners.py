@@ -13,7 +13,7 @@ from crossfoot.functions.numbers import mean, money_sum, or_zero
 from crossfoot.functions.rules import has_status, settlement_gap, settles_late
 from crossfoot.operators.eligibility import ELIGIBILITY_PERIOD
 from crossfoot.policy import DASHBOARD_YEARS, SETTLEMENT_THRESHOLD_DAYS
-from crossfoot.primitives.joins import lookup
+from crossfoot.primitives.joins import equijoin
 from crossfoot.primitives.ordered import rank_descending
 from crossfoot.primitives.timeline import period_days
 from crossfoot.sources.scratch import staged
@@ -24,11 +24,10 @@ def active_partners(partners: DataFrame) -> DataFrame:
     return partners.where(F.col("active_flag") == 1)
 
 
-def with_partner_attributes(rows: DataFrame, partners: DataFrame, *attributes: str) -> DataFrame:
-    """Add attributes of each row's partner. Several active records give their least value, and add no rows."""
+def partner_attributes(partners: DataFrame, *attributes: str) -> DataFrame:
+    """One row per active partner with some of its attributes. Of several active records, the least value counts."""
     records = active_partners(partners).where(present("partner_id"))
-    least = records.groupBy("partner_id").agg(*(F.min(name).alias(name) for name in attributes))
-    return lookup(rows, staged(least), "partner_id")
+    return records.groupBy("partner_id").agg(*(F.min(name).alias(name) for name in attributes))
 
 
 def partner_master_audit(partners: DataFrame, ledger: DataFrame, day: date) -> DataFrame:
@@ -64,7 +63,7 @@ def partner_master_audit(partners: DataFrame, ledger: DataFrame, day: date) -> D
         .where(F.col("faults") != "")
     )
     at_stake = ledger.groupBy("partner_id").agg(F.count("*").alias("transaction_count"))
-    return lookup(faulty, at_stake, "partner_id").withColumn("transaction_count", or_zero("transaction_count"))
+    return equijoin(faulty, at_stake, "partner_id").withColumn("transaction_count", or_zero("transaction_count"))
 
 
 def partner_scorecard(
@@ -86,7 +85,8 @@ def partner_scorecard(
         "avg_gap_days": mean(settlement_gap()),
     }
     recent = ledger.where(since("transaction_date", as_of, years=years) & present("partner_id"))
-    cards = staged(with_partner_attributes(recent.groupBy("partner_id").agg(*named(**figures)), partners, "region"))
+    cards = recent.groupBy("partner_id").agg(*named(**figures))
+    cards = staged(equijoin(cards, partner_attributes(partners, "region"), "partner_id"))
     ranked = rank_descending(cards, ["region"], "total_incentive", "region_rank")
     return ranked.select("partner_id", "region", *figures, "region_rank")
 
@@ -106,11 +106,11 @@ def top_partners_by_month(ledger: DataFrame, as_of: datetime, top: int = 10, yea
     leaders = staged(earnings.withColumn("partner_rank", place).where(F.col("partner_rank") <= top))
 
     carried = earnings.withColumn("month_start", F.add_months("month_start", 1))
-    previous = lookup(carried, leaders.select(*earner), earner, "left_semi")
+    previous = equijoin(carried, leaders.select(*earner), earner, "left_semi")
     previous = previous.withColumnRenamed("total_incentive", "prev_month_total")
     totals = earnings.groupBy(*month).agg(F.sum("total_incentive").cast("double").alias("month_total"))
     share = F.try_divide((100 * F.col("total_incentive")).cast("double"), "month_total")
-    return lookup(lookup(leaders, totals, month), previous, earner).select(
+    return equijoin(equijoin(leaders, totals, month), previous, earner).select(
         *month, "partner_rank", "partner_id", "total_incentive", share.alias("share_pct"), "prev_month_total"
     )
 

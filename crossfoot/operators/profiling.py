@@ -12,7 +12,6 @@ from pyspark.sql.types import StringType, StructField
 from crossfoot.functions.columns import as_column, named, present, without_nan
 from crossfoot.functions.dates import instant
 from crossfoot.functions.numbers import or_zero, percentage
-from crossfoot.primitives.joins import lookup
 from crossfoot.primitives.rows import stack
 from crossfoot.sources.scratch import staged
 
@@ -110,5 +109,5 @@ def label_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(*named(usual_value=most_used, usual_count=F.max("record_count"), ways=F.count("*")))
         .where("ways > 1")
     )
-    variants = lookup(spellings, usual, ["column_name", "label"], "inner", where=F.col("value") != F.col("usual_value"))
-    return variants.drop("label", "ways")
+    paired = spellings.join(usual, ["column_name", "label"])
+    return paired.where("value != usual_value").drop("label", "ways")

@@ -11,9 +11,9 @@ from crossfoot.functions.columns import named, present
 from crossfoot.functions.dates import day_of, look_back, since
 from crossfoot.functions.numbers import money, or_zero, percentage
 from crossfoot.functions.rules import has_status, settlement_gap
-from crossfoot.operators.partners import with_partner_attributes
+from crossfoot.operators.partners import partner_attributes
 from crossfoot.policy import DASHBOARD_YEARS, SETTLEMENT_TIER_DAYS
-from crossfoot.primitives.joins import lookup
+from crossfoot.primitives.joins import equijoin, lookup
 from crossfoot.primitives.ordered import running, time_band
 from crossfoot.primitives.timeline import dense_series
 from crossfoot.sources.scratch import materialize, staged
@@ -66,7 +66,7 @@ def budget_exhaustion(ledger: DataFrame, programs: DataFrame) -> DataFrame:
     budget = F.col("program_budget")
     could_cross = F.col("spent_before") + or_zero("rise") > budget
     not_over_yet = F.coalesce(F.col("peak_before") <= budget, F.lit(True))
-    suspects = staged(lookup(days, budgets, "program_code", "inner", where=could_cross & not_over_yet))
+    suspects = staged(equijoin(days, budgets, "program_code", "inner", where=could_cross & not_over_yet))
 
     instants = lookup(bookings, suspects.select(*day), day, "left_semi").groupBy(*day, "transaction_date").agg(*figures)
     steps = running(instants, day, "transaction_date", time_band("transaction_date"), ["spent", "booked"])
@@ -78,7 +78,7 @@ def budget_exhaustion(ledger: DataFrame, programs: DataFrame) -> DataFrame:
         .agg(*named(exhausted_at=F.min("transaction_date"), until=F.min(booked_by_then)))
     )
     totals = days.groupBy("program_code").agg(*named(spent=F.sum("spent"), booked=F.sum("booked")))
-    return lookup(lookup(budgets, totals, "program_code"), crossings, "program_code").select(
+    return equijoin(equijoin(budgets, totals, "program_code"), crossings, "program_code").select(
         "program_code",
         "program_budget",
         *named(
@@ -124,7 +124,7 @@ def incentive_kpi_cube(
         "first_in_both": F.lit(True),
     }
     cells = (
-        with_partner_attributes(per_partner.withColumns(marks), partners, *dimensions[2:])
+        equijoin(per_partner.withColumns(marks), partner_attributes(partners, *dimensions[2:]), "partner_id")
         .groupBy(*dimensions)
         .agg(
             *(F.sum(name).alias(name) for name in additive),

@@ -72,12 +72,12 @@ def status_distribution(
 
 def quality_history(ledger: DataFrame, partners: DataFrame) -> DataFrame:
     """Per booking day, the rows that fail the null, duplicate and orphan rules, and those that pass all three."""
-    bookings = ledger.groupBy(*BOOKING_KEY).agg(
-        *named(copies=F.count("*"), complete=F.count_if(present(*CRITICAL_FIELDS)))
-    )
+    is_complete = present(*CRITICAL_FIELDS).alias("complete")
     copies, complete, known = F.col("copies"), F.col("complete"), F.col("known")
     return (
-        flag_matches(bookings, partners, "partner_id", "known")
+        flag_matches(ledger.select(*BOOKING_KEY, is_complete), partners, "partner_id", "known")
+        .groupBy(*BOOKING_KEY, "known")
+        .agg(*named(copies=F.count("*"), complete=F.count_if(complete)))
         .groupBy(day_of("transaction_date").alias("txn_date"))
         .agg(
             *named(
@@ -97,8 +97,8 @@ def validate_transactions(
 ) -> DataFrame:
     """Every transaction with `reasons`: the rules that it fails, separated by commas, or empty text."""
     flagged = flag_matches(ledger, repeated_keys(ledger), BOOKING_KEY, "repeated", null_safe=True)
-    flagged = flag_matches(flagged, partners, "partner_id", "known_partner")
-    flagged = flag_matches(flagged, programs, "program_code", "known_program")
+    flagged = flag_matches(flagged, partners, "partner_id", "known_partner", keys_like=ledger)
+    flagged = flag_matches(flagged, programs, "program_code", "known_program", keys_like=ledger)
     failures = {
         "NULL_FIELD": ~present(*CRITICAL_FIELDS),
         "DUPLICATE": F.col("repeated"),

@@ -18,7 +18,7 @@ from crossfoot.functions.dates import calendar_days, days_from, instant, look_ba
 from crossfoot.functions.numbers import money, percentage, rounded_ratio
 from crossfoot.functions.rules import has_status, settlement_gap, settles_late
 from crossfoot.operators.eligibility import flag_eligible
-from crossfoot.operators.partners import with_partner_attributes
+from crossfoot.operators.partners import partner_attributes
 from crossfoot.policy import DASHBOARD_YEARS, LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS
 from crossfoot.primitives.joins import flag_matches, lookup, matching, with_totals
 from crossfoot.primitives.rows import sort_findings
@@ -106,10 +106,10 @@ def late_settlement_causes(
     The partner's set-up is checked first. After that the data's arrival is to blame if settlement came
     within the threshold of the claim reaching the lake, and processing if it did not.
     """
-    late = _recent_breaches(ledger, as_of, "PENDING", threshold_days, months)
+    late = staged(_recent_breaches(ledger, as_of, "PENDING", threshold_days, months))
     arrivals = matching(lake, late, "transaction_id").groupBy("transaction_id")
     arrivals = staged(arrivals.agg(F.min("load_date").alias("first_load_date")))
-    traced = lookup(flag_eligible(late, partners, "eligible"), arrivals, "transaction_id")
+    traced = lookup(flag_eligible(late, partners, "eligible"), arrivals, "transaction_id", keys_like=late)
     causes = {
         "UNKNOWN_PARTNER": F.col("eligible").isNull(),
         "ELIGIBILITY": ~F.col("eligible"),
@@ -129,7 +129,7 @@ def stalled_claims(ledger: DataFrame, as_of: datetime, threshold_days: int = SET
     """
     waited, planned = calendar_days("transaction_date", instant(as_of)), F.col("settlement_date")
     nothing_ahead = planned.isNull() | (planned < instant(as_of))
-    stalled = ledger.where(has_status("PENDING") & (waited > threshold_days) & nothing_ahead)
+    stalled = staged(ledger.where(has_status("PENDING") & (waited > threshold_days) & nothing_ahead))
     settled = matching(ledger.where(has_status("SETTLED")), stalled, "transaction_id")
     stall = first_label({"SUPERSEDED": F.col("settled"), "UNSCHEDULED": planned.isNull()}, "PAST_DUE")
     return flag_matches(stalled, settled, "transaction_id", "settled").select(
@@ -153,8 +153,9 @@ def breach_hotspots(
     as often as they all do. Segments are rolled up from the finest cells, not from the transactions.
     """
     recent = ledger.where(since("transaction_date", as_of, months=months) & present("settlement_date"))
+    attributes = staged(partner_attributes(partners, "region", "partner_tier", "partner_type"))
     cells = staged(
-        with_partner_attributes(recent, partners, "region", "partner_tier", "partner_type")
+        lookup(recent, attributes, "partner_id")
         .withColumn("weekday", F.dayofweek("transaction_date"))
         .groupBy(*_SEGMENT_ATTRIBUTES)
         .agg(*named(cell_rows=F.count("*"), cell_breaches=F.count_if(settles_late(threshold_days))))

@@ -13,7 +13,7 @@ from crossfoot.functions.dates import HOUR, look_back, slot_start, time_slot, we
 from crossfoot.functions.numbers import percentage, rounded_mean
 from crossfoot.functions.rules import breaches_sla, sla_limit
 from crossfoot.policy import LOOKBACK_MONTHS, SLA_LIMIT_HOURS
-from crossfoot.primitives.joins import lookup
+from crossfoot.primitives.joins import equijoin
 from crossfoot.primitives.ordered import order_statistics, percentile
 from crossfoot.primitives.timeline import label_runs, open_levels
 from crossfoot.sources.scratch import staged
@@ -64,7 +64,7 @@ def sla_weekly_trend(cases: DataFrame, limits: Mapping[str, int] = SLA_LIMIT_HOU
     positions = {"median_hours": percentile(50), "p90_hours": percentile(90)}
     hours = order_statistics(by_hours, week, "resolution_hours", positions, "total")
     four_weeks = Window.partitionBy("assigned_team").orderBy(F.unix_date("week_start")).rangeBetween(-21, 0)
-    return lookup(weeks, hours, week).withColumn(
+    return equijoin(weeks, hours, week).withColumn(
         "breach_pct_4w", 100.0 * F.sum("breaches").over(four_weeks) / F.sum("total").over(four_weeks)
     )
 

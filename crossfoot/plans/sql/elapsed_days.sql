@@ -1,2 +1,4 @@
-SELECT *, floor((epoch_us(settlement_date) - epoch_us(transaction_date)) / 86400e6)::INT AS days_to_settle
+SELECT *,
+       (settlement_date::DATE - transaction_date::DATE - (settlement_date::TIME < transaction_date::TIME)::INT)::INT
+           AS days_to_settle
 FROM incentive_transactions

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT floor((epoch_us(settlement_date) - epoch_us(transaction_date)) / 86400e6) AS gap FROM incentive_transactions
+    SELECT settlement_date::DATE - transaction_date::DATE - (settlement_date::TIME < transaction_date::TIME)::INT AS gap
+    FROM incentive_transactions
 )
 SELECT count(*) AS total_records,
        count(*) FILTER (gap > 5) AS gap_breaches,

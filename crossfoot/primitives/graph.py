@@ -2,7 +2,7 @@
 
 The method is alternating large-star and small-star contraction (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014). A chain of n links takes about log n passes. Each pass is made of partial
-aggregates and splittable joins, so no node's neighbours are ever gathered in one task.
+aggregates and salted joins, so no node's neighbours are ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def cluster_members(memberships: DataFrame, member: str, group: Sequence[str]) -
     labelled = lookup(homes, component_roots(bridges), "node")
     labelled = labelled.select(member, F.coalesce("root", "node").alias("cluster_id"))
     sizes = labelled.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return lookup(labelled, sizes, "cluster_id")
+    return lookup(labelled, staged(sizes), "cluster_id")
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(*named(node=F.greatest(one, other), parent=F.least(one, other)))
     edges = materialize(edges.where("node > parent").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(staged(_large_star(edges))))
     return edges.withColumnRenamed("parent", "root")
 
 

@@ -1,4 +1,4 @@
-"""Joins that survive hot keys. None forces a broadcast: Spark decides by measured size."""
+"""Joins that survive hot keys. A table is broadcast only if Spark finds it small; otherwise hot keys are salted."""
 
 from __future__ import annotations
 
@@ -8,14 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import all_of
-from crossfoot.sources.scratch import staged
+from crossfoot.session import shuffle_partitions
+from crossfoot.sources.scratch import estimated_bytes, is_small, staged
+
+# Hot keys are looked for in this much input per shuffle partition, and in no less than this share of it.
+_PROBE_BYTES_PER_TASK, _LEAST_PROBE_SHARE = 10_000, 0.001
+
+# A key that was met fewer times than this may have stood out by chance.
+_LEAST_SIGHTINGS = 20
 
 
 def _key_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def lookup(
+def equijoin(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
@@ -24,36 +31,84 @@ def lookup(
     null_safe: bool = False,
     where: Column | None = None,
 ) -> DataFrame:
-    """Join on like-named keys, in a shape whose hot keys adaptive execution can split across tasks.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it
-    relies on its partitioning. A join to an aggregate by the same key fails the first test, and a join
-    followed by one fails the second. Joining on the keys' hash as well gives the join a shuffle of its
-    own, which passes both, and costs next to nothing when the table is broadcast instead.
+    """A plain left, inner, semi or anti join on like-named keys, for sides that hold each key only a few times.
 
     `null_safe` lets null keys match each other, and `where` is a further join condition.
     """
-    keys = _key_list(on)
-    theirs = {key: f"_lookup_{key}" for key in keys}
+    theirs = {key: f"_their_{key}" for key in _key_list(on)}
     pairs = [(F.col(key), F.col(other)) for key, other in theirs.items()]
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
-        # Equal values of different types hash differently.
-        common = rows.select(*keys).union(table.select(*keys)).schema
-        pairs = [(a.cast(field.dataType), b.cast(field.dataType)) for (a, b), field in zip(pairs, common)]
-    left, right = zip(*pairs)
-    conditions = [F.xxhash64(*left) == F.xxhash64(*right)]
-    conditions += [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs]
+    conditions = [one.eqNullSafe(other) if null_safe else one == other for one, other in pairs]
     if where is not None:
         conditions.append(where)
     return rows.join(table.withColumnsRenamed(theirs), all_of(conditions), how).drop(*theirs.values())
 
 
-def flag_matches(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str, *, null_safe: bool = False
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    where: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add a boolean column that says whether `table` holds the row's key. Repeated keys add no rows."""
+    """An `equijoin` in which one key may hold any share of `rows`.
+
+    A small table is broadcast, so the rows stay where they are. Otherwise the rows of each hot key are
+    dealt out to several tasks, each of which gets a copy of the table's entries for that key. This is not
+    left to adaptive execution: it judges by compressed bytes, of which exact copies take up almost none,
+    and it does not split a join to an aggregate.
+
+    `keys_like` is a frame with the same keys as `rows` that is cheaper to read for finding the hot ones.
+    """
+    keys = _key_list(on)
+    if not (is_small(table) or is_small(rows)):
+        # Equal values of different types hash differently, so both sides are hashed in their common type.
+        common = rows.select(*keys).union(table.select(*keys)).schema
+        key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+        hot = _hot_keys(rows if keys_like is None else keys_like, key_hash)
+        if hot is not None:
+            rows, table = _salted(rows, table, key_hash, hot)
+            keys.append("_salt")
+    return equijoin(rows, table, keys, how, null_safe=null_safe, where=where).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+    """The hashes of the keys that would fill over half a task, with the `_ways` to split each; None if none would.
+
+    There are fewer than twice as many as there are tasks, whatever the data. They are found in a sample,
+    which decides only how the work is spread and never which rows are joined.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    share = min(max(tasks * _PROBE_BYTES_PER_TASK / (estimated_bytes(rows) + 1), _LEAST_PROBE_SHARE), 1.0)
+    seen = rows.select(key_hash.alias("_hot_key")).sample(fraction=share, seed=0).groupBy("_hot_key").count()
+    hot = (
+        with_totals(seen, seen.agg(F.sum("count").alias("total")))
+        .where(F.col("count") >= _LEAST_SIGHTINGS)
+        .select("_hot_key", F.ceil(2 * tasks * F.col("count") / F.col("total")).cast("int").alias("_ways"))
+        .where("_ways > 1")
+        .toArrow()
+    )
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+
+
+def _salted(rows: DataFrame, table: DataFrame, key_hash: Column, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each row one `_salt`, and repeat each table entry for every salt that its key can have."""
+    ways = F.coalesce("_ways", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+    # The input partition tells exact copies apart and, unlike a random number, is the same when a task runs again.
+    return with_salt(rows, F.spark_partition_id() % ways), with_salt(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+
+
+def flag_matches(rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str, **options: object) -> DataFrame:
+    """Add a boolean column that says whether `table` holds the row's key. The options are those of `lookup`."""
     keys = staged(table.select(_key_list(on)).distinct()).withColumn(flag, F.lit(True))
-    return lookup(rows, keys, on, null_safe=null_safe).withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, keys, on, **options).withColumn(flag, F.col(flag).isNotNull())
 
 
 def matching(history: DataFrame, wanted: DataFrame, on: str) -> DataFrame:

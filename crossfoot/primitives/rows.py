@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import ColumnOrName
+from crossfoot.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 10_000
 
@@ -46,7 +47,7 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
         "_done", F.explode(F.sequence(F.lit(0), F.col("_times") - 1, F.lit(COPIES_PER_CHUNK)))
     )
     # The chunks are small until they are expanded, so Spark would merge them if it chose the number itself.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     size = F.least(F.col("_times") - F.col("_done"), F.lit(COPIES_PER_CHUNK))
     copies = chunks.repartition(tasks, *chunks.columns).withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
     return copies.select(*rows.columns)

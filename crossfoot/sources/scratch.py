@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.session import is_local
 from crossfoot.sources.files import Location, join_path
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs in one process on this machine."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -45,6 +40,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a result's size: right for a stored table, and far too high after a filter or join."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark would broadcast a result."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Materialize a result that is joined to a large table or read twice, unless it is known to be small.
 
@@ -52,5 +57,4 @@ def staged(df: DataFrame) -> DataFrame:
     of a join before it learns better. A stored table has a measured size: it is broadcast if that is
     within `spark.sql.autoBroadcastJoinThreshold`, and shuffled if not.
     """
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df if estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold() else materialize(df)
+    return df if is_small(df) else materialize(df)

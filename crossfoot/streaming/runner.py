@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crossfoot.session import is_local
 from crossfoot.sources.files import join_path
-from crossfoot.sources.scratch import is_local
 
 # State with an entry per transaction outgrows the executors' heap; RocksDB keeps it on their disks.
 _LARGE_STATE_SETTINGS = {

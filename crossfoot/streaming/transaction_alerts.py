@@ -40,7 +40,7 @@ def transaction_alerts(
 ) -> DataFrame:
     """One row per transaction and alert that it raises, given the distinct partner ids and an `amount_baseline`."""
     with_partner = lookup(transactions, partner_ids.withColumn("known", F.lit(True)), "partner_id")
-    checked = lookup(with_partner, baseline, "program_code")
+    checked = lookup(with_partner, baseline, "program_code", keys_like=transactions)
     rules = {
         "ORPHAN": F.col("known").isNull(),
         "OUTLIER": F.abs(z_score("incentive_amount", "avg_amount", "std_amount")) > z_threshold,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.sources.tables import SCHEMAS
 
-# Under these settings nothing counts as small, as on a cluster: every staged result is stored, every join shuffles.
+# Under these settings nothing counts as small, as on a cluster: every staged result is stored, hot keys are salted.
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -14,15 +14,6 @@ from crossfoot.primitives import graph, joins, ordered
 from crossfoot.primitives.rows import COPIES_PER_CHUNK, repeat_rows, same_rows, sort_rows
 from tests.checking import NOTHING_IS_SMALL, rows, settings, sorted_rows
 
-# Thresholds so low that a test's hot key counts as skew.
-EAGER_SKEW_SPLITTING = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
-
 
 @pytest.fixture(scope="module")
 def values() -> list[tuple]:
@@ -114,23 +105,25 @@ def test_members_of_several_groups_join_them(spark):
     assert sorted_rows(clusters) == [*((member, "b", 4) for member in "bcde"), ("y", "y", 2), ("z", "y", 2)]
 
 
+@pytest.mark.parametrize("hot_key", [7, 450, None], ids=["matched", "unmatched", "null"])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
-    key = F.when(F.col("id") < 30_000, 7).otherwise(F.col("id") % 500).alias("k")
-    facts = spark.range(0, 60_000, numPartitions=16).select(key, F.xxhash64("id").alias("payload"))
-    table = spark.range(800).groupBy((F.col("id") % 400).alias("k")).count()
-    with settings(spark, EAGER_SKEW_SPLITTING):
-        joined = joins.lookup(facts, table, "k", how)
-        totals = joined.groupBy("k").agg(F.max(F.struct("*")))
-        totals.collect()
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
-
-
-def test_keys_of_different_types_and_null_keys_match_as_asked(spark):
-    left = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+def test_a_third_of_all_rows_as_copies_of_one_are_joined_by_many_tasks(spark, how, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 500)
+    facts = spark.range(0, 30_000, numPartitions=16).select(key.cast("int").alias("k"))
+    table = spark.range(600).select((F.col("id") % 400).alias("k"), "id")
+    with settings(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "16"}):
+        joined = rows(joins.lookup(facts, table, "k", how).withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in joined) == Counter(rows(facts.join(table, "k", how)))
+    hot_tasks = Counter(row[-1] for row in joined if row[0] == hot_key)
+    assert max(hot_tasks.values(), default=0) <= hot_tasks.total() / 3
+
+
+def test_null_keys_match_only_when_asked_also_when_they_are_hot(spark):
+    left = spark.createDataFrame([(1,), (2,)] + [(None,)] * 50_000, "k int")
     right = spark.createDataFrame([(1, "one"), (None, "none")], "k long, name string")
-    assert sorted_rows(joins.lookup(left, right, "k")) == [(None, None), (1, "one"), (2, None)]
-    assert sorted_rows(joins.lookup(left, right, "k", null_safe=True)) == [(None, "none"), (1, "one"), (2, None)]
+    for null_safe, name in {False: None, True: "none"}.items():
+        joined = joins.lookup(left, right, "k", null_safe=null_safe)
+        assert Counter(rows(joined)) == {(None, name): 50_000, (1, "one"): 1, (2, None): 1}
 
 
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
