@@ -29,7 +29,8 @@ def bi_extract(
 ) -> DataFrame:
     """Write the flat two-year dashboard extract in place of the last one, and return the written rows."""
     tables = Tables(spark, data_dir)
-    rows = extract.bi_extract(tables.ledger, tables.partners, tables.programs, as_of, ordered=ordered)
+    ledger = tables.ledger_since(as_of, years=DASHBOARD_YEARS)
+    rows = extract.bi_extract(ledger, tables.partners, tables.programs, as_of, ordered=ordered)
     return write_report(rows, output_dir or scratch_path(spark, "extract"), "bi_extract")
 
 
@@ -76,7 +77,8 @@ def roll_extract_forward(
 ) -> DataFrame:
     """Bring a stored extract up to date, rewriting only the months that changed, and return its control figures."""
     tables, store = Tables(spark, data_dir), rolling_extract(spark, output_dir or scratch_path(spark, "extract"))
-    refresh_extract(store, tables.ledger, tables.partners, tables.programs, as_of)
+    ledger = tables.ledger_since(as_of, years=DASHBOARD_YEARS)
+    refresh_extract(store, ledger, tables.partners, tables.programs, as_of)
 
     # Grouping by the monthly figures too would show a month whose rows disagree on them as two rows.
     group = ("txn_year", "txn_month", "program_code")

@@ -12,7 +12,7 @@ from crossfoot.models.risk import LATE_SETTLEMENT, SLA_BREACH, RiskModel, case_e
 from crossfoot.models.segments import assign_segments, describe_segments, partner_features
 from crossfoot.operators.clipping import clipped_baselines, clipped_rows, clipping_cuts
 from crossfoot.operators.sketches import active_partner_estimates, daily_partner_sketches
-from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS
+from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF, LOOKBACK_MONTHS
 from crossfoot.sources.files import join_path
 from crossfoot.sources.reports import write_report, write_reports
 from crossfoot.sources.scratch import scratch_path
@@ -56,7 +56,8 @@ def partner_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Group the partners by volume, claim size, errors and lateness, and write each segment's size and means."""
-    segmented = assign_segments(partner_features(Tables(spark, data_dir).ledger, as_of))
+    ledger = Tables(spark, data_dir).ledger_since(as_of, years=DASHBOARD_YEARS)
+    segmented = assign_segments(partner_features(ledger, as_of))
     reports = {"partner_segments": segmented, "segment_profiles": describe_segments(segmented)}
     return write_reports(reports, output_dir or scratch_path(spark, "segments"))["partner_segments"]
 
@@ -73,6 +74,7 @@ def approx_active_partners(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store a small sketch per program and day, and estimate active partners per week, month and year from them."""
-    sketches = daily_partner_sketches(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, years=DASHBOARD_YEARS)
+    sketches = daily_partner_sketches(ledger, as_of)
     stored = write_report(sketches, output_dir or scratch_path(spark, "sketches"), "daily_partner_sketches")
     return active_partner_estimates(stored)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import changed_fields, first_label, named, present
 from crossfoot.functions.dates import calendar_days, day_of, month_start
-from crossfoot.functions.numbers import money_sum, or_zero
+from crossfoot.functions.numbers import money_sum
 from crossfoot.functions.rules import record_version
 from crossfoot.operators.reconciliation import both_sides, side_totals
 from crossfoot.primitives.joins import flag_matches, lookup, matching
@@ -71,15 +71,15 @@ def month_end_variance_bridge(source: DataFrame, target: DataFrame) -> DataFrame
         "repeated_amount": source_count != target_count,
         "changed_amount": F.lit(True),
     }
-    difference = or_zero("source_total") - or_zero("target_total")
+    totals = named(source_total=money_sum("source_total"), target_total=money_sum("target_total"))
+    difference = F.col("source_total") - F.col("target_total")
     return (
         cells.withColumn("cause", first_label(causes))
         .where(present("month_start"))
+        .groupBy("month_start", "program_code", "cause")
+        .agg(*totals)
         .groupBy("month_start", "program_code")
-        .agg(
-            *named(source_total=money_sum("source_total"), target_total=money_sum("target_total")),
-            *(money_sum(F.when(F.col("cause") == cause, difference)).alias(cause) for cause in causes),
-        )
+        .agg(*totals, *(money_sum(F.when(F.col("cause") == cause, difference)).alias(cause) for cause in causes))
     )
 
 

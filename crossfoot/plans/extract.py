@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators import extract
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF
 from crossfoot.sources.tables import Tables
 
 
 def date_dimensions(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Give two years of transactions their calendar attributes and days to settle."""
-    return extract.date_dimensions(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, years=DASHBOARD_YEARS)
+    return extract.date_dimensions(ledger, as_of)
 
 
 def enrich_dimensions(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -40,7 +40,8 @@ def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_drift(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Measure how far each program's amounts have shifted as a whole this month."""
-    return outliers.amount_drift(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, months=LOOKBACK_MONTHS + 1)
+    return outliers.amount_drift(ledger, as_of)
 
 
 def multivariate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

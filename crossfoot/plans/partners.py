@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators import duplicates, partners
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF
 from crossfoot.sources.tables import Tables
 
 
@@ -20,12 +20,14 @@ def partner_master_audit(spark: SparkSession, data_dir: str, as_of: datetime = D
 def partner_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Give every partner a two-year record, ranked within its region."""
     tables = Tables(spark, data_dir)
-    return partners.partner_scorecard(tables.ledger, tables.partners, as_of)
+    ledger = tables.ledger_since(as_of, years=DASHBOARD_YEARS)
+    return partners.partner_scorecard(ledger, tables.partners, as_of)
 
 
 def top_partners_by_month(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Name the ten partners that earn most from each program each month."""
-    return partners.top_partners_by_month(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, years=DASHBOARD_YEARS)
+    return partners.top_partners_by_month(ledger, as_of)
 
 
 def partner_activity_trend(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

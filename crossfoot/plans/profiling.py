@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crossfoot.operators import profiling, sketches
 from crossfoot.operators.settlement import elapsed_days
 from crossfoot.operators.sla import sla_classify
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF
 from crossfoot.primitives.rows import stack, stack_labelled
 from crossfoot.sources.tables import CASES, LEDGER, LOAD_LOG, PARTNERS, SCHEMAS, Tables
 
@@ -65,4 +65,5 @@ def approx_daily_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_settlement_quantiles(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Estimate typical and extreme amounts and settlement times per program and month."""
-    return sketches.settlement_quantiles(Tables(spark, data_dir).ledger, as_of)
+    ledger = Tables(spark, data_dir).ledger_since(as_of, years=DASHBOARD_YEARS)
+    return sketches.settlement_quantiles(ledger, as_of)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators import programs
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF
 from crossfoot.sources.tables import Tables
 
 
@@ -25,4 +25,5 @@ def budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
 def incentive_kpi_cube(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Compute the dashboard figures for every combination of quarter, program, region and tier."""
     tables = Tables(spark, data_dir)
-    return programs.incentive_kpi_cube(tables.ledger, tables.partners, as_of)
+    ledger = tables.ledger_since(as_of, years=DASHBOARD_YEARS)
+    return programs.incentive_kpi_cube(ledger, tables.partners, as_of)

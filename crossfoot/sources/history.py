@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ class DayRange:
     last: date | None = None
 
     def __post_init__(self) -> None:
+        if isinstance(self.first, datetime) or isinstance(self.last, datetime):
+            raise TypeError("Give a day as a date: a time of day would shift the range")
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"The range starts on {self.first}, after its end on {self.last}")
 

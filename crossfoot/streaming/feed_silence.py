@@ -33,37 +33,47 @@ NAME = "feed_silences"
 # A day and a half: the slowest feeds deliver once a day.
 SILENCE_LIMIT = timedelta(hours=36)
 
+_FEED = "source_system"
 _SPELLS = (
     "source_system string, active_from timestamp_ntz, silent_from timestamp_ntz, silent_until timestamp_ntz, "
     "silent_hours double, is_silence boolean"
 )
 
 
-def extend_spells(
-    spells: DataFrame, entries: DataFrame, as_of: datetime, limit: timedelta = SILENCE_LIMIT
-) -> DataFrame:
-    """The spells after further log entries, each with the quiet time that follows it, measured up to `as_of`."""
-    feed = ["source_system"]
-    delivered = has_status("SUCCESS") & present(*feed) & (F.col("load_timestamp") <= instant(as_of))
-    spans = stack(
-        slot_spans(entries.where(delivered), feed, "load_timestamp", limit),
-        spells.select(*feed, *named(first_time="active_from", last_time="silent_from")),
-    )
+def _delivery_spans(entries: DataFrame, as_of: datetime, limit: timedelta) -> DataFrame:
+    """The deliveries among log entries, as short spells. A post-dated one stays apart until its time has come."""
+    deliveries = entries.where(has_status("SUCCESS") & present(_FEED, "load_timestamp"))
+    post_dated = F.when(F.col("load_timestamp") > instant(as_of), F.col("load_timestamp"))
+    spans = slot_spans(deliveries.withColumn("apart", post_dated), [_FEED, "apart"], "load_timestamp", limit)
+    return spans.select(_FEED, *named(active_from="first_time", silent_from="last_time"))
+
+
+def _merge_spells(spells: DataFrame, as_of: datetime, limit: timedelta) -> DataFrame:
+    """Join the spells that lie within `limit` of each other, and measure the quiet time after each up to `as_of`."""
+    has_begun = F.col("active_from") <= instant(as_of)
+    spans = spells.where(has_begun).select(_FEED, *named(first_time="active_from", last_time="silent_from"))
     quiet_until = F.coalesce("silent_until", instant(as_of))
-    return (
-        merge_spans(spans, feed, limit)
-        .groupBy(*feed, *named(active_from="run_start"))
+    merged = (
+        merge_spans(spans, [_FEED], limit)
+        .groupBy(_FEED, *named(active_from="run_start"))
         .agg(F.max("last_time").alias("silent_from"))
-        .withColumn("silent_until", F.lead("active_from").over(Window.partitionBy(*feed).orderBy("active_from")))
+        .withColumn("silent_until", F.lead("active_from").over(Window.partitionBy(_FEED).orderBy("active_from")))
         .withColumn("silent_hours", hours_between("silent_from", quiet_until))
         .withColumn("is_silence", quiet_until - F.col("silent_from") > duration(limit))
     )
+    return stack(merged, spells.where(~has_begun).select(_FEED, "active_from", "silent_from"))
+
 
+def read_feed_silences(
+    spark: SparkSession, output_dir: str, as_of: datetime, limit: timedelta = SILENCE_LIMIT
+) -> DataFrame:
+    """The stored silences. One that still goes on has no `silent_until`.
 
-def read_feed_silences(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The stored silences. One that still goes on has no `silent_until`."""
-    spells = VersionedTable(spark, join_path(output_dir, NAME)).read()
-    return spells.where("is_silence").select("source_system", "silent_from", "silent_until", "silent_hours")
+    When all feeds are quiet no batch arrives, so they are measured again if the clock has moved since the last.
+    """
+    table = VersionedTable(spark, join_path(output_dir, NAME))
+    spells = table.read() if table.notes.get("as_of") == str(as_of) else _merge_spells(table.read(), as_of, limit)
+    return spells.where("is_silence").select(_FEED, "silent_from", "silent_until", "silent_hours")
 
 
 def start_feed_silence(
@@ -78,7 +88,9 @@ def start_feed_silence(
     table.create_if_absent(StructType.fromDDL(_SPELLS))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.commit(extend_spells(table.read(), batch, clock(), limit), F.lit(batch_id), replacing=table.partitions)
+        as_of = clock()
+        spells = _merge_spells(stack(table.read(), _delivery_spans(batch, as_of, limit)), as_of, limit)
+        table.commit(spells, F.lit(batch_id), replacing=table.partitions, notes={"as_of": str(as_of)})
 
     return start_stream(entries, store, work_folder(output_dir, NAME), interval)
 
@@ -90,4 +102,4 @@ def stream_feed_silence(
     output_dir = output_dir or scratch_path(spark, NAME)
     entries = replay_table(Tables(spark, data_dir), LOAD_LOG, work_folder(output_dir, NAME))
     start_feed_silence(entries, output_dir, lambda: as_of).awaitTermination()
-    return read_feed_silences(spark, output_dir)
+    return read_feed_silences(spark, output_dir, as_of)

@@ -13,7 +13,7 @@ from crossfoot.sources.tables import SCHEMAS, Tables, declared_columns
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 4_000
-_MAX_ROWS_PER_PIECE = 250_000
+_LEAST_PIECE_ROWS = 25_000
 
 
 def follow_folder(spark: SparkSession, path: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -32,15 +32,34 @@ def replay_table(tables: Tables, table: str, work_dir: str, batches: int = REPLA
     files = tables.read(table).inputFiles()
     pieces = Location(spark, join_path(work_dir, "pieces", table))
     if len(files) >= batches and not pieces.exists():
-        return follow_folder(spark, tables.path(table), table, len(files) // batches)
+        return follow_folder(spark, tables.path(table), table, _files_per_batch(len(files), batches))
 
     pieces.make_folder()
-    reader, count = spark.read.schema(SCHEMAS[table]), 0
+    count = 0
     for file in sorted(files):
         folder = pieces / hashlib.sha256(file.encode()).hexdigest()[:24]
         if not folder.is_complete():
-            rows = reader.parquet(unquote(file))
-            size = min(ceil(rows.count() / batches), _MAX_ROWS_PER_PIECE)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", size).parquet(folder.path)
+            _cut(_rows_of(tables, table, unquote(file)), folder.path, batches)
         count += sum(name.endswith(".parquet") for name in folder.names())
-    return follow_folder(spark, join_path(pieces.path, "*"), table, ceil(count / batches))
+    return follow_folder(spark, join_path(pieces.path, "*"), table, _files_per_batch(count, batches))
+
+
+def _rows_of(tables: Tables, table: str, file: str) -> DataFrame:
+    """One file of a table, with the values that the names of its partition folders hold."""
+    reader = tables.spark.read.schema(SCHEMAS[table])
+    if not file.endswith(f"/{table}.parquet"):
+        reader = reader.option("basePath", tables.path(table))
+    return declared_columns(reader.parquet(file), table)
+
+
+def _cut(rows: DataFrame, path: str, batches: int) -> None:
+    """Write rows in their order as at least `batches` files, and as enough to occupy all cores if they are many."""
+    per_batch = ceil(rows.count() / batches)
+    per_file = min(per_batch, max(per_batch // rows.sparkSession.sparkContext.defaultParallelism, _LEAST_PIECE_ROWS))
+    rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(path)
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    """An even share of the files, rounded up unless that would leave none for the last batch."""
+    share = ceil(files / batches)
+    return share if share * (batches - 1) < files else share - 1

@@ -19,21 +19,26 @@ NAME = "current_transactions"
 UNKEYED = "unkeyed_deliveries"
 
 
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """Reduce the versions of each id to the prevailing one, keeping its first load date and delivery count.
+
+    The order of merging does not matter, so the stored table is all the state that the job needs.
+    """
+    history = {"first_load_date": F.min("first_load_date"), "delivery_count": F.sum("delivery_count")}
+    merged = versions.groupBy("transaction_id").agg(*named(version=F.max(record_version("load_date")), **history))
+    fields = ("partner_id", "program_code", "incentive_amount", "status", "load_date")
+    return merged.select("transaction_id", *(f"version.{name}" for name in fields), *history)
+
+
 def current_versions(deliveries: DataFrame) -> DataFrame:
-    """Each id's prevailing version, with the date of its first delivery and the number of deliveries."""
-    history = {"first_load_date": F.min("load_date"), "delivery_count": F.count("*")}
-    return (
-        deliveries.where(present("transaction_id"))
-        .groupBy("transaction_id")
-        .agg(*named(version=F.max(record_version("load_date")), **history))
-        .select("*", "version.*")
-        .select(*deliveries.columns, *history)
-    )
+    """Each id's prevailing version among some deliveries."""
+    keyed = deliveries.where(present("transaction_id"))
+    return merge_versions(keyed.withColumns({"first_load_date": F.col("load_date"), "delivery_count": F.lit(1)}))
 
 
 def current_transactions_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     """The stored current versions."""
-    return UpsertTable(spark, join_path(output_dir, NAME), ["transaction_id"])
+    return UpsertTable(spark, join_path(output_dir, NAME), ["transaction_id"], merge_versions)
 
 
 def unkeyed_deliveries_table(spark: SparkSession, output_dir: str) -> AppendTable:
@@ -41,27 +46,22 @@ def unkeyed_deliveries_table(spark: SparkSession, output_dir: str) -> AppendTabl
     return AppendTable(spark, join_path(output_dir, UNKEYED), SCHEMAS[LAKE])
 
 
-def start_lake_upsert(deliveries: DataFrame, output_dir: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Start two queries: one upserts the current versions, the other sets aside the rows without an id."""
+def start_lake_upsert(deliveries: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Upsert each batch into the stored current versions, and set aside its rows without an id."""
     spark = deliveries.sparkSession
-    versions, table = current_versions(deliveries), current_transactions_table(spark, output_dir)
-    table.create_if_absent(versions.schema)
-    unkeyed, side_table = deliveries.where(~present("transaction_id")), unkeyed_deliveries_table(spark, output_dir)
-    return [
-        start_stream(versions, table.upsert, work_folder(output_dir, NAME), interval, large_state=True),
-        start_stream(unkeyed, side_table.append, work_folder(output_dir, UNKEYED), interval),
-    ]
+    current, unkeyed = current_transactions_table(spark, output_dir), unkeyed_deliveries_table(spark, output_dir)
+    current.create_if_absent(current_versions(deliveries).schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        current.upsert(current_versions(batch), batch_id)
+        unkeyed.append(batch.where(~present("transaction_id")), batch_id)
+
+    return start_stream(deliveries, store, work_folder(output_dir, NAME), interval)
 
 
 def stream_lake_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain a table with the current version of every lake transaction."""
     output_dir = output_dir or scratch_path(spark, NAME)
     deliveries = replay_table(Tables(spark, data_dir), LAKE, work_folder(output_dir, NAME))
-    queries = start_lake_upsert(deliveries, output_dir)
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    start_lake_upsert(deliveries, output_dir).awaitTermination()
     return current_transactions_table(spark, output_dir).read()

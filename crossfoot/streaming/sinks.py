@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from crossfoot.sources.versioned import VersionedTable
 REWRITE_BYTES = 32 * 1024**2
 MAX_CHANGE_SETS = 24
 
+_MARKS = StructType([StructField("_batch", LongType()), StructField("_deleted", BooleanType())])
+
 
 class AppendTable:
     """A plain Parquet table with a partition per batch."""
@@ -35,6 +37,8 @@ class AppendTable:
 class UpsertTable:
     """A table with one current row per key.
 
+    A key's new row replaces its old one, unless `merge` is given to reduce several rows of a key to one.
+
     While the table is small, each batch is merged into it at once. Rewriting a large table for every batch
     would take ever longer, so there a batch is stored as a set of changes that `read` applies, and the
     sets are merged in when they have piled up.
@@ -45,33 +49,36 @@ class UpsertTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
         rewrite_bytes: int = REWRITE_BYTES,
         max_change_sets: int = MAX_CHANGE_SETS,
     ):
-        self._table, self._keys = VersionedTable(spark, path), list(keys)
+        self._table, self._keys, self._merge = VersionedTable(spark, path), list(keys), merge or self._latest
         self._rewrite_bytes, self._max_change_sets = rewrite_bytes, max_change_sets
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start the table without rows."""
-        marks = [StructField("_batch", LongType()), StructField("_deleted", BooleanType())]
-        self._table.create_if_absent(StructType([*schema.fields, *marks]))
-
-    def upsert(self, rows: DataFrame, batch_id: int, delete_where: Column | None = None) -> None:
-        """Insert or replace `rows`, which have distinct keys; the keys of those that meet `delete_where` go."""
-        deleted = F.lit(False) if delete_where is None else delete_where
-        changes = rows.withColumns({"_batch": F.lit(batch_id).cast("long"), "_deleted": deleted})
-        stored = self._table.partitions
-        if not stored:
-            self._table.commit(changes.where("NOT _deleted"), F.lit(batch_id))
-        elif batch_id in stored or len(stored) > self._max_change_sets or self._table.size() <= self._rewrite_bytes:
-            self._table.commit(self._latest(self._table.read().unionByName(changes)), F.lit(batch_id), stored)
+        self._table.create_if_absent(StructType([*schema.fields, *_MARKS.fields]))
+
+    def upsert(self, rows: DataFrame, batch_id: int, delete_where: Column | bool = False) -> None:
+        """Insert or update `rows`, which have distinct keys; the keys of those that meet `delete_where` go."""
+        stored, label = self._table.partitions, F.lit(batch_id).cast("long")
+        changes = rows.withColumns({"_batch": label, "_deleted": F.lit(delete_where)})
+        if batch_id in stored:
+            # The table has the batch already, but the stream's state advances only if it is computed.
+            rows.write.format("noop").mode("append").save()
+        elif not stored:
+            self._table.commit(changes.where("NOT _deleted"), label)
+        elif len(stored) <= self._max_change_sets and self._table.size() > self._rewrite_bytes:
+            self._table.commit(changes, label)
         else:
-            self._table.commit(changes, F.lit(batch_id))
+            merged = self._merge(self._table.read().unionByName(changes))
+            self._table.commit(merged.withColumns({"_batch": label, "_deleted": F.lit(False)}), label, replacing=stored)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         rows = self._table.read()
-        return (self._latest(rows) if len(self._table.partitions) > 1 else rows).drop("_batch", "_deleted")
+        return (self._merge(rows) if len(self._table.partitions) > 1 else rows).drop(*_MARKS.names)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self._keys))

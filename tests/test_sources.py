@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -66,6 +66,8 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path)).read().count() == 1
 
 
-def test_a_range_of_days_cannot_run_backwards():
+def test_a_range_of_days_cannot_run_backwards_or_start_at_a_time():
+    with pytest.raises(TypeError, match="as a date"):
+        DayRange(datetime(2024, 1, 2, 18))
     with pytest.raises(ValueError, match="after its end"):
         DayRange(date(2024, 1, 2), date(2024, 1, 1))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from crossfoot.catalog import plain_sql
 from crossfoot.policy import BOOKING_KEY
-from crossfoot.sources.tables import LEDGER, Tables
+from crossfoot.sources.tables import LAKE, LEDGER, Tables
 from crossfoot.sources.versioned import VersionedTable
 from crossfoot.streaming.duplicate_filter import stream_duplicate_filter
-from crossfoot.streaming.feed_silence import stream_feed_silence
+from crossfoot.streaming.feed_silence import read_feed_silences, stream_feed_silence
 from crossfoot.streaming.feeds import follow_folder, replay_table
 from crossfoot.streaming.lake_upsert import stream_lake_upsert, unkeyed_deliveries_table
 from crossfoot.streaming.quality_monitor import hourly_quality_table, start_quality_monitor, stream_quality_monitor
@@ -23,7 +23,7 @@ from crossfoot.streaming.sinks import AppendTable, UpsertTable
 from crossfoot.streaming.sla_monitor import stream_sla_monitor
 from crossfoot.streaming.transaction_alerts import stream_transaction_alerts
 from tests.checking import assert_same, rows, run_sql, sorted_rows, stopping
-from tests.made_up import AS_OF, deliver
+from tests.made_up import AS_OF, deliver, frame
 
 
 def stop_after_second_batch(spark, data_dir: str, output_dir: str, stream, sink: tuple[type, str]):
@@ -93,15 +93,20 @@ def test_an_older_version_that_comes_later_only_adds_to_the_count(spark, tmp_pat
 
 
 def test_a_late_entry_shortens_and_then_withdraws_a_silence(spark, tmp_path):
-    def after(*times: str) -> list[tuple]:
+    def after(*times: str, as_of: datetime = AS_OF) -> list[tuple]:
         entries = [{"source_system": "F", "status": "SUCCESS", "load_timestamp": f"2024-01-{at}"} for at in times]
-        silences = stream_feed_silence(spark, deliver(tmp_path / "in", load_log=entries), str(tmp_path / "out"))
+        silences = stream_feed_silence(spark, deliver(tmp_path / "in", load_log=entries), str(tmp_path / "out"), as_of)
         return sorted_rows(silences, "silent_until", "silent_hours")
 
     assert after("26 18:00", "31 00:00") == [(None, 96.0)]
     assert after("29 06:00") == [(datetime(2024, 1, 29, 6), 60.0)]
     assert after("28 06:00") == []
 
+    # The post-dated delivery counts once its time has come, with or without a further batch.
+    later = datetime(2024, 2, 2)
+    assert sorted_rows(read_feed_silences(spark, str(tmp_path / "out"), later), "silent_hours") == [(42.0,), (48.0,)]
+    assert after(as_of=later) == [(None, 48.0), (datetime(2024, 1, 31), 42.0)]
+
 
 def test_the_outlier_baseline_stays_fixed_across_restarts(spark, tmp_path):
     def after(*amounts: int) -> list[tuple]:
@@ -126,14 +131,21 @@ def test_a_running_monitor_picks_up_new_files(spark, tmp_path):
         query.stop()
 
 
-@pytest.mark.parametrize("deliveries", [1, 3])
-def test_a_table_is_replayed_in_several_batches_and_copied_only_if_it_has_few_files(spark, tmp_path, deliveries):
-    for _ in range(deliveries):
-        data_dir = deliver(tmp_path / "in put", ledger=[{}] * (6 // deliveries))
+@pytest.mark.parametrize(("files", "batches"), [(1, 3), (3, 3), (4, 4), (6, 3)])
+def test_a_table_is_replayed_in_several_batches_and_copied_only_if_it_has_few_files(spark, tmp_path, files, batches):
+    for _ in range(files):
+        data_dir = deliver(tmp_path / "in put", ledger=[{}] * (12 // files))
     sizes, work_dir = [], tmp_path / "work"
     stream = replay_table(Tables(spark, data_dir), LEDGER, str(work_dir))
     start_stream(stream, lambda batch, _: sizes.append(batch.count()), str(work_dir)).awaitTermination()
-    assert sizes == [2, 2, 2] and (work_dir / "pieces").exists() == (deliveries == 1)
+    assert sizes == [12 // batches] * batches and (work_dir / "pieces").exists() == (files == 1)
+
+
+@pytest.mark.parametrize("days", [1, 3])
+def test_a_replay_keeps_the_dates_of_a_partitioned_table(spark, tmp_path, days):
+    lake = frame(spark, "lake", [{"transaction_id": day, "load_date": f"2024-01-1{day}"} for day in range(days)])
+    lake.write.partitionBy("load_date").parquet(Tables(spark, str(tmp_path)).path(LAKE))
+    assert_same(stream_lake_upsert(spark, str(tmp_path)).select(*lake.columns), lake)
 
 
 def test_a_large_upsert_table_defers_merging_without_changing_what_is_read(spark, tmp_path):
@@ -146,4 +158,4 @@ def test_a_large_upsert_table_defers_merging_without_changing_what_is_read(spark
         current = {key: value for key, value in (current | changes).items() if value}
         assert dict(rows(table.read())) == current
         stored_sets.append(len(VersionedTable(spark, str(tmp_path)).partitions))
-    assert stored_sets == [1, 2, 3, 1, 2, 1]
+    assert stored_sets == [1, 2, 3, 1, 2, 2]
