@@ -16,6 +16,7 @@ from crossfoot.functions.columns import ColumnOrName, as_column
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
+_LONGER_THAN_ANY_GAP = timedelta(days=10_000_000)
 
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 
@@ -80,9 +81,9 @@ def calendar_days(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed 24-hour days, rounded down: 23:00 to 01:00 on the next day is 0, and the reverse is -1."""
-    crossed = calendar_days(start, end)
-    falls_short = as_column(end) - as_column(start) < F.make_dt_interval(crossed)
-    return crossed - falls_short.cast("int")
+    # Taking the days of an interval cuts toward zero, so it is first moved to where all are positive.
+    shifted = as_column(end) - as_column(start) + duration(_LONGER_THAN_ANY_GAP)
+    return F.extract(F.lit("DAY"), shifted) - _LONGER_THAN_ANY_GAP.days
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:

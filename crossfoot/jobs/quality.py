@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from crossfoot.operators.duplicates import deduplicate, dropped_duplicates
 from crossfoot.operators.outliers import amount_baseline, outliers_against
 from crossfoot.operators.volume import daily_volume_trend
 from crossfoot.policy import CRITICAL_FIELDS, DEFAULT_AS_OF, LOOKBACK_MONTHS, RECENT_DAYS, TREND_DAYS
+from crossfoot.primitives.joins import with_totals
 from crossfoot.primitives.rows import stack_labelled
 from crossfoot.sources.files import join_path
 from crossfoot.sources.history import DayRange, replace_days
@@ -28,7 +29,7 @@ def daily_quality_checks(
 ) -> DataFrame:
     """Run the six daily data-quality rules, write each one's findings, and return a scorecard.
 
-    Five of the rules judge only the last days' rows, so those are picked out of the ledger once.
+    Five of the rules look only at the last days' rows, so those are picked out of the ledger once.
     """
     tables = Tables(spark, data_dir)
     fortnight = staged(tables.ledger_since(as_of, days=TREND_DAYS).drop("settlement_date"))
@@ -48,9 +49,8 @@ def daily_quality_checks(
         return stored[report].agg(*named(rows_checked=or_zero(F.sum(rows_checked)), findings=or_zero(findings)))
 
     def listed(report: str, checked: DataFrame) -> DataFrame:
-        return stored[report].agg(F.count("*").alias("findings")).select(
-            checked.agg(F.count("*")).scalar().alias("rows_checked"), "findings"
-        )
+        findings = stored[report].agg(F.count("*").alias("findings"))
+        return with_totals(checked.agg(F.count("*").alias("rows_checked")), findings)
 
     null_cells = F.sum(sum(F.col(counter) for counter in CRITICAL_FIELDS.values()))
     scorecard = {
@@ -73,7 +73,8 @@ def quality_history_backfill(
 ) -> DataFrame:
     """Build the daily history of the null, duplicate and orphan checks; a rerun replaces its own days."""
     tables, days = Tables(spark, data_dir), DayRange(first_day, last_day)
-    history = quality.quality_history(tables.ledger.where(days.contains("transaction_date")), tables.partners)
+    ledger = tables.ledger_since(datetime.combine(first_day, time.min)) if first_day else tables.ledger
+    history = quality.quality_history(ledger.where(days.contains("transaction_date")), tables.partners)
     path = join_path(output_dir or scratch_path(spark, "quality_history"), "quality_history")
     return replace_days(history, path, "txn_date", days)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import present
-from crossfoot.operators.repair import corrected_rows, mark_for_repair
+from crossfoot.operators.repair import corrected_rows, ids_to_repair, mark_for_repair
 from crossfoot.policy import DEFAULT_AS_OF
 from crossfoot.primitives.rows import same_rows
 from crossfoot.sources.files import join_path
@@ -28,15 +28,16 @@ def repair_day(table: VersionedTable, displaced_log: VersionedTable, lake: DataF
     that would change nothing writes nothing.
     """
     corrections = staged(corrected_rows(lake, day))
-    marked = mark_for_repair(table.read(), corrections, lake, day)
-    displaced = staged(marked.where(present("action")))
+    stored = table.read()
+    ids = staged(ids_to_repair(stored, corrections, lake, day))
+    displaced = staged(mark_for_repair(stored, ids, day).where(present("action")))
     if same_rows(displaced.drop("action"), corrections):
         return
     displaced_log.commit(displaced.withColumn("repair_date", F.lit(day)), F.lit(table.version))
 
     month = month_partition("report_date")
     months = {month_label(day), *displaced.agg(F.collect_set(month)).first()[0]}
-    survivors = marked.where(month.isin(*months) & ~present("action")).drop("action")
+    survivors = mark_for_repair(table.read(months), ids, day).where(~present("action")).drop("action")
     table.commit(survivors.unionByName(corrections), month, replacing=months)
 
 

@@ -8,61 +8,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.functions.dates import instant
+from crossfoot.operators import dashboard, sla
 from crossfoot.operators.case_flow import breach_sources, flow_scorecard, trace_cases
-from crossfoot.plans import dashboard, outliers, profiling, settlement, sla
+from crossfoot.operators.outliers import global_outliers, outlier_summary
+from crossfoot.operators.profiling import category_counts, null_profile
+from crossfoot.operators.settlement import settlement_gap_summary
+from crossfoot.plans.profiling import support_domains
 from crossfoot.policy import DEFAULT_AS_OF
 from crossfoot.primitives.rows import stack, stack_labelled
 from crossfoot.sources.reports import write_report, write_reports
 from crossfoot.sources.scratch import scratch_path
+from crossfoot.sources.tables import Tables
 
-_SECTIONS = (
-    profiling.null_profile,
-    profiling.category_counts,
-    outliers.global_outliers,
-    sla.sla_by_priority,
-    sla.sla_by_team,
-    dashboard.amount_histogram,
-    dashboard.status_mix,
-    dashboard.breach_rate_panel,
-    dashboard.team_resolution_hours,
-)
+# The summaries' columns that have another name among the headlines.
+_HEADLINE_NAMES = {
+    "total_records": "record_count",
+    "total_cases": "record_count",
+    "gap_breaches": "breach_count",
+    "sla_breaches": "breach_count",
+    "mean_value": "mean_amount",
+    "std_value": "std_amount",
+}
 
 
 def support_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Profile transactions and cases, write anomalies, SLA tables and dashboard data, and return the headlines."""
-    reports = {section.__name__: section(spark, data_dir) for section in _SECTIONS}
-    reports["support_report"] = _headlines(spark, data_dir).withColumn("run_at", instant(as_of))
+    domains = support_domains(Tables(spark, data_dir))
+    transactions, cases = domains["transactions"], domains["cases"]
+    headlines = {
+        "transactions": _as_metrics(outlier_summary(transactions), settlement_gap_summary(transactions)),
+        "cases": _as_metrics(sla.sla_overview(cases)),
+    }
+    reports = {
+        "null_profile": stack_labelled("domain", {name: null_profile(df) for name, df in domains.items()}),
+        "category_counts": stack_labelled("domain", {name: category_counts(df) for name, df in domains.items()}),
+        "global_outliers": global_outliers(transactions),
+        "sla_by_priority": sla.sla_by_priority(cases),
+        "sla_by_team": sla.sla_by_team(cases),
+        "amount_histogram": dashboard.amount_histogram(transactions),
+        "status_mix": dashboard.status_mix(transactions),
+        "breach_rate_panel": dashboard.breach_rate_panel(cases),
+        "team_resolution_hours": dashboard.team_resolution_hours(cases),
+        "support_report": stack_labelled("domain", headlines).withColumn("run_at", instant(as_of)),
+    }
     return write_reports(reports, output_dir or scratch_path(spark, "support_report"))["support_report"]
 
 
-def _headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    def listed(summary: DataFrame, **metrics: str) -> DataFrame:
-        values = summary.select(*(F.col(column).cast("double").alias(metric) for metric, column in metrics.items()))
-        return values.unpivot([], list(metrics), "metric", "value")
-
-    amounts = listed(
-        outliers.outlier_summary(spark, data_dir),
-        mean_amount="mean_value",
-        std_amount="std_value",
-        anomaly_count="anomaly_count",
-    )
-    gaps = listed(
-        settlement.settlement_gap_summary(spark, data_dir),
-        record_count="total_records",
-        breach_count="gap_breaches",
-        breach_pct="breach_pct",
-        avg_gap_all="avg_gap_all",
-        avg_gap_breaches="avg_gap_breaches",
-    )
-    cases = listed(
-        sla.sla_overview(spark, data_dir),
-        record_count="total_cases",
-        breach_count="sla_breaches",
-        breach_pct="breach_pct",
+def _as_metrics(*summaries: DataFrame) -> DataFrame:
+    """One-row summaries as a row of `metric` and `value` for each of their columns."""
+    figures = (
+        summary.select(*(F.col(name).cast("double").alias(_HEADLINE_NAMES.get(name, name)) for name in summary.columns))
+        for summary in summaries
     )
-    return stack_labelled("domain", {"transactions": stack(amounts, gaps), "cases": cases})
+    return stack(*(row.unpivot([], row.columns, "metric", "value") for row in figures))
 
 
 def validate_case_flow(source: DataFrame, downstream: DataFrame, output_dir: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def duplicate_payment_clusters(ledger: DataFrame, within: timedelta = timedelta(
     """
     payment = ["partner_id", "program_code", "incentive_amount"]
     columns = ["transaction_id", *payment, "transaction_date"]
-    suspects = staged(possibly_repeated(ledger.where(present(*columns)).select(*columns), payment))
+    suspects = staged(possibly_repeated(ledger.where(present(*columns)).select(*columns), payment).distinct())
     runs = label_runs(suspects, payment, "transaction_date", within)
     return cluster_members(runs, "transaction_id", [*payment, "run_start"])
 

@@ -12,7 +12,6 @@ from crossfoot.functions.rules import record_version
 from crossfoot.operators.reconciliation import recon_phantoms
 from crossfoot.primitives.joins import lookup
 from crossfoot.primitives.rows import stack
-from crossfoot.sources.scratch import staged
 
 
 def corrected_rows(lake: DataFrame, day: date) -> DataFrame:
@@ -27,15 +26,20 @@ def corrected_rows(lake: DataFrame, day: date) -> DataFrame:
     )
 
 
-def mark_for_repair(reporting: DataFrame, corrections: DataFrame, lake: DataFrame, day: date) -> DataFrame:
-    """Add `action`: REPLACED if a correction has the row's id, REMOVED for a phantom of `day`, else null."""
+def ids_to_repair(reporting: DataFrame, corrections: DataFrame, lake: DataFrame, day: date) -> DataFrame:
+    """The ids of the corrections and of the day's phantoms, told apart by `is_corrected`.
+
+    No id is both, as a phantom's is not in the lake.
+    """
     phantoms = recon_phantoms(lake, reporting, day).select("transaction_id").distinct()
-    # No id is in both lists, as a phantom's is not in the lake; so the table meets them in one join.
-    targets = stack(
-        corrections.select("transaction_id", F.lit(True).alias("_corrected")),
-        phantoms.withColumn("_corrected", F.lit(False)),
+    return stack(
+        corrections.select("transaction_id").withColumn("is_corrected", F.lit(True)),
+        phantoms.withColumn("is_corrected", F.lit(False)),
     )
-    corrected = F.col("_corrected")
+
+
+def mark_for_repair(reporting: DataFrame, ids: DataFrame, day: date) -> DataFrame:
+    """Add `action`: REPLACED if a correction has the row's id, REMOVED for a phantom of `day`, else null."""
+    corrected = F.col("is_corrected")
     action = first_label({"REPLACED": corrected, "REMOVED": ~corrected & (F.col("report_date") == day)})
-    marked = lookup(reporting, staged(targets), "transaction_id", null_safe=True)
-    return marked.select(*reporting.columns, action.alias("action"))
+    return lookup(reporting, ids, "transaction_id", null_safe=True).select(*reporting.columns, action.alias("action"))

@@ -22,27 +22,27 @@ _LABELS = {
 }
 
 
-def _domains(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The two tables that support watches, with their derived columns."""
-    tables = Tables(spark, data_dir)
+def support_domains(tables: Tables) -> dict[str, DataFrame]:
+    """The two tables that support watches: transactions with their days to settle, and cases with their SLA."""
     return {"transactions": elapsed_days(tables.ledger), "cases": sla_classify(tables.cases)}
 
 
 def profile_overview(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Give the run time and the number of transactions and of cases."""
-    return stack(*(profiling.profile_overview(df, name, as_of) for name, df in _domains(spark, data_dir).items()))
+    domains = support_domains(Tables(spark, data_dir))
+    return stack(*(profiling.profile_overview(df, name, as_of) for name, df in domains.items()))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the missing values in every column of the transactions and the cases."""
-    profiles = {name: profiling.null_profile(df) for name, df in _domains(spark, data_dir).items()}
-    return stack_labelled("domain", profiles)
+    domains = support_domains(Tables(spark, data_dir))
+    return stack_labelled("domain", {name: profiling.null_profile(df) for name, df in domains.items()})
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the transactions by program and the cases by type."""
-    counts = {name: profiling.category_counts(df) for name, df in _domains(spark, data_dir).items()}
-    return stack_labelled("domain", counts)
+    domains = support_domains(Tables(spark, data_dir))
+    return stack_labelled("domain", {name: profiling.category_counts(df) for name, df in domains.items()})
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

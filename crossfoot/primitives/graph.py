@@ -28,7 +28,7 @@ def cluster_members(memberships: DataFrame, member: str, group: Sequence[str]) -
     hubs = staged(hubs.where("hub < _greatest").drop("_greatest"))
     spokes = materialize(lookup(memberships, hubs, group, "inner").select(member, "hub").distinct())
 
-    # Only members of several groups join stars together, so the graph to contract is usually tiny.
+    # Only members of several groups join stars together, so the remaining graph is usually tiny.
     homes = spokes.groupBy(member).agg(F.min("hub").alias("node"))
     bridges = lookup(spokes, homes, member).select("hub", "node")
     labelled = lookup(homes, component_roots(bridges), "node")

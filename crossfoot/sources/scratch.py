@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crossfoot.session import is_local
 from crossfoot.sources.files import Location, join_path
 
+_FEW_FILES, _TINY_FILE_BYTES = 64, 64 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -35,6 +37,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame now and return it as a stored table without lineage."""
+    stored = _store(df)
+    # When thousands of tasks write a few rows each, the files' footers alone make a small table look large.
+    if not is_small(stored) and len(stored.inputFiles()) > max(_FEW_FILES, estimated_bytes(stored) / _TINY_FILE_BYTES):
+        return _store(stored.hint("rebalance"))
+    return stored
+
+
+def _store(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,8 +5,8 @@ The source systems enforce no constraints: any column may be null, and any key o
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +60,17 @@ def declared_columns(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*("CAST({0} AS {1}) AS {0}".format(*field.split()) for field in SCHEMAS[table].split(", ")))
 
 
-@dataclass(frozen=True)
 class Tables:
     """The tables of one input.
 
     That is either a folder in which each table is a file or folder named `<table>.parquet`, or
-    `catalog:<namespace>` for the like-named tables of any catalog that the session knows.
+    `catalog:<namespace>` for the like-named tables of any catalog that the session knows. A table's files
+    are listed once, so all steps of a job see the same rows even if more arrive meanwhile.
     """
 
-    spark: SparkSession
-    data_dir: str
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, str(data_dir)
+        self._stored = cache(self._open)
 
     def path(self, table: str) -> str:
         """Where a table of an input folder lies."""
@@ -79,8 +80,8 @@ class Tables:
         """A table with its declared schema."""
         return declared_columns(self._stored(table), table)
 
-    def _stored(self, table: str) -> DataFrame:
-        if str(self.data_dir).startswith(_CATALOG):
+    def _open(self, table: str) -> DataFrame:
+        if self.data_dir.startswith(_CATALOG):
             return self.spark.table(f"{self.data_dir.removeprefix(_CATALOG)}.{table}")
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 

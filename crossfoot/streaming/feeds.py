@@ -18,7 +18,9 @@ _LEAST_PIECE_ROWS = 25_000
 
 def follow_folder(spark: SparkSession, path: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files in a folder and those that land there later, with the declared schema of `table`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
+    # By default a file is ignored if it is dated over a week before the newest one seen.
+    limit = min(max(files_per_batch, 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.options(maxFilesPerTrigger=limit, maxFileAge="36500d")
     return declared_columns(reader.schema(SCHEMAS[table]).parquet(path), table)
 
 

@@ -92,8 +92,8 @@ def test_intervals_may_overlap_be_empty_or_stay_open(spark):
 def test_a_long_chain_is_one_component_after_few_passes(spark, monkeypatch):
     nodes = random.Random(6).sample(range(1000), 1000)
     links = [*zip(nodes, nodes[1:]), *((2000, leaf) for leaf in range(1990, 2010)), (5000, 5000)]
-    passes, contract = [], graph._small_star
-    monkeypatch.setattr(graph, "_small_star", lambda edges: passes.append(1) or contract(edges))
+    passes, small_star = [], graph._small_star
+    monkeypatch.setattr(graph, "_small_star", lambda edges: passes.append(1) or small_star(edges))
     roots = dict(rows(graph.component_roots(spark.createDataFrame(links, "a int, b int"))))
     assert roots == dict.fromkeys(range(1, 1000), 0) | dict.fromkeys(range(1991, 2010), 1990)
     assert len(passes) <= 12

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.plans.quality import null_check
 from crossfoot.sources.history import DayRange
-from crossfoot.sources.scratch import shared_folder, staged
+from crossfoot.sources.scratch import is_small, shared_folder, staged
 from crossfoot.sources.tables import LEDGER, Tables
 from crossfoot.sources.versioned import VersionedTable
 from tests.checking import NOTHING_IS_SMALL, assert_same, settings, sorted_rows
@@ -43,6 +43,14 @@ def test_a_result_is_stored_in_the_shared_folder_unless_it_is_known_to_be_small(
     assert_same(stored, result)
 
 
+def test_a_small_result_of_many_tasks_is_still_found_small(spark):
+    scattered = spark.range(0, 100_000, numPartitions=100).where("id % 500 = 0")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        stored = staged(scattered)
+        assert is_small(stored) and not is_small(scattered)
+    assert_same(stored, scattered)
+
+
 def test_a_versioned_table_replaces_partitions_without_disturbing_readers(spark, tmp_path):
     table, tens = VersionedTable(spark, str(tmp_path)), F.floor(F.col("id") / 10)
     with pytest.raises(FileNotFoundError):
