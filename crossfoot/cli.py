@@ -63,6 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = _parameters(runnable, options, parser)
     if "as_of" in parameters:
         print(f"Running {options.name} with --as-of {parameters['as_of'].isoformat()}")
+    if "output_dir" in inspect.signature(runnable).parameters and not options.output_dir:
+        print("This is a trial run: without --output-dir, what it writes is discarded.")
     result = runnable(build_session(f"crossfoot {options.name}"), options.data_dir, **parameters)
     if options.export_dir:
         print("Wrote", export_report(result, options.export_dir, options.name, options.format))

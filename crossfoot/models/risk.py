@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named, present
+from crossfoot.functions.numbers import round_to_even
 from crossfoot.functions.rules import breaches_sla, settles_late, sla_limit
 from crossfoot.operators.partners import partner_attributes
 from crossfoot.policy import SETTLEMENT_THRESHOLD_DAYS, SLA_LIMIT_HOURS
@@ -50,13 +51,13 @@ class RiskModel:
         names = list(self.predictors)
         stages = [
             FeatureHasher(inputCols=names, categoricalCols=names, numFeatures=_HASHED_FEATURES, outputCol="features"),
-            LogisticRegression(weightCol="rows", regParam=penalty, standardization=False, tol=1e-5),
+            LogisticRegression(weightCol="rows", regParam=penalty, standardization=False, tol=1e-3),
         ]
         return Pipeline(stages=stages).fit(cells)
 
     def score(self, fitted: PipelineModel, examples: DataFrame) -> DataFrame:
-        """Add the probability of the outcome to every example."""
-        chance = vector_to_array(F.col("probability"))[1]
+        """Add the probability of the outcome, to six places: later digits vary with the order in which tasks end."""
+        chance = round_to_even(vector_to_array(F.col("probability"))[1], 6)
         return fitted.transform(examples).select(*examples.columns, chance.alias(self.probability))
 
 

@@ -14,7 +14,7 @@ from crossfoot.functions.numbers import money, or_zero
 from crossfoot.functions.rules import has_status, settles_late
 from crossfoot.policy import BOOKING_KEY, FINANCIAL_FEEDS, INCENTIVE_FEED, LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS
 from crossfoot.primitives.joins import equijoin
-from crossfoot.primitives.ordered import interval_totals, join_next_event, order_statistics, percentile
+from crossfoot.primitives.ordered import interval_totals, join_next_event, next_event, order_statistics, percentile
 from crossfoot.primitives.rows import sort_findings, stack
 from crossfoot.sources.scratch import staged
 
@@ -91,7 +91,7 @@ def load_outages(load_log: DataFrame, feeds: Sequence[str] = FINANCIAL_FEEDS) ->
     """Each feed's outages, from a first failure to the next success. An outage that goes on has no end."""
     failures = _attempts(load_log, "FAILED", *feeds).groupBy("source_system", "load_timestamp").count()
     successes = _attempts(load_log, "SUCCESS", *feeds).select("source_system", *named(outage_end="load_timestamp"))
-    recovered = join_next_event(
+    recovered = next_event(
         failures, successes.distinct(), "load_timestamp", "outage_end", ["source_system"], strictly_later=True
     )
     return (

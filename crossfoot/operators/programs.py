@@ -16,7 +16,7 @@ from crossfoot.policy import DASHBOARD_YEARS, SETTLEMENT_TIER_DAYS
 from crossfoot.primitives.joins import equijoin, lookup
 from crossfoot.primitives.ordered import running, time_band
 from crossfoot.primitives.timeline import dense_series
-from crossfoot.sources.scratch import materialize, staged
+from crossfoot.sources.scratch import materialize
 
 
 def program_monthly_trend(ledger: DataFrame, as_of: datetime, years: int = DASHBOARD_YEARS) -> DataFrame:
@@ -66,7 +66,7 @@ def budget_exhaustion(ledger: DataFrame, programs: DataFrame) -> DataFrame:
     budget = F.col("program_budget")
     could_cross = F.col("spent_before") + or_zero("rise") > budget
     not_over_yet = F.coalesce(F.col("peak_before") <= budget, F.lit(True))
-    suspects = staged(equijoin(days, budgets, "program_code", "inner", where=could_cross & not_over_yet))
+    suspects = materialize(equijoin(days, budgets, "program_code", "inner", where=could_cross & not_over_yet))
 
     instants = lookup(bookings, suspects.select(*day), day, "left_semi").groupBy(*day, "transaction_date").agg(*figures)
     steps = running(instants, day, "transaction_date", time_band("transaction_date"), ["spent", "booked"])

@@ -128,31 +128,59 @@ def medians(rows: DataFrame, by: Sequence[str], value: str, median: str) -> Data
     return found.select(*by, ((F.col("_lower") + F.col("_upper")) / 2).alias(median))
 
 
-def join_next_event(
-    rows: DataFrame,
+def _looking_ahead(
+    points: DataFrame,
+    steps: DataFrame,
+    by: Sequence[str],
+    time: str,
+    combine: Callable[[str], Column],
+    strictly_later: bool = False,
+) -> DataFrame:
+    """Add to each point its group's steps from its time onwards, combined into one value per measure of `steps`.
+
+    Neither frame has more than a few rows per group and time.
+    """
+    measures = [name for name in steps.columns if name not in (*by, time)]
+    timeline = stack(points.withColumn("_is_step", F.lit(False)), steps.withColumn("_is_step", F.lit(True)))
+
+    # Walking backwards in time, a step counts for the points of its own instant if it is passed before them.
+    turn = F.struct(time, F.col("_is_step") != strictly_later)
+    timeline = timeline.where(present(time)).withColumn("_turn", turn)
+    walked = running(timeline, by, "_turn", time_band(time), measures, combine=combine, descending=True)
+    combined = (F.col(f"running_{name}").alias(name) for name in measures)
+    return walked.where("NOT _is_step").select(*points.columns, *combined)
+
+
+def next_event(
+    points: DataFrame,
     events: DataFrame,
-    row_time: str,
+    point_time: str,
     event_time: str,
     by: Sequence[str] = (),
     *,
     strictly_later: bool = False,
 ) -> DataFrame:
-    """As-of join: add to each row the columns of its group's first event at or after its time, or nulls.
+    """Add to each dated point the columns of its group's first event at or after its time, or nulls.
 
-    `events` has one row per group and time. The match is made once per distinct instant, so any number
-    of rows may share one.
+    Both frames have one row per group and time. For rows that may share a time, use `join_next_event`.
     """
     payload = F.struct(event_time, *(name for name in events.columns if name not in (event_time, *by)))
-    timeline = stack(
-        rows.select(*by, row_time, F.lit(True).alias("_asked")).distinct(),
-        events.select(*by, F.col(event_time).alias(row_time), payload.alias("event")),
-    ).where(present(row_time))
-
-    # Walking backwards in time, an event must be passed before the rows of its instant to be their match.
-    is_event = F.col("_asked").isNull()
-    timeline = timeline.withColumn("_turn", F.struct(row_time, ~is_event if strictly_later else is_event))
-    ahead = running(timeline, by, "_turn", time_band(row_time), ["event"], combine=F.min, descending=True)
-    answers = ahead.where("_asked").select(*by, row_time, "running_event.*")
+    steps = events.select(*by, F.col(event_time).alias(point_time), payload.alias("event"))
+    return _looking_ahead(points, steps, by, point_time, F.min, strictly_later).select(*points.columns, "event.*")
+
+
+def join_next_event(
+    rows: DataFrame,
+    events: DataFrame,
+    row_time: str,
+    event_time: str,
+    by: Sequence[str] = (),
+    *,
+    strictly_later: bool = False,
+) -> DataFrame:
+    """As-of join: `next_event` for every row. It is found once per instant, so any number of rows may share one."""
+    instants = rows.select(*by, row_time).distinct()
+    answers = next_event(instants, events, row_time, event_time, by, strictly_later=strictly_later)
     return lookup(rows, answers, [*by, row_time])
 
 
@@ -166,18 +194,14 @@ def interval_totals(
     """
     intervals = materialize(intervals)
     start, end = bounds
-    marks = stack(
-        intervals.withColumns({"_at": F.col(start), "_sign": F.lit(1)}),
-        intervals.where(present(end)).withColumns({"_at": F.col(end), "_sign": F.lit(-1)}),
-    )
+    signed_bounds = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("_at", "_sign")
+    marks = intervals.select("*", signed_bounds).where(present("_at"))
+
     timed = rows.where(present(time)).withColumn("_of_band", time_band(time))
     timed = flag_matches(timed, marks.select(time_band("_at").alias("_of_band")), "_of_band", "_is_cut")
     at = F.when(F.col("_is_cut"), F.col(time)).otherwise(slot_start("_of_band", TIME_BAND))
-    asked = marks.select("_at", F.lit(True).alias("_asked")).distinct()
-    steps = stack(timed.groupBy(at.alias("_at")).agg(*named(**measures)), asked)
+    steps = timed.groupBy(at.alias("_at")).agg(*named(**measures))
 
-    # Walking backwards in time, a bound comes after the rows of its own instant.
-    steps = steps.withColumn("_turn", F.struct("_at", F.col("_asked").isNull()))
-    later = running(steps, [], "_turn", time_band("_at"), list(measures), descending=True).where("_asked")
-    totals = {name: or_zero(F.sum(F.col(f"running_{name}") * F.col("_sign"))) for name in measures}
+    later = _looking_ahead(marks.select("_at").distinct(), steps, [], "_at", F.sum)
+    totals = {name: or_zero(F.sum(F.col(name) * F.col("_sign"))) for name in measures}
     return lookup(marks, later, "_at").groupBy(*intervals.columns).agg(*named(**totals))

@@ -12,7 +12,8 @@ from crossfoot.sources.files import Location
 from crossfoot.sources.reports import replace_partitions
 from crossfoot.sources.versioned import VersionedTable
 
-REWRITE_BYTES = 32 * 1024**2
+# A table up to this size is rewritten by every batch, and a larger one after this many.
+REWRITE_BYTES = 4 * 1024**2
 MAX_CHANGE_SETS = 24
 
 _MARKS = StructType([StructField("_batch", LongType()), StructField("_deleted", BooleanType())])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from crossfoot.catalog import runnables
@@ -18,6 +21,11 @@ def test_everything_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in lines] == list(runnables()) and all(line.endswith(".") for line in lines)
 
 
+def test_the_catalog_document_names_everything():
+    document = (Path(__file__).parents[1] / "docs" / "catalog.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- \*\*`(\w+)`", document, re.MULTILINE) == list(runnables())
+
+
 def test_a_job_gets_its_clock_and_output_folder(spark, odd_dir, tmp_path, capsys):
     options = ["--data-dir", odd_dir, "--output-dir", str(tmp_path), "--as-of", "2024-01-29T06:00", "--run-id", "early"]
     main(["run", "daily_reconciliation", *options])
