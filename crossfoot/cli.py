@@ -12,7 +12,7 @@ from crossfoot.session import build_session
 from crossfoot.sources.reports import EXPORT_FORMATS, export_report
 
 # The options that are handed on to a runnable's parameter of the same name.
-_PASSED_ON = ("output_dir", "as_of", "first_day", "last_day", "run_id", "ordered")
+_PASSED_ON = ("output_dir", "as_of", "first_day", "last_day", "run_id", "ordered", "downstream_dir")
 
 
 def _local_time(text: str) -> datetime:
@@ -35,6 +35,7 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--last-day", type=date.fromisoformat, help="last day of a backfill")
     run.add_argument("--run-id", help="name of a reconciliation run, so that a retry replaces its audit entry")
     run.add_argument("--ordered", action="store_true", default=None, help="sort the extract, latest first")
+    run.add_argument("--downstream-dir", help="input that holds the downstream system's copy of the cases")
     run.add_argument("--export-dir", help="write the returned rows to this folder instead of showing the first of them")
     run.add_argument("--format", choices=list(EXPORT_FORMATS), default="parquet", help="file format of the export")
     return parser

@@ -16,6 +16,7 @@ from crossfoot.operators.settlement import settlement_gap_summary
 from crossfoot.plans.profiling import support_domains
 from crossfoot.policy import DEFAULT_AS_OF
 from crossfoot.primitives.rows import stack, stack_labelled
+from crossfoot.sources.files import join_path
 from crossfoot.sources.reports import write_report, write_reports
 from crossfoot.sources.scratch import scratch_path
 from crossfoot.sources.tables import Tables
@@ -74,3 +75,14 @@ def validate_case_flow(source: DataFrame, downstream: DataFrame, output_dir: str
     traced = write_report(trace_cases(source, downstream), output_dir, "case_flow_trace")
     reports = {"case_flow_scorecard": flow_scorecard(traced), "case_breach_sources": breach_sources(traced)}
     return write_reports(reports, output_dir)["case_flow_scorecard"]
+
+
+def case_flow_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, downstream_dir: str | None = None
+) -> DataFrame:
+    """Check the cases against a downstream system's copy of their table, and find where SLA breaches come from.
+
+    The copy is read from `downstream_dir`, by default the folder `downstream` of the input.
+    """
+    downstream = Tables(spark, downstream_dir or join_path(data_dir, "downstream"))
+    return validate_case_flow(Tables(spark, data_dir).cases, downstream.cases, output_dir)

@@ -16,7 +16,7 @@ from crossfoot.policy import DASHBOARD_YEARS, SETTLEMENT_TIER_DAYS
 from crossfoot.primitives.joins import equijoin, lookup
 from crossfoot.primitives.ordered import running, time_band
 from crossfoot.primitives.timeline import dense_series
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, staged
 
 
 def program_monthly_trend(ledger: DataFrame, as_of: datetime, years: int = DASHBOARD_YEARS) -> DataFrame:
@@ -69,7 +69,7 @@ def budget_exhaustion(ledger: DataFrame, programs: DataFrame) -> DataFrame:
     suspects = materialize(equijoin(days, budgets, "program_code", "inner", where=could_cross & not_over_yet))
 
     instants = lookup(bookings, suspects.select(*day), day, "left_semi").groupBy(*day, "transaction_date").agg(*figures)
-    steps = running(instants, day, "transaction_date", time_band("transaction_date"), ["spent", "booked"])
+    steps = running(staged(instants), day, "transaction_date", time_band("transaction_date"), ["spent", "booked"])
     is_over = F.col("spent_before") + F.col("running_spent") > budget
     booked_by_then = F.col("booked_before") + F.col("running_booked")
     crossings = (

@@ -83,10 +83,12 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     tasks = shuffle_partitions(rows.sparkSession)
     share = min(max(tasks * _PROBE_BYTES_PER_TASK / (estimated_bytes(rows) + 1), _LEAST_PROBE_SHARE), 1.0)
     seen = rows.select(key_hash.alias("_hot_key")).sample(fraction=share, seed=0).groupBy("_hot_key").count()
+    # Were the total allowed to be null, Spark would infer a filter from that and read the rows twice.
+    ways = F.ceil(2 * tasks * F.col("count") / F.coalesce("total", F.lit(1)))
     hot = (
         with_totals(seen, seen.agg(F.sum("count").alias("total")))
         .where(F.col("count") >= _LEAST_SIGHTINGS)
-        .select("_hot_key", F.ceil(2 * tasks * F.col("count") / F.col("total")).cast("int").alias("_ways"))
+        .select("_hot_key", ways.cast("int").alias("_ways"))
         .where("_ways > 1")
         .toArrow()
     )

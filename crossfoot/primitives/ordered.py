@@ -179,9 +179,10 @@ def join_next_event(
     strictly_later: bool = False,
 ) -> DataFrame:
     """As-of join: `next_event` for every row. It is found once per instant, so any number of rows may share one."""
-    instants = rows.select(*by, row_time).distinct()
-    answers = next_event(instants, events, row_time, event_time, by, strictly_later=strictly_later)
-    return lookup(rows, answers, [*by, row_time])
+    # Under a name of their own the instants are shuffled once; Spark does not see that two uses are alike otherwise.
+    instants = rows.select(*by, F.col(row_time).alias("_instant")).distinct()
+    answers = next_event(instants, events, "_instant", event_time, by, strictly_later=strictly_later)
+    return lookup(rows, answers.withColumnRenamed("_instant", row_time), [*by, row_time])
 
 
 def interval_totals(

@@ -177,8 +177,7 @@ def test_a_repair_stopped_midway_and_repeated_loses_and_doubles_nothing(spark, o
 
 
 def test_a_faithful_downstream_copy_has_only_delivered_and_unkeyed_cases(spark, odd_dir, tmp_path):
-    cases = Tables(spark, odd_dir).cases
-    scorecard = support.validate_case_flow(cases, cases, str(tmp_path))
+    scorecard = support.case_flow_check(spark, odd_dir, str(tmp_path), downstream_dir=odd_dir)
     assert set(rows(scorecard, "flow_status")) == {("DELIVERED",), ("UNKEYED",)}
     written = {path.name for path in tmp_path.iterdir()}
     assert written == {"case_flow_trace", "case_flow_scorecard", "case_breach_sources"}

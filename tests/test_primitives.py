@@ -118,6 +118,17 @@ def test_a_third_of_all_rows_as_copies_of_one_are_joined_by_many_tasks(spark, ho
     assert max(hot_tasks.values(), default=0) <= hot_tasks.total() / 3
 
 
+def test_a_task_that_runs_again_sends_each_row_to_the_same_place(spark):
+    """A rerun may meet its rows in another order. If that moved them, a lost executor would lose or double rows."""
+    facts = spark.range(0, 9000, numPartitions=9).select("id", F.least("id", F.lit(5)).alias("k"))
+    with settings(spark, NOTHING_IS_SMALL):
+        placed = [
+            set(rows(joins.lookup(attempt, spark.range(9).toDF("k"), "k").select("id", F.spark_partition_id())))
+            for attempt in (facts.checkpoint(), facts.sortWithinPartitions(F.desc("id")).checkpoint())
+        ]
+    assert placed[0] == placed[1] and len({task for row, task in placed[0] if row > 5}) > 1
+
+
 def test_null_keys_match_only_when_asked_also_when_they_are_hot(spark):
     left = spark.createDataFrame([(1,), (2,)] + [(None,)] * 50_000, "k int")
     right = spark.createDataFrame([(1, "one"), (None, "none")], "k long, name string")
