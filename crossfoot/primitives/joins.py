@@ -1,8 +1,9 @@
-"""Joins that survive hot keys. A table is broadcast only if Spark finds it small; otherwise hot keys are salted."""
+"""Joins that survive hot keys. A table is broadcast only after a check of its size; beyond it, keys are salted."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,23 +56,27 @@ def lookup(
 ) -> DataFrame:
     """An `equijoin` in which one key may hold any share of `rows`.
 
-    A small table is broadcast, so the rows stay where they are. Otherwise the rows of each hot key are
-    dealt out to several tasks, each of which gets a copy of the table's entries for that key. This is not
-    left to adaptive execution: it judges by compressed bytes, of which exact copies take up almost none,
-    and it does not split a join to an aggregate.
+    A table within Spark's broadcast threshold is broadcast, so the rows stay where they are. Otherwise the
+    rows of each hot key are dealt out to several tasks, each of which gets a copy of the table's entries for
+    that key. This is not left to adaptive execution: it judges skew by compressed bytes, of which exact
+    copies take up almost none, and it does not split a join to an aggregate.
 
-    `keys_like` is a frame with the same keys as `rows` that is cheaper to read for finding the hot ones.
+    `keys_like` is a frame with the same keys as `rows` that is cheaper to measure and to read.
     """
-    keys = _key_list(on)
-    if not (is_small(table) or is_small(rows)):
-        # Equal values of different types hash differently, so both sides are hashed in their common type.
-        common = rows.select(*keys).union(table.select(*keys)).schema
-        key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
-        hot = _hot_keys(rows if keys_like is None else keys_like, key_hash)
-        if hot is not None:
-            rows, table = _salted(rows, table, key_hash, hot)
-            keys.append("_salt")
-    return equijoin(rows, table, keys, how, null_safe=null_safe, where=where).drop("_salt")
+    keys, probed = _key_list(on), rows if keys_like is None else keys_like
+    join = partial(equijoin, how=how, null_safe=null_safe, where=where)
+    if is_small(probed):
+        return join(rows, table, keys)
+    if is_small(table):
+        return join(rows, F.broadcast(table), keys)
+
+    # Equal values of different types hash differently, so both sides are hashed in their common type.
+    common = rows.select(*keys).union(table.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    hot = _hot_keys(probed, key_hash)
+    if hot is None:
+        return join(rows, table, keys)
+    return join(*_salted(rows, table, key_hash, hot), [*keys, "_salt"]).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.catalog import runnables
 from crossfoot.sources.tables import LAKE, LEDGER, LEDGER_PARTITION, REPORTING, Tables
-from tests.checking import assert_same
+from tests.checking import NOTHING_IS_SMALL, assert_same, settings
 
 QUERIES = {name: run for name, run in runnables().items() if run.__module__.startswith("crossfoot.plans")}
 
@@ -19,10 +19,11 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_query_pairs_all_rows_runs_python_or_forces_a_broadcast(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|GlobalLimit", plan_of(result))
-    assert "strategy=broadcast" not in result._jdf.queryExecution().optimizedPlan().toString()
+def test_on_large_input_no_query_pairs_all_rows_runs_python_or_broadcasts_more_than_hot_keys(spark, odd_dir, name):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(QUERIES[name](spark, odd_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|GlobalLimit", plan)
+    assert all("_hot_key" in columns for columns in re.findall(r"\) BroadcastExchange\n(.*)", plan))
 
 
 @pytest.mark.parametrize(

@@ -118,6 +118,16 @@ def test_a_third_of_all_rows_as_copies_of_one_are_joined_by_many_tasks(spark, ho
     assert max(hot_tasks.values(), default=0) <= hot_tasks.total() / 3
 
 
+def test_a_table_that_passed_the_size_check_stays_broadcast_at_run_time(spark, tmp_path):
+    spark.range(20_000).select(F.lpad("id", 60, "0").alias("k")).write.parquet(str(tmp_path / "keys"))
+    table = spark.read.parquet(str(tmp_path / "keys")).distinct()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "300k"}):
+        counted = joins.lookup(spark.range(50_000).select(F.lpad("id", 60, "0").alias("k")), table, "k", "left_semi")
+        counted = counted.groupBy().count()
+        assert counted.collect() == [(20_000,)]
+    assert "SortMergeJoin" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_task_that_runs_again_sends_each_row_to_the_same_place(spark):
     """A rerun may meet its rows in another order. If that moved them, a lost executor would lose or double rows."""
     facts = spark.range(0, 9000, numPartitions=9).select("id", F.least("id", F.lit(5)).alias("k"))
