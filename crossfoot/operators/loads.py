@@ -59,6 +59,7 @@ def load_count_control(load_log: DataFrame, lake: DataFrame, feed: str = INCENTI
             lake_records=F.count_if(~F.col("logged")),
         )
     )
+    # The window needs no partitions, as it sees one row per day.
     logged_day, all_days = F.when(F.col("load_count") > 0, F.col("load_date")), Window.partitionBy()
     in_log = F.col("load_date").between(F.min(logged_day).over(all_days), F.max(logged_day).over(all_days))
     variance = F.col("logged_records") - F.col("lake_records")

@@ -123,6 +123,7 @@ def partner_activity_trend(ledger: DataFrame, day: date) -> DataFrame:
         .select("program_code", "partner_id", month_start("transaction_date").alias("month_start"))
         .distinct()
     )
+    # Even the busiest partner has only one row per month here.
     in_order = Window.partitionBy("program_code", "partner_id").orderBy(month)
     before, after, next_month = F.lag(month).over(in_order), F.lead(month).over(in_order), F.add_months(month, 1)
     arrival = first_label({"new": before.isNull(), "retained": F.add_months(before, 1) == month}, "returning")

@@ -36,6 +36,7 @@ def daily_volume_trend(
         calendar = df.sparkSession.range(days + 1)
         calendar = calendar.select(F.date_sub(F.lit(as_of.date()), F.col("id").cast("int")).alias("load_date"))
         daily = daily.join(calendar, "load_date", "full").withColumn("record_count", or_zero("record_count"))
+    # The window needs no partitions, as it sees one row per day.
     return (
         daily.withColumn("prev_day_count", F.lag("record_count").over(Window.orderBy("load_date")))
         .withColumn("day_over_day_change", F.col("record_count") - F.col("prev_day_count"))
