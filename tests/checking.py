@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -55,6 +56,14 @@ def stopping(owner: object, name: str, when: Callable[..., bool] | None = None,
         yield
 
 
+@contextmanager
+def side_by_side(request, compute: Callable[[str], object], test: Callable) -> Iterator[dict[str, Future]]:
+    """Start `compute` for the `name` of each selected case of a test, as one small query leaves most cores idle."""
+    cases = (item for item in request.session.items if getattr(item, "function", None) is test)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compute, name) for name in sorted({case.callspec.params["name"] for case in cases})}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from typing import NamedTuple
 
 import pytest
 
 from crossfoot.catalog import plain_sql, runnables
-from tests.checking import NOTHING_IS_SMALL, assert_same, run_sql, settings
+from tests.checking import NOTHING_IS_SMALL, assert_same, run_sql, settings, side_by_side
 
 STATED = {name: run for name, run in runnables().items() if plain_sql(run)}
 
@@ -36,11 +36,12 @@ def trial(request) -> Trial:
 
 @pytest.fixture(scope="module")
 def results(spark, request, trial) -> Iterator[dict[str, Future]]:
-    """The results of all selected tests, computed side by side: one small query leaves most cores idle."""
     data_dir = request.getfixturevalue(trial.folder_fixture)
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    with settings(spark, trial.session_settings), ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(lambda run: run(spark, data_dir).toArrow(), STATED[name]) for name in sorted(selected)}
+    with (
+        settings(spark, trial.session_settings),
+        side_by_side(request, lambda name: STATED[name](spark, data_dir).toArrow(), test_matches_its_plain_sql) as runs,
+    ):
+        yield runs
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import Future
 
 import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.catalog import runnables
 from crossfoot.sources.tables import LAKE, LEDGER, LEDGER_PARTITION, REPORTING, Tables
-from tests.checking import NOTHING_IS_SMALL, assert_same, settings
+from tests.checking import NOTHING_IS_SMALL, assert_same, settings, side_by_side
 
 QUERIES = {name: run for name, run in runnables().items() if run.__module__.startswith("crossfoot.plans")}
 
@@ -18,10 +19,20 @@ def plan_of(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+@pytest.fixture(scope="module")
+def large_plans(spark, request, odd_dir) -> dict[str, Future]:
+    """The plans that the queries have when no input is small."""
+    with (
+        settings(spark, NOTHING_IS_SMALL),
+        side_by_side(request, lambda name: plan_of(QUERIES[name](spark, odd_dir)), test_a_plan_can_scale_out) as plans,
+    ):
+        return plans
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_large_input_no_query_pairs_all_rows_runs_python_or_broadcasts_more_than_hot_keys(spark, odd_dir, name):
-    with settings(spark, NOTHING_IS_SMALL):
-        plan = plan_of(QUERIES[name](spark, odd_dir))
+def test_a_plan_can_scale_out(large_plans, name):
+    """No query pairs all rows, runs Python, caps its rows or broadcasts more than the list of hot keys."""
+    plan = large_plans[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|GlobalLimit", plan)
     assert all("_hot_key" in columns for columns in re.findall(r"\) BroadcastExchange\n(.*)", plan))
 
