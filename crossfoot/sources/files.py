@@ -70,8 +70,12 @@ class Location:
         """Create a small file that readers see whole or not at all. Fails if it exists."""
         draft = self._at(f"{self.path}.{uuid.uuid4().hex}.draft")
         draft.write_text(text)
-        if self.exists() or not self._fs.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(self.path)
+        draft.rename(self)
+
+    def rename(self, target: Location) -> None:
+        """Give this file another name. Fails if that name is taken."""
+        if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(target.path)
 
     def make_folder(self) -> None:
         """Create this folder if it does not exist."""

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from crossfoot.session import is_local
+from crossfoot.session import default_settings, is_local
 from crossfoot.sources.files import join_path
 
 # State with an entry per transaction outgrows the executors' heap; RocksDB keeps it on their disks.
@@ -43,18 +42,6 @@ def start_stream(
     if is_local(spark):
         # Each partition is a state store that every batch must commit, and one machine has no use for 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    # A query copies the session's settings as it starts.
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", join_path(work_dir, "checkpoint")).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has left unset. A query copies the session's settings as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
