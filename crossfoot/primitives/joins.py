@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.functions.columns import all_of
+from crossfoot.functions.columns import all_of, as_column
 from crossfoot.session import shuffle_partitions
 from crossfoot.sources.scratch import estimated_bytes, is_small, staged
 
@@ -108,8 +108,11 @@ def _salted(rows: DataFrame, table: DataFrame, key_hash: Column, hot: DataFrame)
         marked = side.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop(*hot.columns)
 
-    # The input partition tells exact copies apart and, unlike a random number, is the same when a task runs again.
-    return with_salt(rows, F.spark_partition_id() % ways), with_salt(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    # A row's values split a key within one file, and its input partition tells exact copies apart. Unlike a random
+    # number, both are the same when a task runs again.
+    values = [as_column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.when(ways > 1, F.pmod(F.hash(F.spark_partition_id(), *values), ways)).otherwise(0)
+    return with_salt(rows, salt), with_salt(table, F.explode(F.sequence(F.lit(0), ways - 1)))
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str, **options: object) -> DataFrame:
