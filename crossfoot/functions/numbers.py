@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from crossfoot.functions.columns import ColumnOrName, as_column, without_nan
+from crossfoot.functions.tallies import count_rows, sum_rows
 
 MONEY_TOTAL = "decimal(28,2)"
 _EXACT = "decimal(30,2)"
 
+# A z-score that is exactly 3 can come out this much higher, depending on the order in which rows were summed.
+SCORE_NOISE = 1e-9
+
 
 def money(column: ColumnOrName) -> Column:
     """An amount in the type that all totals share. Spark widens a decimal with every sum of sums."""
@@ -47,6 +51,11 @@ def z_score(value: ColumnOrName, centre: ColumnOrName, spread: ColumnOrName) ->
     return F.try_divide(as_column(value).cast("double") - as_column(centre), as_column(spread))
 
 
+def exceeds(score: Column, threshold: float) -> Column:
+    """Whether a score lies beyond the threshold on either side, by more than rounding can explain."""
+    return F.abs(score) > threshold + SCORE_NOISE
+
+
 def signed_log(column: ColumnOrName) -> Column:
     """A logarithmic scale that takes zero and negative values, and never falls as the value rises."""
     value = as_column(column).cast("double")
@@ -68,10 +77,11 @@ def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, places: int, *, to_ev
 
 def rounded_mean(df: DataFrame, column: str, places: int) -> Column:
     """Aggregate: the mean of one of the frame's columns, halves to even; exact for whole numbers and amounts."""
-    kind = df.schema[column].dataType
+    kind, value = df.schema[column].dataType, without_nan(df, column)
+    count = count_rows(df, value.isNotNull())
     if isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale <= 2):
-        return rounded_ratio(F.sum(money(column)), F.count(column), places, to_even=True)
-    return round_to_even(mean(without_nan(df, column)), places)
+        return rounded_ratio(sum_rows(df, money(value)), count, places, to_even=True)
+    return round_to_even(F.try_divide(sum_rows(df, value).cast("double"), count), places)
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName, places: int, *, to_even: bool = False) -> Column:

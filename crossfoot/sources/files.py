@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,10 @@ class Location:
         """Whether anything lies here."""
         return self._fs.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether a file, rather than a folder, lies here."""
+        return self._fs.getFileStatus(self._hadoop_path).isFile()
+
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
@@ -87,3 +93,13 @@ class Location:
         folder.make_folder()
         self._fs.deleteOnExit(folder._hadoop_path)
         return folder
+
+    @contextmanager
+    def temporary_folder(self, label: str) -> Iterator[Location]:
+        """Make a folder of a new name in this one. Only that folder is removed when the block ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._hadoop_path, True)

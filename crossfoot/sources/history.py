@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -24,12 +25,18 @@ class DayRange:
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"The range starts on {self.first}, after its end on {self.last}")
 
+    @classmethod
+    def of_month(cls, label: int) -> DayRange:
+        """The days of a month that is labelled like 202401."""
+        year, month = divmod(label, 100)
+        return cls(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))
+
     def contains(self, column: str) -> Column:
         """Whether a date or timestamp column falls on one of the days; never null."""
         inside = F.col(column).isNotNull() if self.first or self.last else F.lit(True)
         if self.first:
             inside &= F.col(column) >= self.first
-        if self.last:
+        if self.last and self.last < date.max:
             inside &= F.col(column) < self.last + timedelta(days=1)
         return inside
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from crossfoot.session import side_by_side
 from crossfoot.sources.files import Location, join_path
 
 # Unlike Spark's defaults, these keep microseconds and the blanks around a value, and quote as RFC 4180 does.
@@ -24,14 +24,9 @@ def write_report(report: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def write_reports(reports: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """Write independent reports side by side, so that one's last tasks do not leave the cluster idle."""
-    spark = next(iter(reports.values())).sparkSession
-    with ThreadPoolExecutor(len(reports)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(write_report), report, output_dir, name)
-            for name, report in reports.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    """Write independent reports side by side, and return the stored rows of each."""
+    writes = {name: partial(write_report, report, output_dir, name) for name, report in reports.items()}
+    return side_by_side(next(iter(reports.values())).sparkSession, writes)
 
 
 def write_split(

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from crossfoot.sources.files import Location, join_path
 
 _FEW_FILES, _TINY_FILE_BYTES = 64, 64 * 1024
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -31,8 +36,19 @@ def _session_folder(spark: SparkSession, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return join_path(_session_folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex[:12]}")
+    """An unused path in the shared folder. What is written there lasts until the scope or the application ends."""
+    return join_path(_scope.get() or _session_folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block the intermediate tables that it made, so that a long run does not pile them up."""
+    with Location(spark, shared_folder(spark)).temporary_folder("crossfoot") as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:
