@@ -7,16 +7,17 @@ and estimating it by medians keeps past load failures out of it.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.functions.columns import present
+from crossfoot.functions.columns import named, present
 from crossfoot.functions.dates import calendar_days, days_from
 from crossfoot.functions.numbers import or_zero
-from crossfoot.primitives.timeline import dense_series
-from crossfoot.sources.scratch import staged
+from crossfoot.primitives.joins import with_totals
+from crossfoot.primitives.rows import stack
+from crossfoot.sources.scratch import materialize
 
 # The last days of a month, on which claims are rushed in before the close.
 _MONTH_END_DAYS = 3
@@ -24,32 +25,41 @@ _MONTH_END_DAYS = 3
 # Faster change than this is a one-off step rather than growth, and is not carried forward.
 _MAX_DAILY_GROWTH = 0.02
 
+# A decline that is traced back to a mistyped date, centuries ago, must not overflow the index.
+_MAX_TREND = 50.0
+
+# A day's level is that of the days up to this many before and after it.
+_REACH = 14
+
 # A day counts as a failed load if it brought under half of what was due, and enough was due to rule out chance.
 _FAILED_SHARE, _FAILED_MIN_ROWS = 0.5, 20
 
 
-def forecast_daily_volume(
-    ledger: DataFrame, first: date, last: date, history_days: int = 182, half_life_days: float = 14.0
-) -> DataFrame:
-    """True and expected rows of every known program on the days `first` to `last`, learnt only from earlier days."""
-    # Tick 0 gathers all older rows. It is not learnt from, and only shows that a program existed.
-    origin = first - timedelta(days=history_days + 1)
-    tick = F.greatest(days_from(origin, "transaction_date"), F.lit(0))
+def forecast_daily_volume(ledger: DataFrame, first: date, last: date, half_life_days: float = 14.0) -> DataFrame:
+    """True and expected rows of every known program on the days `first` to `last`, learnt from all earlier days.
+
+    Every day counts alike for the calendar. For a program's rate, a day's weight halves with each half-life.
+    """
+    tick, count, horizon = F.col("tick"), F.col("record_count"), (last - first).days
+    day = F.date_add(F.lit(first), tick).alias("txn_date")
     dated = ledger.where(present("program_code", "transaction_date"))
-    counts = dense_series(dated, ["program_code"], tick, (last - origin).days + 1, {"record_count": F.count("*")})
-    counts = staged(counts.withColumn("txn_date", F.date_add(F.lit(origin), "tick")))
-
-    count, program = F.col("record_count"), Window.partitionBy("program_code")
-    learnt_from = F.col("tick").between(1, history_days)
-    days = counts.groupBy("tick", "txn_date").agg(F.sum(F.when(learnt_from, count)).alias("total"))
-    weight = F.when(F.col("is_sound"), F.pow(0.5, (history_days - F.col("tick")) / half_life_days))
-    rate = F.try_divide(F.sum(weight * count).over(program), F.sum(weight * F.col("index")).over(program))
+    counts = dated.groupBy("program_code", days_from(first, "transaction_date").alias("tick"))
+    counts = materialize(counts.agg(F.count("*").alias("record_count")))
+    past, ahead = counts.where(tick < 0), F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("tick")
+
+    # An empty day is learnt from if there are rows shortly before it to say what was due on it.
+    nearby = past.select("tick").distinct().select(F.explode(F.sequence(tick, tick + _REACH)).alias("tick"))
+    days = stack(past, nearby, ledger.sparkSession.range(1).select(ahead)).groupBy("tick")
+    calendar = _calendar_index(days.agg(day, F.when(tick < 0, or_zero(F.sum(count))).alias("total")))
+    calendar = materialize(calendar.withColumn("weight", F.when(F.col("is_sound"), F.pow(2.0, tick / half_life_days))))
+
+    weighted = past.join(calendar, "tick").groupBy("program_code").agg(F.sum(F.col("weight") * count).alias("rows"))
+    rates = with_totals(weighted, calendar.agg(F.sum(F.col("weight") * F.col("index")).alias("due")))
     return (
-        counts.join(_calendar_index(days), "tick")
-        .withColumn("expected_count", or_zero(rate) * F.col("index"))
-        .withColumn("earlier_rows", F.sum(F.when(F.col("txn_date") < first, count)).over(program))
-        .where((F.col("txn_date") >= first) & (F.col("earlier_rows") > 0))
-        .select("program_code", "txn_date", "record_count", "expected_count")
+        rates.select("program_code", or_zero(F.try_divide("rows", "due")).alias("rate"), ahead)
+        .join(calendar, "tick")
+        .join(counts, ["program_code", "tick"], "left")
+        .select("program_code", day, *named(record_count=or_zero(count), expected_count=F.col("rate") * F.col("index")))
     )
 
 
@@ -64,11 +74,11 @@ def _calendar_index(days: DataFrame) -> DataFrame:
     credible_growth = F.greatest(F.least("growth", F.lit(_MAX_DAILY_GROWTH)), F.lit(-_MAX_DAILY_GROWTH))
     return (
         days.withColumn("size", F.ln("total"))
-        .withColumn("level", F.percentile(size, 0.5).over(in_order.rowsBetween(-14, 13)))
+        .withColumn("level", F.percentile(size, 0.5).over(in_order.rangeBetween(-_REACH, _REACH - 1)))
         .withColumn("weekly", or_zero(F.median(mid_month).over(Window.partitionBy(F.dayofweek("txn_date")))))
         .withColumn("monthly", or_zero(F.median(size - level - weekly).over(Window.partitionBy(to_close))))
-        .withColumn("growth", (adjusted - F.lag(adjusted, 28).over(in_order)) / 28)
+        .withColumn("growth", (adjusted - F.max(adjusted).over(in_order.rangeBetween(-28, -28))) / 28)
         .withColumn("growth", or_zero(F.median("growth").over(all_days)))
-        .withColumn("index", F.exp(weekly + monthly + credible_growth * F.col("tick")))
+        .withColumn("index", F.exp(weekly + monthly + F.least(credible_growth * F.col("tick"), F.lit(_MAX_TREND))))
         .select("tick", "index", (present("total") & ~failed).alias("is_sound"))
     )

@@ -106,6 +106,20 @@ def test_the_forecast_learns_the_calendar_and_ignores_failed_loads_and_the_futur
         assert forecast == pytest.approx({"A": usual(day), "ENDED": 0}[program], rel=0.02)
 
 
+def test_the_forecast_learns_from_rows_of_any_age(spark, tmp_path):
+    def sundays(name: str, ledger: list[dict]) -> list[float]:
+        days = rows(daily_volume_forecast(spark, write_tables(tmp_path / name, ledger=ledger)))
+        return [forecast for _, day, _, forecast in days if day.weekday() == 6]
+
+    def booked(days: list[date], on_sundays: int) -> list[dict]:
+        claims = (day for day in days for _ in range(on_sundays if day.weekday() == 6 else 10))
+        return [{"program_code": "A", "transaction_date": day} for day in claims]
+
+    recent = booked([date(2024, 1, 16) - timedelta(days=back) for back in range(28)], on_sundays=10)
+    years_ago = booked([date(2021, 1, 1) + timedelta(days=ahead) for ahead in range(140)], on_sundays=2)
+    assert sundays("recent", recent) == pytest.approx([10, 10]) and max(sundays("all", recent + years_ago)) < 3
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "extreme_dir"])
 def test_forecasts_and_anomaly_scores_are_finite_on_odd_rows(spark, request, tables):
     given = Tables(spark, request.getfixturevalue(tables))
