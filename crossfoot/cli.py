@@ -5,14 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from crossfoot.catalog import Runnable, runnables
+from crossfoot.clock import now
+from crossfoot.policy import DailyRules
 from crossfoot.session import build_session
 from crossfoot.sources.reports import EXPORT_FORMATS, export_report
 
 # The options that are handed on to a runnable's parameter of the same name.
-_PASSED_ON = ("output_dir", "as_of", "first_day", "last_day", "run_id", "ordered", "downstream_dir")
+_PASSED_ON = ("output_dir", "as_of", "first_day", "last_day", "run_id", "ordered", "rules_file")
+_RULES = tuple(field.name for field in fields(DailyRules))
 
 
 def _local_time(text: str) -> datetime:
@@ -35,7 +39,11 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--last-day", type=date.fromisoformat, help="last day of a backfill")
     run.add_argument("--run-id", help="name of a reconciliation run, so that a retry replaces its audit entry")
     run.add_argument("--ordered", action="store_true", default=None, help="sort the extract, latest first")
-    run.add_argument("--downstream-dir", help="input that holds the downstream system's copy of the cases")
+    run.add_argument("--rules-file", help="JSON list of the quality rules to check")
+    run.add_argument("--threshold-days", type=int, help="days after which a settlement is late")
+    run.add_argument("--z-threshold", type=float, help="standard deviations beyond which an amount is an outlier")
+    run.add_argument("--null-safe", action="store_true", default=None, help="reconcile null like any other value")
+    run.add_argument("--fill-gaps", action="store_true", default=None, help="list days without rows in the trend")
     run.add_argument("--export-dir", help="write the returned rows to this folder instead of showing the first of them")
     run.add_argument("--format", choices=list(EXPORT_FORMATS), default="parquet", help="file format of the export")
     return parser
@@ -43,11 +51,13 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
 
 def _parameters(runnable: Runnable, options: argparse.Namespace, parser: argparse.ArgumentParser) -> dict:
     accepted = inspect.signature(runnable).parameters
-    given = {name: value for name in _PASSED_ON if (value := getattr(options, name)) is not None}
-    for name in given.keys() - accepted.keys():
+    given = {name: value for name in _PASSED_ON + _RULES if (value := getattr(options, name)) is not None}
+    for name in given.keys() - accepted.keys() - set(_RULES if "rules" in accepted else ()):
         parser.error(f"{options.name} does not take --{name.replace('_', '-')}")
+    if rules := {name: given.pop(name) for name in _RULES if name in given}:
+        given["rules"] = DailyRules(**rules)
     if "as_of" in accepted:
-        given.setdefault("as_of", datetime.now().replace(microsecond=0))
+        given.setdefault("as_of", now())
     return given
 
 

@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.clock import now
 from crossfoot.functions.columns import named
 from crossfoot.jobs.extract import bi_extract
 from crossfoot.jobs.quality import daily_quality_checks
 from crossfoot.jobs.reconciliation import daily_reconciliation
 from crossfoot.jobs.root_cause import root_cause_investigation
 from crossfoot.jobs.support import support_report
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import STANDING_RULES, DailyRules
 from crossfoot.primitives.rows import stack
 from crossfoot.sources.files import Location, join_path
 from crossfoot.sources.scratch import scratch_path
@@ -42,9 +43,14 @@ OUTPUTS = {
 
 
 def run_daily_jobs(
-    spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime, stop_after: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    as_of: datetime,
+    stop_after: str | None = None,
+    rules: DailyRules = STANDING_RULES,
 ) -> list[str]:
-    """Run the jobs that have not finished for `as_of`, up to `stop_after` if given, and return their names.
+    """Run the jobs that have not finished for `as_of` and `rules`, up to `stop_after` if given, and return their names.
 
     A job's record in `run_log` is withdrawn before it writes anything and set only when all is written,
     so a half-written output never counts, not even for the run before. The audit entry is named after
@@ -53,13 +59,13 @@ def run_daily_jobs(
     if stop_after is not None and stop_after not in OUTPUTS:
         raise ValueError(f"There is no daily job named {stop_after!r}")
     jobs = {
-        "root_cause_investigation": root_cause_investigation,
-        "daily_quality_checks": daily_quality_checks,
-        "daily_reconciliation": partial(daily_reconciliation, run_id=f"daily-{as_of:%H%M%S%f}"),
-        "support_report": support_report,
+        "root_cause_investigation": partial(root_cause_investigation, rules=rules),
+        "daily_quality_checks": partial(daily_quality_checks, rules=rules),
+        "daily_reconciliation": partial(daily_reconciliation, run_id=f"daily-{as_of:%H%M%S%f}", rules=rules),
+        "support_report": partial(support_report, rules=rules),
         "bi_extract": bi_extract,
     }
-    run_log, finished, ran = Location(spark, output_dir) / "run_log", f"finished as of {as_of}\n", []
+    run_log, finished, ran = Location(spark, output_dir) / "run_log", f"finished as of {as_of} under {rules}\n", []
     for name, job in jobs.items():
         record = run_log / name
         if not (record.exists() and record.read_text() == finished):
@@ -73,11 +79,16 @@ def run_daily_jobs(
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime | None = None,
+    rules: DailyRules = STANDING_RULES,
 ) -> DataFrame:
     """Run the five daily jobs with one clock, skipping those that have finished, and count each output's rows."""
+    as_of = as_of or now()
     output_dir = output_dir or scratch_path(spark, "daily_run")
-    run_daily_jobs(spark, data_dir, output_dir, as_of)
+    run_daily_jobs(spark, data_dir, output_dir, as_of, rules=rules)
 
     def count_rows(job: str, output: str) -> DataFrame:
         # Counting needs no stored column, so any schema saves opening a file to infer one.

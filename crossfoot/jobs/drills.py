@@ -11,40 +11,68 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.clock import now
 from crossfoot.functions.dates import instant, look_back
 from crossfoot.jobs.daily_run import daily_run, run_daily_jobs
+from crossfoot.jobs.dated_store import PARTITION_COLUMNS, dated_inputs, load_stores, update_dated_stores
 from crossfoot.jobs.extract import refresh_extract, roll_extract_forward, rolling_extract
 from crossfoot.jobs.reconciliation import append_audit_run, backfill_audit_history
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.jobs.version_history import HISTORY, apply_days, update_version_history
+from crossfoot.sources.files import Location, join_path
 from crossfoot.sources.scratch import scratch_path
 from crossfoot.sources.tables import Tables
+from crossfoot.sources.versioned import VersionedTable
 
 
-def daily_support_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def daily_support_run(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Stop the daily run after its third job and start it again; no work or audit row may be repeated."""
+    as_of = as_of or now()
     folder = scratch_path(spark, "drill")
     run_daily_jobs(spark, data_dir, folder, as_of, stop_after="daily_reconciliation")
     return daily_run(spark, data_dir, folder, as_of)
 
 
-def recon_audit_append(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recon_audit_append(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Log yesterday's reconciliation and then today's twice; the audit log must keep all three runs."""
+    as_of = as_of or now()
     folder = scratch_path(spark, "drill")
     append_audit_run(spark, data_dir, folder, look_back(as_of, days=1))
     append_audit_run(spark, data_dir, folder, as_of)
     return append_audit_run(spark, data_dir, folder, as_of)
 
 
-def recon_audit_backfill(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recon_audit_backfill(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Backfill the whole audit history and then the current month again; no day may be lost or doubled."""
+    as_of = as_of or now()
     folder = scratch_path(spark, "drill")
     backfill_audit_history(spark, data_dir, folder, as_of=as_of)
     return backfill_audit_history(spark, data_dir, folder, first_day=as_of.date().replace(day=1), as_of=as_of)
 
 
-def bi_extract_refresh(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def bi_extract_refresh(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Store the extract as it stood a month ago and roll it forward; it must equal a full rebuild."""
+    as_of = as_of or now()
     folder, tables, earlier = scratch_path(spark, "drill"), Tables(spark, data_dir), look_back(as_of, months=1)
     booked_by_then = tables.ledger.where(F.col("transaction_date") <= instant(earlier))
     refresh_extract(rolling_extract(spark, folder), booked_by_then, tables.partners, tables.programs, earlier)
     return roll_extract_forward(spark, data_dir, folder, as_of)
+
+
+def dated_store_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Store the days before today in partitions, and then load everything; the stores must equal their inputs."""
+    as_of = as_of or now()
+    folder, inputs = output_dir or scratch_path(spark, "drill"), dated_inputs(Tables(spark, data_dir))
+    stores = Tables(spark, folder)
+    new = [name for name in inputs if not Location(spark, stores.path(name)).exists()]
+    load_stores({name: inputs[name].where(F.col(PARTITION_COLUMNS[name]) < as_of.date()) for name in new}, stores)
+    return update_dated_stores(spark, data_dir, folder)
+
+
+def lake_version_history(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Store the lake's versions up to yesterday and apply the remaining days; they must equal a full rebuild."""
+    as_of = as_of or now()
+    folder, lake = scratch_path(spark, "drill"), Tables(spark, data_dir).lake
+    apply_days(VersionedTable(spark, join_path(folder, HISTORY)), lake.where(F.col("load_date") < as_of.date()))
+    return update_version_history(spark, data_dir, folder)

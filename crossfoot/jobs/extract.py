@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossfoot.functions.columns import named
+from crossfoot.clock import now
+from crossfoot.functions.columns import any_of, named
 from crossfoot.functions.dates import since
+from crossfoot.functions.digests import digest_of
 from crossfoot.operators import extract
-from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF
-from crossfoot.primitives.joins import with_totals
-from crossfoot.primitives.rows import stack
+from crossfoot.policy import DASHBOARD_YEARS
+from crossfoot.primitives.joins import lookup
+from crossfoot.primitives.rows import sort_rows
 from crossfoot.sources.files import join_path
+from crossfoot.sources.history import DayRange
 from crossfoot.sources.reports import write_report
-from crossfoot.sources.scratch import scratch_path
-from crossfoot.sources.tables import Tables
+from crossfoot.sources.scratch import scratch_path, staged
+from crossfoot.sources.tables import LEDGER_PARTITION, Tables
 from crossfoot.sources.versioned import VersionedTable, month_partition
 
 
@@ -24,14 +27,17 @@ def bi_extract(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     ordered: bool = False,
 ) -> DataFrame:
     """Write the flat two-year dashboard extract in place of the last one, and return the written rows."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     ledger = tables.ledger_since(as_of, years=DASHBOARD_YEARS)
     rows = extract.bi_extract(ledger, tables.partners, tables.programs, as_of, ordered=ordered)
-    return write_report(rows, output_dir or scratch_path(spark, "extract"), "bi_extract")
+    stored = write_report(rows, output_dir or scratch_path(spark, "extract"), "bi_extract")
+    # Spark reads the largest files first, whatever their names.
+    return sort_rows(stored, F.desc("transaction_date")) if ordered else stored
 
 
 def refresh_extract(
@@ -39,32 +45,30 @@ def refresh_extract(
 ) -> set[int]:
     """Make the stored extract equal a full rebuild as of `as_of`, and return the months that this changed.
 
-    Each month is stored with a fingerprint of the rows that it was built from, and is built again only if
-    that differs. This catches claims that arrive weeks late and edits to old ones, which a comparison of
-    dates would miss. A change to the partners or programs that the extract shows affects every month.
+    Each month is stored with a digest of its claims and of the partners and programs that they name, and is built
+    again only if that differs. This catches claims that arrive weeks late and edits to old ones, which a comparison
+    of dates would miss. If the ledger has its partition column, only those months' partitions are read again.
     """
     month = month_partition("transaction_date")
     facts = ledger.where(since("transaction_date", as_of, years=DASHBOARD_YEARS))
-    shown = (extract.partner_dimension(partners), extract.program_dimension(programs))
-    dimensions = stack(*(table.select(_row_hash(table)) for table in shown)).agg(_fingerprint().alias("dimensions"))
-    months = facts.select(month.alias("month"), _row_hash(facts)).groupBy("month").agg(_fingerprint().alias("facts"))
-    current = {str(row.month): f"{row.facts}/{row.dimensions}" for row in with_totals(months, dimensions).collect()}
-
+    current = _month_digests(facts.drop(LEDGER_PARTITION), partners, programs)
     changed = {int(label) for label, _ in current.items() ^ store.notes.items()}
     if changed or not store.version:
-        rows = extract.bi_extract(facts.where(month.isin(*changed)), partners, programs, as_of)
-        store.commit(rows, month, replacing=changed, notes=current)
+        day = LEDGER_PARTITION if LEDGER_PARTITION in facts.columns else "transaction_date"
+        affected = facts.where(any_of([F.lit(False), *(DayRange.of_month(label).contains(day) for label in changed)]))
+        store.commit(extract.bi_extract(affected, partners, programs, as_of), month, replacing=changed, notes=current)
     return changed
 
 
-def _row_hash(table: DataFrame) -> Column:
-    # The hash skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
-    return F.xxhash64(*table.columns, *(F.col(name).isNull() for name in table.columns)).alias("hash")
-
-
-def _fingerprint() -> Column:
-    """Aggregate: a digest of row hashes that does not depend on their order, and that every copy changes."""
-    return F.concat_ws(":", F.count("*"), F.sum(F.col("hash").cast("decimal(28,0)")))
+def _month_digests(facts: DataFrame, partners: DataFrame, programs: DataFrame) -> dict[str, str]:
+    shown = {"partner_id": extract.partner_dimension(partners), "program_code": extract.program_dimension(programs)}
+    cells = facts.groupBy(month_partition("transaction_date").alias("month"), *shown)
+    described = cells = staged(cells.agg(digest_of(facts.columns).alias("claims")))
+    for key, table in shown.items():
+        records = table.groupBy(key).agg(digest_of(table.columns).alias(f"{key}_records"))
+        described = lookup(described, staged(records), key, keys_like=cells)
+    months = described.groupBy("month").agg(digest_of(described.columns))
+    return {str(month): digest for month, digest in months.collect()}
 
 
 def rolling_extract(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -73,11 +77,12 @@ def rolling_extract(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def roll_extract_forward(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Bring a stored extract up to date, rewriting only the months that changed, and return its control figures."""
+    as_of = as_of or now()
     tables, store = Tables(spark, data_dir), rolling_extract(spark, output_dir or scratch_path(spark, "extract"))
-    ledger = tables.ledger_since(as_of, years=DASHBOARD_YEARS)
+    ledger = tables.dated_ledger_since(as_of, years=DASHBOARD_YEARS)
     refresh_extract(store, ledger, tables.partners, tables.programs, as_of)
 
     # Grouping by the monthly figures too would show a month whose rows disagree on them as two rows.

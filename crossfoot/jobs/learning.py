@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.clock import now
 from crossfoot.functions.dates import since
 from crossfoot.models.risk import LATE_SETTLEMENT, SLA_BREACH, RiskModel, case_examples, settlement_examples
 from crossfoot.models.segments import assign_segments, describe_segments, partner_features
 from crossfoot.operators.clipping import clipped_baselines, clipped_rows, clipping_cuts
 from crossfoot.operators.sketches import active_partner_estimates, daily_partner_sketches
-from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF, LOOKBACK_MONTHS
+from crossfoot.policy import DASHBOARD_YEARS, LOOKBACK_MONTHS
 from crossfoot.sources.files import join_path
 from crossfoot.sources.reports import write_report, write_reports
 from crossfoot.sources.scratch import scratch_path
@@ -26,9 +27,10 @@ def _train_and_score(model: RiskModel, past: DataFrame, new: DataFrame, path: st
 
 
 def late_settlement_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Learn from older settlements, save the model, and give the last three months' transactions their risk."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     booked, settled = (since(name, as_of, months=LOOKBACK_MONTHS) for name in ("transaction_date", "settlement_date"))
     past, new = (
@@ -42,9 +44,10 @@ def late_settlement_model(
 
 
 def sla_breach_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Learn from older cases, save the model, and give the last three months' cases their risk of a breach."""
+    as_of = as_of or now()
     examples = case_examples(Tables(spark, data_dir).cases)
     is_new = since("created_date", as_of, months=LOOKBACK_MONTHS)
     path = join_path(output_dir or scratch_path(spark, "models"), "sla_breach_model")
@@ -53,9 +56,10 @@ def sla_breach_model(
 
 
 def partner_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Group the partners by volume, claim size, errors and lateness, and write each segment's size and means."""
+    as_of = as_of or now()
     ledger = Tables(spark, data_dir).ledger_since(as_of, years=DASHBOARD_YEARS)
     segmented = assign_segments(partner_features(ledger, as_of))
     reports = {"partner_segments": segmented, "segment_profiles": describe_segments(segmented)}
@@ -71,9 +75,10 @@ def iterative_outlier_clipping(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def approx_active_partners(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Store a small sketch per program and day, and estimate active partners per week, month and year from them."""
+    as_of = as_of or now()
     ledger = Tables(spark, data_dir).ledger_since(as_of, years=DASHBOARD_YEARS)
     sketches = daily_partner_sketches(ledger, as_of)
     stored = write_report(sketches, output_dir or scratch_path(spark, "sketches"), "daily_partner_sketches")

@@ -7,6 +7,7 @@ from datetime import date, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.clock import now
 from crossfoot.functions.columns import first_label, named
 from crossfoot.functions.dates import since
 from crossfoot.functions.numbers import or_zero
@@ -14,7 +15,7 @@ from crossfoot.operators import quality
 from crossfoot.operators.duplicates import deduplicate, dropped_duplicates
 from crossfoot.operators.outliers import amount_baseline, outliers_against
 from crossfoot.operators.volume import daily_volume_trend
-from crossfoot.policy import CRITICAL_FIELDS, DEFAULT_AS_OF, LOOKBACK_MONTHS, RECENT_DAYS, TREND_DAYS
+from crossfoot.policy import CRITICAL_FIELDS, LOOKBACK_MONTHS, RECENT_DAYS, STANDING_RULES, TREND_DAYS, DailyRules
 from crossfoot.primitives.joins import with_totals
 from crossfoot.primitives.rows import stack_labelled
 from crossfoot.sources.files import join_path
@@ -25,12 +26,17 @@ from crossfoot.sources.tables import Tables
 
 
 def daily_quality_checks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime | None = None,
+    rules: DailyRules = STANDING_RULES,
 ) -> DataFrame:
     """Run the six daily data-quality rules, write each one's findings, and return a scorecard.
 
     Five of the rules look only at the last days' rows, so those are picked out of the ledger once.
     """
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     fortnight = staged(tables.ledger_since(as_of, days=TREND_DAYS).drop("settlement_date"))
     recent = fortnight.where(since("transaction_date", as_of, days=RECENT_DAYS))
@@ -39,9 +45,9 @@ def daily_quality_checks(
         "null_check": quality.null_check(fortnight, as_of),
         "duplicate_keys": quality.duplicate_keys(tables.ledger),
         "orphan_records": quality.orphan_records(fortnight, tables.partners, as_of),
-        "group_outliers": outliers_against(recent, baseline),
+        "group_outliers": outliers_against(recent, baseline, threshold=rules.z_threshold),
         "status_distribution": quality.status_distribution(fortnight, as_of),
-        "daily_volume_trend": daily_volume_trend(fortnight, as_of),
+        "daily_volume_trend": daily_volume_trend(fortnight, as_of, fill_gaps=rules.fill_gaps),
     }
     stored = write_reports(reports, output_dir or scratch_path(spark, "quality_checks"))
 

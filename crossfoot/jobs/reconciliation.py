@@ -7,9 +7,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.clock import now
 from crossfoot.functions.columns import named
 from crossfoot.operators.reconciliation import recon_breaks, recon_history, recon_phantoms, recon_summary
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import STANDING_RULES, DailyRules
 from crossfoot.primitives.rows import stack_labelled
 from crossfoot.sources.audit_log import append_run, read_audit_log
 from crossfoot.sources.files import join_path
@@ -26,19 +27,21 @@ def daily_reconciliation(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     run_id: str | None = None,
+    rules: DailyRules = STANDING_RULES,
 ) -> DataFrame:
     """Reconcile one day: write summary, breaks and phantoms, add to the audit log, and count the stored findings.
 
     Runs that share a `run_id` are attempts at one run, and leave one entry in the log.
     """
+    as_of = as_of or now()
     output_dir = output_dir or scratch_path(spark, "reconciliation")
     tables, day = Tables(spark, data_dir), as_of.date()
     sides = (tables.lake, tables.reporting)
     reports = {
-        "recon_summary": recon_summary(*sides, day),
-        "recon_breaks": recon_breaks(*sides, day),
+        "recon_summary": recon_summary(*sides, day, null_safe=rules.null_safe),
+        "recon_breaks": recon_breaks(*sides, day, null_safe=rules.null_safe),
         "recon_phantoms": recon_phantoms(*sides, day),
     }
     summary, breaks, phantoms = write_reports(reports, output_dir).values()
@@ -58,10 +61,11 @@ def append_audit_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Add one day's summary to the audit log without looking for its breaks, and return the whole log."""
+    as_of = as_of or now()
     path = join_path(output_dir or scratch_path(spark, "audit"), AUDIT_LOG)
     tables, day = Tables(spark, data_dir), as_of.date()
     append_run(recon_summary(tables.lake, tables.reporting, day), path, day, run_id)
@@ -74,12 +78,13 @@ def backfill_audit_history(
     output_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the null-safe audit history for a range of days, replacing those days only, and return all of it.
 
     By default the range is every day through that of `as_of`.
     """
+    as_of = as_of or now()
     path = join_path(output_dir or scratch_path(spark, "audit"), AUDIT_HISTORY)
     tables, days = Tables(spark, data_dir), DayRange(first_day, last_day or as_of.date())
     return replace_days(recon_history(tables.lake, tables.reporting, days), path, "run_date", days)

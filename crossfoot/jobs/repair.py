@@ -7,10 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.clock import now
 from crossfoot.functions.columns import present
 from crossfoot.operators.repair import corrected_rows, ids_to_repair, mark_for_repair
-from crossfoot.policy import DEFAULT_AS_OF
 from crossfoot.primitives.rows import same_rows
+from crossfoot.primitives.sieve import possibly_matching
 from crossfoot.sources.files import join_path
 from crossfoot.sources.scratch import scratch_path, staged
 from crossfoot.sources.tables import Tables
@@ -28,9 +29,9 @@ def repair_day(table: VersionedTable, displaced_log: VersionedTable, lake: DataF
     that would change nothing writes nothing.
     """
     corrections = staged(corrected_rows(lake, day))
-    stored = table.read()
-    ids = staged(ids_to_repair(stored, corrections, lake, day))
-    displaced = staged(mark_for_repair(stored, ids, day).where(present("action")))
+    ids = staged(ids_to_repair(table.read([month_label(day)]), corrections, lake, day))
+    candidates = staged(possibly_matching(table.read(), ids, "transaction_id"))
+    displaced = staged(mark_for_repair(candidates, ids, day).where(present("action")))
     if same_rows(displaced.drop("action"), corrections):
         return
     displaced_log.commit(displaced.withColumn("repair_date", F.lit(day)), F.lit(table.version))
@@ -42,9 +43,10 @@ def repair_day(table: VersionedTable, displaced_log: VersionedTable, lake: DataF
 
 
 def reporting_repair_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Repair a stored copy of the reporting table for one day, and return it. The first run makes the copy."""
+    as_of = as_of or now()
     output_dir = output_dir or scratch_path(spark, "repair")
     tables = Tables(spark, data_dir)
     table = VersionedTable(spark, join_path(output_dir, WORKING_COPY))

@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.clock import now
 from crossfoot.functions.columns import named
 from crossfoot.operators.eligibility import eligibility_check
 from crossfoot.operators.loads import load_delay_trace
 from crossfoot.operators.settlement import settlement_lag_breaches, settlement_lag_by_program
-from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS
+from crossfoot.policy import LOOKBACK_MONTHS, STANDING_RULES, DailyRules
 from crossfoot.primitives.rows import stack_labelled
 from crossfoot.sources.reports import write_reports
 from crossfoot.sources.scratch import scratch_path
@@ -19,17 +20,22 @@ from crossfoot.sources.tables import Tables
 
 
 def root_cause_investigation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime | None = None,
+    rules: DailyRules = STANDING_RULES,
 ) -> DataFrame:
     """Find late settlements, rate them by program, check eligibility and trace load delays.
 
     Writes the four reports and returns, from what was written, each one's counts and worst gap or delay.
     """
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
     reports = {
-        "settlement_lag_breaches": settlement_lag_breaches(ledger, as_of),
-        "settlement_lag_by_program": settlement_lag_by_program(ledger, as_of),
+        "settlement_lag_breaches": settlement_lag_breaches(ledger, as_of, threshold_days=rules.threshold_days),
+        "settlement_lag_by_program": settlement_lag_by_program(ledger, as_of, rules.threshold_days),
         "eligibility_check": eligibility_check(ledger, tables.partners, as_of),
         "load_delay_trace": load_delay_trace(tables.load_log, as_of),
     }

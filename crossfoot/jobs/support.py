@@ -7,18 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.clock import now
+from crossfoot.functions.columns import named
 from crossfoot.functions.dates import instant
+from crossfoot.functions.numbers import round_to_even, rounded_ratio
+from crossfoot.functions.tallies import tally
 from crossfoot.operators import dashboard, sla
 from crossfoot.operators.case_flow import breach_sources, flow_scorecard, trace_cases
-from crossfoot.operators.outliers import global_outliers, outlier_summary
+from crossfoot.operators.outliers import global_outliers, group_moments, pooled_moments
 from crossfoot.operators.profiling import category_counts, null_profile
 from crossfoot.operators.settlement import settlement_gap_summary
 from crossfoot.plans.profiling import support_domains
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.policy import STANDING_RULES, DailyRules
 from crossfoot.primitives.rows import stack, stack_labelled
-from crossfoot.sources.files import join_path
 from crossfoot.sources.reports import write_report, write_reports
-from crossfoot.sources.scratch import scratch_path
+from crossfoot.sources.scratch import materialize, scratch_path
 from crossfoot.sources.tables import Tables
 
 # The summaries' columns that have another name among the headlines.
@@ -27,34 +30,49 @@ _HEADLINE_NAMES = {
     "total_cases": "record_count",
     "gap_breaches": "breach_count",
     "sla_breaches": "breach_count",
-    "mean_value": "mean_amount",
-    "std_value": "std_amount",
 }
 
 
 def support_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime | None = None,
+    rules: DailyRules = STANDING_RULES,
 ) -> DataFrame:
-    """Profile transactions and cases, write anomalies, SLA tables and dashboard data, and return the headlines."""
-    domains = support_domains(Tables(spark, data_dir))
-    transactions, cases = domains["transactions"], domains["cases"]
-    headlines = {
-        "transactions": _as_metrics(outlier_summary(transactions), settlement_gap_summary(transactions)),
-        "cases": _as_metrics(sla.sla_overview(cases)),
-    }
+    """Profile transactions and cases, write anomalies, SLA tables and dashboard data, and return the headlines.
+
+    Each table is tallied once for all its reports. Only the outliers and the histogram read the ledger again.
+    """
+    as_of = as_of or now()
+    output_dir = output_dir or scratch_path(spark, "support_report")
+    ledger, cases = support_domains(Tables(spark, data_dir)).values()
+    amounts = group_moments("incentive_amount")
+    claims = materialize(tally(ledger, ("program_code", "status", "days_to_settle"), amounts=amounts))
+    cases = materialize(tally(cases, ("case_type", "priority", "assigned_team", "resolution_hours", "sla_status")))
+    claims, moments = claims.drop("amounts"), materialize(pooled_moments(claims.select("amounts.*")))
+
+    domains = {"transactions": claims, "cases": cases}
     reports = {
         "null_profile": stack_labelled("domain", {name: null_profile(df) for name, df in domains.items()}),
         "category_counts": stack_labelled("domain", {name: category_counts(df) for name, df in domains.items()}),
-        "global_outliers": global_outliers(transactions),
+        "global_outliers": global_outliers(ledger, threshold=rules.z_threshold, moments=moments),
         "sla_by_priority": sla.sla_by_priority(cases),
         "sla_by_team": sla.sla_by_team(cases),
-        "amount_histogram": dashboard.amount_histogram(transactions),
-        "status_mix": dashboard.status_mix(transactions),
+        "amount_histogram": dashboard.amount_histogram(ledger, moments=moments),
+        "status_mix": dashboard.status_mix(claims),
         "breach_rate_panel": dashboard.breach_rate_panel(cases),
         "team_resolution_hours": dashboard.team_resolution_hours(cases),
-        "support_report": stack_labelled("domain", headlines).withColumn("run_at", instant(as_of)),
     }
-    return write_reports(reports, output_dir or scratch_path(spark, "support_report"))["support_report"]
+    anomalies = write_reports(reports, output_dir)["global_outliers"].agg(F.count("*").alias("anomaly_count"))
+    spread = named(mean_amount=rounded_ratio("total", "n", 2, to_even=True), std_amount=round_to_even("table_std", 2))
+    gaps = settlement_gap_summary(claims, rules.threshold_days)
+    headlines = {
+        "transactions": _as_metrics(moments.select(*spread), anomalies, gaps),
+        "cases": _as_metrics(sla.sla_overview(cases)),
+    }
+    dated = stack_labelled("domain", headlines).withColumn("run_at", instant(as_of))
+    return write_report(dated, output_dir, "support_report")
 
 
 def _as_metrics(*summaries: DataFrame) -> DataFrame:
@@ -66,23 +84,12 @@ def _as_metrics(*summaries: DataFrame) -> DataFrame:
     return stack(*(row.unpivot([], row.columns, "metric", "value") for row in figures))
 
 
-def validate_case_flow(source: DataFrame, downstream: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Check that the cases of `source` reached `downstream` intact, and return a scorecard by team.
+def case_flow_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check that the cases reached the downstream system intact, and return a scorecard by team.
 
-    Writes every case's trace, the scorecard, and the teams and case types that the breaches come from.
+    Writes every case's trace, the scorecard, and the teams and case types that the SLA breaches come from.
     """
-    output_dir = output_dir or scratch_path(source.sparkSession, "case_flow")
-    traced = write_report(trace_cases(source, downstream), output_dir, "case_flow_trace")
+    output_dir, tables = output_dir or scratch_path(spark, "case_flow"), Tables(spark, data_dir)
+    traced = write_report(trace_cases(tables.cases, tables.downstream_cases), output_dir, "case_flow_trace")
     reports = {"case_flow_scorecard": flow_scorecard(traced), "case_breach_sources": breach_sources(traced)}
     return write_reports(reports, output_dir)["case_flow_scorecard"]
-
-
-def case_flow_check(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, downstream_dir: str | None = None
-) -> DataFrame:
-    """Check the cases against a downstream system's copy of their table, and find where SLA breaches come from.
-
-    The copy is read from `downstream_dir`, by default the folder `downstream` of the input.
-    """
-    downstream = Tables(spark, downstream_dir or join_path(data_dir, "downstream"))
-    return validate_case_flow(Tables(spark, data_dir).cases, downstream.cases, output_dir)

@@ -12,8 +12,9 @@ from crossfoot.functions.dates import calendar_days, day_of, month_start
 from crossfoot.functions.numbers import money_sum
 from crossfoot.functions.rules import record_version
 from crossfoot.operators.reconciliation import both_sides, side_totals
-from crossfoot.primitives.joins import flag_matches, lookup, matching
+from crossfoot.primitives.joins import flag_matches, lookup
 from crossfoot.primitives.rows import stack
+from crossfoot.primitives.sieve import possibly_matching
 from crossfoot.sources.scratch import staged
 
 _FIELDS = ("partner_id", "program_code", "incentive_amount", "status")
@@ -203,7 +204,7 @@ def lake_amount_faults(ledger: DataFrame, lake: DataFrame) -> DataFrame:
     amounts = sightings.where(present("transaction_id")).groupBy(*key).agg(F.bool_or("loaded").alias("loaded"))
     unmatched = staged(amounts.where("NOT loaded").select("transaction_id", amount.alias("ledger_amount")))
 
-    delivered = staged(matching(lake, unmatched, "transaction_id").select(*key).distinct())
+    delivered = staged(possibly_matching(lake, unmatched, "transaction_id").select(*key).distinct())
     ranges = delivered.groupBy("transaction_id").agg(*named(least_loaded=F.min(amount), greatest_loaded=F.max(amount)))
     without_cents = (F.col("ledger_amount") - F.col("ledger_amount") % 1).alias("incentive_amount")
     faulty = lookup(unmatched, ranges, "transaction_id", "inner")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import changed_fields, first_label, named, present
+from crossfoot.functions.dates import hours_between
 from crossfoot.functions.numbers import percentage
 from crossfoot.functions.rules import breaches_sla
 from crossfoot.policy import SLA_LIMIT_HOURS
@@ -19,33 +20,44 @@ from crossfoot.sources.scratch import staged
 _FIELDS = ("resolution_hours", "created_date", "status", "assigned_team", "priority", "case_type", "customer_id")
 
 
-def trace_cases(source: DataFrame, downstream: DataFrame, limits: Mapping[str, int] = SLA_LIMIT_HOURS) -> DataFrame:
-    """One row per case id in either system, comparing its latest export in each.
+def trace_cases(source: DataFrame, deliveries: DataFrame, limits: Mapping[str, int] = SLA_LIMIT_HOURS) -> DataFrame:
+    """One row per case id in either system, comparing its latest export with the version that arrived last.
 
-    `flow_status` is the first that fits of NOT_DELIVERED, NOT_IN_SOURCE, ALTERED (see `changed_columns`),
-    REPEATED (downstream holds more rows than were sent) and DELIVERED. A row without an id cannot
-    be followed, and is listed as UNKEYED. `breached` follows the source where it has the case;
-    `breach_hidden` marks a breach that the downstream system does not show.
+    `flow_status` is the first that fits of:
+
+    - UNKEYED: a row without an id, which cannot be followed.
+    - NOT_DELIVERED and NOT_IN_SOURCE: only one system has the case.
+    - OVERTAKEN: the latest export arrived, but another version came after it.
+    - UPDATE_LOST: the downstream system still has the case as it was opened.
+    - ALTERED: it has another version (see `changed_columns`).
+    - REPEATED: the latest export arrived more often than it was made.
+    - DELIVERED.
+
+    `delivery_hours` run from the case's creation to its first arrival. `breached` follows the source where it has
+    the case; `breach_hidden` marks a breach that the downstream system does not show.
     """
-    export = F.struct(*_FIELDS, F.coalesce(breaches_sla(limits), F.lit(False)).alias("breached"))
-    exports = stack(source.select("case_id", export.alias("sent")), downstream.select("case_id", export.alias("held")))
-    keyed = exports.where(present("case_id")).groupBy("case_id")
-    unkeyed = exports.where(~present("case_id"))
-    cases = stack(
-        keyed.agg(*named(sent=F.max("sent"), held=F.max("held"), sent_rows=F.count("sent"), held_rows=F.count("held"))),
-        unkeyed.withColumns({f"{side}_rows": present(side).cast("long") for side in ("sent", "held")}),
+    export = F.struct(*_FIELDS, F.coalesce(breaches_sla(limits), F.lit(False)).alias("breached")).alias("export")
+    rows = stack(
+        source.select("case_id", export),
+        deliveries.select("case_id", export, F.struct("received_at", "delivery_id").alias("arrival")),
+    )
+    was_sent = F.col("arrival").isNull()
+    unkeyed = rows.where(~present("case_id")).select(
+        *named(sent=F.when(was_sent, F.col("export")), held=F.when(~was_sent, F.col("export"))),
+        *named(sent_rows=was_sent.cast("long"), held_rows=(~was_sent).cast("long")),
     )
     sent, held = F.col("sent"), F.col("held")
-    changed = changed_fields(sent, held, _FIELDS)
+    changed, known = changed_fields(sent, held, _FIELDS), F.coalesce(sent, held)
     statuses = {
         "UNKEYED": F.col("case_id").isNull(),
         "NOT_DELIVERED": held.isNull(),
         "NOT_IN_SOURCE": sent.isNull(),
+        "OVERTAKEN": (changed != "") & (F.col("latest.held_rows") > 0),
+        "UPDATE_LOST": _is_as_opened(held) & ~_is_as_opened(sent),
         "ALTERED": changed != "",
-        "REPEATED": F.col("held_rows") > F.col("sent_rows"),
+        "REPEATED": F.col("latest.held_rows") > F.col("latest.sent_rows"),
     }
-    known = F.coalesce(sent, held)
-    return cases.select(
+    return stack(_latest_versions(rows.where(present("case_id"))), unkeyed).select(
         "case_id",
         *(known[name].alias(name) for name in ("assigned_team", "priority", "case_type")),
         "sent_rows",
@@ -53,14 +65,33 @@ def trace_cases(source: DataFrame, downstream: DataFrame, limits: Mapping[str, i
         *named(
             flow_status=first_label(statuses, "DELIVERED"),
             changed_columns=F.nullif(changed, F.lit("")),
+            delivery_hours=hours_between(sent["created_date"], "first_arrival"),
             breached=known["breached"],
             breach_hidden=present("case_id") & known["breached"] & ~F.coalesce(held["breached"], F.lit(False)),
         ),
     )
 
 
+def _is_as_opened(export: Column) -> Column:
+    return export["status"].eqNullSafe("In Progress") & export["resolution_hours"].eqNullSafe(0)
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    """Per case, the last version `sent` with its counts on both sides as `latest`, and the version `held`."""
+    versions = rows.groupBy("case_id", "export").agg(
+        *named(sent_rows=F.count_if(F.col("arrival").isNull()), held_rows=F.count("arrival")),
+        *named(first_arrival=F.min("arrival.received_at"), last_arrival=F.max("arrival")),
+    )
+    latest = F.max(F.when(F.col("sent_rows") > 0, F.struct("export", "sent_rows", "held_rows")))
+    held = F.max(F.when(F.col("held_rows") > 0, F.struct("last_arrival", "export")))["export"]
+    return versions.groupBy("case_id").agg(
+        *named(latest=latest, sent=latest["export"], held=held, first_arrival=F.min("first_arrival")),
+        *named(sent_rows=F.sum("sent_rows"), held_rows=F.sum("held_rows")),
+    )
+
+
 def flow_scorecard(traced: DataFrame) -> DataFrame:
-    """Per team and flow status of traced cases: how many there are, how many breached, and how many of those unseen."""
+    """Per team and flow status of traced cases: their number, breaches, unseen breaches and delivery time."""
     breaches = F.count_if("breached")
     return traced.groupBy("assigned_team", "flow_status").agg(
         *named(
@@ -68,6 +99,7 @@ def flow_scorecard(traced: DataFrame) -> DataFrame:
             breach_count=breaches,
             breach_pct=percentage(breaches, F.count("*"), 1, to_even=True),
             hidden_breaches=F.count_if("breach_hidden"),
+            avg_delivery_hours=F.avg("delivery_hours"),
         )
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named, present
-from crossfoot.functions.numbers import deviation, mean, or_zero
+from crossfoot.functions.numbers import SCORE_NOISE, deviation, mean, or_zero
 from crossfoot.policy import Z_THRESHOLD
 from crossfoot.primitives.joins import lookup
 from crossfoot.primitives.ordered import magnitude_band
@@ -87,7 +87,7 @@ def _clip_cells(threshold: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
         while not unfinished and len(kept) and kept[0, 0] < kept[-1, 1]:
             least, greatest, n, centre, squares = kept.T
             average = np.average(centre, weights=n)
-            reach = threshold * np.sqrt(np.sum(squares + n * (centre - average) ** 2) / (n.sum() - 1))
+            reach = (threshold + SCORE_NOISE) * np.sqrt(np.sum(squares + n * (centre - average) ** 2) / (n.sum() - 1))
             low, high = max(average - reach, least[0]), min(average + reach, greatest[-1])
             inside = (least >= low) & (greatest <= high)
             if inside.all():

@@ -17,15 +17,19 @@ from crossfoot.policy import SLA_LIMIT_HOURS
 from crossfoot.primitives.joins import with_totals
 
 
-def amount_histogram(df: DataFrame, column: str = "incentive_amount", bins: int = 40) -> DataFrame:
+def amount_histogram(
+    df: DataFrame, column: str = "incentive_amount", bins: int = 40, moments: DataFrame | None = None
+) -> DataFrame:
     """Bins of equal width from the least value to the greatest, empty ones included, with the mean.
 
     A bin holds its start but not its end, except for the last. Equal values get a range one unit wide.
-    Decimals and whole numbers are placed in exact arithmetic.
+    Decimals and whole numbers are placed in exact arithmetic. The table's `pooled_moments` save a pass over it.
     """
     values = df.select(without_nan(df, column).alias("value")).where(present("value"))
-    margin = F.when(F.min("value") == F.max("value"), Decimal("0.5")).otherwise(Decimal(0))
-    extent = values.agg(*named(low=F.min("value") - margin, high=F.max("value") + margin, mean_value=mean("value")))
+    if moments is None:
+        moments = values.agg(*named(low=F.min("value"), high=F.max("value"), table_mean=mean("value")))
+    margin = F.when(F.col("low") == F.col("high"), Decimal("0.5")).otherwise(Decimal(0))
+    extent = moments.select(*named(low=F.col("low") - margin, high=F.col("high") + margin, mean_value="table_mean"))
 
     low, span = F.col("low"), F.col("high") - F.col("low")
     scaled = (F.col("value") - low) * bins

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import first_label, named
 from crossfoot.functions.dates import month_name, since, week_start
-from crossfoot.functions.numbers import mean, percentage
+from crossfoot.functions.numbers import mean, money, percentage
 from crossfoot.functions.rules import has_status, settlement_gap
+from crossfoot.functions.tallies import ROWS
 from crossfoot.operators.partners import active_partners
 from crossfoot.policy import DASHBOARD_YEARS, SETTLEMENT_TIER_DAYS, SETTLEMENT_TIERS
 from crossfoot.primitives.joins import equijoin, lookup
@@ -129,9 +130,16 @@ def bi_extract(
     single join. `ordered` sorts the latest first, at the price of shuffling the whole extract.
     """
     facts = settlement_tiers(date_dimensions(ledger, as_of, years))
-    months = _against_budget(monthly_metrics(facts), programs).select(
+    # The first pass gives the monthly figures, and also tells the second which keys are hot.
+    measures = {ROWS: F.count("*"), "amount": F.sum("incentive_amount"), "errors": F.count_if(has_status("ERROR"))}
+    cells = staged(facts.groupBy(*_PROGRAM_MONTH, "partner_id").agg(*named(**measures)))
+    monthly = cells.groupBy(*_PROGRAM_MONTH).agg(
+        *named(transaction_count=F.sum(ROWS), total_incentive=money(F.sum("amount"))),
+        *named(active_partners=F.count("partner_id"), error_count=F.sum("errors")),
+    )
+    months = _against_budget(monthly, programs).select(
         "txn_year", "txn_month", *_PROGRAM, *named(**_MONTHLY), "budget_utilization_pct"
     )
-    with_partner = lookup(facts, partner_dimension(partners), "partner_id")
-    extract = lookup(with_partner, staged(months), _PROGRAM_MONTH, keys_like=facts).select(*EXTRACT_COLUMNS)
+    with_partner = lookup(facts, partner_dimension(partners), "partner_id", keys_like=cells)
+    extract = lookup(with_partner, staged(months), _PROGRAM_MONTH, keys_like=cells).select(*EXTRACT_COLUMNS)
     return sort_rows(extract, F.desc("transaction_date")) if ordered else extract

@@ -88,6 +88,11 @@ def transaction_load_wait(
     )
 
 
+def first_failure(load_log: DataFrame, feeds: Sequence[str] = FINANCIAL_FEEDS) -> datetime | None:
+    """When the feeds' first outage began; None if they had none."""
+    return _attempts(load_log, "FAILED", *feeds).agg(F.min("load_timestamp")).toArrow()[0][0].as_py()
+
+
 def load_outages(load_log: DataFrame, feeds: Sequence[str] = FINANCIAL_FEEDS) -> DataFrame:
     """Each feed's outages, from a first failure to the next success. An outage that goes on has no end."""
     failures = _attempts(load_log, "FAILED", *feeds).groupBy("source_system", "load_timestamp").count()
@@ -122,15 +127,18 @@ def load_outage_impact(
 def unrecovered_loads(load_log: DataFrame, as_of: datetime) -> DataFrame:
     """The loads of which no attempt had succeeded by `as_of`, with their last attempt and minutes overdue.
 
-    An attempt without a timestamp is still running, and counts as the last.
+    The attempts of a load share only its id, as the feed's name may be missing or misspelt; the name given is the
+    most frequent, and of those the least. SUCCESS counts in any case and with blanks around it, since asking for a
+    delivered load again would double its rows. An attempt without a timestamp is still running, and is the last.
     """
     made, running = F.col("load_timestamp"), F.col("load_timestamp").isNull()
     return (
         load_log.where(present("load_id") & (running | (made <= instant(as_of))))
-        .groupBy("source_system", "load_id")
+        .groupBy("load_id")
         .agg(
             *named(
-                successes=F.count_if(has_status("SUCCESS")),
+                source_system=F.mode("source_system", deterministic=True),
+                successes=F.count_if(F.upper(F.trim("status")) == "SUCCESS"),
                 attempt_count=F.count("*"),
                 last_attempt_at=F.max(made),
                 last_status=F.max(F.struct(running, made, "status"))["status"],
@@ -138,7 +146,7 @@ def unrecovered_loads(load_log: DataFrame, as_of: datetime) -> DataFrame:
             )
         )
         .where("successes = 0")
-        .drop("successes")
+        .select("source_system", "load_id", "attempt_count", "last_attempt_at", "last_status", "expected_load_time")
         .withColumn("overdue_minutes", clock_minutes("expected_load_time", instant(as_of)))
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named, present, without_nan
 from crossfoot.functions.dates import day_of, instant, look_back, midnight, month_start, since
-from crossfoot.functions.numbers import deviation, mean, or_zero, round_to_even, rounded_mean, z_score
+from crossfoot.functions.numbers import deviation, exceeds, mean, or_zero, round_to_even, rounded_mean, z_score
 from crossfoot.policy import LOOKBACK_MONTHS, RECENT_DAYS, Z_THRESHOLD
 from crossfoot.primitives.joins import equijoin, lookup, with_totals
 from crossfoot.primitives.ordered import magnitude_band, medians
@@ -38,7 +38,7 @@ def outliers_against(
 ) -> DataFrame:
     """The rows whose unrounded score against their group's `amount_baseline` exceeds `threshold`, farthest first."""
     z = z_score(column, "avg_amount", "std_amount")
-    outliers = lookup(df, staged(baseline), by, "inner", where=F.abs(z) > threshold)
+    outliers = lookup(df, staged(baseline), by, "inner", where=exceeds(z, threshold))
     report = outliers.select(*id_columns, column, "avg_amount", "std_amount", F.round(z, 2).alias("z_score"))
     return sort_findings(report, F.abs(z).desc())
 
@@ -62,9 +62,27 @@ def group_outliers(
     return outliers_against(df.where(since(date_column, as_of, days=days)), baseline, by, threshold, column, id_columns)
 
 
-def _scored_against_table(df: DataFrame, column: str) -> DataFrame:
+def group_moments(column: str) -> Column:
+    """Aggregate: what `pooled_moments` needs to know of a group's amounts."""
+    variance = F.var_pop(F.col(column).cast("double"))
+    return F.struct(*named(n=F.count(column), total=F.sum(column), var=variance, low=F.min(column), high=F.max(column)))
+
+
+def pooled_moments(groups: DataFrame) -> DataFrame:
+    """From the fields of `group_moments`, one row: `n`, `total`, `low`, `high`, `table_mean` and `table_std`."""
+    overall = groups.agg(F.try_divide(F.sum("total").cast("double"), F.sum("n")).alias("centre"))
+    offset = F.try_divide(F.col("total").cast("double"), "n") - F.col("centre")
+    spread = F.sqrt(F.try_divide(F.sum(F.col("n") * (F.col("var") + offset * offset)), F.sum("n") - 1))
+    return with_totals(groups, overall).agg(
+        *named(n=F.sum("n"), total=F.sum("total"), low=F.min("low"), high=F.max("high")),
+        *named(table_mean=F.max("centre"), table_std=spread * (F.min("low") < F.max("high")).cast("int")),
+    )
+
+
+def _scored_against_table(df: DataFrame, column: str, moments: DataFrame | None = None) -> DataFrame:
     values = df.withColumn(column, without_nan(df, column))
-    moments = values.agg(*named(table_mean=mean(column), table_std=deviation(column)))
+    if moments is None:
+        moments = values.agg(*named(table_mean=mean(column), table_std=deviation(column)))
     z = z_score(column, "table_mean", "table_std")
     return with_totals(values, moments).withColumn("z_score", round_to_even(z, 2))
 
@@ -75,9 +93,13 @@ def global_outliers(
     threshold: float = Z_THRESHOLD,
     id_columns: Sequence[str] = CLAIM_COLUMNS,
     context_columns: Sequence[str] = ("status",),
+    moments: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows whose score against the whole table exceeds `threshold` after rounding to two decimals."""
-    flagged = _scored_against_table(df, column).where(F.abs("z_score") > threshold)
+    """The rows whose score against the whole table exceeds `threshold` after rounding to two decimals.
+
+    If the table's `pooled_moments` are at hand, they save a pass over it.
+    """
+    flagged = _scored_against_table(df, column, moments).where(F.abs("z_score") > threshold)
     return flagged.select(*id_columns, column, "z_score", *context_columns)
 
 
@@ -134,7 +156,7 @@ def outlier_history(ledger: DataFrame, threshold: float = Z_THRESHOLD, months: i
     baselines = staged(rolling_baselines(claims, months))
     z = z_score("incentive_amount", "avg_amount", "std_amount")
     dated = claims.withColumn("day", day_of("transaction_date"))
-    return lookup(dated, baselines, ["program_code", "day"], "inner", where=F.abs(z) > threshold).select(
+    return lookup(dated, baselines, ["program_code", "day"], "inner", where=exceeds(z, threshold)).select(
         *CLAIM_COLUMNS, "transaction_date", "incentive_amount", "avg_amount", "std_amount", z.alias("z_score")
     )
 
@@ -156,7 +178,7 @@ def robust_outliers(ledger: DataFrame, threshold: float = Z_THRESHOLD) -> DataFr
         *by, *named(median_amount=F.col("centre").cast("double"), median_deviation=F.col("spread").cast("double"))
     )
     z = z_score("incentive_amount", "median_amount", MAD_TO_SIGMA * F.col("median_deviation"))
-    return lookup(claims, scales, by, "inner", where=F.abs(z) > threshold).select(
+    return lookup(claims, scales, by, "inner", where=exceeds(z, threshold)).select(
         *CLAIM_COLUMNS, "incentive_amount", "median_amount", "median_deviation", z.alias("robust_z")
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField
 from crossfoot.functions.columns import as_column, named, present, without_nan
 from crossfoot.functions.dates import instant
 from crossfoot.functions.numbers import or_zero, percentage
+from crossfoot.functions.tallies import ROWS, count_rows
 from crossfoot.primitives.rows import stack
 from crossfoot.sources.scratch import staged
 
@@ -28,11 +29,11 @@ def profile_overview(df: DataFrame, domain_name: str, as_of: datetime) -> DataFr
 def null_profile(df: DataFrame) -> DataFrame:
     """The count and share of missing values (null or NaN) of each column that has any, in schema order."""
     columns = [
-        F.struct(*named(column_name=F.lit(name), null_count=F.count_if(without_nan(df, name).isNull())))
-        for name in df.columns
+        F.struct(*named(column_name=F.lit(name), null_count=count_rows(df, without_nan(df, name).isNull())))
+        for name in df.drop(ROWS).columns
     ]
     return (
-        df.agg(*named(total=F.count("*"), columns=F.array(*columns)))
+        df.agg(*named(total=count_rows(df), columns=F.array(*columns)))
         .select("total", F.inline("columns"))
         .where("null_count > 0")
         .select("column_name", "null_count", percentage("null_count", "total", 2, to_even=True).alias("null_pct"))
@@ -42,7 +43,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """The `record_count` of each value of a column; missing values are left out."""
     value = without_nan(df, column)
-    return df.where(present(value)).groupBy(column).agg(F.count("*").alias("record_count"))
+    return df.where(present(value)).groupBy(column).agg(count_rows(df).alias("record_count"))
 
 
 def category_counts(df: DataFrame, column: str | None = None) -> DataFrame:

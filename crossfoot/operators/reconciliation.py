@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import first_label, named, present
 from crossfoot.functions.numbers import money, or_zero
-from crossfoot.primitives.joins import lookup, matching
+from crossfoot.primitives.joins import lookup
 from crossfoot.primitives.rows import repeat_rows, sort_rows, stack
+from crossfoot.primitives.sieve import possibly_matching
 from crossfoot.sources.history import DayRange
 from crossfoot.sources.scratch import staged
 
@@ -137,7 +138,6 @@ def recon_breaks(
     Exact copies are counted rather than paired: a million agreeing copies on both sides are one comparison.
     """
     key, context = layout.key, layout.context
-    loaded = source.where(DayRange(day, day).contains(layout.source_date))
 
     def versions(rows: DataFrame, side: str, *also: str) -> DataFrame:
         compared = {f"{side}_amount": layout.amount, f"{side}_status": layout.status}
@@ -152,7 +152,8 @@ def recon_breaks(
         "AMOUNT_MISMATCH": differs("amount"),
         "STATUS_MISMATCH": differs("status"),
     }
-    pairs = lookup(versions(loaded, "source", *context), versions(matching(target, loaded, key), "target"), key)
+    loaded = staged(versions(source.where(DayRange(day, day).contains(layout.source_date)), "source", *context))
+    pairs = lookup(loaded, staged(versions(possibly_matching(target.where(present(key)), loaded, key), "target")), key)
     broken = pairs.withColumn("break_type", first_label(kinds)).where(present("break_type"))
     breaks = repeat_rows(broken, F.col("source_copies") * F.coalesce("target_copies", F.lit(1))).select(
         key,
@@ -169,11 +170,16 @@ def recon_breaks(
 
 
 def recon_phantoms(source: DataFrame, target: DataFrame, day: date, layout: Layout = TRANSACTIONS) -> DataFrame:
-    """The day's target rows whose key the source never held. A null key is always a phantom."""
-    key = layout.key
-    reported = target.where(DayRange(day, day).contains(layout.target_date))
-    sourced = staged(matching(source, reported, key).select(key).distinct())
-    return lookup(reported, sourced, key, "left_anti").select(
+    """The day's target rows whose key the source never held. A null key is always a phantom.
+
+    Nearly all keys were loaded on the same day. Only the few others are looked for in the source's history.
+    """
+    key, on_the_day = layout.key, DayRange(day, day).contains
+    reported = staged(target.where(on_the_day(layout.target_date)))
+    loaded = source.where(on_the_day(layout.source_date)).select(key).distinct()
+    suspects = staged(lookup(reported, loaded, key, "left_anti"))
+    sourced = staged(possibly_matching(source, suspects, key).select(key).distinct())
+    return lookup(suspects, sourced, key, "left_anti").select(
         key, *layout.context, layout.amount, layout.target_date, F.lit("PHANTOM_IN_TARGET").alias("issue_type")
     )
 

@@ -10,18 +10,20 @@ from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import first_label, named, present
 from crossfoot.functions.dates import calendar_days, days_from, instant, look_back, since, whole_days
 from crossfoot.functions.numbers import money, percentage, rounded_ratio
 from crossfoot.functions.rules import has_status, settlement_gap, settles_late
+from crossfoot.functions.tallies import count_rows, sum_rows
 from crossfoot.operators.eligibility import flag_eligible
 from crossfoot.operators.partners import partner_attributes
 from crossfoot.policy import DASHBOARD_YEARS, LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS
-from crossfoot.primitives.joins import flag_matches, lookup, matching, with_totals
+from crossfoot.primitives.joins import flag_matches, lookup, with_totals
 from crossfoot.primitives.rows import sort_findings
+from crossfoot.primitives.sieve import possibly_matching
 from crossfoot.primitives.timeline import open_levels
 from crossfoot.sources.scratch import staged
 
@@ -81,14 +83,18 @@ def elapsed_days(df: DataFrame, start: str = "transaction_date", end: str = "set
 def settlement_gap_summary(elapsed: DataFrame, threshold_days: int = SETTLEMENT_THRESHOLD_DAYS) -> DataFrame:
     """One row on the output of `elapsed_days`: the breach rate and the mean gap of all rows and of breaches."""
     gap = F.col("days_to_settle")
-    breach = F.when(gap > threshold_days, gap)
+    records, breaches = count_rows(elapsed), count_rows(elapsed, gap > threshold_days)
+
+    def mean_gap(where: Column) -> Column:
+        return rounded_ratio(sum_rows(elapsed, F.when(where, gap)), count_rows(elapsed, where), 1, to_even=True)
+
     return elapsed.agg(
         *named(
-            total_records=F.count("*"),
-            gap_breaches=F.count(breach),
-            breach_pct=percentage(F.count(breach), F.count("*"), 1, to_even=True),
-            avg_gap_all=rounded_ratio(F.sum(gap), F.count(gap), 1, to_even=True),
-            avg_gap_breaches=rounded_ratio(F.sum(breach), F.count(breach), 1, to_even=True),
+            total_records=records,
+            gap_breaches=breaches,
+            breach_pct=percentage(breaches, records, 1, to_even=True),
+            avg_gap_all=mean_gap(present(gap)),
+            avg_gap_breaches=mean_gap(gap > threshold_days),
         )
     )
 
@@ -107,7 +113,7 @@ def late_settlement_causes(
     within the threshold of the claim reaching the lake, and processing if it did not.
     """
     late = staged(_recent_breaches(ledger, as_of, "PENDING", threshold_days, months))
-    arrivals = matching(lake, late, "transaction_id").groupBy("transaction_id")
+    arrivals = possibly_matching(lake, late, "transaction_id").groupBy("transaction_id")
     arrivals = staged(arrivals.agg(F.min("load_date").alias("first_load_date")))
     traced = lookup(flag_eligible(late, partners, "eligible"), arrivals, "transaction_id", keys_like=late)
     causes = {
@@ -125,16 +131,15 @@ def stalled_claims(ledger: DataFrame, as_of: datetime, threshold_days: int = SET
     """The claims of any age that are still pending beyond the threshold, with no settlement ahead of them.
 
     The breach report measures up to the planned date, so it misses these. `stall` is SUPERSEDED if another
-    row of the id has settled, else UNSCHEDULED without a planned date, else PAST_DUE.
+    row of the id has settled, whatever is planned; else UNSCHEDULED without a planned date, else PAST_DUE.
     """
     waited, planned = calendar_days("transaction_date", instant(as_of)), F.col("settlement_date")
     nothing_ahead = planned.isNull() | (planned < instant(as_of))
-    stalled = staged(ledger.where(has_status("PENDING") & (waited > threshold_days) & nothing_ahead))
-    settled = matching(ledger.where(has_status("SETTLED")), stalled, "transaction_id")
+    pending = staged(ledger.where(has_status("PENDING") & (waited > threshold_days)))
+    settled = possibly_matching(ledger.where(has_status("SETTLED")), pending, "transaction_id")
+    stalled = flag_matches(pending, settled, "transaction_id", "settled").where(nothing_ahead | F.col("settled"))
     stall = first_label({"SUPERSEDED": F.col("settled"), "UNSCHEDULED": planned.isNull()}, "PAST_DUE")
-    return flag_matches(stalled, settled, "transaction_id", "settled").select(
-        *_CLAIM, "settlement_date", "incentive_amount", *named(days_pending=waited, stall=stall)
-    )
+    return stalled.select(*_CLAIM, "settlement_date", "incentive_amount", *named(days_pending=waited, stall=stall))
 
 
 def breach_hotspots(

@@ -12,6 +12,7 @@ from crossfoot.functions.columns import first_label, named, present, without_nan
 from crossfoot.functions.dates import HOUR, look_back, slot_start, time_slot, week_start
 from crossfoot.functions.numbers import percentage, rounded_mean
 from crossfoot.functions.rules import breaches_sla, sla_limit
+from crossfoot.functions.tallies import count_rows
 from crossfoot.policy import LOOKBACK_MONTHS, SLA_LIMIT_HOURS
 from crossfoot.primitives.joins import equijoin
 from crossfoot.primitives.ordered import order_statistics, percentile
@@ -31,9 +32,9 @@ def sla_classify(cases: DataFrame, limits: Mapping[str, int] = SLA_LIMIT_HOURS)
 
 def breach_rates(classified: DataFrame, *by: str, **further: Column) -> DataFrame:
     """`total`, `breaches` and `breach_pct` of classified cases per group, with any further aggregates."""
-    breaches = F.count_if(F.col("sla_status") == BREACH)
-    rate = percentage(breaches, F.count("*"), 1, to_even=True)
-    return classified.groupBy(*by).agg(*named(total=F.count("*"), breaches=breaches, breach_pct=rate, **further))
+    total, breaches = count_rows(classified), count_rows(classified, F.col("sla_status") == BREACH)
+    rate = percentage(breaches, total, 1, to_even=True)
+    return classified.groupBy(*by).agg(*named(total=total, breaches=breaches, breach_pct=rate, **further))
 
 
 def sla_overview(classified: DataFrame) -> DataFrame:

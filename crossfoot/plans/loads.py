@@ -6,13 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.clock import now
 from crossfoot.operators import loads
-from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS
+from crossfoot.policy import LOOKBACK_MONTHS
 from crossfoot.sources.tables import Tables
 
 
-def load_delay_trace(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def load_delay_trace(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Show how late each load of the financial feeds arrived in the last seven days."""
+    as_of = as_of or now()
     return loads.load_delay_trace(Tables(spark, data_dir).load_log, as_of)
 
 
@@ -22,8 +24,9 @@ def load_count_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_count_control(tables.load_log, tables.lake)
 
 
-def transaction_load_wait(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def transaction_load_wait(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Show how long each recent transaction waited for the next successful incentive load."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
     return loads.transaction_load_wait(ledger, tables.load_log, as_of)
@@ -32,7 +35,8 @@ def transaction_load_wait(spark: SparkSession, data_dir: str, as_of: datetime =
 def load_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the financial feeds' outages, with the transactions booked during each."""
     tables = Tables(spark, data_dir)
-    return loads.load_outage_impact(tables.load_log, tables.ledger)
+    ledger = tables.ledger_since(loads.first_failure(tables.load_log) or datetime.max)
+    return loads.load_outage_impact(tables.load_log, ledger)
 
 
 def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +44,7 @@ def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.feed_reliability(Tables(spark, data_dir).load_log)
 
 
-def unrecovered_loads(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def unrecovered_loads(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """List the loads that no retry has delivered, and that must be requested again."""
+    as_of = as_of or now()
     return loads.unrecovered_loads(Tables(spark, data_dir).load_log, as_of)

@@ -6,14 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.clock import now
 from crossfoot.models.anomalies import combination_anomalies
 from crossfoot.operators import outliers
-from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS
+from crossfoot.policy import LOOKBACK_MONTHS
 from crossfoot.sources.tables import Tables
 
 
-def group_outliers(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def group_outliers(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Flag the last day's amounts that lie over three deviations from their program's three-month mean."""
+    as_of = as_of or now()
     ledger = Tables(spark, data_dir).ledger_since(as_of, months=LOOKBACK_MONTHS)
     return outliers.group_outliers(ledger, as_of)
 
@@ -38,8 +40,9 @@ def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.robust_outliers(Tables(spark, data_dir).ledger)
 
 
-def amount_drift(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def amount_drift(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Measure how far each program's amounts have shifted as a whole this month."""
+    as_of = as_of or now()
     ledger = Tables(spark, data_dir).ledger_since(as_of, months=LOOKBACK_MONTHS + 1)
     return outliers.amount_drift(ledger, as_of)
 

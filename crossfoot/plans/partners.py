@@ -6,32 +6,37 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.clock import now
 from crossfoot.operators import duplicates, partners
-from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF
+from crossfoot.policy import DASHBOARD_YEARS
 from crossfoot.sources.tables import Tables
 
 
-def partner_master_audit(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def partner_master_audit(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Find faulty partner records, with the transactions at stake."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     return partners.partner_master_audit(tables.partners, tables.ledger, as_of.date())
 
 
-def partner_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def partner_scorecard(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Give every partner a two-year record, ranked within its region."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     ledger = tables.ledger_since(as_of, years=DASHBOARD_YEARS)
     return partners.partner_scorecard(ledger, tables.partners, as_of)
 
 
-def top_partners_by_month(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def top_partners_by_month(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Name the ten partners that earn most from each program each month."""
+    as_of = as_of or now()
     ledger = Tables(spark, data_dir).ledger_since(as_of, years=DASHBOARD_YEARS)
     return partners.top_partners_by_month(ledger, as_of)
 
 
-def partner_activity_trend(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def partner_activity_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Count each program's new, retained, returning and lapsed partners month by month."""
+    as_of = as_of or now()
     return partners.partner_activity_trend(Tables(spark, data_dir).ledger, as_of.date())
 
 

@@ -6,12 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.clock import now
 from crossfoot.operators import profiling, sketches
 from crossfoot.operators.settlement import elapsed_days
 from crossfoot.operators.sla import sla_classify
-from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF
+from crossfoot.policy import DASHBOARD_YEARS
 from crossfoot.primitives.rows import stack, stack_labelled
-from crossfoot.sources.tables import CASES, LEDGER, LOAD_LOG, PARTNERS, SCHEMAS, Tables
+from crossfoot.sources.tables import CASES, DOWNSTREAM_CASES, LEDGER, LOAD_LOG, PARTNERS, SCHEMAS, Tables
 
 # The text columns that the reports filter, group or join by.
 _LABELS = {
@@ -27,8 +28,9 @@ def support_domains(tables: Tables) -> dict[str, DataFrame]:
     return {"transactions": elapsed_days(tables.ledger), "cases": sla_classify(tables.cases)}
 
 
-def profile_overview(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def profile_overview(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Give the run time and the number of transactions and of cases."""
+    as_of = as_of or now()
     domains = support_domains(Tables(spark, data_dir))
     return stack(*(profiling.profile_overview(df, name, as_of) for name, df in domains.items()))
 
@@ -46,9 +48,9 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of every table exactly."""
-    tables = Tables(spark, data_dir)
-    return stack_labelled("table_name", {name: profiling.column_profile(tables.read(name)) for name in SCHEMAS})
+    """Profile every column of every table exactly, but for the downstream system's."""
+    tables, names = Tables(spark, data_dir), [name for name in SCHEMAS if name != DOWNSTREAM_CASES]
+    return stack_labelled("table_name", {name: profiling.column_profile(tables.read(name)) for name in names})
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,8 @@ def approx_daily_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.load_profile(Tables(spark, data_dir).lake)
 
 
-def approx_settlement_quantiles(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def approx_settlement_quantiles(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Estimate typical and extreme amounts and settlement times per program and month."""
+    as_of = as_of or now()
     ledger = Tables(spark, data_dir).ledger_since(as_of, years=DASHBOARD_YEARS)
     return sketches.settlement_quantiles(ledger, as_of)

@@ -6,13 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.clock import now
 from crossfoot.operators import programs
-from crossfoot.policy import DASHBOARD_YEARS, DEFAULT_AS_OF
+from crossfoot.policy import DASHBOARD_YEARS
 from crossfoot.sources.tables import Tables
 
 
-def program_monthly_trend(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def program_monthly_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Set each program's months against the month before, the year before and the year to date."""
+    as_of = as_of or now()
     return programs.program_monthly_trend(Tables(spark, data_dir).ledger, as_of)
 
 
@@ -22,8 +24,9 @@ def budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     return programs.budget_exhaustion(tables.ledger, tables.programs)
 
 
-def incentive_kpi_cube(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def incentive_kpi_cube(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Compute the dashboard figures for every combination of quarter, program, region and tier."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     ledger = tables.ledger_since(as_of, years=DASHBOARD_YEARS)
     return programs.incentive_kpi_cube(ledger, tables.partners, as_of)

@@ -6,13 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.clock import now
 from crossfoot.operators import duplicates, quality
-from crossfoot.policy import DEFAULT_AS_OF, RECENT_DAYS
+from crossfoot.policy import RECENT_DAYS
 from crossfoot.sources.tables import Tables
 
 
-def null_check(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def null_check(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Count the missing values in the critical fields of today's transactions."""
+    as_of = as_of or now()
     ledger = Tables(spark, data_dir).ledger_since(as_of, days=RECENT_DAYS)
     return quality.null_check(ledger, as_of)
 
@@ -22,15 +24,17 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_keys(Tables(spark, data_dir).ledger)
 
 
-def orphan_records(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def orphan_records(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """List the last day's transactions that have no partner record."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     ledger = tables.ledger_since(as_of, days=RECENT_DAYS)
     return quality.orphan_records(ledger, tables.partners, as_of)
 
 
-def status_distribution(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def status_distribution(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Count today's transactions by status, to show unexpected values."""
+    as_of = as_of or now()
     ledger = Tables(spark, data_dir).ledger_since(as_of, days=RECENT_DAYS)
     return quality.status_distribution(ledger, as_of)
 

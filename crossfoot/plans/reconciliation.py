@@ -6,31 +6,35 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossfoot.operators import break_analysis, reconciliation
-from crossfoot.policy import DEFAULT_AS_OF
+from crossfoot.clock import now
+from crossfoot.operators import break_analysis, reconciliation, versions
 from crossfoot.sources.tables import Tables
 
 
-def recon_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recon_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Compare one day's counts and totals per program."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     return reconciliation.recon_summary(tables.lake, tables.reporting, as_of.date())
 
 
-def recon_breaks(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recon_breaks(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """List the day's lake records that reporting lacks, or holds with another amount or status."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     return reconciliation.recon_breaks(tables.lake, tables.reporting, as_of.date())
 
 
-def recon_phantoms(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recon_phantoms(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """List the day's reported records that the lake never held."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     return reconciliation.recon_phantoms(tables.lake, tables.reporting, as_of.date())
 
 
-def recon_by_partner(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recon_by_partner(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Reconcile the month to date for each partner, with nulls matching nulls."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     return reconciliation.recon_month_to_date(tables.lake, tables.reporting, as_of.date())
 
@@ -53,8 +57,9 @@ def month_end_variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return break_analysis.month_end_variance_bridge(tables.lake, tables.reporting)
 
 
-def recon_break_aging(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recon_break_aging(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Age the reconciliation items that are still open."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     return break_analysis.recon_break_aging(tables.lake, tables.reporting, as_of.date())
 
@@ -85,3 +90,10 @@ def lake_amount_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the amounts that were cut, lost or altered on their way from the ledger into the lake."""
     tables = Tables(spark, data_dir)
     return break_analysis.lake_amount_faults(tables.ledger, tables.lake)
+
+
+def closed_month_restatements(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Show how late arrivals, corrected amounts and changed statuses moved each program's closed months."""
+    as_of = as_of or now()
+    tables = Tables(spark, data_dir)
+    return versions.closed_month_restatements(tables.ledger, tables.lake, as_of.date())

@@ -6,19 +6,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.clock import now
 from crossfoot.operators import eligibility, settlement
-from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS
+from crossfoot.policy import LOOKBACK_MONTHS
 from crossfoot.sources.tables import Tables
 
 
-def settlement_lag_breaches(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def settlement_lag_breaches(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """List the last three months' pending transactions that settle more than five days after booking."""
+    as_of = as_of or now()
     ledger = Tables(spark, data_dir).ledger_since(as_of, months=LOOKBACK_MONTHS)
     return settlement.settlement_lag_breaches(ledger, as_of)
 
 
-def settlement_lag_by_program(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def settlement_lag_by_program(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Find programs with systemic delays: breach rate, mean and longest gap over three months."""
+    as_of = as_of or now()
     ledger = Tables(spark, data_dir).ledger_since(as_of, months=LOOKBACK_MONTHS)
     return settlement.settlement_lag_by_program(ledger, as_of)
 
@@ -33,32 +36,37 @@ def settlement_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.settlement_gap_summary(elapsed_days(spark, data_dir))
 
 
-def late_settlement_causes(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def late_settlement_causes(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Blame each late pending settlement on partner set-up, late data or processing."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
     return settlement.late_settlement_causes(ledger, tables.partners, tables.lake, as_of)
 
 
-def stalled_claims(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stalled_claims(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """List the long-pending claims that have no planned date, have missed it, or were settled on another row."""
+    as_of = as_of or now()
     return settlement.stalled_claims(Tables(spark, data_dir).ledger, as_of)
 
 
-def breach_hotspots(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def breach_hotspots(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Find the combinations of program, weekday and partner attributes where late settlements concentrate."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
     return settlement.breach_hotspots(ledger, tables.partners, as_of)
 
 
-def unsettled_balance_daily(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def unsettled_balance_daily(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Reconstruct each program's unsettled and overdue balance for every day of two years."""
+    as_of = as_of or now()
     return settlement.unsettled_balance_daily(Tables(spark, data_dir).ledger, as_of)
 
 
-def eligibility_check(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def eligibility_check(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Label recent pending transactions as before, inside or after their partner's eligibility."""
+    as_of = as_of or now()
     tables = Tables(spark, data_dir)
     ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
     return eligibility.eligibility_check(ledger, tables.partners, as_of)

@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.clock import now
 from crossfoot.operators import sla
-from crossfoot.policy import DEFAULT_AS_OF
 from crossfoot.sources.tables import Tables
 
 
@@ -36,8 +36,9 @@ def sla_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sla.sla_weekly_trend(Tables(spark, data_dir).cases)
 
 
-def case_backlog_hourly(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def case_backlog_hourly(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Reconstruct each team's open and overdue cases for every hour of three months."""
+    as_of = as_of or now()
     return sla.case_backlog_hourly(Tables(spark, data_dir).cases, as_of)
 
 

@@ -4,4 +4,5 @@ SELECT * EXCLUDE (status), (DATE '2024-01-30' - transaction_date::DATE)::INT AS
             WHEN settlement_date IS NULL THEN 'UNSCHEDULED'
             ELSE 'PAST_DUE' END AS stall
 FROM incentive_transactions t
-WHERE status = 'PENDING' AND days_pending > 5 AND coalesce(settlement_date < TIMESTAMP '2024-01-30 18:00', true)
+WHERE status = 'PENDING' AND days_pending > 5
+  AND (stall = 'SUPERSEDED' OR coalesce(settlement_date < TIMESTAMP '2024-01-30 18:00', true))

@@ -1,12 +1,8 @@
 """The business rules' default values. Every operator takes the ones it uses as parameters."""
 
-from datetime import datetime
+from dataclasses import dataclass
 from types import MappingProxyType
 
-# The clock of a run that is given none. No operator or job reads the wall clock, so that a run can be
-# repeated and one that crosses midnight does not mix two days.
-DEFAULT_AS_OF = datetime(2024, 1, 30, 18, 0)
-
 # A settlement is late when it comes more than this many days after booking.
 SETTLEMENT_THRESHOLD_DAYS = 5
 
@@ -47,3 +43,23 @@ SETTLEMENT_TIER_DAYS = (3, 7, 14)
 
 # The hours within which a support case must be resolved, by priority.
 SLA_LIMIT_HOURS = MappingProxyType({"P1": 4, "P2": 24, "P3": 72})
+
+
+@dataclass(frozen=True)
+class DailyRules:
+    """The settings of the daily jobs.
+
+    `null_safe` makes the reconciliation treat null as a value, and `fill_gaps` lists the days without rows in the
+    volume trend.
+    """
+
+    threshold_days: int = SETTLEMENT_THRESHOLD_DAYS
+    z_threshold: float = Z_THRESHOLD
+    null_safe: bool = False
+    fill_gaps: bool = False
+
+
+STANDING_RULES = DailyRules()
+
+# The change that is under discussion, which `rule_change_impact` tries unless it is given another.
+PROPOSED_RULES = DailyRules(threshold_days=7, z_threshold=2.5, null_safe=True, fill_gaps=True)

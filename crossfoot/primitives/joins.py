@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import all_of, as_column
+from crossfoot.functions.tallies import count_rows, is_tally
 from crossfoot.session import shuffle_partitions
 from crossfoot.sources.scratch import estimated_bytes, is_small, staged
 
@@ -61,33 +62,38 @@ def lookup(
     that key. This is not left to adaptive execution: it judges skew by compressed bytes, of which exact
     copies take up almost none, and it does not split a join to an aggregate.
 
-    `keys_like` is a frame with the same keys as `rows` that is cheaper to measure and to read.
+    `keys_like` is a frame with the same keys as `rows` that is cheaper to measure and to read, or a tally.
     """
     keys, probed = _key_list(on), rows if keys_like is None else keys_like
     join = partial(equijoin, how=how, null_safe=null_safe, where=where)
-    if is_small(probed):
+    if is_small(rows if is_tally(probed) else probed):
         return join(rows, table, keys)
     if is_small(table):
         return join(rows, F.broadcast(table), keys)
 
-    # Equal values of different types hash differently, so both sides are hashed in their common type.
-    common = rows.select(*keys).union(table.select(*keys)).schema
-    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    key_hash = common_hash(rows, table, keys)
     hot = _hot_keys(probed, key_hash)
     if hot is None:
         return join(rows, table, keys)
     return join(*_salted(rows, table, key_hash, hot), [*keys, "_salt"]).drop("_salt")
 
 
+def common_hash(one: DataFrame, other: DataFrame, on: str | Sequence[str]) -> Column:
+    """A hash of the keys that suits both tables. Equal values of different types would hash differently."""
+    common = one.select(_key_list(on)).union(other.select(_key_list(on))).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """The hashes of the keys that would fill over half a task, with the `_ways` to split each; None if none would.
 
-    There are fewer than twice as many as there are tasks, whatever the data. They are found in a sample,
-    which decides only how the work is spread and never which rows are joined.
+    There are fewer than twice as many as there are tasks, whatever the data. Unless the rows are tallied
+    already, they are found in a sample, which decides only how the work is spread and never which rows are joined.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     share = min(max(tasks * _PROBE_BYTES_PER_TASK / (estimated_bytes(rows) + 1), _LEAST_PROBE_SHARE), 1.0)
-    seen = rows.select(key_hash.alias("_hot_key")).sample(fraction=share, seed=0).groupBy("_hot_key").count()
+    probed = rows if is_tally(rows) else rows.sample(fraction=share, seed=0)
+    seen = probed.groupBy(key_hash.alias("_hot_key")).agg(count_rows(rows).alias("count"))
     # Were the total allowed to be null, Spark would infer a filter from that and read the rows twice.
     ways = F.ceil(2 * tasks * F.col("count") / F.coalesce("total", F.lit(1)))
     hot = (
@@ -121,11 +127,6 @@ def flag_matches(rows: DataFrame, table: DataFrame, on: str | Sequence[str], fla
     return lookup(rows, keys, on, **options).withColumn(flag, F.col(flag).isNotNull())
 
 
-def matching(history: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """The rows of a long history whose key occurs in `wanted`; the history is not shuffled if the keys are few."""
-    return lookup(history, staged(wanted.select(on).distinct()), on, "left_semi")
-
-
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row that shares its keys with another, nulls equal, and perhaps a few that do not.
 

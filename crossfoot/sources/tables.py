@@ -1,4 +1,4 @@
-"""The seven input tables and their declared schemas.
+"""The input tables and their declared schemas.
 
 The source systems enforce no constraints: any column may be null, and any key or row may repeat.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.functions.dates import look_back, since
-from crossfoot.sources.files import join_path
+from crossfoot.sources.files import Location, join_path
 
 LEDGER = "incentive_transactions"
 LAKE = "edl_transactions"
@@ -21,8 +21,13 @@ PARTNERS = "partners"
 PROGRAMS = "programs"
 LOAD_LOG = "edl_load_log"
 CASES = "support_cases"
+DOWNSTREAM_CASES = "downstream_cases"
 
 _CLAIM = "transaction_id string, partner_id string, program_code string"
+_CASE = (
+    "case_id string, customer_id string, case_type string, priority string, assigned_team string, "
+    "created_date timestamp_ntz, resolution_hours bigint, status string"
+)
 
 SCHEMAS = {
     LEDGER: (
@@ -43,10 +48,8 @@ SCHEMAS = {
         "load_id bigint, source_system string, load_timestamp timestamp_ntz, "
         "expected_load_time timestamp_ntz, record_count bigint, status string"
     ),
-    CASES: (
-        "case_id string, customer_id string, case_type string, priority string, assigned_team string, "
-        "created_date timestamp_ntz, resolution_hours bigint, status string"
-    ),
+    CASES: _CASE,
+    DOWNSTREAM_CASES: f"delivery_id bigint, {_CASE}, received_at timestamp_ntz",
 }
 
 # The column by which a large ledger should be partitioned: the date of `transaction_date`.
@@ -55,17 +58,19 @@ LEDGER_PARTITION = "booking_date"
 _CATALOG = "catalog:"
 
 
-def declared_columns(rows: DataFrame, table: str) -> DataFrame:
-    """Exactly the columns that a table is declared to have, in their order and types."""
-    return rows.selectExpr(*("CAST({0} AS {1}) AS {0}".format(*field.split()) for field in SCHEMAS[table].split(", ")))
+def declared_columns(rows: DataFrame, table: str, *also: str) -> DataFrame:
+    """The columns that a table is declared to have, in their order and types, and any that are asked for."""
+    fields = (field.split() for field in SCHEMAS[table].split(", "))
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in fields), *also)
 
 
 class Tables:
     """The tables of one input.
 
     That is either a folder in which each table is a file or folder named `<table>.parquet`, or
-    `catalog:<namespace>` for the like-named tables of any catalog that the session knows. A table's files
-    are listed once, so all steps of a job see the same rows even if more arrive meanwhile.
+    `catalog:<namespace>` for the like-named tables of any catalog that the session knows. Of several folders
+    separated by semicolons, the first that has a table supplies it. A table's files are listed once, so all
+    steps of a job see the same rows even if more arrive meanwhile.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -74,16 +79,17 @@ class Tables:
 
     def path(self, table: str) -> str:
         """Where a table of an input folder lies."""
-        return join_path(self.data_dir, f"{table}.parquet")
+        *preferred, last = (join_path(folder, f"{table}.parquet") for folder in self.data_dir.split(";"))
+        return next((path for path in preferred if Location(self.spark, path).exists()), last)
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared schema."""
-        return declared_columns(self._stored(table), table)
+        """A table with its declared schema. One that is not declared here is read as it is stored."""
+        return declared_columns(self._stored(table), table) if table in SCHEMAS else self._stored(table)
 
     def _open(self, table: str) -> DataFrame:
         if self.data_dir.startswith(_CATALOG):
             return self.spark.table(f"{self.data_dir.removeprefix(_CATALOG)}.{table}")
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.read.load(self.path(table), "parquet", SCHEMAS.get(table))
 
     def ledger_since(self, as_of: datetime, *, years: int = 0, months: int = 0, days: int = 0) -> DataFrame:
         """The claims booked from that long before `as_of` onwards, skipping the partitions of earlier days.
@@ -91,10 +97,16 @@ class Tables:
         Spark does not use Parquet's statistics for timestamps without a zone, so a filter on the booking
         time alone still reads every file.
         """
-        stored, cutoff = self._stored(LEDGER), look_back(as_of, years=years, months=months, days=days)
+        return self.dated_ledger_since(as_of, years=years, months=months, days=days).drop(LEDGER_PARTITION)
+
+    def dated_ledger_since(self, as_of: datetime, **how_long: int) -> DataFrame:
+        """`ledger_since` with the partition column, if the ledger has one, for filters that are yet to come."""
+        stored, cutoff = self._stored(LEDGER), look_back(as_of, **how_long)
         if LEDGER_PARTITION in stored.columns:
-            stored = stored.where(F.col(LEDGER_PARTITION) >= cutoff.date())
-        return declared_columns(stored, LEDGER).where(since("transaction_date", cutoff))
+            ledger = declared_columns(stored, LEDGER, LEDGER_PARTITION).where(F.col(LEDGER_PARTITION) >= cutoff.date())
+        else:
+            ledger = declared_columns(stored, LEDGER)
+        return ledger.where(since("transaction_date", cutoff))
 
     @property
     def ledger(self) -> DataFrame:
@@ -130,3 +142,8 @@ class Tables:
     def cases(self) -> DataFrame:
         """Customer support cases."""
         return self.read(CASES)
+
+    @property
+    def downstream_cases(self) -> DataFrame:
+        """The downstream system's copy of the cases, one row per delivered version."""
+        return self.read(DOWNSTREAM_CASES)

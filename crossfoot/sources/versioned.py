@@ -67,10 +67,6 @@ class VersionedTable:
         labels = self.partitions if partitions is None else self.partitions & set(partitions)
         return [join_path(self._root.path, self._manifest["folders"][str(label)]) for label in sorted(labels)]
 
-    def size(self) -> int:
-        """The stored bytes of the current rows."""
-        return sum(Location(self._root.spark, folder).size() for folder in self.folders())
-
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows of all or some partitions. Later changes do not affect the DataFrame."""
         if not self.version:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crossfoot.functions.columns import named
 from crossfoot.policy import BOOKING_KEY
 from crossfoot.sources.files import join_path
 from crossfoot.sources.scratch import scratch_path
@@ -19,19 +18,13 @@ NAME = "unique_transactions"
 
 
 def first_occurrences(transactions: DataFrame) -> DataFrame:
-    """Of a stream in update mode, one row for each booking that no earlier batch held.
+    """Of a stream, one row for each booking that no earlier batch held. The state is the keys alone.
 
-    A streaming `dropDuplicates` would send every copy of a booking to one task. An aggregation merges
-    them before the shuffle. In a stream the current time is that of the batch, also when the batch is
-    run again, so a booking is new as long as all its rows came at the same time.
+    A single `dropDuplicates` would send every copy of a booking to one task, so each input partition's copies
+    are thinned to one first.
     """
-    rest = F.struct(*(name for name in transactions.columns if name not in BOOKING_KEY))
-    bookings = (
-        transactions.withColumn("arrived", F.current_timestamp())
-        .groupBy(*BOOKING_KEY)
-        .agg(*named(rest=F.max(rest), is_new=F.min("arrived") == F.max("arrived")))
-    )
-    return bookings.where("is_new").select(*BOOKING_KEY, "rest.*").select(*transactions.columns)
+    thinned = transactions.withColumn("_origin", F.spark_partition_id()).dropDuplicates([*BOOKING_KEY, "_origin"])
+    return thinned.drop("_origin").dropDuplicates(list(BOOKING_KEY))
 
 
 def unique_transactions_table(spark: SparkSession, output_dir: str) -> AppendTable:

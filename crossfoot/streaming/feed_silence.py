@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from crossfoot.clock import now
 from crossfoot.functions.columns import named, present
 from crossfoot.functions.dates import duration, hours_between, instant
 from crossfoot.functions.rules import has_status
-from crossfoot.policy import DEFAULT_AS_OF
 from crossfoot.primitives.rows import stack
 from crossfoot.primitives.timeline import merge_spans, slot_spans
 from crossfoot.sources.files import join_path
@@ -96,9 +96,10 @@ def start_feed_silence(
 
 
 def stream_feed_silence(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Watch the load log for feeds that deliver nothing for more than 36 hours."""
+    as_of = as_of or now()
     output_dir = output_dir or scratch_path(spark, NAME)
     entries = replay_table(Tables(spark, data_dir), LOAD_LOG, work_folder(output_dir, NAME))
     start_feed_silence(entries, output_dir, lambda: as_of).awaitTermination()

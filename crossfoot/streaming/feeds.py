@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
 from math import ceil
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,31 +25,16 @@ def follow_folder(spark: SparkSession, path: str, table: str, files_per_batch: i
 def replay_table(tables: Tables, table: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches.
 
-    A batch is made of whole files. A table of enough files is streamed where it lies; the files of any
-    other are first cut into pieces in `work_dir`, once each, so that a later call adds only new files.
+    A folder is streamed where it lies, in batches of whole files, and so are the files that land there later.
+    A table that is a lone file cannot be followed and gets no more; it is cut into pieces in `work_dir`, once.
     """
-    spark = tables.spark
-    files = tables.read(table).inputFiles()
-    pieces = Location(spark, join_path(work_dir, "pieces", table))
-    if len(files) >= batches and not pieces.exists():
-        return follow_folder(spark, tables.path(table), table, _files_per_batch(len(files), batches))
-
-    pieces.make_folder()
-    count = 0
-    for file in sorted(files):
-        folder = pieces / hashlib.sha256(file.encode()).hexdigest()[:24]
-        if not folder.is_complete():
-            _cut(_rows_of(tables, table, unquote(file)), folder.path, batches)
-        count += sum(name.endswith(".parquet") for name in folder.names())
-    return follow_folder(spark, join_path(pieces.path, "*"), table, _files_per_batch(count, batches))
-
-
-def _rows_of(tables: Tables, table: str, file: str) -> DataFrame:
-    """One file of a table, with the values that the names of its partition folders hold."""
-    reader = tables.spark.read.schema(SCHEMAS[table])
-    if not file.endswith(f"/{table}.parquet"):
-        reader = reader.option("basePath", tables.path(table))
-    return declared_columns(reader.parquet(file), table)
+    source = Location(tables.spark, tables.path(table))
+    if source.is_file():
+        source = Location(tables.spark, join_path(work_dir, "pieces", table))
+        if not source.is_complete():
+            _cut(tables.read(table), source.path, batches)
+    files = tables.spark.read.schema(SCHEMAS[table]).parquet(source.path).inputFiles()
+    return follow_folder(tables.spark, source.path, table, _files_per_batch(len(files), batches))
 
 
 def _cut(rows: DataFrame, path: str, batches: int) -> None:

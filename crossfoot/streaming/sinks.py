@@ -6,18 +6,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from crossfoot.primitives.joins import equijoin
+from crossfoot.primitives.sieve import matching
 from crossfoot.sources.files import Location
 from crossfoot.sources.reports import replace_partitions
+from crossfoot.sources.scratch import materialize, scratch_scope
 from crossfoot.sources.versioned import VersionedTable
 
-# A table up to this size is rewritten by every batch, and a larger one after this many.
-REWRITE_BYTES = 4 * 1024**2
-MAX_CHANGE_SETS = 24
-
-_MARKS = StructType([StructField("_batch", LongType()), StructField("_deleted", BooleanType())])
-
 
 class AppendTable:
     """A plain Parquet table with a partition per batch."""
@@ -36,52 +33,41 @@ class AppendTable:
 
 
 class UpsertTable:
-    """A table with one current row per key.
+    """A `VersionedTable` that holds exactly one current row per key after every batch, at any size.
 
     A key's new row replaces its old one, unless `merge` is given to reduce several rows of a key to one.
 
-    While the table is small, each batch is merged into it at once. Rewriting a large table for every batch
-    would take ever longer, so there a batch is stored as a set of changes that `read` applies, and the
-    sets are merged in when they have piled up.
+    A row lies in the partition of the batch that last changed it, `batch_id`. A batch looks its keys up in one
+    scan, and writes again only the partitions that held any of them.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        rewrite_bytes: int = REWRITE_BYTES,
-        max_change_sets: int = MAX_CHANGE_SETS,
+        self, spark: SparkSession, path: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame] | None = None
     ):
-        self._table, self._keys, self._merge = VersionedTable(spark, path), list(keys), merge or self._latest
-        self._rewrite_bytes, self._max_change_sets = rewrite_bytes, max_change_sets
+        self._table, self._keys, self._merge = VersionedTable(spark, path), list(keys), merge
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start the table without rows."""
-        self._table.create_if_absent(StructType([*schema.fields, *_MARKS.fields]))
+        self._table.create_if_absent(StructType([*schema.fields, StructField("batch_id", LongType())]))
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_where: Column | bool = False) -> None:
         """Insert or update `rows`, which have distinct keys; the keys of those that meet `delete_where` go."""
-        stored, label = self._table.partitions, F.lit(batch_id).cast("long")
-        changes = rows.withColumns({"_batch": label, "_deleted": F.lit(delete_where)})
-        if batch_id in stored:
+        if self._table.notes.get("batch_id") == str(batch_id):
             # The table has the batch already, but the stream's state advances only if it is computed.
             rows.write.format("noop").mode("append").save()
-        elif not stored:
-            self._table.commit(changes.where("NOT _deleted"), label)
-        elif len(stored) <= self._max_change_sets and self._table.size() > self._rewrite_bytes:
-            self._table.commit(changes, label)
-        else:
-            merged = self._merge(self._table.read().unionByName(changes))
-            self._table.commit(merged.withColumns({"_batch": label, "_deleted": F.lit(False)}), label, replacing=stored)
+            return
+        with scratch_scope(rows.sparkSession):
+            self.create_if_absent(rows.schema)
+            changes = materialize(rows)
+            replaced = materialize(matching(self._table.read(), changes, self._keys))
+            touched = replaced.agg(F.collect_set("batch_id")).first()[0]
+            if self._merge:
+                changes = self._merge(changes.unionByName(replaced.drop("batch_id")))
+            current = changes.where(~F.lit(delete_where)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            gone = replaced.select(*self._keys)
+            stay = equijoin(self._table.read(touched), gone, self._keys, "left_anti", null_safe=True)
+            self._table.commit(current.unionByName(stay), F.col("batch_id"), touched, {"batch_id": str(batch_id)})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows = self._table.read()
-        return (self._merge(rows) if len(self._table.partitions) > 1 else rows).drop(*_MARKS.names)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name not in self._keys))
-        latest = rows.groupBy(*self._keys).agg(F.max_by(values, "_batch").alias("_values"))
-        return latest.select(*self._keys, "_values.*").where("NOT _deleted").select(*rows.columns)
+        return self._table.read().drop("batch_id")

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crossfoot.clock import now
 from crossfoot.functions.columns import present
-from crossfoot.functions.dates import since
-from crossfoot.functions.numbers import z_score
+from crossfoot.functions.numbers import exceeds, z_score
 from crossfoot.functions.rules import has_status, settles_late
 from crossfoot.operators.outliers import amount_baseline
-from crossfoot.policy import DEFAULT_AS_OF, LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS, Z_THRESHOLD
+from crossfoot.policy import LOOKBACK_MONTHS, SETTLEMENT_THRESHOLD_DAYS, Z_THRESHOLD
 from crossfoot.primitives.joins import lookup
 from crossfoot.sources.files import Location, join_path
 from crossfoot.sources.reports import write_report
@@ -43,7 +43,7 @@ def transaction_alerts(
     checked = lookup(with_partner, baseline, "program_code", keys_like=transactions)
     rules = {
         "ORPHAN": F.col("known").isNull(),
-        "OUTLIER": F.abs(z_score("incentive_amount", "avg_amount", "std_amount")) > z_threshold,
+        "OUTLIER": exceeds(z_score("incentive_amount", "avg_amount", "std_amount"), z_threshold),
         "LATE_SETTLEMENT": has_status("PENDING") & settles_late(threshold_days),
     }
     raised = F.explode(F.array(*(F.when(rule, alert) for alert, rule in rules.items()))).alias("alert")
@@ -70,19 +70,20 @@ def start_transaction_alerts(
 
 
 def stream_transaction_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Raise orphan, outlier and late-settlement alerts on the ledger as it arrives.
 
     The first start fixes the outlier baseline, so that a restart does not change what counts as an outlier.
     """
+    as_of = as_of or now()
     output_dir = output_dir or scratch_path(spark, NAME)
     tables, work_dir = Tables(spark, data_dir), work_folder(output_dir, NAME)
     stored = Location(spark, work_dir) / "baseline"
     if stored.is_complete():
         baseline = spark.read.parquet(stored.path)
     else:
-        recent = tables.ledger.where(since("transaction_date", as_of, months=LOOKBACK_MONTHS))
+        recent = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
         baseline = write_report(amount_baseline(recent), work_dir, "baseline")
     transactions = replay_table(tables, LEDGER, work_dir)
     start_transaction_alerts(transactions, tables.partners, baseline, output_dir).awaitTermination()

@@ -7,10 +7,16 @@ from pathlib import Path
 
 import pytest
 
+from crossfoot import clock
 from crossfoot.session import build_session
 from tests import made_up
 
 
+@pytest.fixture(scope="session", autouse=True)
+def snapshot_time():
+    clock.pin(made_up.AS_OF)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -31,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables at a size where the models have enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from crossfoot.policy import DEFAULT_AS_OF as AS_OF
 from crossfoot.sources import tables
 
 TABLES = {
@@ -23,6 +22,7 @@ TABLES = {
     "programs": tables.PROGRAMS,
     "load_log": tables.LOAD_LOG,
     "cases": tables.CASES,
+    "downstream": tables.DOWNSTREAM_CASES,
 }
 
 # Each declared type's Arrow type, and how a test may write a value of it as text.
@@ -35,6 +35,9 @@ _TYPES = {
     "decimal(18,2)": (pa.decimal128(18, 2), Decimal),
 }
 
+# When the sample tables were taken, and the time that the made-up ones are built around.
+AS_OF = datetime(2024, 1, 30, 18)
+
 TICK = timedelta(microseconds=1)
 
 
@@ -76,7 +79,7 @@ def deliver(folder: Path, **records: list[dict]) -> str:
 
 
 def odd_tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
-    """All seven tables, drawn from so few values that keys collide and limits are hit exactly."""
+    """All tables, drawn from so few values that keys collide and limits are hit exactly."""
     return _OddData(seed, size).tables()
 
 
@@ -129,7 +132,7 @@ class _OddData:
     def tables(self) -> dict[str, list[dict]]:
         ledger = self.spoil([self.claim() for _ in range(self.size)] + self.resubmissions())
         lake = self.spoil(self.passed_on(ledger, "transaction_date", "load_date"))
-        return {
+        drawn = {
             "ledger": ledger,
             "lake": lake,
             "reporting": self.spoil(self.passed_on(lake, "load_date", "report_date"), nulls=0.01, copies=0.03),
@@ -138,6 +141,9 @@ class _OddData:
             "load_log": self.spoil([self.load() for _ in range(self.size // 3)]),
             "cases": self.spoil([self.case() for _ in range(self.size // 2)]),
         }
+        sent = enumerate(self.random.choices(drawn["cases"], k=self.size // 2))
+        deliveries = [case | {"delivery_id": number, "received_at": self.moment()} for number, case in sent]
+        return drawn | {"downstream": self.spoil(deliveries, nulls=0.02)}
 
     def spoil(self, records: list[dict], nulls: float = 0.05, copies: float = 0.1) -> list[dict]:
         """Blank some fields, copy some rows and shuffle."""

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from crossfoot import clock
 from crossfoot.catalog import runnables
 from crossfoot.cli import main
 from crossfoot.plans.settlement import eligibility_check
 from crossfoot.sources.reports import EXPORT_FORMATS
 from tests.checking import assert_same
-from tests.made_up import AS_OF
+from tests.made_up import AS_OF, write_tables
 
 
 def test_everything_is_listed_with_its_purpose(capsys):
@@ -50,3 +53,25 @@ def test_an_option_that_would_be_ignored_is_refused(capsys, options, complaint):
     with pytest.raises(SystemExit):
         main(["run", "null_check", "--data-dir", "in", *options])
     assert complaint in capsys.readouterr().err
+
+
+def test_the_rules_reach_the_daily_jobs(spark, tmp_path):
+    claim = {"transaction_id": "T", "program_code": "A", "status": "PENDING"}
+    booked = claim | {"transaction_date": AS_OF, "settlement_date": "2024-02-02"}
+    ledger = [booked | {"incentive_amount": amount} for amount in (1, 2)]
+    lake, reporting = [claim | {"load_date": AS_OF.date()}], [{"transaction_id": "T"}]
+    folders = ["--data-dir", write_tables(tmp_path, ledger=ledger, lake=lake, reporting=reporting), "--output-dir"]
+    rules = ["--threshold-days", "2", "--z-threshold", "0.5", "--null-safe", "--fill-gaps"]
+    main(["run", "daily_run", *folders, str(tmp_path / "out"), *rules])
+    found = {"settlement_lag_breaches": 2, "group_outliers": 2, "global_outliers": 2, "recon_breaks": 1}
+    for report, count in (found | {"daily_volume_trend": 15}).items():
+        assert pq.read_table(tmp_path / "out" / report).num_rows == count, report
+
+
+def test_the_clock_runs_unless_it_is_pinned():
+    clock.pin(None)
+    try:
+        assert abs(clock.now() - datetime.now()) < timedelta(minutes=1)
+    finally:
+        clock.pin(AS_OF)
+    assert clock.now() == AS_OF

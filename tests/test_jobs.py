@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.catalog import plain_sql, runnables
-from crossfoot.jobs import daily_run, drills, extract, quality, reconciliation, repair, support
+from crossfoot.jobs import (
+    daily_run,
+    dated_store,
+    drills,
+    extract,
+    quality,
+    reconciliation,
+    repair,
+    rule_suite,
+    support,
+    version_history,
+)
 from crossfoot.operators.extract import bi_extract
 from crossfoot.sources.audit_log import read_audit_log
 from crossfoot.sources.files import Location
 from crossfoot.sources.tables import Tables
 from crossfoot.sources.versioned import VersionedTable
-from tests.checking import Stopped, assert_same, rows, run_sql, sorted_rows, stopping
+from tests.checking import NOTHING_IS_SMALL, Stopped, assert_same, rows, run_sql, settings, sorted_rows, stopping
 from tests.made_up import AS_OF, frame, write_tables
 
 
@@ -121,10 +134,12 @@ def test_kept_and_dropped_rows_make_up_the_input(spark, odd_dir, tmp_path):
 
 
 def test_an_ordered_extract_replaces_the_last_one_in_file_order(spark, odd_dir, blank_dir, tmp_path):
-    extract.bi_extract(spark, odd_dir, str(tmp_path), ordered=True)
+    with settings(spark, NOTHING_IS_SMALL):
+        returned = rows(extract.bi_extract(spark, odd_dir, str(tmp_path), ordered=True), "transaction_date")
     parts = sorted((tmp_path / "bi_extract").glob("*.parquet"))
     booked = [at for part in parts for at in pq.read_table(part)["transaction_date"].to_pylist()]
     assert len(booked) == expected(odd_dir, "bi_extract").num_rows and booked == sorted(booked, reverse=True)
+    assert len(parts) > 1 and [at for (at,) in returned] == booked
     assert extract.bi_extract(spark, blank_dir, str(tmp_path)).isEmpty()
 
 
@@ -149,8 +164,11 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, odd_dir, tmp_pat
     written = files(tmp_path)
     assert refresh(ledger, partners, programs, AS_OF) == set() and files(tmp_path) == written
 
-    ledger = ledger.union(frame(spark, "ledger", [{"transaction_date": "2023-06-15", "program_code": "A"}]))
+    ledger = ledger.union(frame(spark, "ledger", [{"transaction_date": "2023-06-15", "partner_id": "RARE"}]))
     assert refresh(ledger, partners, programs, AS_OF) == {202306}
+    for partner, months in {"WITHOUT_CLAIMS": set(), "RARE": {202306}}.items():
+        partners = partners.union(frame(spark, "partners", [{"partner_id": partner, "active_flag": 1, "region": "N"}]))
+        assert refresh(ledger, partners, programs, AS_OF) == months
     assert len(refresh(ledger, partners.withColumn("region", F.upper("region")), programs, AS_OF)) == 26
 
 
@@ -176,8 +194,68 @@ def test_a_repair_stopped_midway_and_repeated_loses_and_doubles_nothing(spark, o
     assert_same(repaired.union(displaced.select(*repaired.columns)), tables.reporting.union(corrections))
 
 
-def test_a_faithful_downstream_copy_has_only_delivered_and_unkeyed_cases(spark, odd_dir, tmp_path):
-    scorecard = support.case_flow_check(spark, odd_dir, str(tmp_path), downstream_dir=odd_dir)
-    assert set(rows(scorecard, "flow_status")) == {("DELIVERED",), ("UNKEYED",)}
+def test_the_case_flow_accounts_for_every_case_of_either_system(spark, odd_dir, tmp_path):
+    scorecard = support.case_flow_validation(spark, odd_dir, str(tmp_path))
+    ids = """SELECT count(DISTINCT case_id) + count(*) - count(case_id)
+             FROM (SELECT case_id FROM support_cases UNION ALL SELECT case_id FROM downstream_cases)"""
+    assert rows(scorecard.agg(F.sum("case_count"))) == rows(run_sql(odd_dir, ids))
     written = {path.name for path in tmp_path.iterdir()}
     assert written == {"case_flow_trace", "case_flow_scorecard", "case_breach_sources"}
+
+
+def test_a_dated_store_rewrites_only_changed_days_and_survives_a_stop(spark, tmp_path):
+    def load(*days: str | None) -> set[str]:
+        lake, before = frame(spark, "lake", [{"load_date": day} for day in days], status=" x"), files(tmp_path)
+        assert_same(dated_store.load_days(lake, str(tmp_path), "load_date"), lake)
+        written = {path.parent for path, _ in files(tmp_path).items() - before.items()} - {tmp_path}
+        return {folder.name.removeprefix("load_date=") for folder in written}
+
+    assert len(load("2024-01-01", "2024-01-02", "2024-01-03", None)) == 4
+    later = ("2024-01-01", "2024-01-02", "2024-01-02", "2024-01-04", None)
+    with stopping(dated_store, "replace_partitions", afterwards=True), pytest.raises(Stopped):
+        load(*later)
+    assert load(*later) == {"2024-01-03"}
+    assert load(*later) == set()
+    assert load(*later, "2024-01-01") == {"2024-01-01"}
+
+
+def test_a_load_that_loses_rows_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dated_store, "replace_partitions", lambda *_: None)
+    with pytest.raises(dated_store.ControlTotalError, match="2024-01-01"):
+        dated_store.load_days(frame(spark, "lake", [{"load_date": "2024-01-01"}]), str(tmp_path), "load_date")
+
+
+def test_the_version_history_takes_a_day_again_and_rewrites_only_its_months(spark, tmp_path):
+    def apply(*more: tuple, first_day: date | None = None) -> list[tuple]:
+        delivered.extend(dict(zip(("transaction_id", "load_date", "incentive_amount"), row)) for row in more)
+        version_history.apply_days(history, frame(spark, "lake", delivered), first_day)
+        return sorted_rows(history.read().where("transaction_id = 'a'"), "version_no", "incentive_amount", "valid_to")
+
+    history, delivered = VersionedTable(spark, str(tmp_path)), []
+    changed = apply(("a", "2023-12-01", 5), ("b", "2023-11-01", 1), ("a", "2024-01-05", 3))
+    assert changed == [(1, 5, date(2024, 1, 5)), (2, 3, None)]
+    november, version = history.folders([202311]), history.version
+    assert apply() == changed and history.version == version
+    assert apply(("a", "2024-01-05", 5)) == [(1, 5, None)]
+    late = apply(("a", "2023-12-09", 7), first_day=date(2023, 12, 9))
+    assert late == [(1, 5, date(2023, 12, 9)), (2, 7, date(2024, 1, 5)), (3, 5, None)]
+    assert history.folders([202311]) == november
+
+
+def test_a_rules_file_checks_tables_that_the_library_does_not_know(spark, tmp_path):
+    pq.write_table(pa.table({"sku": [1, 1, 2, None], "unit": ["kg", "", "kg", None]}), tmp_path / "stock.parquet")
+    pq.write_table(pa.table({"sku": [1, 1, 2, None]}), tmp_path / "range.parquet")
+    rules = [
+        {"column": "sku", "type": "unique"},
+        {"column": "sku", "type": "references", "parent": "range"},
+        {"column": "unit", "type": "not_null"},
+        {"column": "unit", "type": "allowed", "values": ["kg"]},
+    ]
+    (tmp_path / "rules.json").write_text(json.dumps([rule | {"table": "stock"} for rule in rules]))
+    scorecard = rule_suite.quality_rule_suite(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "rules.json"))
+    assert [count for *_, count in sorted_rows(scorecard)] == [1, 2, 2, 1]
+    assert sorted_rows(spark.read.parquet(str(tmp_path / "out" / "failing_rows" / "stock"))) == [
+        (None, None, ["sku:references", "unit:not_null", "unit:allowed"]),
+        (1, "", ["sku:unique", "unit:allowed"]),
+        (1, "kg", ["sku:unique"]),
+    ]

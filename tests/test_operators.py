@@ -25,7 +25,7 @@ from crossfoot.operators import (
     volume,
 )
 from tests.checking import NOTHING_IS_SMALL, rows, settings, sorted_rows
-from tests.made_up import AS_OF, frame
+from tests.made_up import AS_OF, frame, write_tables
 
 TODAY = AS_OF.date()
 
@@ -251,16 +251,23 @@ def test_cases_are_traced_by_their_latest_export(spark):
     def exports(**hours: list[int]) -> list[dict]:
         return [{"case_id": case, "resolution_hours": value} for case, values in hours.items() for value in values]
 
-    sent = exports(fine=[1, 9], lost=[9], stale=[1, 9], twice=[2]) + [{"resolution_hours": 1}]
-    held = exports(fine=[9], stale=[1], twice=[2, 2], stray=[9]) + [{"resolution_hours": 9}]
-    traced = case_flow.trace_cases(*(frame(spark, "cases", cases, priority="P1") for cases in (sent, held)))
+    sent = exports(fine=[1, 9], lost=[9], stale=[1, 9], twice=[2], swapped=[9], opened=[9]) + [{"resolution_hours": 1}]
+    held = exports(fine=[1, 9], stale=[1], twice=[2, 2], stray=[9], swapped=[9, 1]) + [{"resolution_hours": 9}]
+    held.append({"case_id": "opened", "resolution_hours": 0, "status": "In Progress"})
+    deliveries = [case | {"received_at": AS_OF.replace(minute=minute)} for minute, case in enumerate(held)]
+    shared = {"priority": "P1", "created_date": AS_OF.replace(hour=16)}
+    sides = frame(spark, "cases", sent, **shared), frame(spark, "downstream", deliveries, **shared)
+    traced = case_flow.trace_cases(*sides)
+    assert rows(traced.where("case_id = 'fine'"), "sent_rows", "held_rows", "delivery_hours") == [(2, 2, 2.0)]
     assert sorted_rows(traced, "case_id", "flow_status", "changed_columns", "breached", "breach_hidden") == [
         (None, "UNKEYED", None, False, False),
         (None, "UNKEYED", None, True, False),
         ("fine", "DELIVERED", None, True, False),
         ("lost", "NOT_DELIVERED", None, True, True),
+        ("opened", "UPDATE_LOST", "resolution_hours,status", True, True),
         ("stale", "ALTERED", "resolution_hours", True, True),
         ("stray", "NOT_IN_SOURCE", None, True, False),
+        ("swapped", "OVERTAKEN", "resolution_hours", True, True),
         ("twice", "REPEATED", None, False, False),
     ]
 
@@ -304,3 +311,24 @@ def test_reports_are_in_order_across_partitions(spark, odd_dir, name):
     with settings(spark, NOTHING_IS_SMALL):
         keys = [REPORT_ORDERS[name](row) for row in runnables()[name](spark, odd_dir).collect()]
     assert len(set(keys)) > 1 and keys == sorted(keys)
+
+
+@pytest.mark.parametrize(
+    ("name", "flagged"),
+    [
+        ("group_outliers", "true"),
+        ("outlier_history_backfill", "true"),
+        ("stream_transaction_alerts", "alert = 'OUTLIER'"),
+        ("iterative_outlier_clipping", "removed_count > 0"),
+    ],
+)
+def test_a_score_of_exactly_three_is_no_outlier(spark, tmp_path, name, flagged):
+    # Nineteen amounts, of which one lies a step above the others and one a step below, deviate by a third of a step.
+    amounts = {f"P{n}": [250 + n] * 17 + [249 + n, 251 + n] for n in range(20)} | {"OVER": [250] * 18 + [249, 251]}
+    ledger = [
+        {"program_code": program, "incentive_amount": amount, "transaction_date": AS_OF}
+        for place, (program, values) in enumerate(amounts.items())
+        for amount in values[place:] + values[:place]
+    ]
+    result = runnables()[name](spark, write_tables(tmp_path, ledger=ledger))
+    assert set(rows(result.where(flagged), "program_code")) == {("OVER",)}

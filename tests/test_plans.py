@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import Future
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from crossfoot.catalog import runnables
-from crossfoot.sources.tables import LAKE, LEDGER, LEDGER_PARTITION, REPORTING, Tables
+from crossfoot.jobs.dated_store import update_dated_stores
+from crossfoot.sources.tables import LEDGER, LEDGER_PARTITION, REPORTING, Tables
 from tests.checking import NOTHING_IS_SMALL, assert_same, settings, side_by_side
+from tests.made_up import write_tables
 
 QUERIES = {name: run for name, run in runnables().items() if run.__module__.startswith("crossfoot.plans")}
 
@@ -31,10 +33,10 @@ def large_plans(spark, request, odd_dir) -> dict[str, Future]:
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_a_plan_can_scale_out(large_plans, name):
-    """No query pairs all rows, runs Python, caps its rows or broadcasts more than the list of hot keys."""
+    """No query pairs all rows, runs Python, caps its rows or broadcasts more than its hot keys or a sieve."""
     plan = large_plans[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|GlobalLimit", plan)
-    assert all("_hot_key" in columns for columns in re.findall(r"\) BroadcastExchange\n(.*)", plan))
+    assert all(re.search("_hot_key|_sieve_words", sent) for sent in re.findall(r"\) BroadcastExchange\n(.*)", plan))
 
 
 @pytest.mark.parametrize(
@@ -57,17 +59,60 @@ def test_filters_and_columns_reach_the_scan_and_shuffles_are_few(spark, odd_dir,
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
 
 
-def test_daily_queries_skip_the_old_partitions_of_tables_stored_by_date(spark, odd_dir, tmp_path):
-    flat, by_date = Tables(spark, odd_dir), Tables(spark, str(tmp_path))
-    dated = {
-        LEDGER: (flat.ledger.withColumn(LEDGER_PARTITION, F.col("transaction_date").cast("date")), LEDGER_PARTITION),
-        LAKE: (flat.lake, "load_date"),
-        REPORTING: (flat.reporting, "report_date"),
-    }
-    for table, (df, column) in dated.items():
-        df.where(F.col(column) >= "2024-01-25").write.partitionBy(column).parquet(by_date.path(table))
-    assert by_date.ledger.dtypes == flat.ledger.dtypes
+# The queries that need only the recent part of the ledger.
+DATE_LIMITED = """
+    amount_drift approx_settlement_quantiles breach_hotspots budget_utilization daily_volume_trend date_dimensions
+    eligibility_check enrich_dimensions group_outliers incentive_kpi_cube late_settlement_causes load_outage_impact
+    monthly_metrics null_check orphan_records partner_scorecard settlement_lag_breaches settlement_lag_by_program
+    settlement_tiers status_distribution top_partners_by_month transaction_load_wait
+    bi_extract roll_extract_forward root_cause_investigation recon_summary recon_by_partner
+""".split()
+
+
+def spoil(store: Path, day: str) -> None:
+    """Overwrite a day's files with made-up rubbish, so that reading them fails."""
+    for file in store.glob(f"*={day}/*.parquet"):
+        file.write_text("not Parquet")
+
+
+@pytest.fixture(scope="module")
+def dated(spark, tmp_path_factory) -> tuple[str, Path]:
+    """A small input, and its stores by day, of which the oldest day cannot be read."""
+    folder, days = tmp_path_factory.mktemp("dated"), ("2019-01-01", "2023-12-15", "2024-01-29", "2024-01-30")
+    claim = {"transaction_id": "T", "partner_id": "P", "program_code": "A", "incentive_amount": 1, "status": "PENDING"}
+    flat = write_tables(
+        folder / "flat",
+        ledger=[claim | {"transaction_date": day, "settlement_date": "2024-03-01"} for day in days],
+        lake=[claim | {"load_date": day} for day in days],
+        reporting=[claim | {"report_date": day} for day in days],
+        load_log=[{"source_system": "INCENTIVES", "status": "FAILED", "load_timestamp": "2024-01-01"}],
+    )
+    update_dated_stores(spark, flat, str(folder / "stores"))
+    for table in (LEDGER, REPORTING):
+        spoil(folder / "stores" / f"{table}.parquet", days[0])
+    return flat, folder / "stores"
+
+
+@pytest.fixture(scope="module")
+def on_both_layouts(spark, request, dated) -> dict[str, Future]:
+    flat, stores = dated
+
+    def compute(name: str) -> list:
+        return [runnables()[name](spark, data_dir).toArrow() for data_dir in (f"{stores};{flat}", flat)]
+
+    with side_by_side(request, compute, test_a_date_limited_query_never_opens_an_older_partition) as runs:
+        return runs
+
+
+@pytest.mark.parametrize("name", DATE_LIMITED)
+def test_a_date_limited_query_never_opens_an_older_partition(on_both_layouts, name):
+    assert_same(*on_both_layouts[name].result())
+
+
+def test_the_date_limits_are_partition_filters(spark, dated):
+    flat, stores = dated
+    assert Tables(spark, str(stores)).ledger.dtypes == Tables(spark, flat).ledger.dtypes
     for name, column in {"status_distribution": LEDGER_PARTITION, "recon_summary": "load_date"}.items():
-        result = QUERIES[name](spark, str(tmp_path))
-        assert column in re.search("PartitionFilters: .*", plan_of(result))[0]
-        assert_same(result, QUERIES[name](spark, odd_dir))
+        assert column in re.search("PartitionFilters: .*", plan_of(QUERIES[name](spark, str(stores))))[0]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        QUERIES["status_mix"](spark, str(stores)).collect()

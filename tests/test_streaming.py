@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.catalog import plain_sql
 from crossfoot.policy import BOOKING_KEY
+from crossfoot.sources.files import Location
 from crossfoot.sources.tables import LAKE, LEDGER, Tables
 from crossfoot.sources.versioned import VersionedTable
 from crossfoot.streaming.duplicate_filter import stream_duplicate_filter
@@ -22,8 +24,8 @@ from crossfoot.streaming.runner import start_stream
 from crossfoot.streaming.sinks import AppendTable, UpsertTable
 from crossfoot.streaming.sla_monitor import stream_sla_monitor
 from crossfoot.streaming.transaction_alerts import stream_transaction_alerts
-from tests.checking import assert_same, rows, run_sql, sorted_rows, stopping
-from tests.made_up import AS_OF, deliver, frame
+from tests.checking import NOTHING_IS_SMALL, assert_same, rows, run_sql, settings, sorted_rows, stopping
+from tests.made_up import AS_OF, deliver, frame, write_tables
 
 
 def stop_after_second_batch(spark, data_dir: str, output_dir: str, stream, sink: tuple[type, str]):
@@ -131,14 +133,24 @@ def test_a_running_monitor_picks_up_new_files(spark, tmp_path):
         query.stop()
 
 
-@pytest.mark.parametrize(("files", "batches"), [(1, 3), (3, 3), (4, 4), (6, 3)])
-def test_a_table_is_replayed_in_several_batches_and_copied_only_if_it_has_few_files(spark, tmp_path, files, batches):
+def batch_sizes(spark, data_dir: str, work_dir) -> list[int]:
+    sizes, stream = [], replay_table(Tables(spark, data_dir), LEDGER, str(work_dir))
+    start_stream(stream, lambda batch, _: sizes.append(batch.count()), str(work_dir)).awaitTermination()
+    return sizes
+
+
+def test_a_lone_file_is_replayed_in_several_batches_and_only_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in put", ledger=[{}] * 12)
+    assert [batch_sizes(spark, data_dir, tmp_path / "work") for _ in range(2)] == [[4, 4, 4], []]
+
+
+@pytest.mark.parametrize(("files", "batches"), [(1, 1), (3, 3), (4, 4), (6, 3)])
+def test_a_folder_and_its_later_files_are_streamed_where_they_lie(spark, tmp_path, files, batches):
     for _ in range(files):
         data_dir = deliver(tmp_path / "in put", ledger=[{}] * (12 // files))
-    sizes, work_dir = [], tmp_path / "work"
-    stream = replay_table(Tables(spark, data_dir), LEDGER, str(work_dir))
-    start_stream(stream, lambda batch, _: sizes.append(batch.count()), str(work_dir)).awaitTermination()
-    assert sizes == [12 // batches] * batches and (work_dir / "pieces").exists() == (files == 1)
+    assert batch_sizes(spark, data_dir, tmp_path / "work") == [12 // batches] * batches
+    assert batch_sizes(spark, deliver(tmp_path / "in put", ledger=[{}] * 5), tmp_path / "work") == [5]
+    assert not list((tmp_path / "work").rglob("*.parquet"))
 
 
 @pytest.mark.parametrize("days", [1, 3])
@@ -148,14 +160,27 @@ def test_a_replay_keeps_the_dates_of_a_partitioned_table(spark, tmp_path, days):
     assert_same(stream_lake_upsert(spark, str(tmp_path)).select(*lake.columns), lake)
 
 
-def test_a_large_upsert_table_defers_merging_without_changing_what_is_read(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["k"], rewrite_bytes=0, max_change_sets=2)
-    batches = list(enumerate([{"a": 1, None: 1}, {"a": 0, "b": 2}, {None: 3}, {"a": 4}, {"b": 0}]))
-    batches.append(batches[-1])
-    current, stored_sets = {}, []
-    for batch_id, changes in batches:
+def test_every_reader_sees_one_current_row_per_key_after_each_batch(spark, tmp_path):
+    table, current = UpsertTable(spark, str(tmp_path), ["k"]), {}
+    batches = list(enumerate([{"a": 1, None: 1}, {"a": 0, "b": 2, "never held": 0}, {None: 3}, {"a": 4, "b": 0}]))
+    for batch_id, changes in [*batches, batches[-1]]:
         table.upsert(spark.createDataFrame(list(changes.items()), "k string, v int"), batch_id, F.col("v") == 0)
         current = {key: value for key, value in (current | changes).items() if value}
-        assert dict(rows(table.read())) == current
-        stored_sets.append(len(VersionedTable(spark, str(tmp_path)).partitions))
-    assert stored_sets == [1, 2, 3, 1, 2, 2]
+        for reader in (table, VersionedTable(spark, str(tmp_path))):
+            assert Counter(rows(reader.read(), "k", "v")) == Counter(current.items())
+
+
+def test_a_large_table_is_merged_at_once_and_only_where_a_batch_touches_it(spark, tmp_path):
+    def batch(first: int, last: int, mark: int):
+        return spark.range(first, last).select("id", F.xxhash64("id").alias("bulk"), F.lit(mark).alias("mark"))
+
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    with settings(spark, NOTHING_IS_SMALL):
+        table.upsert(batch(0, 500_000, 0), 0)
+        table.upsert(batch(500_000, 500_100, 1), 1)
+        assert Location(spark, str(tmp_path)).size() > 5_000_000
+        untouched = VersionedTable(spark, str(tmp_path)).folders([1])
+        table.upsert(batch(-10, 40, 2), 2)
+    stored = VersionedTable(spark, str(tmp_path))
+    assert sorted_rows(stored.read().groupBy("mark").count()) == [(0, 499_960), (1, 100), (2, 50)]
+    assert stored.folders([1]) == untouched
