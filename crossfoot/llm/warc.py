@@ -183,24 +183,41 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
-        for fields, block in _parsed(_decompressed(file["content"])):
+        for fields, block in chain.from_iterable(map(_parsed, _frames(file["content"]))):
             if fields["warc-type"] in ("response", "revisit"):
                 rows.append(_row(file["path"], fields, block))
                 size += len(block)
-            if size >= BATCH_BYTES // 4:
+            if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                 rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _decompressed(archive: bytes) -> io.BufferedReader:
-    magic, length = _SKIPPABLE.unpack_from(archive)
-    dictionary = None
-    if magic == _DICTIONARY_MAGIC:
-        stored = archive[_SKIPPABLE.size : _SKIPPABLE.size + length]
-        is_compressed = stored.startswith(zstandard.FRAME_HEADER)
-        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(stored) if is_compressed else stored)
-    return io.BufferedReader(zstandard.ZstdDecompressor(dictionary).stream_reader(archive, read_across_frames=True))
+def _frames(archive: bytes) -> Iterator[bytes]:
+    """The content of each frame that is not skippable, read with the dictionary that the archive holds."""
+    decompressor, rest = zstandard.ZstdDecompressor(), memoryview(archive)
+    while rest:
+        if rest[:4] == zstandard.FRAME_HEADER:
+            content, rest = _next_frame(decompressor, rest)
+            yield content
+            continue
+        magic, length = _SKIPPABLE.unpack_from(rest)
+        if magic >> 4 != _PADDING_MAGIC >> 4 or len(rest) < _SKIPPABLE.size + length:
+            raise ValueError("The archive is damaged or cut short.")
+        skipped, rest = bytes(rest[_SKIPPABLE.size :][:length]), rest[_SKIPPABLE.size + length :]
+        if magic == _DICTIONARY_MAGIC:
+            stored = zstandard.decompress(skipped) if skipped.startswith(zstandard.FRAME_HEADER) else skipped
+            decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(stored))
+
+
+def _next_frame(decompressor: zstandard.ZstdDecompressor, data: memoryview) -> tuple[bytes, memoryview]:
+    frame, pieces, used = decompressor.decompressobj(), [], 0
+    while not frame.eof:
+        if not (chunk := data[used : used + io.DEFAULT_BUFFER_SIZE]):
+            raise ValueError("The archive is cut short.")
+        pieces.append(frame.decompress(chunk))
+        used += len(chunk)
+    return b"".join(pieces), data[used - len(frame.unused_data) :]
 
 
 def _fields(lines: Iterable[bytes]) -> dict[str, str]:
@@ -208,7 +225,8 @@ def _fields(lines: Iterable[bytes]) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in pairs}
 
 
-def _parsed(stream: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
+def _parsed(records: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    stream = io.BytesIO(records)
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"Expected the start of a WARC record, found {version[:40]!r}.")
