@@ -1,14 +1,18 @@
 """From MinHash signatures to groups of similar items: banding, exact verification and connected components.
 
-The members of a bucket are never all paired. One pivot is compared with the others, and the links found merge
-groups across all buckets. A bucket is settled once its members share a group, which for a flock of near copies
-is at once. In the other buckets, further pivots are drawn from outside the largest group, more in each pass, until
-every pair is either connected or compared. The groups are thus exactly those that comparing all pairs would give.
+Pairs are never written out. One central pivot is compared with the other members of its bucket, and its links merge
+groups across all buckets. A bucket is settled once its members share a group, which for a flock of near copies is
+usually at once. In the other buckets, further pivots are drawn from outside the largest group, more in each pass,
+until every two members are either connected or compared. The groups are thus exactly those of comparing all pairs.
+
+The comparisons run in tiles of bounded size, a slice of a bucket's pivots against a slice of its members, and a tile
+returns only the links that join groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,17 +21,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named
+from crossfoot.llm.segments import changes, runs, sums
 from crossfoot.llm.words import multipliers, row_hashes
 from crossfoot.primitives.graph import component_roots
 from crossfoot.primitives.joins import lookup
 from crossfoot.sources.scratch import materialize
 
-# Each pass draws this many times as many pivots in a bucket as the one before.
-PIVOT_GROWTH = 64
+# The second pass draws this many pivots in a bucket, and each later pass so many times more.
+SECOND_PIVOTS, PIVOT_GROWTH = 4096, 8
+
+# A slice of a bucket holds about this many items, or fewer if they would have more than that many elements.
+SLICE_ITEMS, SLICE_ELEMENTS = 512, 300_000
 
 # A task contracts this many links in memory before the components are found across tasks.
 LINKS_PER_TASK = 1_000_000
 
+# Weights are stored in single precision, which must not push a pair at the threshold below it.
+ROUNDING = 1e-7
+
+
+class Vectors(NamedTuple):
+    """Weighted sets, as non-empty segments of distinct elements and their weights."""
+
+    elements: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def summing(cls, items: np.ndarray, elements: np.ndarray, weights: np.ndarray) -> Vectors:
+        """One set for each run of ascending item numbers, with the weights of its equal elements added up."""
+        order = np.lexsort((elements, items))
+        starts = np.flatnonzero(changes(elements[order]) | changes(items))
+        return cls(elements[order][starts], sums(weights[order], np.append(starts, len(order))), runs(items[starts]))
+
 
 class Banding(NamedTuple):
     """Signatures of `bands * rows` samples. Two items meet in a bucket if all rows of some band agree."""
@@ -63,56 +89,112 @@ def as_nodes(items: DataFrame) -> DataFrame:
     return materialize(items.withColumn("node", F.monotonically_increasing_id()))
 
 
-def with_groups(nodes: DataFrame, is_similar: Callable[[Column, Column], Column]) -> DataFrame:
-    """Replace the `buckets` and `features` of stored nodes with their `group`.
+def with_groups(nodes: DataFrame, vectors: Callable[[pa.Array], Vectors], threshold: float) -> DataFrame:
+    """Replace the `buckets`, `features` and `size` (in elements) of stored nodes with their `group`.
 
-    Two nodes are linked if they share a bucket and their features are similar. A group is a connected component,
-    named by its least node.
+    Two nodes are linked if they share a bucket, and the weighted Jaccard similarity of the `vectors` of their
+    features reaches the threshold. A group is a connected component, named by its least node.
     """
-    waiting = nodes.select("node", F.col("node").alias("group"), F.explode("buckets").alias("bucket"))
-    waiting, roots, quota = _with_first_pivots(waiting), nodes.select("node", F.col("node").alias("root")).limit(0), 1
-    while not waiting.isEmpty():
-        links = _verified(_pairs(waiting), nodes, is_similar)
+    load = F.greatest(F.lit(1 / SLICE_ITEMS), F.least(F.col("size") / SLICE_ELEMENTS, F.lit(1))).alias("load")
+    waiting = _with_central_pivots(nodes.select("node", load, F.explode("buckets").alias("bucket")))
+    # All the buckets of one pivot are taken as one, so that it is compared with each node once.
+    meeting = waiting.withColumn("bucket", F.col("pivot")).distinct()
+    roots, quota = nodes.select("node", F.col("node").alias("root")).where("false"), SECOND_PIVOTS
+    while cells := _cells_needed(meeting):
+        links = _verified(_in_tiles(meeting, nodes, cells), vectors, threshold)
         roots = _components(materialize(links.union(roots)))
+        remaining = materialize(_grouped(waiting.where("NOT is_pivot").select("bucket", "node", "load"), roots))
+        meeting = waiting = _with_outside_pivots(remaining, quota)
         quota *= PIVOT_GROWTH
-        waiting = _with_more_pivots(materialize(_grouped(waiting.where("NOT is_pivot"), roots)), quota)
-    return _grouped(nodes.drop("buckets", "features"), roots)
+    return _grouped(nodes.drop("buckets", "features", "size"), roots)
 
 
 def _grouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
 
 
-def _with_first_pivots(members: DataFrame) -> DataFrame:
-    """The members of the shared buckets. The least is the pivot, so that many buckets ask for the same pairs."""
-    buckets = members.groupBy("bucket").agg(*named(least=F.min("node"), greatest=F.max("node")))
-    shared = materialize(buckets.where("least < greatest").drop("greatest"))
-    members = lookup(members, shared, "bucket", "inner")
-    return materialize(members.selectExpr("bucket", "node", "group", "node = least AS is_pivot"))
+def _with_central_pivots(members: DataFrame) -> DataFrame:
+    """The members of the shared buckets. The pivot is the one whose buckets are fullest in all.
+
+    That is usually the original of a flock, which is similar to all its copies even if they are not to each other.
+    """
+    buckets = members.groupBy("bucket").agg(*named(count=F.count("*"), fill=F.sum("load"))).where("count > 1")
+    nodes = lookup(members, materialize(buckets), "bucket", "inner").groupBy("node", "load")
+    nodes = nodes.agg(*named(company=F.sum("fill"), buckets=F.collect_list("bucket")))
+    members = materialize(nodes.select("node", "load", "company", F.explode("buckets").alias("bucket")))
+    central = named(pivot=F.max(F.struct("company", "node"))["node"], member_slices=F.ceil(F.max("company")))
+    members = lookup(members.drop("company"), members.groupBy("bucket").agg(*central), "bucket")
+    return materialize(members.selectExpr("*", "node AS group", "node = pivot AS is_pivot", "1 AS pivot_slices"))
 
 
-def _with_more_pivots(members: DataFrame, quota: int) -> DataFrame:
+def _with_outside_pivots(members: DataFrame, quota: int) -> DataFrame:
     """The members of the unsettled buckets. About `quota` outside the largest group, or all if fewer, are pivots."""
-    sizes = members.groupBy("bucket", "group").count()
-    largest = F.max(F.struct("count", "group"))["group"]
-    buckets = sizes.groupBy("bucket").agg(*named(largest=largest, outsiders=F.sum("count") - F.max("count")))
+    groups = members.groupBy("bucket", "group").agg(*named(count=F.count("*"), fill=F.sum("load")))
+    largest, outsiders = F.max(F.struct("count", "group", "fill")), F.sum("count") - F.max("count")
+    pivot_fill = (F.sum("fill") - largest["fill"]) * quota / F.greatest(outsiders, F.lit(quota))
+    buckets = groups.groupBy("bucket").agg(
+        *named(largest=largest["group"], outsiders=outsiders),
+        *named(member_slices=F.ceil(F.sum("fill")), pivot_slices=F.ceil(pivot_fill)),
+    )
     members = lookup(members, materialize(buckets.where("outsiders > 0")), "bucket", "inner")
     is_pivot = (F.col("group") != F.col("largest")) & (F.pmod(F.xxhash64("node"), F.col("outsiders")) < quota)
-    return materialize(members.select("bucket", "node", "group", is_pivot.alias("is_pivot")))
-
-
-def _pairs(members: DataFrame) -> DataFrame:
-    pivots = members.where("is_pivot").select("bucket", *named(pivot="node", pivot_group="group"))
-    met = lookup(members, pivots, "bucket", "inner", where=F.col("group") != F.col("pivot_group"))
-    return materialize(met.select(*named(one=F.least("node", "pivot"), other=F.greatest("node", "pivot"))).distinct())
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, is_similar: Callable[[Column, Column], Column]) -> DataFrame:
-    joined = pairs
-    for side in ("one", "other"):
-        features = nodes.select(F.col("node").alias(side), F.col("features").alias(f"{side}_features"))
-        joined = lookup(joined, features, side, "inner", keys_like=pairs)
-    return joined.where(is_similar(F.col("one_features"), F.col("other_features"))).select("one", "other")
+    return materialize(members.withColumn("is_pivot", is_pivot).drop("largest", "outsiders"))
+
+
+def _cells_needed(members: DataFrame) -> int | None:
+    """Into how many calls the tiles are dealt, so that each gets about a slice's load; None if there is no tile."""
+    copies = F.col("pivot_slices") + F.when(F.col("is_pivot"), F.col("member_slices") - 1).otherwise(0)
+    return members.agg(F.ceil(F.sum(F.col("load") * copies))).first()[0]
+
+
+def _in_tiles(members: DataFrame, nodes: DataFrame, cells: int) -> DataFrame:
+    """Each member's features, in its column of the bucket's grid of tiles and, for a pivot, in its row too."""
+    rows, columns = F.col("pivot_slices"), F.col("member_slices")
+    row, column = (F.pmod(F.xxhash64("node", F.lit(seed)), slices) for seed, slices in enumerate((rows, columns)))
+
+    def along(first: Column, count: Column, step: Column) -> Column:
+        return F.sequence(first, first + (count - 1) * step, step)
+
+    own_column, own_row = along(column, rows, columns), along(row * columns, columns, F.lit(1))
+    tiles = F.when(F.col("is_pivot"), F.array_union(own_column, own_row)).otherwise(own_column)
+    placed = members.withColumn("place", F.explode(tiles)).select(
+        "node",
+        "group",
+        F.xxhash64("bucket", "place").alias("tile"),
+        (F.col("is_pivot") & (F.floor(F.col("place") / columns) == row)).alias("is_pivot"),
+    )
+    return placed.join(nodes.select("node", "features"), "node").withColumn("cell", F.pmod("tile", F.lit(cells)))
+
+
+def _verified(tiled: DataFrame, vectors: Callable[[pa.Array], Vectors], threshold: float) -> DataFrame:
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("tile")
+        elements, weights, offsets = vectors(cell["features"].combine_chunks())
+        groups, is_pivot, links = cell["group"].to_numpy(), cell["is_pivot"].to_numpy(), []
+        for start, end in pairwise(runs(cell["tile"].to_numpy())):
+            own = slice(offsets[start], offsets[end])
+            tile = Vectors(elements[own], weights[own], offsets[start : end + 1] - offsets[start])
+            links += _joining_links(tile, groups[start:end], np.flatnonzero(is_pivot[start:end]), threshold)
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
+
+    return tiled.groupBy("cell").applyInArrow(compare, "one long, other long")
+
+
+def _joining_links(tile: Vectors, groups: np.ndarray, pivots: np.ndarray, threshold: float) -> Iterator[tuple]:
+    """Compare each pivot with the whole tile at once, and link its group to every other that has a similar item."""
+    distinct, numbers = np.unique(tile.elements, return_inverse=True)
+    totals, pivot_weights = np.add.reduceat(tile.weights, tile.offsets[:-1]), np.zeros(len(distinct))
+    for pivot in pivots:
+        if (groups == groups[pivot]).all():
+            return
+        own = slice(*tile.offsets[pivot : pivot + 2])
+        pivot_weights[numbers[own]] = tile.weights[own]
+        common = np.add.reduceat(np.minimum(pivot_weights.take(numbers), tile.weights), tile.offsets[:-1])
+        pivot_weights[numbers[own]] = 0
+        is_similar = common >= (threshold - ROUNDING) * (totals + totals[pivot] - common)
+        if joined := set(groups[is_similar & (groups != groups[pivot])]):
+            yield from ((groups[pivot], group) for group in joined)
+            groups = np.where(np.isin(groups, list(joined)), groups[pivot], groups)
 
 
 def _components(links: DataFrame) -> DataFrame:

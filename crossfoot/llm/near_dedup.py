@@ -11,20 +11,20 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named
 from crossfoot.llm.documents import identity, unused_name
 from crossfoot.llm.frequencies import BLOCK_BYTES, Block, Corpus
-from crossfoot.llm.linking import Banding, as_nodes, with_groups
-from crossfoot.llm.segments import changes, find, from_bytes, owners, runs, slices, sums, to_bytes
+from crossfoot.llm.linking import ROUNDING, Banding, Vectors, as_nodes, with_groups
+from crossfoot.llm.segments import from_bytes, owners, slices, sums, to_bytes
 from crossfoot.llm.tasks import releasing_shuffles
 from crossfoot.llm.words import multipliers
 from crossfoot.primitives.joins import lookup
 from crossfoot.sources.scratch import materialize
 
-_VECTORS = "text_key binary, buckets array<long>, features struct<shingles: binary, weights: binary>"
+_VECTORS = "text_key binary, size long, buckets array<long>, features struct<shingles: binary, weights: binary>"
 
 
 def near_duplicates(
@@ -52,13 +52,11 @@ def near_duplicates(
     punctuation, is grouped only with its exact copies. Other odd input is treated as the package describes.
     """
     banding = Banding.tuned(threshold, samples, recall)
-    # Weights are stored in single precision, which must not push a pair at the threshold below it.
-    least = threshold - 1e-6
     with releasing_shuffles(docs.sparkSession):
         corpus = Corpus(docs, block_bytes)
-        sketch = partial(_sketches, n_texts=corpus.n_texts, idf_floor=idf_floor, least=least, banding=banding)
+        sketch = partial(_sketches, n_texts=corpus.n_texts, idf_floor=idf_floor, threshold=threshold, banding=banding)
         vectors = as_nodes(corpus.map_blocks(shingle_words, sketch, _VECTORS))
-        linked = with_groups(vectors, lambda one, other: _similarity(one, other) >= least)
+        linked = with_groups(vectors, _stored_vectors, threshold)
         leaders = _leaders(corpus.texts, linked.select("text_key", "group"))
     is_kept = (F.col("text_key") == F.col("leader.text_key")) & F.col("doc.doc_id").eqNullSafe(F.col("leader.first_id"))
     results = named(group_id=F.col("leader.first_id"), group_size="group_size", is_kept=is_kept)
@@ -84,7 +82,7 @@ def _leaders(texts: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def _sketches(
-    block: Block, frequencies: np.ndarray, n_texts: int, idf_floor: float, least: float, banding: Banding
+    block: Block, frequencies: np.ndarray, n_texts: int, idf_floor: float, threshold: float, banding: Banding
 ) -> pa.Table:
     """The vectors and buckets of a block's texts.
 
@@ -93,18 +91,16 @@ def _sketches(
     """
     idf = idf_floor + (1 - idf_floor) * np.log((n_texts + 1) / frequencies.clip(max=n_texts)) / np.log(n_texts + 1)
     is_shared, texts = frequencies > 1, owners(block.shingle_offsets)
-    can_link = sums(idf * is_shared, block.shingle_offsets) >= least * sums(idf, block.shingle_offsets)
+    can_link = sums(idf * is_shared, block.shingle_offsets) >= (threshold - ROUNDING) * sums(idf, block.shingle_offsets)
     private = from_bytes(block.text_keys, np.uint64)[0][::2]
-    chosen = can_link[texts]
-    texts, idf, elements = texts[chosen], idf[chosen], np.where(is_shared, block.shingles, private[texts])[chosen]
+    chosen, elements = can_link[texts], np.where(is_shared, block.shingles, private[texts])
+    elements, weights, offsets = Vectors.summing(texts[chosen], elements[chosen], idf[chosen])
 
-    order = np.lexsort((elements, texts))
-    starts = np.flatnonzero(changes(elements[order]) | changes(texts))
-    weights = sums(idf[order], np.append(starts, len(order))).astype(np.float32)
-    elements, offsets = elements[order][starts], runs(texts[starts])
+    weights = weights.astype(np.float32)
     features = [to_bytes(elements, offsets), to_bytes(weights, offsets)]
     columns = {
         "text_key": block.text_keys.filter(can_link),
+        "size": np.diff(offsets),
         "buckets": banding.buckets(weighted_minhash(elements, weights, offsets, banding.samples)),
         "features": pa.StructArray.from_arrays(features, ["shingles", "weights"]),
     }
@@ -141,16 +137,6 @@ def weighted_minhash(elements: np.ndarray, weights: np.ndarray, offsets: np.ndar
     return signatures
 
 
-def _similarity(one: Column, other: Column) -> Column:
-    @F.arrow_udf("double")
-    def weighted_jaccard(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(_weighted_jaccard, ones.to_pylist(), others.to_pylist()), pa.float64())
-
-    return weighted_jaccard(one, other)
-
-
-def _weighted_jaccard(one: dict[str, bytes], other: dict[str, bytes]) -> float:
-    weights, other_weights = (np.frombuffer(side["weights"], np.float32).astype(float) for side in (one, other))
-    places = find(np.frombuffer(other["shingles"], np.uint64), np.frombuffer(one["shingles"], np.uint64))
-    common = np.minimum(weights, other_weights[places])[places >= 0].sum()
-    return common / (weights.sum() + other_weights.sum() - common)
+def _stored_vectors(features: pa.StructArray) -> Vectors:
+    elements, offsets = from_bytes(features.field("shingles"), np.uint64)
+    return Vectors(elements, from_bytes(features.field("weights"), np.float32)[0].astype(np.float64), offsets)

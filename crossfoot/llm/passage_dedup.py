@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from crossfoot.functions.columns import named
 from crossfoot.llm.documents import fingerprint, whole_text, with_findings
 from crossfoot.llm.frequencies import BLOCK_BYTES, Block, Corpus
-from crossfoot.llm.linking import Banding, as_nodes, with_groups
-from crossfoot.llm.segments import changes, distinct, find, from_bytes, offsets_of, ranges, to_bytes
+from crossfoot.llm.linking import Banding, Vectors, as_nodes, with_groups
+from crossfoot.llm.segments import distinct, from_bytes, offsets_of, owners, ranges, to_bytes
 from crossfoot.llm.tasks import parts, releasing_shuffles
 from crossfoot.llm.words import mix, multipliers, shingles, split_words
 from crossfoot.primitives.joins import lookup
@@ -60,8 +60,9 @@ def remove_repeated_paragraphs(
         found = corpus.map_blocks(telling, partial(_paragraphs, telling=telling, min_words=min_words), _PARAGRAPHS)
         paragraphs = materialize(found.withColumn("wording", fingerprint(F.col("words"))))
         wordings = paragraphs.select("wording", F.col("words").alias("features")).distinct()
-        nodes = as_nodes(wordings.withColumn("buckets", _buckets(F.col("features"), shingle_words, banding)))
-        clusters = with_groups(nodes, lambda one, other: _similarity(one, other, shingle_words) >= threshold)
+        sketches = {"size": F.length("features") / 4, "buckets": _buckets(F.col("features"), shingle_words, banding)}
+        nodes = as_nodes(wordings.withColumns(sketches))
+        clusters = with_groups(nodes, partial(_shingle_sets, size=shingle_words), threshold)
         removals = _removals(corpus, paragraphs.drop("words"), materialize(clusters.select("wording", "group")))
     return with_findings(docs, removals, lambda found: _without_spans(found["spans"], min_words))
 
@@ -135,21 +136,10 @@ def _buckets(words: Column, shingle_words: int, banding: Banding) -> Column:
     return minhash_buckets(words)
 
 
-def _similarity(one: Column, other: Column, shingle_words: int) -> Column:
-    def shingle_sets(paragraphs: pa.Array) -> Iterator[np.ndarray]:
-        for part in parts(paragraphs):
-            hashes, offsets = _shingles(paragraphs[part], shingle_words)
-            yield from map(distinct, np.split(hashes, offsets[1:-1]))
-
-    def ratio(shingle_set: np.ndarray, other_set: np.ndarray) -> float:
-        common = np.count_nonzero(find(other_set, shingle_set) >= 0)
-        return common / (len(shingle_set) + len(other_set) - common)
-
-    @F.arrow_udf("double")
-    def jaccard(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(ratio, shingle_sets(ones), shingle_sets(others)), pa.float64())
-
-    return jaccard(one, other)
+def _shingle_sets(words: pa.Array, size: int) -> Vectors:
+    hashes, offsets = _shingles(words, size)
+    counted = Vectors.summing(owners(offsets), hashes, np.ones(len(hashes)))
+    return counted._replace(weights=np.ones(len(counted.elements)))
 
 
 def _removals(corpus: Corpus, paragraphs: DataFrame, clusters: DataFrame) -> DataFrame:
