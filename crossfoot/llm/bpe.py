@@ -17,9 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.llm.bpe_vocabulary import Vocabulary, cut_before_blanks
-from crossfoot.llm.documents import whole_text
+from crossfoot.llm.documents import whole_text, with_results
 from crossfoot.llm.segments import distinct, offsets_of, runs, to_lists
-from crossfoot.llm.tasks import BATCH_BYTES, parts, prepare_workers
+from crossfoot.llm.tasks import parts, prepare_workers
+
+# The text that one index covers. Each block pays once for every distinct word and rank, and takes about ten times
+# its size in memory.
+BLOCK_BYTES = 14 << 20
 
 _NONE = -1
 
@@ -36,8 +40,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _blocks(batches):
-            yield from _encode_block(texts, shared.value)
+        return _encode(batches, shared.value)
 
     return docs.withColumn("token_ids", token_ids(whole_text()))
 
@@ -58,29 +61,41 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
 
-def _blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Regroup texts into blocks of about a full batch, as each block pays once for every word and every rank."""
-    waiting, size = [], 0
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker for each task instead of two."""
+    prepare_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def encoded_and_decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode(batches, shared.value):
+            yield pa.StructArray.from_arrays([ids, shared.value.texts_of(ids)], ["token_ids", "decoded"])
+
+    return with_results(docs, encoded_and_decoded(whole_text()))
+
+
+def _encode(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    block, size = [], 0
     for texts in (texts[part] for texts in batches for part in parts(texts)):
-        waiting.append(texts)
-        if (size := size + texts.nbytes) >= BATCH_BYTES:
-            yield pa.concat_arrays(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.concat_arrays(waiting)
+        block.append(cut_before_blanks(texts))
+        if (size := size + texts.nbytes) >= BLOCK_BYTES:
+            yield from _encode_block(block, vocabulary)
+            block, size = [], 0
+    if block:
+        yield from _encode_block(block, vocabulary)
 
 
-def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.Array]:
-    cut = [cut_before_blanks(texts[part]) for part in parts(texts)]
-    chunks = pc.dictionary_encode(pa.concat_arrays([lists.values for lists in cut]))
+def _encode_block(block: list[pa.ListArray], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """The token ids of texts that are cut into chunks. Each distinct chunk is encoded once."""
+    chunks = pc.dictionary_encode(pa.chunked_array([texts.values for texts in block])).combine_chunks()
     symbols, word_offsets, chunk_offsets = vocabulary.spell(chunks.dictionary)
     merged = _PairIndex(symbols, word_offsets, vocabulary).merge_all()
-    is_token = merged != _NONE
-    tokens_of_chunk = to_lists(merged[is_token], offsets_of(is_token)[chunk_offsets])
+    places = np.flatnonzero(merged != _NONE)
+    tokens_of_chunk = to_lists(merged[places], np.searchsorted(places, chunk_offsets))
 
-    for lists, start in zip(cut, offsets_of([len(lists.values) for lists in cut])):
-        tokens = tokens_of_chunk.take(chunks.indices.slice(start, len(lists.values)))
-        yield pa.ListArray.from_arrays(tokens.offsets.take(lists.offsets), tokens.values)
+    for texts, start in zip(block, offsets_of([len(texts.values) for texts in block])):
+        tokens = tokens_of_chunk.take(chunks.indices.slice(start, len(texts.values)))
+        yield pa.ListArray.from_arrays(tokens.offsets.take(texts.offsets), tokens.values)
 
 
 class _PairIndex:

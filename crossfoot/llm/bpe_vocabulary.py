@@ -24,6 +24,10 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # A text on which a tokenizer shows whether its words can reach across a blank.
 _PROBE = "It's  one,\n\n two.\n3 4   é \t!\n"
 
+# Most chunks are a space, some Latin letters and perhaps a comma or full stop.
+_LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_CHUNK = re.compile(f"( [{_LATIN}]+)([.,])?")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in a folder, by default in the one that `TOKENIZER_DIR` names."""
@@ -63,6 +67,12 @@ class Vocabulary:
         self.special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
         self._check(settings)
 
+        # Plain chunks are spelt from a table, which is ten times as fast, if that gives what the library gives.
+        self.spelling = {ord(character): "".join(self._words(character)) for character in f"{_LATIN} .,"}
+        probes = [f" {letters}{ending}" for letters in (_LATIN, _LATIN[::-1]) for ending in ("", ".", ",")]
+        if any(self._chunk_words(probe) != self._words(probe) for probe in probes):
+            self.spelling = None
+
         suffix = model.get("end_of_word_suffix") or ""
         letters = {letter: (ids[letter], ids[letter + suffix]) for letter in ByteLevel.alphabet()}
         letters |= {letter: (ids[token], ids[token]) for token, letter in self.stand_ins.items()}
@@ -99,11 +109,16 @@ class Vocabulary:
         normal = self.normalizer.normalize_str(text) if self.normalizer is not None else text
         return [word for word, _ in self.splitter.pre_tokenize_str(normal)]
 
+    def _chunk_words(self, chunk: str) -> list[str]:
+        if self.spelling and (plain := _PLAIN_CHUNK.fullmatch(chunk)):
+            return [word.translate(self.spelling) for word in plain.groups() if word]
+        return self._words(chunk)
+
     def spell(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The chunks as one token for each byte, with the offsets of the words and of the chunks among them."""
         symbols, word_lengths, word_counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)], []
-        for part in parts(chunks, 1 << 18):
-            worded = [self._words(chunk) for chunk in chunks[part].to_pylist()]
+        for part in parts(chunks, 1 << 16):
+            worded = [self._chunk_words(chunk) for chunk in chunks[part].to_pylist()]
             characters, offsets = code_points([word for words in worded for word in words], ending="")
             letters, last = np.searchsorted(self.letters, characters), offsets[1:] - 1
             spelt = self.inner_ids[letters]

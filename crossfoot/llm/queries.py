@@ -48,7 +48,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_dir or scratch_path(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
     digest = F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest")
-    return read_archives(spark, folder).select("page_id", "payload_bytes", digest, "record_type", "refers_to", "url")
+    return read_archives(spark, folder).select("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         ids_sha256=F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
         decoded_sha256=F.sha2("decoded", 256),
     )
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select("doc_id", *digests)
+    return bpe.round_trip(_documents(spark, data_dir), vocabulary).select("doc_id", *digests)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

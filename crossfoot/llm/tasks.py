@@ -15,7 +15,7 @@ from crossfoot.llm.segments import slices
 from crossfoot.session import default_settings
 
 # Spark sends this much at a time to a Python worker, unless the session says otherwise.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 # Working arrays take some tens of bytes for each character, so a batch is worked through in smaller parts.
 PART_BYTES = 1 << 20
