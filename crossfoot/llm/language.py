@@ -176,10 +176,11 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModel:
     levels = grams.groupBy("lang", "size").agg(*named(discount=once / (once + 2 * twice), level_total=F.sum("n")))
     contexts = grams.groupBy("lang", "context").agg(F.sum("n").alias("context_total"))
     own = (F.col("n") - F.col("discount")) / F.col("context_total")
+    grams = lookup(grams, materialize(levels), ["lang", "size"]).withColumn("share", F.col("n") / F.col("level_total"))
     kept = (
-        grams.join(contexts, ["lang", "context"])
-        .join(levels, ["lang", "size"])
-        .orderBy(F.desc(F.col("n") / F.col("level_total")), "lang", "gram")
+        grams.where(F.col("share") >= _least_share(grams, max_grams))
+        .join(contexts, ["lang", "context"])
+        .orderBy(F.desc("share"), "lang", "gram")
         .limit(max_grams)
         .select("lang", "gram", own.alias("own"))
         .toArrow()
@@ -189,6 +190,15 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModel:
     return LanguageModel(order, *({lang: pair[side] for lang, pair in zip(languages, tables)} for side in (0, 1)))
 
 
+def _least_share(grams: DataFrame, wanted: int) -> float:
+    """A share that the wanted n-grams reach, and not many more, so that the others need not be ranked."""
+    bands = grams.groupBy(F.floor(4 * F.log2("share")).alias("band")).count().collect()
+    for band, count in sorted(bands, reverse=True):
+        if (wanted := wanted - count) <= 0:
+            return 2 ** ((band - 1) / 4)
+    return 0.0
+
+
 def _tables(kept: pa.Table, order: int) -> tuple[_Table, _Table]:
     """One language's own probabilities, and for each context the probability that they leave over."""
     characters, offsets = code_points(kept["gram"].to_pylist(), ending="")
