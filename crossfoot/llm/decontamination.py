@@ -46,13 +46,15 @@ class Criteria:
 
     A passage must reach `min_score` of the BM25 score that a piece of the item would give itself. A word of the
     item overlaps if it lies in a run of `run_words` that the text shares. Either the question overlaps by
-    `min_overlap`, and `min_words` words of the whole item do; or the answer alone meets both limits.
+    `min_overlap`, and `min_words` words of the whole item do; or the answer alone meets both limits; or, however
+    long the item is, the text has `sure_run_words` of it in a row.
     """
 
     min_score: float = 0.5
     min_overlap: float = 0.5
     min_words: int = 8
     run_words: int = 4
+    sure_run_words: int = 13
 
 
 def split_answers(items: DataFrame) -> DataFrame:
@@ -169,7 +171,8 @@ class _Searcher:
         asked, answered = (_shared_words(part, around, limits.run_words) for part in (question, answer))
         by_question = asked >= max(limits.min_overlap * len(question), limits.min_words - answered, 1)
         by_answer = answered >= max(limits.min_overlap * len(answer), limits.min_words)
-        if not (by_question or by_answer):
+        by_run = len(words) >= limits.sure_run_words and _shared_words(words, around, limits.sure_run_words)
+        if not (by_question or by_answer or by_run):
             return None
         return asked / len(question) if len(question) else None, answered / len(answer) if len(answer) else None
 

@@ -50,8 +50,9 @@ def test_copies_are_found_wherever_they_lie_however_the_index_is_split(spark, ma
         ANSWER: [(1, 0, 1)],
         f"{edited(QUESTION, 8, 16, 24)} {ANSWER}": [(1, 0.9, 1)],
         f"{LONG_QUESTION} {QUESTION}": [(1, 1, 0), (2, 1, None)],
-        " ".join(LONG_QUESTION.split()[:200]): [(2, 0.5, None)],
-        " ".join(LONG_QUESTION.split()[:199]): [],
+        " ".join(LONG_QUESTION.split()[100:140]): [(2, 0.1, None)],
+        edited(" ".join(LONG_QUESTION.split()[:220]), *range(0, 220, 11)): [(2, 0.5, None)],
+        edited(" ".join(LONG_QUESTION.split()[:219]), *range(0, 220, 11)): [],
         " ".join(reversed(f"{QUESTION} {ANSWER}".split())): [],
         "Is it so? Yes.": [],
         prose(6, 500): [],
