@@ -23,7 +23,7 @@ from crossfoot.llm.quality import clean_lines
 from crossfoot.llm.queries import DEFAULT_TOKENIZER
 from crossfoot.session import build_session
 from crossfoot.sources.files import Location
-from crossfoot.sources.scratch import scratch_path
+from crossfoot.sources.scratch import scratch_path, scratch_scope
 
 
 def _as_documents(docs: DataFrame) -> DataFrame:
@@ -53,9 +53,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and their number. A null or empty text has none."""
-    encoded = bpe.encode(docs, Vocabulary(tokenizer_file(DEFAULT_TOKENIZER)))
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Replace each text by its `token_ids`, their number and the digest of their decoding. A null text has none."""
+    encoded = bpe.round_trip(docs, Vocabulary(tokenizer_file(DEFAULT_TOKENIZER)))
+    controls = F.size("token_ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "lang", "source", *controls, "token_ids")
 
 
 STAGES = [
@@ -79,7 +80,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         table = output / name
         if not table.is_complete():
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(table.path)
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(table.path)
         docs = spark.read.parquet(table.path)
     return docs
 
