@@ -165,14 +165,15 @@ def robust_outliers(ledger: DataFrame, threshold: float = Z_THRESHOLD) -> DataFr
     """Amounts far from their program's exact median, measured in median absolute deviations.
 
     A few extreme values inflate a standard deviation until it hides lesser anomalies; they do not move
-    a median.
+    a median. The ledger is read twice: to count each program's amounts, and to pick the rows.
     """
     by = ["program_code"]
     claims = ledger.where(present("program_code", "incentive_amount"))
-    centres = staged(medians(claims, by, "incentive_amount", "centre"))
-    distances = lookup(claims, centres, by, "inner")
+    amounts = materialize(claims.groupBy(*by, "incentive_amount").count())
+    centres = staged(medians(amounts, by, "incentive_amount", "centre", "count"))
+    distances = lookup(amounts, centres, by, "inner")
     distances = distances.withColumn("distance", F.abs(F.col("incentive_amount") - F.col("centre")))
-    spreads = staged(medians(distances, [*by, "centre"], "distance", "spread"))
+    spreads = staged(medians(distances, [*by, "centre"], "distance", "spread", "count"))
 
     scales = spreads.select(
         *by, *named(median_amount=F.col("centre").cast("double"), median_deviation=F.col("spread").cast("double"))

@@ -121,10 +121,10 @@ def order_statistics(
     )
 
 
-def medians(rows: DataFrame, by: Sequence[str], value: str, median: str) -> DataFrame:
+def medians(rows: DataFrame, by: Sequence[str], value: str, median: str, weight: str | None = None) -> DataFrame:
     """Each group's exact median: the middle value, or the mean of the middle two."""
     middle = {"_lower": percentile(50), "_upper": lambda count: percentile(50)(count + 1)}
-    found = order_statistics(rows, by, value, middle)
+    found = order_statistics(rows, by, value, middle, weight)
     return found.select(*by, ((F.col("_lower") + F.col("_upper")) / 2).alias(median))
 
 
