@@ -5,7 +5,8 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -36,5 +37,5 @@ def plain_sql(runnable: Runnable) -> str | None:
 
     The statements are written for clarity rather than scale, and the tests hold the Spark code to them.
     """
-    file = resources.files(runnable.__module__.rpartition(".")[0]) / "sql" / f"{runnable.__name__}.sql"
+    file = Path(inspect.getfile(runnable)).parent / "sql" / f"{runnable.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
