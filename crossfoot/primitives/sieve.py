@@ -24,12 +24,30 @@ def possibly_matching(history: DataFrame, wanted: DataFrame, on: str | Sequence[
     """Every row of `history` whose key occurs in `wanted`, nulls equal, and under one in a hundred of the others.
 
     Callers aggregate what passes and then join it exactly. `wanted` is read twice, so it should be staged.
+    """
+    return history.join(*_sieve(history, wanted, on), "left_semi")
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are `possibly_matching`, and all the others."""
+    sieve = _sieve(rows, wanted, on)
+    return rows.join(*sieve, "left_semi"), rows.join(*sieve, "left_anti")
+
+
+def matching(history: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows of `history` whose keys occur in `wanted`, nulls equal."""
+    return lookup(staged(possibly_matching(history, wanted, on)), wanted.select(*on), on, "left_semi", null_safe=True)
+
+
+def _sieve(history: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> tuple[DataFrame, Column]:
+    """A table to broadcast, and the condition on which a row passes it.
+
     Keys that are too many to broadcast are packed into a Bloom filter, with all bits of a key in one word.
     """
     key_hash = common_hash(history, wanted, on)
     hashes = wanted.select(key_hash.alias("_sieve_hash"))
     if is_small(hashes):
-        return history.join(F.broadcast(hashes), key_hash == F.col("_sieve_hash"), "left_semi")
+        return F.broadcast(hashes), key_hash == F.col("_sieve_hash")
 
     pages = min(wanted.count() * _BYTES_PER_KEY, MAX_SIEVE_BYTES - 1) // (8 * _PAGE_WORDS) + 1
     page, word, bits = _address(F.col("_sieve_hash"), pages)
@@ -40,12 +58,7 @@ def possibly_matching(history: DataFrame, wanted: DataFrame, on: str | Sequence[
 
     page, word, bits = _address(key_hash, pages)
     passes = (page == F.col("_sieve_page")) & (F.col("_sieve_words")[word].bitwiseAND(bits) == bits)
-    return history.join(F.broadcast(sieve), passes, "left_semi")
-
-
-def matching(history: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Exactly the rows of `history` whose keys occur in `wanted`, nulls equal."""
-    return lookup(staged(possibly_matching(history, wanted, on)), wanted.select(*on), on, "left_semi", null_safe=True)
+    return F.broadcast(sieve), passes
 
 
 def _address(key_hash: Column, pages: int) -> tuple[Column, Column, Column]:
