@@ -47,12 +47,14 @@ def load_days(rows: DataFrame, path: str, day: str) -> DataFrame:
     if not stale:
         return stored
 
-    replace_partitions(rows.where(_partition_name(day).isin(*stale)).hint("rebalance", day), path, day)
+    is_stale = _partition_name(day).isin(*stale)
+    replace_partitions(rows.where(is_stale).hint("rebalance", day), path, day)
     for emptied in stale - wanted.keys():
         rows.drop(day).where("false").write.mode("overwrite").parquet((store / f"{day}={emptied}").path)
 
     stored = _read(rows, path)
-    if differing := {name for name, _ in wanted.items() ^ _control_totals(stored, day).items()}:
+    loaded = _control_totals(stored.where(is_stale), day)
+    if differing := [name for name in stale if loaded.get(name) != wanted.get(name)]:
         raise ControlTotalError(f"{path} differs from its input on {', '.join(sorted(differing))}")
     return stored
 
