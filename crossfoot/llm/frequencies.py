@@ -1,16 +1,19 @@
 """Telling every word shingle of a corpus in how many distinct texts it occurs.
 
 The texts are dealt into blocks of bounded size, as hashes of their words. Each block counts its own shingles and
-sends the counts to the shard that their hashes belong to. A shard adds them up and answers each block in the
-order in which it asked. A shingle that a third of the corpus holds thus costs one entry for each block, and rows
-carry whole arrays, so the exchange takes about ten bytes a word. Blocks and shards depend only on content, so a
-task that is run again gives the same rows.
+sends the counts to the shards that their hashes belong to. A shard adds them up and answers each block in the
+order in which it asked. Rows carry whole arrays, so a hop takes about seven bytes a word.
+
+With very many blocks, the counts travel in several hops, as in a butterfly network: a shard adds up what a few
+thousand senders have, and asks further shards in turn. So arrays stay long, and no shard hears from more than a
+few thousand senders, not even about a shingle that every text holds. Blocks and shards depend only on content, so
+a task that is run again gives the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +32,14 @@ from crossfoot.sources.scratch import materialize
 # The text in one block, on average.
 BLOCK_BYTES = 3 << 20
 
-# The shard stands for a hash's high bits, so only the low 48 are sent.
+# The most shards that a block or shard sends to, and hears from. Two hops serve 50 TB of text.
+MAX_FAN_OUT = 4096
+
+# The first shard stands for a hash's high bits, so only the low 48 are sent.
 _SENT_HASH = np.dtype([("low", "<u4"), ("middle", "<u2")])
 
 _WORDS = "block long, text_key binary, doc_id long, words binary"
-_QUESTIONS = "shard long, block long, hashes binary, counts binary"
+_QUESTIONS = "shard long, asker long, hashes binary, counts binary"
 _ANSWERS = "asker long, shard long, counts binary"
 
 
@@ -68,19 +74,19 @@ class Corpus:
 
     def map_blocks(self, size: int, function: Callable[[Block, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Apply a function to each block and the number of texts that hold each of its shingles of `size` words."""
-        n_shards, words = self._n_blocks, self._words()
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= self._n_blocks)
+        fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= self._n_blocks)
 
         def ask(rows: pa.Table) -> pa.Table:
-            return _questions(rows["block"][0], _block(rows, size), n_shards)
+            return _questions(rows["block"][0], *_holders(_block(rows, size)), fan_out, hop=0)
 
         def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
             block = _block(rows, size)
-            counts, _ = from_bytes(answers.sort_by("shard")["counts"], np.uint32)
-            return function(block, counts[np.unique(block.shingles, return_inverse=True)[1]])
+            return function(block, _told(answers)[np.unique(block.shingles, return_inverse=True)[1]])
 
-        questions = words.groupBy("block").applyInArrow(ask, _QUESTIONS)
-        answers = questions.groupBy("shard").applyInArrow(_answers, _ANSWERS)
-        return words.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(apply, schema)
+        blocks = self._words().groupBy("block")
+        answers = _answered(blocks.applyInArrow(ask, _QUESTIONS), fan_out, 1, hops)
+        return blocks.cogroup(answers.groupBy("asker")).applyInArrow(apply, schema)
 
     def _words(self) -> DataFrame:
         """Every document's words, and a row without words that claims each text for its first document's block.
@@ -119,24 +125,62 @@ def _block(rows: pa.Table, size: int) -> Block:
     return Block(keys, first_ids, words, (packed & 1).astype(bool), offsets, *shingles(words, offsets, size))
 
 
-def _questions(number: pa.Scalar, block: Block, n_shards: int) -> pa.Table:
+def _holders(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct shingles in ascending order, and how many of its texts hold each."""
     order = np.argsort(block.shingles, kind="stable")
     ordered = block.shingles[order]
     same_hash = runs(ordered)
-    hashes = ordered[same_hash[:-1]]
-    counts = sums(changes(ordered) | changes(owners(block.shingle_offsets)[order]), same_hash)
+    return ordered[same_hash[:-1]], sums(changes(ordered) | changes(owners(block.shingle_offsets)[order]), same_hash)
 
-    shards = ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
-    offsets, sent = runs(shards), np.empty(len(hashes), _SENT_HASH)
+
+def _questions(asker: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, fan_out: int, hop: int) -> pa.Table:
+    """Send ascending hashes on. Each hop replaces one digit of the sender's number, to the base `fan_out`."""
+    leading, ranges = (hashes >> 16, fan_out**hop) if hop else (hashes >> 32, fan_out)
+    digits, place = (leading * np.uint64(ranges) >> 32).astype(np.int64) % fan_out, fan_out**hop
+    offsets, sent = runs(digits), np.empty(len(hashes), _SENT_HASH)
     sent["low"], sent["middle"] = hashes, hashes >> 32
-    addresses = {"shard": shards[offsets[:-1]], "block": pa.repeat(number, len(offsets) - 1)}
-    packed = map(partial(to_bytes, offsets=offsets), (sent, counts.astype(np.uint32)))
-    return pa.table(addresses | dict(zip(("hashes", "counts"), packed)))
+    columns = {
+        "shard": asker.as_py() + (digits[offsets[:-1]] - asker.as_py() // place % fan_out) * place,
+        "asker": pa.repeat(asker, len(offsets) - 1),
+        "hashes": to_bytes(sent, offsets),
+        "counts": to_bytes(counts.astype(np.uint32), offsets),
+    }
+    return pa.table(columns)
+
+
+def _answered(questions: DataFrame, fan_out: int, hop: int, hops: int) -> DataFrame:
+    """The corpus-wide counts for each row of questions that have made `hop` of their hops."""
+
+    def ask(rows: pa.Table) -> pa.Table:
+        hashes, totals, _ = _added_up(rows)
+        return _questions(rows["shard"][0], hashes, totals, fan_out, hop)
+
+    def answer(rows: pa.Table) -> pa.Table:
+        _, totals, numbers = _added_up(rows)
+        return _answers(rows, totals[numbers])
+
+    def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(rows, _told(answers)[_added_up(rows)[2]])
+
+    shards = questions.groupBy("shard")
+    if hop == hops:
+        return shards.applyInArrow(answer, _ANSWERS)
+    further = _answered(shards.applyInArrow(ask, _QUESTIONS), fan_out, hop + 1, hops)
+    return shards.cogroup(further.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _added_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, their totals, and for each hash that was sent its place among them."""
+    sent, counts = from_bytes(questions["hashes"], _SENT_HASH)[0], from_bytes(questions["counts"], np.uint32)[0]
+    hashes, numbers = np.unique((sent["middle"].astype(np.uint64) << 32) | sent["low"], return_inverse=True)
+    return hashes, np.minimum(np.bincount(numbers, counts), np.iinfo(np.uint32).max).astype(np.uint32), numbers
+
+
+def _answers(questions: pa.Table, totals: np.ndarray) -> pa.Table:
+    offsets = from_bytes(questions["counts"], np.uint32)[1]
+    return questions.select(["asker", "shard"]).append_column("counts", to_bytes(totals, offsets))
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    sent, offsets = from_bytes(questions["hashes"], _SENT_HASH)
-    _, numbers = np.unique((sent["middle"].astype(np.uint64) << 32) | sent["low"], return_inverse=True)
-    totals = np.bincount(numbers, from_bytes(questions["counts"], np.uint32)[0])
-    counts = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)[numbers]
-    return pa.table({"asker": questions["block"], "shard": questions["shard"], "counts": to_bytes(counts, offsets)})
+def _told(answers: pa.Table) -> np.ndarray:
+    """The counts that one asker got, in the order of its hashes."""
+    return from_bytes(answers.sort_by("shard")["counts"], np.uint32)[0]

@@ -163,7 +163,8 @@ def _in_tiles(members: DataFrame, nodes: DataFrame, cells: int) -> DataFrame:
         F.xxhash64("bucket", "place").alias("tile"),
         (F.col("is_pivot") & (F.floor(F.col("place") / columns) == row)).alias("is_pivot"),
     )
-    return placed.join(nodes.select("node", "features"), "node").withColumn("cell", F.pmod("tile", F.lit(cells)))
+    placed = placed.withColumn("cell", F.pmod("tile", F.lit(cells)))
+    return lookup(placed, nodes.select("node", "features"), "node", "inner")
 
 
 def _verified(tiled: DataFrame, vectors: Callable[[pa.Array], Vectors], threshold: float) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from crossfoot.llm import linking
+from crossfoot.llm import frequencies, linking
 from crossfoot.llm.frequencies import Corpus
 from crossfoot.llm.linking import Banding, Vectors, as_nodes, with_groups
 from crossfoot.llm.near_dedup import near_duplicates, weighted_minhash
@@ -30,10 +30,12 @@ def families() -> list[str]:
     return [*texts, "Two words", "two, WORDS!", "two words more"]
 
 
-def test_every_shingle_learns_in_how_many_distinct_texts_it_occurs(spark):
-    def listed(block, frequencies):
-        return pa.table({"doc_id": block.first_ids, "counts": to_lists(frequencies.astype(int), block.shingle_offsets)})
+@pytest.mark.parametrize("fan_out", [frequencies.MAX_FAN_OUT, 4])
+def test_every_shingle_learns_in_how_many_distinct_texts_it_occurs(spark, monkeypatch, fan_out):
+    def listed(block, counts):
+        return pa.table({"doc_id": block.first_ids, "counts": to_lists(counts.astype(int), block.shingle_offsets)})
 
+    monkeypatch.setattr(frequencies, "MAX_FAN_OUT", fan_out)
     texts = [*families(), *families()[:9], None]
     corpus = Corpus(documents(spark, texts), block_bytes=5_000)
     holders = Counter(shingle for text in set(texts) for shingle in set(shingle_list(text)))
@@ -106,6 +108,11 @@ def test_the_groups_are_those_of_comparing_all_pairs(spark):
     ]
 
 
+def test_blocks_that_hold_only_copies_or_no_words_do_no_harm(spark):
+    docs = documents(spark, ["a", "a", "a", "!", "?", None, ""])
+    assert column(near_duplicates(docs, block_bytes=1), "group_id") == [0, 0, 0, 3, 4, 5, 5]
+
+
 def test_near_copies_that_make_up_most_of_the_corpus_are_one_group(spark):
     base = prose(1, 120)
     texts = [prose(2, 120), *(edited(base, number % 120, mark=f"v{number}") for number in range(600)), base]
