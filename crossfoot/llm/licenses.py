@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions.columns import named
 from crossfoot.llm.documents import ascii_lower, identity, whole_text
 from crossfoot.llm.license_templates import TEMPLATES, Template
+from crossfoot.primitives.rows import repeat_rows
 
 # A word is a run of lower-case ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -56,8 +57,7 @@ def scan_licenses(
     found = spans.groupBy("doc", "n_words").agg(
         F.array_sort(F.collect_list(F.when(is_verified, place))).alias("licenses"), F.sum("rows").alias("rows")
     )
-    for_each_row = found.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return for_each_row.select("doc.doc_id", F.col("n_words").cast("long"), "licenses")
+    return repeat_rows(found, F.col("rows")).select("doc.doc_id", F.col("n_words").cast("long"), "licenses")
 
 
 def _template_grams(templates: Sequence[Template]) -> pa.Table:
