@@ -32,7 +32,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`: each whole text as the tokenizers library encodes it, with no token added, cut or padded.
 
     The strings of special tokens become those tokens. A null or empty text has no tokens. Where a pair overlaps
-    itself, as in "aaa", the leftmost is merged. Other odd input is treated as the package describes. Nothing is
+    itself, as in "aaa", the leftmost is merged. Texts of any length are read whole. Repeated rows, and rows without
+    an id, each get their result. A column that has a result's name is replaced, and no rows give no rows. Nothing is
     shuffled, and the result does not depend on which texts share a task.
     """
     prepare_workers(docs.sparkSession)

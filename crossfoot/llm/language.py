@@ -111,8 +111,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - `rejected` says that the text fits even that language unusually badly. `language` is then `und`, and
       otherwise the nearest.
 
-    A text that is null, empty or without a letter is `und` with confidence 0, and so is every text if the model
-    has learnt no language. Other odd input is treated as the package describes.
+    A text that is null, empty or without a letter is `und` with confidence 0, and so is every text if the model has
+    learnt no language. Texts of any length are read whole. Repeated rows, and rows without an id, each get their
+    result. A column that has a result's name is replaced, and no rows give no rows.
     """
     prepare_workers(docs.sparkSession)
     scores = F.when(whole_text().rlike(r"\p{L}"), _scores(docs, model))

@@ -41,9 +41,10 @@ def scan_licenses(
     needs them all; a longer template needs `min_coverage`, and may gain or lose `max_drift` words at any point.
     Case (of A-Z), punctuation and line breaks do not matter.
 
-    Places are sorted by their start, and those that overlap or tie are all listed. A null or empty text has no
-    words and no places. Further columns are left out; other odd input is treated as the package describes.
-    The texts are read once, and only the k-grams that some template holds are shuffled.
+    Places are sorted by their start, and those that overlap or tie are all listed. A null or empty text has no words
+    and no places. Texts of any length are read whole. Repeated rows, and rows without an id, each get their result.
+    Further columns are left out, and no rows give no rows. The texts are read once, and only the k-grams that some
+    template holds are shuffled.
     """
     grams = _template_grams(templates)
     sizes = sorted({GRAM_WORDS, *grams["size"].to_pylist()})

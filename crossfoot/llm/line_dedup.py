@@ -17,9 +17,10 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1
     Lines end at line feeds, and are compared without the ASCII blanks at their ends and without the case of A-Z.
     Those with fewer than `min_length` characters left always stay. The other lines keep their order and spelling.
 
-    Every row is returned with its new `text`, `n_lines` (before) and `n_dropped`, even if nothing of it is left.
-    A null or empty text is one empty line and comes back empty. A line counts once for a document, however often
-    it or the document's row is repeated. Other odd input is treated as the package describes.
+    Every row is returned with its new `text`, `n_lines` (before) and `n_dropped`, even if nothing of it is left. A
+    null or empty text is one empty line and comes back empty. A line counts once for a document, however often it or
+    the document's row is repeated. Texts of any length are read whole. Repeated rows, and rows without an id, each
+    get their result. A column that has a result's name is replaced, and no rows give no rows.
 
     Only the lines' hashes and positions are counted and joined. The texts are shuffled at most once.
     """

@@ -48,8 +48,9 @@ def near_duplicates(
     scaled to run from `idf_floor` for a shingle of every text to 1 for a unique one. With a floor of 0, the more
     near copies a text had, the less would their common part count against their edits.
 
-    A text with fewer words than a shingle is one shingle. One without words, be it null, empty or mere
-    punctuation, is grouped only with its exact copies. Other odd input is treated as the package describes.
+    A text with fewer words than a shingle is one shingle. One without words, be it null, empty or mere punctuation,
+    is grouped only with its exact copies. Texts of any length are read whole. Repeated rows, and rows without an id,
+    each get their result. Further columns are left out, and no rows give no rows.
     """
     banding = Banding.tuned(threshold, samples, recall)
     with releasing_shuffles(docs.sparkSession):

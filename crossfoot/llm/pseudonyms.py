@@ -28,8 +28,9 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS,
 
     Every row is returned with its new `text` and `pseudonyms`, the `kind` and new `value` of each replacement in
     order. What only looks like an identifier, such as a number that fails its check digit or the 30th of February,
-    stays as it is. A null or empty text comes back empty, without pseudonyms. Other odd input is treated as the
-    package describes. Nothing is shuffled.
+    stays as it is. A null or empty text comes back empty, without pseudonyms. Texts of any length are read whole.
+    Repeated rows, and rows without an id, each get their result. A column that has a result's name is replaced, and
+    no rows give no rows. Nothing is shuffled.
 
     The key is part of the query plan, so protect plans and event logs as you do the key. Formats with few values,
     such as dates, can be told apart by their frequency: pseudonyms hide values, but do not make text anonymous.

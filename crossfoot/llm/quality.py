@@ -107,8 +107,9 @@ def clean_lines(
     - `n_lines_removed`, `failed_rules` (the first rule that each removed line fails) and `lost_share`.
     - `base_failed` (too short or too repetitive), `kept`, and the first `reject_reason`.
 
-    Blank lines are not judged and stay. A null or empty text has no words and is rejected as too short. A value
-    that lies exactly on a limit passes. Other odd input is treated as the package describes.
+    Blank lines are not judged and stay. A null or empty text has no words and is rejected as too short. A value that
+    lies exactly on a limit passes. Texts of any length are read whole. Repeated rows, and rows without an id, each
+    get their result. A column that has a result's name is replaced, and no rows give no rows.
     """
     prepare_workers(docs.sparkSession)
     name = unused_name()
