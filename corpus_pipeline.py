@@ -4,6 +4,9 @@
 
 Each stage is written as Parquet and read again by the next, so every step can be inspected, and a run that was
 stopped goes on from its last finished stage.
+
+Every stage reads texts whole, accepts null in any column, leaves out columns that `documents` does not have, and
+turns a table without rows into one without rows. Repeated rows share one fate until `near_dedup` leaves one of them.
 """
 
 from __future__ import annotations
@@ -72,8 +75,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Take the input's `documents` through all stages, and return the last stage's table.
 
     A stage that `output_dir` already holds in full is not run again, so use a new folder for new input. Without
-    one, the tables last only as long as the application. Every stage leaves out further columns of its input, and
-    turns a table without rows into one without rows.
+    one, the tables last only as long as the application.
     """
     output = Location(spark, output_dir or scratch_path(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
