@@ -73,7 +73,8 @@ def find_contamination(
     breaks do not matter. All items found are listed, in the order of their ids; repeated items count once.
 
     Null and empty texts are clean, and so is every text if there are no items. An item of fewer than `min_words`
-    words cannot be told from chance, and marks nothing. Other odd input is treated as the package describes.
+    words cannot be told from chance, and marks nothing. Texts of any length are read whole. Repeated rows, and rows
+    without an id, each get their result. A column that has a result's name is replaced, and no rows give no rows.
     """
     prepare_workers(docs.sparkSession)
     items = _worded(items)
@@ -91,7 +92,7 @@ def find_contamination(
     def results(row: Column) -> Column:
         return F.struct(*named(contaminated=row.isNotNull(), leaks=F.coalesce(row["leaks"], F.array())))
 
-    return with_findings(docs, materialize(leaks), results)
+    return with_findings(docs, materialize(leaks), results, rare=True)
 
 
 def _worded(items: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named
+from crossfoot.primitives.sieve import sifted
 from crossfoot.sources.files import join_path
-from crossfoot.sources.scratch import is_small
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = " \t\n\v\f\r"
@@ -63,14 +63,19 @@ def with_results(docs: DataFrame, results: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column]) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column], *, rare: bool = False
+) -> DataFrame:
     """Add the results that follow from a stored table with at most one row for each `doc`.
 
-    `results` gets that row as a struct, or null. Findings that are too large to broadcast are hashed partition
-    by partition, so the texts are shuffled once and never sorted. Copies of a text are spread by their ids.
+    `results` gets that row as a struct, or null. Findings grow with the corpus, so they are never broadcast. They
+    are hashed partition by partition: the texts are shuffled once, spread by their ids, and never sorted. If
+    findings are `rare`, it pays to read the documents twice, and to shuffle only those that may have one.
     """
     key, found = unused_name(), unused_name()
+    keyed = docs.withColumn(key, identity())
     table = findings.select(F.col("doc").alias(key), F.struct(*findings.drop("doc").columns).alias(found))
-    table = table.hint("broadcast" if is_small(findings) else "shuffle_hash")
-    joined = docs.withColumn(key, identity()).join(table, key, "left")
-    return with_results(joined, results(F.col(found))).drop(key, found)
+    affected, others = sifted(keyed, table, key) if rare else (keyed, keyed.where("false"))
+    joined = affected.join(table.hint("shuffle_hash"), key, "left").drop(key)
+    joined = joined.union(others.drop(key).withColumn(found, F.lit(None)))
+    return with_results(joined, results(F.col(found))).drop(found)

@@ -52,7 +52,8 @@ def remove_repeated_paragraphs(
 
     Every row is returned with its new `text`, `n_removed_words`, `n_removed_chars` and `removed`, the `start` and
     `end` of each removed span in code points of the old text. Null, empty and short texts lose nothing, and null
-    comes back empty. Other odd input is treated as the package describes.
+    comes back empty. Texts of any length are read whole. Repeated rows, and rows without an id, each get their
+    result. A column that has a result's name is replaced, and no rows give no rows.
     """
     banding, telling = Banding.tuned(threshold, samples, recall), min(_TELLING_WORDS, min_words)
     with releasing_shuffles(docs.sparkSession):
@@ -64,7 +65,7 @@ def remove_repeated_paragraphs(
         nodes = as_nodes(wordings.withColumns(sketches))
         clusters = with_groups(nodes, partial(_shingle_sets, size=shingle_words), threshold)
         removals = _removals(corpus, paragraphs.drop("words"), materialize(clusters.select("wording", "group")))
-    return with_findings(docs, removals, lambda found: _without_spans(found["spans"], min_words))
+    return with_findings(docs, removals, lambda found: _without_spans(found["spans"], min_words), rare=True)
 
 
 def _paragraphs(block: Block, frequencies: np.ndarray, telling: int, min_words: int) -> pa.Table:
