@@ -53,14 +53,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame now and return it as a stored table without lineage."""
-    stored = _store(df)
+    stored = store(df)
     # When thousands of tasks write a few rows each, the files' footers alone make a small table look large.
     if not is_small(stored) and len(stored.inputFiles()) > max(_FEW_FILES, estimated_bytes(stored) / _TINY_FILE_BYTES):
-        return _store(stored.hint("rebalance"))
+        return store(stored.hint("rebalance"))
     return stored
 
 
-def _store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame) -> DataFrame:
+    """`materialize` without compacting small files, for a table that nothing waits to broadcast."""
     path = scratch_path(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
