@@ -22,6 +22,7 @@ from crossfoot.llm.segments import from_bytes, owners, slices, sums, to_bytes
 from crossfoot.llm.tasks import releasing_shuffles
 from crossfoot.llm.words import multipliers
 from crossfoot.primitives.joins import lookup
+from crossfoot.primitives.sieve import sifted
 from crossfoot.sources.scratch import materialize
 
 _VECTORS = "text_key binary, size long, buckets array<long>, features struct<shingles: binary, weights: binary>"
@@ -65,11 +66,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """One row of each group of `near_duplicates`, with all its columns."""
+    """One row of each group of `near_duplicates`, with all its columns. Documents without a copy are not shuffled."""
     key = unused_name()
-    kept = near_duplicates(docs, **options).where("is_kept").select(F.col("doc").alias(key))
-    keyed = docs.withColumn(key, identity()).dropDuplicates([key])
-    return keyed.join(kept, key, "left_semi").drop(key)
+    verdicts = near_duplicates(docs, **options).where("group_size > 1")
+    verdicts = materialize(verdicts.select(F.col("doc").alias(key), "is_kept"))
+    grouped, alone = sifted(docs.withColumn(key, identity()), verdicts, key)
+    kept = grouped.dropDuplicates([key]).join(verdicts.where("NOT is_kept"), key, "left_anti")
+    return kept.drop(key).union(alone.drop(key))
 
 
 def _leaders(texts: DataFrame, linked: DataFrame) -> DataFrame:
