@@ -6,7 +6,8 @@ usually at once. In the other buckets, further pivots are drawn from outside the
 until every two members are either connected or compared. The groups are thus exactly those of comparing all pairs.
 
 The comparisons run in tiles of bounded size, a slice of a bucket's pivots against a slice of its members, and a tile
-returns only the links that join groups.
+returns only the links that join groups. Aggregates are stored before they are joined back, as adaptive execution
+then splits a hot bucket over many tasks.
 """
 
 from __future__ import annotations
@@ -24,8 +25,7 @@ from crossfoot.functions.columns import named
 from crossfoot.llm.segments import changes, runs, sums
 from crossfoot.llm.words import multipliers, row_hashes
 from crossfoot.primitives.graph import component_roots
-from crossfoot.primitives.joins import lookup
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import store
 
 # The second pass draws this many pivots in a bucket, and each later pass so many times more.
 SECOND_PIVOTS, PIVOT_GROWTH = 4096, 8
@@ -86,7 +86,7 @@ class Banding(NamedTuple):
 
 def as_nodes(items: DataFrame) -> DataFrame:
     """Store items, giving each a `node` number. It is read back from storage, so a retry cannot change it."""
-    return materialize(items.withColumn("node", F.monotonically_increasing_id()))
+    return store(items.withColumn("node", F.monotonically_increasing_id()))
 
 
 def with_groups(nodes: DataFrame, vectors: Callable[[pa.Array], Vectors], threshold: float) -> DataFrame:
@@ -102,8 +102,8 @@ def with_groups(nodes: DataFrame, vectors: Callable[[pa.Array], Vectors], thresh
     roots, quota = nodes.select("node", F.col("node").alias("root")).where("false"), SECOND_PIVOTS
     while cells := _cells_needed(meeting):
         links = _verified(_in_tiles(meeting, nodes, cells), vectors, threshold)
-        roots = _components(materialize(links.union(roots)))
-        remaining = materialize(_grouped(waiting.where("NOT is_pivot").select("bucket", "node", "load"), roots))
+        roots = _components(store(links.union(roots)))
+        remaining = store(_grouped(waiting.where("NOT is_pivot").select("bucket", "node", "load"), roots))
         meeting = waiting = _with_outside_pivots(remaining, quota)
         quota *= PIVOT_GROWTH
     return _grouped(nodes.drop("buckets", "features", "size"), roots)
@@ -119,12 +119,12 @@ def _with_central_pivots(members: DataFrame) -> DataFrame:
     That is usually the original of a flock, which is similar to all its copies even if they are not to each other.
     """
     buckets = members.groupBy("bucket").agg(*named(count=F.count("*"), fill=F.sum("load"))).where("count > 1")
-    nodes = lookup(members, materialize(buckets), "bucket", "inner").groupBy("node", "load")
+    nodes = members.join(store(buckets), "bucket").groupBy("node", "load")
     nodes = nodes.agg(*named(company=F.sum("fill"), buckets=F.collect_list("bucket")))
-    members = materialize(nodes.select("node", "load", "company", F.explode("buckets").alias("bucket")))
+    members = store(nodes.select("node", "load", "company", F.explode("buckets").alias("bucket")))
     central = named(pivot=F.max(F.struct("company", "node"))["node"], member_slices=F.ceil(F.max("company")))
-    members = lookup(members.drop("company"), members.groupBy("bucket").agg(*central), "bucket")
-    return materialize(members.selectExpr("*", "node AS group", "node = pivot AS is_pivot", "1 AS pivot_slices"))
+    members = members.drop("company").join(store(members.groupBy("bucket").agg(*central)), "bucket")
+    return store(members.selectExpr("*", "node AS group", "node = pivot AS is_pivot", "1 AS pivot_slices"))
 
 
 def _with_outside_pivots(members: DataFrame, quota: int) -> DataFrame:
@@ -136,9 +136,9 @@ def _with_outside_pivots(members: DataFrame, quota: int) -> DataFrame:
         *named(largest=largest["group"], outsiders=outsiders),
         *named(member_slices=F.ceil(F.sum("fill")), pivot_slices=F.ceil(pivot_fill)),
     )
-    members = lookup(members, materialize(buckets.where("outsiders > 0")), "bucket", "inner")
+    members = members.join(store(buckets.where("outsiders > 0")), "bucket")
     is_pivot = (F.col("group") != F.col("largest")) & (F.pmod(F.xxhash64("node"), F.col("outsiders")) < quota)
-    return materialize(members.withColumn("is_pivot", is_pivot).drop("largest", "outsiders"))
+    return store(members.withColumn("is_pivot", is_pivot).drop("largest", "outsiders"))
 
 
 def _cells_needed(members: DataFrame) -> int | None:
@@ -163,8 +163,7 @@ def _in_tiles(members: DataFrame, nodes: DataFrame, cells: int) -> DataFrame:
         F.xxhash64("bucket", "place").alias("tile"),
         (F.col("is_pivot") & (F.floor(F.col("place") / columns) == row)).alias("is_pivot"),
     )
-    placed = placed.withColumn("cell", F.pmod("tile", F.lit(cells)))
-    return lookup(placed, nodes.select("node", "features"), "node", "inner")
+    return placed.join(nodes.select("node", "features"), "node").withColumn("cell", F.pmod("tile", F.lit(cells)))
 
 
 def _verified(tiled: DataFrame, vectors: Callable[[pa.Array], Vectors], threshold: float) -> DataFrame:

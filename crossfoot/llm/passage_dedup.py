@@ -24,7 +24,7 @@ from crossfoot.llm.segments import distinct, from_bytes, offsets_of, owners, ran
 from crossfoot.llm.tasks import parts, releasing_shuffles
 from crossfoot.llm.words import mix, multipliers, shingles, split_words
 from crossfoot.primitives.joins import lookup
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import store
 
 # Unrelated texts rarely share this many words in a row, and similar paragraphs practically always do.
 _TELLING_WORDS = 10
@@ -59,12 +59,12 @@ def remove_repeated_paragraphs(
     with releasing_shuffles(docs.sparkSession):
         corpus = Corpus(docs, block_bytes)
         found = corpus.map_blocks(telling, partial(_paragraphs, telling=telling, min_words=min_words), _PARAGRAPHS)
-        paragraphs = materialize(found.withColumn("wording", fingerprint(F.col("words"))))
+        paragraphs = store(found.withColumn("wording", fingerprint(F.col("words"))))
         wordings = paragraphs.select("wording", F.col("words").alias("features")).distinct()
         sketches = {"size": F.length("features") / 4, "buckets": _buckets(F.col("features"), shingle_words, banding)}
         nodes = as_nodes(wordings.withColumns(sketches))
         clusters = with_groups(nodes, partial(_shingle_sets, size=shingle_words), threshold)
-        removals = _removals(corpus, paragraphs.drop("words"), materialize(clusters.select("wording", "group")))
+        removals = _removals(corpus, paragraphs.drop("words"), clusters.select("wording", "group"))
     return with_findings(docs, removals, lambda found: _without_spans(found["spans"], min_words), rare=True)
 
 
@@ -144,18 +144,18 @@ def _shingle_sets(words: pa.Array, size: int) -> Vectors:
 
 
 def _removals(corpus: Corpus, paragraphs: DataFrame, clusters: DataFrame) -> DataFrame:
-    """For each `doc` that loses something, the `spans` of words."""
-    clustered = materialize(lookup(paragraphs, clusters, "wording").drop("wording"))
+    """For each `doc` that loses something, the `spans` of words. Adaptive execution splits a hot cluster."""
+    clustered = store(paragraphs.join(clusters, "wording").drop("wording"))
     precedence = F.struct(F.col("first_id").isNull(), "first_id", "text_key")
-    keepers = materialize(clustered.groupBy("group").agg(F.min(precedence)["text_key"].alias("keeper")))
-    lost = lookup(clustered, keepers, "group").where("text_key != keeper")
+    keepers = store(clustered.groupBy("group").agg(F.min(precedence)["text_key"].alias("keeper")))
+    lost = clustered.join(keepers, "group").where("text_key != keeper")
     lost = lost.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    affected = materialize(corpus.texts.join(lost, "text_key", "left").where("spans IS NOT NULL OR rows > 1"))
+    affected = store(corpus.texts.join(lost, "text_key", "left").where("spans IS NOT NULL OR rows > 1"))
 
     everything = F.array(F.struct(*named(start=F.lit(0).cast("long"), end=F.lit(_EVERY_WORD))))
     spans = F.when(F.col("doc.doc_id").eqNullSafe(F.col("first_id")), F.col("spans")).otherwise(everything)
     removals = lookup(corpus.members, affected, "text_key", "inner").select("doc", spans.alias("spans"))
-    return materialize(removals.where("spans IS NOT NULL").distinct())
+    return store(removals.where("spans IS NOT NULL").distinct())
 
 
 def _without_spans(spans: Column, min_words: int) -> Column:
