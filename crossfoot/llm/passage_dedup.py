@@ -2,7 +2,8 @@
 
 A paragraph is first of all a line. But copied passages are often pasted into the middle of a line, or broken
 over several short ones, and would then match nothing. So the stretches whose wording other texts share are
-paragraphs too. Both kinds are sketched, banded, verified by their exact Jaccard similarity, and clustered.
+paragraphs too, as are their cores, which more texts share than the words around them. All kinds are sketched,
+banded, verified by their exact Jaccard similarity, and clustered.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from crossfoot.functions.columns import named
 from crossfoot.llm.documents import fingerprint, whole_text, with_findings
 from crossfoot.llm.frequencies import BLOCK_BYTES, Block, Corpus
 from crossfoot.llm.linking import Banding, Vectors, as_nodes, with_groups
-from crossfoot.llm.segments import distinct, from_bytes, offsets_of, owners, ranges, to_bytes
+from crossfoot.llm.segments import distinct, from_bytes, offsets_of, owners, ranges, runs, to_bytes
 from crossfoot.llm.tasks import parts, releasing_shuffles
 from crossfoot.llm.words import mix, multipliers, shingles, split_words
 from crossfoot.primitives.joins import lookup
@@ -69,12 +70,14 @@ def remove_repeated_paragraphs(
 
 
 def _paragraphs(block: Block, frequencies: np.ndarray, telling: int, min_words: int) -> pa.Table:
-    """The lines and shared stretches that are long enough, and have a telling run of words in another text."""
+    """The lines, shared stretches and cores that are long enough, and have a telling run of words in another text."""
     spread = np.ones(len(block.words), np.int64)
     spread[ranges(block.word_offsets[:-1], np.diff(block.shingle_offsets))] = frequencies
     line_cuts = np.append(0, np.flatnonzero(block.ends_line) + 1)
     lines = np.stack([line_cuts[:-1], line_cuts[1:]], axis=1)
-    spans = np.vstack([lines, _shared_stretches(spread, line_cuts, block.word_offsets, telling, min_words)])
+    holders = _holders(spread, block.word_offsets, telling, min_words)
+    stretches = _shared_stretches(holders, line_cuts, block.word_offsets, min_words)
+    spans = np.vstack([lines, stretches, _cores(holders, min_words)])
     starts, ends = np.unique(spans[spans[:, 1] - spans[:, 0] >= min_words], axis=0).T
     shared_before = offsets_of(spread > 1)
     starts, ends = (edge[shared_before[ends - telling + 1] > shared_before[starts]] for edge in (starts, ends))
@@ -90,18 +93,35 @@ def _paragraphs(block: Block, frequencies: np.ndarray, telling: int, min_words:
     return pa.table(columns)
 
 
-def _shared_stretches(
-    spread: np.ndarray, line_cuts: np.ndarray, text_cuts: np.ndarray, telling: int, min_words: int
-) -> np.ndarray:
+def _holders(spread: np.ndarray, text_cuts: np.ndarray, telling: int, min_words: int) -> np.ndarray:
+    """At most how many texts hold the `min_words` words from each position; one where the text ends before that.
+
+    `spread` says in how many texts the telling run of words from each position occurs.
+    """
+    holders = _sliding(np.minimum, np.append(spread, np.ones(min_words - telling, np.int64)), min_words - telling + 1)
+    tails = np.minimum(np.diff(text_cuts), min_words - 1)
+    holders[ranges(text_cuts[1:] - tails, tails)] = 1
+    return holders
+
+
+def _cores(holders: np.ndarray, min_words: int) -> np.ndarray:
+    """The start and end of the passages that have more holders than what lies on either side.
+
+    A quotation is too short to be similar to the paragraph that it comes from, but it is a core in both texts.
+    """
+    cuts = runs(holders)
+    steps = np.diff(holders[cuts[:-1]], prepend=1, append=1)
+    return np.stack([cuts[:-1], cuts[1:] + min_words - 1], axis=1)[(steps[:-1] > 0) & (steps[1:] < 0)]
+
+
+def _shared_stretches(holders: np.ndarray, line_cuts: np.ndarray, text_cuts: np.ndarray, min_words: int) -> np.ndarray:
     """The start and end of the paragraphs that lie within shared stretches.
 
-    `spread` says in how many texts the run of words from each position occurs. A word's level is the highest that
-    holds throughout some `min_words` words around it. A seam lies where the level doubles or halves, which also
-    finds a common passage inside a text that has a copy of its own. Between seams, a stretch is cut at those line
-    ends that leave enough words on both sides.
+    A word's level is the most `holders` of any `min_words` words around it. A seam lies where the level doubles or
+    halves, which also finds a common passage inside a text that has a copy of its own. Between seams, a stretch is
+    cut at those line ends that leave enough words on both sides.
     """
-    lowest = _sliding(np.minimum, np.append(spread, np.ones(min_words - telling, np.int64)), min_words - telling + 1)
-    level = _sliding(np.maximum, np.append(np.ones(min_words - 1, np.int64), lowest), min_words)
+    level = _sliding(np.maximum, np.append(np.ones(min_words - 1, np.int64), holders), min_words)
     jumps = np.maximum(level[1:], level[:-1]) >= 2 * np.minimum(level[1:], level[:-1])
     seams = distinct(np.append(np.flatnonzero(jumps) + 1, text_cuts))
     cuts = distinct(np.append(seams, line_cuts))

@@ -48,3 +48,11 @@ def test_the_clusters_of_edited_lines_are_those_of_comparing_all_pairs(spark):
     with settings(spark, NOTHING_IS_SMALL):
         left = column(remove_repeated_paragraphs(documents(spark, lines), block_bytes=20_000), "text")
     assert left == [line if least[number] == number else "" for number, line in enumerate(lines)]
+
+
+def test_a_quotation_from_a_longer_shared_paragraph_is_removed(spark):
+    quotation, own = prose(1, 55), [prose(100 + number, 70) for number in range(4)]
+    paragraph = f"{prose(2, 80)} {quotation} {prose(3, 80)}"
+    texts = [f"{own[0]}\n{paragraph}", f"{paragraph}\n{own[1]}", f"{own[2]} {quotation} {own[3]}"]
+    left = column(remove_repeated_paragraphs(documents(spark, texts)), "text")
+    assert left == [texts[0], own[1], f"{own[2]} {own[3]}"]
