@@ -103,8 +103,10 @@ def with_groups(nodes: DataFrame, vectors: Callable[[pa.Array], Vectors], thresh
     while cells := _cells_needed(meeting):
         links = _verified(_in_tiles(meeting, nodes, cells), vectors, threshold)
         roots = _components(store(links.union(roots)))
-        remaining = store(_grouped(waiting.where("NOT is_pivot").select("bucket", "node", "load"), roots))
-        meeting = waiting = _with_outside_pivots(remaining, quota)
+        remaining = waiting.where("NOT is_pivot AND NOT is_last_pass").select("bucket", "node", "load")
+        if remaining.isEmpty():
+            break
+        meeting = waiting = _with_outside_pivots(store(_grouped(remaining, roots)), quota)
         quota *= PIVOT_GROWTH
     return _grouped(nodes.drop("buckets", "features", "size"), roots)
 
@@ -117,18 +119,26 @@ def _with_central_pivots(members: DataFrame) -> DataFrame:
     """The members of the shared buckets. The pivot is the one whose buckets are fullest in all.
 
     That is usually the original of a flock, which is similar to all its copies even if they are not to each other.
+    A bucket of two needs no further pass.
     """
     buckets = members.groupBy("bucket").agg(*named(count=F.count("*"), fill=F.sum("load"))).where("count > 1")
     nodes = members.join(store(buckets), "bucket").groupBy("node", "load")
     nodes = nodes.agg(*named(company=F.sum("fill"), buckets=F.collect_list("bucket")))
     members = store(nodes.select("node", "load", "company", F.explode("buckets").alias("bucket")))
-    central = named(pivot=F.max(F.struct("company", "node"))["node"], member_slices=F.ceil(F.max("company")))
+    central = named(
+        pivot=F.max(F.struct("company", "node"))["node"],
+        member_slices=F.ceil(F.max("company")),
+        is_last_pass=F.count("*") == 2,
+    )
     members = members.drop("company").join(store(members.groupBy("bucket").agg(*central)), "bucket")
     return store(members.selectExpr("*", "node AS group", "node = pivot AS is_pivot", "1 AS pivot_slices"))
 
 
 def _with_outside_pivots(members: DataFrame, quota: int) -> DataFrame:
-    """The members of the unsettled buckets. About `quota` outside the largest group, or all if fewer, are pivots."""
+    """The members of the unsettled buckets. About `quota` outside the largest group are pivots.
+
+    If there are no more than that, all of them are, and the pass settles the bucket.
+    """
     groups = members.groupBy("bucket", "group").agg(*named(count=F.count("*"), fill=F.sum("load")))
     largest, outsiders = F.max(F.struct("count", "group", "fill")), F.sum("count") - F.max("count")
     pivot_fill = (F.sum("fill") - largest["fill"]) * quota / F.greatest(outsiders, F.lit(quota))
@@ -138,7 +148,8 @@ def _with_outside_pivots(members: DataFrame, quota: int) -> DataFrame:
     )
     members = members.join(store(buckets.where("outsiders > 0")), "bucket")
     is_pivot = (F.col("group") != F.col("largest")) & (F.pmod(F.xxhash64("node"), F.col("outsiders")) < quota)
-    return store(members.withColumn("is_pivot", is_pivot).drop("largest", "outsiders"))
+    roles = {"is_pivot": is_pivot, "is_last_pass": F.col("outsiders") <= quota}
+    return store(members.withColumns(roles).drop("largest", "outsiders"))
 
 
 def _cells_needed(members: DataFrame) -> int | None:
@@ -198,8 +209,10 @@ def _joining_links(tile: Vectors, groups: np.ndarray, pivots: np.ndarray, thresh
 
 
 def _components(links: DataFrame) -> DataFrame:
+    """Each linked `node` with its `root`. Components need joining across tasks only if there are several."""
     tasks = links.count() // LINKS_PER_TASK + 1
-    return component_roots(links.repartition(tasks).mapInArrow(_contracted, "node long, root long"))
+    contracted = links.repartition(tasks).mapInArrow(_contracted, "node long, root long").where("node > root")
+    return component_roots(contracted) if tasks > 1 else store(contracted)
 
 
 def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
