@@ -66,13 +66,19 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """One row of each group of `near_duplicates`, with all its columns. Documents without a copy are not shuffled."""
+    """One row of each group of `near_duplicates`, with all its columns.
+
+    Documents without a copy are not shuffled. The others meet their verdicts in one aggregate, which also leaves one
+    of any repeated rows before they are sent.
+    """
     key = unused_name()
     verdicts = near_duplicates(docs, **options).where("group_size > 1")
     verdicts = materialize(verdicts.select(F.col("doc").alias(key), "is_kept"))
     grouped, alone = sifted(docs.withColumn(key, identity()), verdicts, key)
-    kept = grouped.dropDuplicates([key]).join(verdicts.where("NOT is_kept"), key, "left_anti")
-    return kept.drop(key).union(alone.drop(key))
+    rows = grouped.select(key, F.struct("*").alias("row")).unionByName(verdicts, allowMissingColumns=True)
+    judged = rows.groupBy(key).agg(*named(row=F.first("row", ignorenulls=True), is_kept=F.bool_and("is_kept")))
+    kept = judged.where("is_kept IS NOT FALSE").select("row.*")
+    return kept.union(alone).drop(key)
 
 
 def _leaders(texts: DataFrame, linked: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 from crossfoot.llm import frequencies, linking
 from crossfoot.llm.frequencies import Corpus
 from crossfoot.llm.linking import Banding, Vectors, as_nodes, with_groups
-from crossfoot.llm.near_dedup import near_duplicates, weighted_minhash
+from crossfoot.llm.near_dedup import drop_near_duplicates, near_duplicates, weighted_minhash
 from crossfoot.llm.segments import to_lists
 from crossfoot.llm.tasks import prepare_workers
 from crossfoot.llm.words import mix
@@ -117,3 +118,18 @@ def test_near_copies_that_make_up_most_of_the_corpus_are_one_group(spark):
     base = prose(1, 120)
     texts = [prose(2, 120), *(edited(base, number % 120, mark=f"v{number}") for number in range(600)), base]
     assert column(near_duplicates(documents(spark, texts)), "group_id") == [0] + [1] * 601
+
+
+def test_dropping_leaves_one_whole_row_of_each_group_and_shuffles_texts_once(spark):
+    base, repeated, alone = prose(1, 120), prose(2, 120), prose(3, 120)
+    texts = [(1, base), (2, edited(base, 60)), (None, base), (3, repeated), (3, repeated), (4, alone)]
+    schema = "doc_id long, text string, row map<string, long>, is_kept string"
+    docs = spark.createDataFrame([(*text, {"a": 1}, "own") for text in texts], schema)
+    with settings(spark, NOTHING_IS_SMALL):
+        kept = drop_near_duplicates(docs)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        found = sorted(map(tuple, kept.collect()))
+    assert kept.columns == docs.columns
+    assert found == [(*text, {"a": 1}, "own") for text in [(1, base), (3, repeated), (4, alone)]]
+    # The plan's other shuffles build the Bloom filter, and do not go by the documents' key.
+    assert len(re.findall(r"Exchange hashpartitioning\(.*_[0-9a-f]{32}", plan)) == 1
