@@ -1,11 +1,13 @@
 """Finding the training documents that hold items of a benchmark.
 
-The items are indexed in short pieces. Every passage of every document is a query, all pieces that score above a
-threshold are retrieved, and the item's question and answer are then compared with the text around the passage.
+The items are indexed by their short runs of words, and every text is a query. An item is retrieved if the text has
+the least score that a leak of that item can have, so none is missed. Its question and answer are then compared with
+the text around each passage.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,17 +20,20 @@ from pyspark.sql.pandas.types import from_arrow_type
 from crossfoot.functions.columns import named
 from crossfoot.llm.documents import identity, whole_text, with_findings
 from crossfoot.llm.retrieval import InvertedIndex, bm25_postings
-from crossfoot.llm.segments import find, from_lists, offsets_of, owners, ranges, to_lists
+from crossfoot.llm.segments import changes, distinct, find, from_lists, owners, ranges, to_lists
 from crossfoot.llm.tasks import parts, prepare_workers
-from crossfoot.llm.words import covered, row_hashes, split_words, windows
+from crossfoot.llm.words import covered, row_hashes, shingles, split_words, windows
 from crossfoot.sources.scratch import materialize
 
-# Passages overlap by the length of a piece, so a copied piece lies wholly within one of them.
-PIECE_WORDS, PASSAGE_WORDS = 32, 128
+# The length of a passage, and the distance from one to the next.
+PASSAGE_WORDS, PASSAGE_STRIDE = 128, 96
 
-# An index is broadcast, and takes up to about 70 bytes a word. A larger benchmark is searched in several passes.
+# An index is broadcast, and takes up to about 90 bytes a word. A larger benchmark is searched in several passes.
 MAX_INDEX_WORDS = 2_000_000
 
+# Thresholds are lowered by this share, so that rounding cannot lose a leak that only just reaches one.
+_SLACK = 1e-6
+
 _LEAK = pa.struct(
     {
         "item_id": pa.int64(),
@@ -44,18 +49,21 @@ _LEAK = pa.struct(
 class Criteria:
     """When a document holds an item.
 
-    A passage must reach `min_score` of the BM25 score that a piece of the item would give itself. A word of the
-    item overlaps if it lies in a run of `run_words` that the text shares. Either the question overlaps by
-    `min_overlap`, and `min_words` words of the whole item do; or the answer alone meets both limits; or, however
-    long the item is, the text has `sure_run_words` of it in a row.
+    A word of the item overlaps if it lies in a run of `run_words` that the text around a passage shares. Either the
+    question overlaps by `min_overlap`, and `min_words` words of the whole item do; or the answer alone meets both
+    limits; or, however long the item is, the text has `sure_run_words` of it in a row.
     """
 
-    min_score: float = 0.5
     min_overlap: float = 0.5
     min_words: int = 8
     run_words: int = 4
     sure_run_words: int = 13
 
+    @property
+    def term_words(self) -> int:
+        """The length of the indexed runs. Every leak has one, as question or answer gives half of its `min_words`."""
+        return max(min(self.run_words, self.sure_run_words, math.ceil(self.min_words / 2)), 1)
+
 
 def split_answers(items: DataFrame) -> DataFrame:
     """For items that are one `text`: take its last sentence as the `answer`, and the rest as the `question`."""
@@ -69,8 +77,9 @@ def find_contamination(
     """Add `contaminated` and `leaks`, the items (integer `item_id`, `question`, `answer`) that a document holds.
 
     A leak has the `item_id`, the `question_overlap` and `answer_overlap` (from 0 to 1; null for a part without
-    words), and the `score` and first word of the best passage, the earliest among equals. Case, punctuation and line
-    breaks do not matter. All items found are listed, in the order of their ids; repeated items count once.
+    words), the first word of the best passage, the earliest among equals, and its `score`: the share of the item's
+    own BM25 score that the text around it has. Case, punctuation and line breaks do not matter. All items found are
+    listed, in the order of their ids; repeated items count once.
 
     Null and empty texts are clean, and so is every text if there are no items. An item of fewer than `min_words`
     words cannot be told from chance, and marks nothing. Texts of any length are read whole. Repeated rows, and rows
@@ -78,14 +87,14 @@ def find_contamination(
     """
     prepare_workers(docs.sparkSession)
     items = _worded(items)
-    postings = materialize(bm25_postings(_pieces(items)))
+    postings = materialize(bm25_postings(_terms(items, criteria.term_words)))
     passes = (items.agg(F.sum(F.size("words"))).first()[0] or 0) // max_index_words + 1
 
     found = []
     for number in range(passes):
         chosen = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number)
-        own = postings.where(F.pmod(F.xxhash64("entry.item"), F.lit(passes)) == number)
-        searcher = _Searcher(chosen.toArrow(), own.select("entry.*", "term", "share").toArrow(), criteria)
+        own = postings.where(F.pmod(F.xxhash64("entry"), F.lit(passes)) == number)
+        searcher = _Searcher(chosen.toArrow(), own.toArrow(), criteria)
         found.append(_search(docs, searcher))
     leaks = reduce(DataFrame.union, found).groupBy("doc").agg(F.array_sort(F.collect_set("leak")).alias("leaks"))
 
@@ -108,12 +117,16 @@ def _worded(items: DataFrame) -> DataFrame:
     return materialize(items.select(*worded).distinct().withColumn("item", F.monotonically_increasing_id()))
 
 
-def _pieces(items: DataFrame) -> DataFrame:
-    """A row for each word, with the piece of its item as the `entry`. An item's pieces are equally long."""
-    words = items.select("item", F.size("words").alias("n"), "words")
-    words = words.select("item", "n", F.posexplode("words").alias("position", "term"))
-    piece = F.floor(F.col("position") * F.ceil(F.col("n") / PIECE_WORDS) / F.col("n"))
-    return words.select(F.struct("item", piece.alias("piece")).alias("entry"), "term")
+def _terms(items: DataFrame, size: int) -> DataFrame:
+    """A row for each run of `size` words, also from the question into the answer, with its item as the `entry`."""
+
+    @F.arrow_udf("array<long>")
+    def run_hashes(lists: pa.Array) -> pa.Array:
+        words, offsets = from_lists(lists)
+        hashes, offsets = shingles(words.view(np.uint64), offsets, size)
+        return to_lists(hashes.view(np.int64), offsets)
+
+    return items.select(F.col("item").alias("entry"), F.explode(run_hashes("words")).alias("term"))
 
 
 def _search(docs: DataFrame, searcher: _Searcher) -> DataFrame:
@@ -131,43 +144,74 @@ def _search(docs: DataFrame, searcher: _Searcher) -> DataFrame:
 
 
 class _Searcher:
-    """Some items, with the index of their pieces."""
+    """Some items, with an index whose weights are scaled so that each item's threshold is 1."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, criteria: Criteria):
         items = items.sort_by("item")
         self.criteria, self.item_ids, self.asking = criteria, items["item_id"].to_pylist(), items["asking"].to_numpy()
         words, self.word_offsets = from_lists(items["words"])
         self.words = words.view(np.uint64)
-        pieces, entries = np.unique(np.stack([postings["item"], postings["piece"]], 1), axis=0, return_inverse=True)
-        self.item_of_entry = np.searchsorted(items["item"], pieces[:, 0])
-        terms = postings["term"].to_numpy().view(np.uint64)
-        self.index = InvertedIndex(terms, entries.ravel(), postings["share"].to_numpy())
+        entries, terms = np.searchsorted(items["item"], postings["entry"]), postings["term"].to_numpy().view(np.uint64)
+        order = np.lexsort((terms, entries))
+        entries, terms, self.shares = entries[order], terms[order], postings["share"].to_numpy()[order]
+        self.thresholds = self._least_scores() * (1 - _SLACK)
+        self.index = InvertedIndex(terms, entries, np.minimum(self.shares / self.thresholds[entries], 1))
+        self.terms = self.index.term_numbers(terms)
+        self.term_offsets = np.searchsorted(entries, np.arange(items.num_rows + 1))
+
+    def _least_scores(self) -> np.ndarray:
+        """For each item, a score that all its leaks reach. The places of a repeated run divide its share."""
+        terms, offsets = shingles(self.words, self.word_offsets, self.criteria.term_words)
+        order = np.lexsort((terms, owners(offsets)))
+        postings = (changes(owners(offsets)) | changes(terms[order])).cumsum() - 1
+        weights = np.empty(len(terms))
+        weights[order] = (self.shares / np.bincount(postings))[postings]
+        items = zip(np.split(weights, offsets[1:-1]), self.asking, np.diff(self.word_offsets) - self.asking)
+        return np.array([_least_score(*item, self.criteria) for item in items])
 
     def leaks(self, texts: list[str]) -> list[list[dict]]:
         """The verified items of each text."""
-        words, stride = split_words(texts), PASSAGE_WORDS - PIECE_WORDS
-        counts = np.maximum(np.diff(words.offsets) - PIECE_WORDS - 1, 0) // stride + 1
-        text_of = owners(offsets_of(counts))
-        starts = ranges(np.zeros_like(counts), counts) * stride
-        lengths = np.minimum(np.diff(words.offsets)[text_of] - starts, PASSAGE_WORDS)
-        terms = self.index.term_numbers(words.hashes)[ranges(words.offsets[text_of] + starts, lengths)]
+        words = split_words(texts)
+        hashes, offsets = shingles(words.hashes, words.offsets, self.criteria.term_words)
+        text_of, terms = owners(offsets), self.index.term_numbers(hashes)
+        hits = np.flatnonzero(terms >= 0)
+        hits = hits[np.argsort(terms[hits], kind="stable")]
+        keys = terms[hits] * len(texts) + text_of[hits]
+
+        found = [[] for _ in texts]
+        for text, item, _ in self.index.search(text_of[hits], terms[hits], 1):
+            postings = np.arange(*self.term_offsets[item : item + 2])
+            wanted = self.terms[postings] * len(texts) + text
+            firsts, ends = np.searchsorted(keys, [wanted, wanted + 1])
+            places, postings = hits[ranges(firsts, ends - firsts)] - offsets[text], np.repeat(postings, ends - firsts)
+            order, own = np.argsort(places), words.hashes[slice(*words.offsets[text : text + 2])]
+            if leak := self._best_leak(item, own, places[order], postings[order]):
+                found[text].append(leak)
+        return found
+
+    def _best_leak(self, item: int, text: np.ndarray, places: np.ndarray, postings: np.ndarray) -> dict | None:
+        """An item's best verified passage, from the ascending places at which the text has the item's postings."""
+        size, margin = self.criteria.term_words, self.word_offsets[item + 1] - self.word_offsets[item] + PASSAGE_WORDS
+        starts = np.arange(0, max(len(text) - PASSAGE_WORDS + PASSAGE_STRIDE, 1), PASSAGE_STRIDE)
+        ends = starts + PASSAGE_WORDS - size + 1
+        before, first, last, after = np.searchsorted(places, [starts - margin, starts, ends, ends + margin])
 
         verified = []
-        for passage, entry, score in self.index.search(owners(offsets_of(lengths)), terms, self.criteria.min_score):
-            text, item, start = text_of[passage], self.item_of_entry[entry], int(starts[passage])
-            if overlaps := self._overlaps(item, words.hashes[slice(*words.offsets[text : text + 2])], start):
+        for passage in np.flatnonzero(before < after):
+            start, score = int(starts[passage]), self._score(postings[before[passage] : after[passage]])
+            around = text[max(start - margin, 0) : start + PASSAGE_WORDS + margin]
+            if score >= self.thresholds[item] and (overlaps := self._overlaps(item, around)):
+                inside = self._score(postings[first[passage] : last[passage]])
                 values = (self.item_ids[item], round(score, 6), *overlaps, start)
-                verified.append((sum(filter(None, overlaps)), round(score, 6), -start, text, item, values))
-        best = [{} for _ in texts]
-        for *_, text, item, values in sorted(verified):
-            best[text][item] = dict(zip(_LEAK.names, values))
-        return [list(found.values()) for found in best]
+                verified.append((sum(filter(None, overlaps)), round(inside, 6), -start, values))
+        return dict(zip(_LEAK.names, max(verified)[-1])) if verified else None
+
+    def _score(self, postings: np.ndarray) -> float:
+        return float(self.shares[distinct(postings)].sum())
 
-    def _overlaps(self, item: int, text: np.ndarray, start: int) -> tuple[float | None, float | None] | None:
+    def _overlaps(self, item: int, around: np.ndarray) -> tuple[float | None, float | None] | None:
         """The overlap of question and answer with the text around a passage, if it meets the criteria."""
         words, limits = self.words[slice(*self.word_offsets[item : item + 2])], self.criteria
-        margin = len(words) + PASSAGE_WORDS
-        around = text[max(start - margin, 0) : start + PASSAGE_WORDS + margin]
         question, answer = np.split(words, [self.asking[item]])
         asked, answered = (_shared_words(part, around, limits.run_words) for part in (question, answer))
         by_question = asked >= max(limits.min_overlap * len(question), limits.min_words - answered, 1)
@@ -178,6 +222,21 @@ class _Searcher:
         return asked / len(question) if len(question) else None, answered / len(answer) if len(answer) else None
 
 
+def _least_score(weights: np.ndarray, asking: int, answering: int, limits: Criteria) -> float:
+    """A score that every text reaches which meets the criteria, from the weights of an item's runs in their order."""
+    size = limits.term_words
+    by_run = windows(weights, limits.sure_run_words - size + 1).sum(axis=1).min(initial=math.inf)
+    if asking + answering < max(limits.min_words, 1):
+        return by_run
+    shortest = min(length for length, least in ((asking, 1), (answering, limits.min_words)) if length >= least)
+    # A part that is shorter than the indexed runs can overlap without any of them.
+    unindexed = sum(length for length in (asking, answering) if length < size)
+    needed = max(max(math.ceil(limits.min_overlap * shortest), limits.min_words) - unindexed, size)
+    # To cover so many words takes a number of runs, and each word costs its part of the lightest run over it.
+    word_costs = windows(np.pad(weights, size - 1, "edge"), size).min(axis=1) / size
+    return min(by_run, max(np.sort(weights)[: math.ceil(needed / size)].sum(), np.sort(word_costs)[:needed].sum()))
+
+
 def _shared_words(part: np.ndarray, text: np.ndarray, run_words: int) -> int:
     """How many words of a part lie in runs that the text holds too. A shorter part is one run."""
     if not (size := min(run_words, len(part))):

@@ -20,15 +20,11 @@ from crossfoot.sources.scratch import materialize
 
 BLOCK_ENTRIES = 16
 
-# A stop word occurs in more than this share of the entries, and in more than that many. It is not indexed,
-# unless it is among the last so many terms that an entry has.
-_STOP_SHARE, _STOP_ENTRIES, _LEAST_TERMS = 0.05, 10, 8
-
 _CURSORS_AT_ONCE, _ROUNDING = 1 << 20, 1e-9
 
 
 def bm25_postings(words: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """From a row for each word (`entry`, `term`), each indexed term's `share` of its entry's BM25 score.
+    """From a row for each occurrence (`entry`, `term`), each term's `share` of its entry's BM25 score.
 
     A query's score for an entry is thus 1 if it holds all the entry's terms, and one threshold suits all entries.
     """
@@ -39,10 +35,8 @@ def bm25_postings(words: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFra
     tf, df, n_entries, of_entry = F.col("tf"), F.col("df"), F.col("n_entries"), Window.partitionBy("entry")
     relative_length = F.sum(tf).over(of_entry) * n_entries / F.col("n_words")
     weight = F.log1p((n_entries - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * relative_length))
-    rarity = F.row_number().over(of_entry.orderBy("df", "term"))
-    is_indexed = (df <= F.greatest(n_entries * _STOP_SHARE, F.lit(_STOP_ENTRIES))) | (rarity <= _LEAST_TERMS)
-    indexed = terms.withColumns({"weight": weight, "is_indexed": is_indexed}).where("is_indexed")
-    return indexed.select("entry", "term", (F.col("weight") / F.sum("weight").over(of_entry)).alias("share"))
+    weighted = terms.withColumn("weight", weight)
+    return weighted.select("entry", "term", (F.col("weight") / F.sum("weight").over(of_entry)).alias("share"))
 
 
 class InvertedIndex:

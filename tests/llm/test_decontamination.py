@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
 
-from crossfoot.llm.decontamination import find_contamination, split_answers
+from crossfoot.llm.decontamination import Criteria, find_contamination, split_answers
 from crossfoot.llm.retrieval import InvertedIndex, bm25_postings
 from tests.checking import rows
 from tests.llm.corpus import column, documents, edited, prose
@@ -63,6 +64,72 @@ def test_copies_are_found_wherever_they_lie_however_the_index_is_split(spark, ma
     assert overlaps == list(cases.values())
 
 
+def shared_words(part: list[str], text: list[str], size: int) -> int:
+    size, spelt = min(size, len(part)), f" {' '.join(text)} "
+    starts = [at for at in range(len(part) - size + 1) if f" {' '.join(part[at : at + size])} " in spelt]
+    return len({at + step for at in starts for step in range(size)})
+
+
+def best_overlap(question: list[str], answer: list[str], text: list[str], limits: Criteria) -> float | None:
+    """The highest sum of the two overlaps among all passages that meet the criteria, without any index."""
+    item, accepted = question + answer, []
+    for start in range(0, max(len(text) - 32, 1), 96):
+        around = text[max(start - len(item) - 128, 0) : start + len(item) + 256]
+        asked, answered = (shared_words(part, around, limits.run_words) for part in (question, answer))
+        if (
+            asked >= max(limits.min_overlap * len(question), limits.min_words - answered, 1)
+            or answered >= max(limits.min_overlap * len(answer), limits.min_words)
+            or (len(item) >= limits.sure_run_words and shared_words(item, around, limits.sure_run_words))
+        ):
+            accepted.append(asked / max(len(question), 1) + answered / max(len(answer), 1))
+    return max(accepted, default=None)
+
+
+def leaks_as_by_brute_force(spark, items: list[tuple], texts: list[list[str]], limits: Criteria) -> set[tuple]:
+    expected = {
+        (doc, number): overlap
+        for doc, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (overlap := best_overlap(*item, text, limits)) is not None
+    }
+    spelt = [(number, *map(" ".join, item)) for number, item in enumerate(items)]
+    table = spark.createDataFrame(spelt, "item_id long, question string, answer string")
+    result = find_contamination(documents(spark, map(" ".join, texts)), table, limits)
+    found = {
+        (doc, leak["item_id"]): (leak["question_overlap"] or 0) + (leak["answer_overlap"] or 0)
+        for doc, leaks in enumerate(column(result, "leaks"))
+        for leak in leaks
+    }
+    assert len(found) == len(expected)
+    assert found == pytest.approx(expected)
+    return set(found)
+
+
+def test_a_lone_question_a_lone_answer_and_thirteen_words_from_any_offset_are_found(spark):
+    words = prose(7, 437).replace(".", "").split()
+    items = [(words[:9], words[9:79]), (words[79:149], words[149:157]), (words[157:197], words[197:237])]
+    filler, texts, planted = words[237:], [], set()
+    for number, (question, answer) in enumerate(items):
+        whole = question + answer
+        for excerpt in [question, answer, *(whole[at : at + 13] for at in range(len(whole) - 12))]:
+            planted.add((len(texts), number))
+            texts.append(filler[: len(texts)] + excerpt + filler[len(texts) :])
+    assert leaks_as_by_brute_force(spark, items, texts, Criteria()) == planted
+
+
+@pytest.mark.parametrize("limits", [Criteria(), Criteria(min_overlap=0.3, min_words=5, run_words=6, sure_run_words=9)])
+def test_scattered_scraps_of_common_and_repeated_words_are_judged_as_by_brute_force(spark, limits):
+    rng, vocabulary, lengths = random.Random(1), list("abcdefghijkl"), [0, 1, 3, 5, 8, 30]
+    items = [(rng.choices(vocabulary, k=one), rng.choices(vocabulary, k=other)) for one in lengths for other in lengths]
+    items += [(list("ab") * 10, ["c"] * 9), *((list("abcdefgh"), rng.choices(vocabulary, k=20)) for _ in range(12))]
+    texts = [[] for _ in range(150)]
+    for text in texts:
+        whole = sum(rng.choice(items), [])
+        for at in rng.choices(range(len(whole) + 1), k=rng.randint(1, 6)):
+            text += whole[at : at + rng.randint(3, 14)] + rng.choices(vocabulary, k=rng.choice([0, 2, 40, 300]))
+    assert len(leaks_as_by_brute_force(spark, items, texts, limits)) >= 50
+
+
 def test_without_items_everything_is_clean(spark):
     items = spark.createDataFrame([], "item_id long, question string, answer string")
     assert column(find_contamination(documents(spark, [QUESTION]), items), "contaminated") == [False]
