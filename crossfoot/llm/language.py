@@ -1,7 +1,8 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Spark counts the character n-grams of all labelled texts and estimates the models. They are then held in sorted
-arrays of hashes, and a text gets the language under which it has the lowest cross-entropy per character.
+arrays of hashes, and a text gets the language under which it has the lowest cross-entropy per character. Models
+that are too large to broadcast stay in a table, to which the n-grams of the texts are joined.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.columns import named
-from crossfoot.llm.documents import whole_text, with_results
-from crossfoot.llm.segments import find, offsets_of, ranges, sums
+from crossfoot.llm.documents import fingerprint, unused_name, whole_text, with_results
+from crossfoot.llm.segments import find, from_lists, offsets_of, owners, ranges, sums
 from crossfoot.llm.tasks import parts, prepare_workers
 from crossfoot.llm.words import code_points, folded_alphabet, row_hashes, windows
 from crossfoot.primitives.joins import lookup
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, staged
 
 UNDETERMINED = "und"
 
@@ -55,6 +56,9 @@ class LanguageModel:
     """For each language, P(character | context) = own[n-gram] + backoff[context] * P(character | shorter context).
 
     A text is rejected if its cross-entropy lies more than `max_deviation` above its language's `usual_bits`.
+
+    If there are too many n-grams to broadcast, texts are scored by the stored table `whole`, which has them all.
+    `own`, `backoff` and `probabilities` then give only the model of the most frequent ones, for use in memory.
     """
 
     order: int
@@ -62,6 +66,7 @@ class LanguageModel:
     backoff: Mapping[str, _Table]
     usual_bits: Mapping[str, float] = field(default_factory=dict)
     max_deviation: float = math.inf
+    whole: DataFrame | None = None
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each language and each row of code points, the probability of the row's last character."""
@@ -79,9 +84,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn one model for each `lang` from the `text` of all rows that have one. Repeated rows count each time.
 
-    The model is broadcast, so it keeps only the `max_grams` n-grams that are most frequent in their language
-    (24 bytes each at most); the probability of the others passes to shorter contexts. The rejection is set so that
-    it would hit `reject_rate` of the texts in known languages, measured on a tenth of the texts with a model that
+    A model of up to `max_grams` n-grams (24 bytes each at most) is broadcast. A larger one gives the same scores from
+    a stored table, which lasts until the application or the enclosing `scratch_scope` ends. The rejection is set so
+    that it would hit `reject_rate` of the texts in known languages, measured on a tenth of the texts with a model that
     has not seen them. With too few texts for that, nothing is rejected.
     """
     prepare_workers(labelled.sparkSession)
@@ -92,7 +97,8 @@ def train_language_model(
 
     model = _estimate(counts, order, max_grams)
     trial = _estimate(counts.where("NOT aside"), order, max_grams)
-    scores = materialize(texts.where("aside").select("lang", _scores(texts, trial).alias("scores")))
+    aside, trial_scores = _scored(texts.where("aside"), trial)
+    scores = materialize(aside.select("lang", trial_scores.alias("scores")))
     scores = scores.select("lang", "scores.*").where("nearest = lang")
     usual = scores.rollup("lang").agg(*named(bits=F.percentile_approx("bits", 0.5), n=F.count("*"))).collect()
     if max((row.n for row in usual), default=0) < _LEAST_CALIBRATION_TEXTS:
@@ -104,7 +110,7 @@ def train_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add each whole text's language. Only its letters and word breaks matter, and nothing is shuffled.
+    """Add each whole text's language. Only its letters and word breaks matter. A broadcast model shuffles nothing.
 
     - `nearest_lang` has the lowest `cross_entropy`, in bits per character. A tie goes to the first by name.
     - `confidence`, from 0 to 1, says how clearly it beats the other languages.
@@ -116,7 +122,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     result. A column that has a result's name is replaced, and no rows give no rows.
     """
     prepare_workers(docs.sparkSession)
-    scores = F.when(whole_text().rlike(r"\p{L}"), _scores(docs, model))
+    scored, scores = _scored(docs, model)
+    scores = F.when(whole_text().rlike(r"\p{L}"), scores)
     nearest = F.coalesce(scores["nearest"], F.lit(UNDETERMINED))
     rejected = F.coalesce(_deviation(scores, model) > model.max_deviation, scores["nearest"].isNull())
     results = named(
@@ -126,7 +133,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         confidence=F.coalesce(scores["confidence"], F.lit(0.0)),
         rejected=rejected,
     )
-    return with_results(docs, F.struct(*results))
+    return with_results(scored, F.struct(*results)).drop(*set(scored.columns) - set(docs.columns))
 
 
 def _deviation(scores: Column, model: LanguageModel) -> Column:
@@ -154,15 +161,18 @@ def _grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return grams[examples], numbers, offsets
 
 
+def _spelt(grams: np.ndarray) -> pa.Array:
+    return pa.array(np.ascontiguousarray(grams, "<u4").view(f"<U{grams.shape[1]}").ravel(), pa.string())
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table(batch).group_by(["lang", "aside"], use_threads=False).aggregate([("text", "list")])
         for lang, aside, texts in zip(groups["lang"], groups["aside"], groups["text_list"]):
             for part in parts(texts.values):
                 grams, numbers, _ = _grams(texts.values[part].to_pylist(), order)
-                spelt = pa.array(np.ascontiguousarray(grams, "<u4").view(f"<U{order}").ravel(), pa.string())
                 labels = {"lang": pa.repeat(lang, len(grams)), "aside": pa.repeat(aside, len(grams))}
-                yield pa.record_batch({**labels, "gram": spelt, "n": np.bincount(numbers)})
+                yield pa.record_batch({**labels, "gram": _spelt(grams), "n": np.bincount(numbers)})
 
 
 def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModel:
@@ -176,9 +186,10 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModel:
 
     once, twice = (F.count_if(F.col("n") == n) + 1 for n in (1, 2))
     levels = grams.groupBy("lang", "size").agg(*named(discount=once / (once + 2 * twice), level_total=F.sum("n")))
-    contexts = grams.groupBy("lang", "context").agg(F.sum("n").alias("context_total"))
+    contexts = grams.groupBy("lang", "context").agg(*named(context_total=F.sum("n"), followers=F.count("*")))
     own = (F.col("n") - F.col("discount")) / F.col("context_total")
-    grams = lookup(grams, materialize(levels), ["lang", "size"]).withColumn("share", F.col("n") / F.col("level_total"))
+    n_grams, levels = grams.count(), materialize(levels)
+    grams = lookup(grams, levels, ["lang", "size"]).withColumn("share", F.col("n") / F.col("level_total"))
     kept = (
         grams.where(F.col("share") >= _least_share(grams, max_grams))
         .join(contexts, ["lang", "context"])
@@ -187,9 +198,20 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModel:
         .select("lang", "gram", own.alias("own"))
         .toArrow()
     )
-    languages = sorted(pc.unique(kept["lang"]).to_pylist())
+    languages = sorted(row.lang for row in levels.where("size = 1").select("lang").collect())
     tables = [_tables(kept.filter(pc.field("lang") == lang), order) for lang in languages]
-    return LanguageModel(order, *({lang: pair[side] for lang, pair in zip(languages, tables)} for side in (0, 1)))
+    model = LanguageModel(order, *({lang: pair[side] for lang, pair in zip(languages, tables)} for side in (0, 1)))
+    if n_grams <= max_grams:
+        return model
+
+    contexts = materialize(contexts)
+    backoff = F.col("discount") * F.col("followers") / F.col("context_total")
+    as_grams = lookup(grams, contexts, ["lang", "context"]).select("gram", F.struct("lang", own).alias("own"))
+    as_contexts = lookup(contexts.withColumn("size", F.length("context") + 1), levels, ["lang", "size"])
+    as_contexts = as_contexts.select(*named(gram="context", backoff=F.struct("lang", backoff)))
+    by_language = [F.map_from_entries(F.collect_list(name)).alias(name) for name in ("own", "backoff")]
+    whole = as_grams.unionByName(as_contexts, allowMissingColumns=True).groupBy("gram").agg(*by_language)
+    return replace(model, whole=materialize(whole))
 
 
 def _least_share(grams: DataFrame, wanted: int) -> float:
@@ -218,6 +240,56 @@ def _tables(kept: pa.Table, order: int) -> tuple[_Table, _Table]:
     )
 
 
+def _scored(docs: DataFrame, model: LanguageModel) -> tuple[DataFrame, Column]:
+    """The documents, perhaps with working columns, and the expression of their scores."""
+    if model.whole is None:
+        return docs, _scores(docs, model)
+    key, scores = unused_name(), unused_name()
+    table = materialize(_joined_scores(docs, model)).toDF(key, scores)
+    return lookup(docs.withColumn(key, fingerprint(whole_text())), table, key), F.col(scores)
+
+
+def _joined_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The fingerprint and the scores of each distinct text under a stored model."""
+    languages = list(model.own)
+
+    @F.arrow_udf(_SCORES)
+    def language_scores(totals: pa.Array, lengths: pa.Array) -> pa.Array:
+        return _nearest(from_lists(totals)[0].reshape(-1, len(languages)).T, lengths.to_numpy(), languages)
+
+    texts = docs.select(whole_text().alias("text")).distinct().withColumn("key", fingerprint(F.col("text")))
+    grams = texts.mapInArrow(partial(_grams_by_text, order=model.order), "key binary, gram string, n long")
+    costed = lookup(grams, materialize(_costs(grams, model)), "gram")
+    totals = F.array(*(F.sum(F.col("n") * F.col("costs")[number]) for number in range(len(languages))))
+    sums_of_texts = costed.groupBy("key").agg(*named(totals=totals, length=F.sum("n")))
+    return sums_of_texts.select("key", language_scores("totals", "length").alias("scores"))
+
+
+def _grams_by_text(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[part] for batch in batches for part in parts(batch["text"])):
+        grams, numbers, offsets = _grams(rows["text"].to_pylist(), order)
+        pairs, counts = np.unique(owners(offsets) * len(grams) + numbers, return_counts=True)
+        texts, numbers = np.divmod(pairs, max(len(grams), 1))
+        yield pa.record_batch({"key": rows["key"].take(texts), "gram": _spelt(grams).take(numbers), "n": counts})
+
+
+def _costs(grams: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each distinct `gram`, the `costs` of its last character in bits, in the order of the languages."""
+    found, languages = materialize(grams.select("gram").distinct()), F.array(*map(F.lit, model.own))
+    found = found.withColumn("chances", F.array_repeat(F.lit(1 / _ALPHABET_SIZE), len(model.own)))
+
+    def interpolated(lang: Column, shorter: Column) -> Column:
+        own, backoff = (F.try_element_at(name, lang) for name in ("own", "backoff"))
+        return F.coalesce(own, F.lit(0.0)) + F.coalesce(backoff, F.lit(1.0)) * shorter
+
+    for size in range(1, model.order + 1):
+        for name, length in (("backoff", size - 1), ("own", size)):
+            table = model.whole.where(F.length("gram") == length).select(F.col("gram").alias("part"), name)
+            found = lookup(found.withColumn("part", F.substring("gram", -size, length)), staged(table), "part")
+        found = materialize(found.select("gram", F.zip_with(languages, "chances", interpolated).alias("chances")))
+    return found.select("gram", F.transform("chances", lambda chance: -F.log2(chance)).alias("costs"))
+
+
 def _scores(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.own:
         return F.lit(None).cast(f"struct<{_SCORES}>")
@@ -232,12 +304,16 @@ def _scores(docs: DataFrame, model: LanguageModel) -> Column:
 
 def _score(texts: list[str], model: LanguageModel) -> pa.StructArray:
     grams, numbers, offsets = _grams(texts, model.order)
-    lengths = np.diff(offsets)
     costs = -np.log2(model.probabilities(grams))
-    bits = np.stack([sums(cost.take(numbers), offsets) for cost in costs]) / np.maximum(lengths, 1)
+    return _nearest(np.stack([sums(cost.take(numbers), offsets) for cost in costs]), np.diff(offsets), list(model.own))
+
+
+def _nearest(totals: np.ndarray, lengths: np.ndarray, languages: list[str]) -> pa.StructArray:
+    """The scores of some texts, from the bits that each language takes for each of them."""
+    bits = totals / np.maximum(lengths, 1)
     lowest = bits.min(axis=0)
     # Characters are far from independent, so the evidence is taken to grow with the root of the length.
     confidence = 1 / np.exp2((lowest - bits) * np.sqrt(lengths)).sum(axis=0)
-    nearest = pa.array(list(model.own)).take(pa.array(bits.argmin(axis=0), mask=lengths == 0))
+    nearest = pa.array(languages).take(pa.array(bits.argmin(axis=0), mask=lengths == 0))
     names = ["nearest", "bits", "length", "confidence"]
     return pa.StructArray.from_arrays([nearest, lowest, lengths, confidence], names)

@@ -11,7 +11,7 @@ import pytest
 import regex
 
 from crossfoot.llm.language import identify_language, train_language_model
-from tests.llm.corpus import column, document_table, documents, in_order
+from tests.llm.corpus import AWKWARD_TEXTS, column, document_table, documents, in_order
 
 # The syllables of three made-up languages.
 SYLLABLES = {"ka": "ka ki ku ta to na mi ré", "st": "str sch ung ich ein ber ta", "unknown": "zy xo qua wyl pho ta"}
@@ -57,6 +57,20 @@ def test_cross_entropy_is_that_of_interpolated_kneser_ney_and_a_tie_goes_to_the_
     assert [(row["language"], row["confidence"]) for row in found] == [("ka", 0.5)] * 3
 
 
+@pytest.mark.parametrize("max_grams", [1, 200])
+def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, max_grams):
+    training = labelled(spark, [(lang, speech(lang, seed)) for lang in ("ka", "st") for seed in range(200)])
+    probes = documents(spark, [speech(lang, seed) for lang in SYLLABLES for seed in (900, 900, 901)] + AWKWARD_TEXTS)
+    broadcast, stored = train_language_model(training), train_language_model(training, max_grams=max_grams)
+    expected, found = (identify_language(probes, model) for model in (broadcast, stored))
+    assert found.dtypes == expected.dtypes
+    for one, other in zip(in_order(found), in_order(expected), strict=True):
+        close = {name: pytest.approx(value, rel=1e-5) for name, value in other.items() if isinstance(value, float)}
+        assert one == other | close
+    assert math.isfinite(stored.max_deviation)
+    assert stored.max_deviation == pytest.approx(broadcast.max_deviation, rel=1e-4)
+
+
 def test_a_pruned_model_still_sums_to_one_and_rejects_an_unknown_language(spark):
     training = labelled(spark, [(lang, speech(lang, seed)) for lang in ("ka", "st") for seed in range(1_000)])
     model = train_language_model(training, max_grams=500, reject_rate=0.02)
