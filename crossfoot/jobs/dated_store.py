@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from crossfoot.functions.columns import named
 from crossfoot.functions.dates import day_of
 from crossfoot.functions.digests import digest_of
 from crossfoot.primitives.rows import stack_labelled
-from crossfoot.session import side_by_side
+from crossfoot.session import default_settings, shuffle_partitions, side_by_side
 from crossfoot.sources.files import Location
 from crossfoot.sources.reports import replace_partitions
 from crossfoot.sources.scratch import scratch_path
@@ -23,6 +23,12 @@ PARTITION_COLUMNS = {LEDGER: LEDGER_PARTITION, LAKE: "load_date", REPORTING: "re
 # How Spark names the partition of undated rows.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# Unless this limits them, Spark starts a task for each daily folder whenever it lists a store.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# By path, the rows and control totals that a finished load has found in its store.
+VerifiedStores = dict[str, tuple[DataFrame, dict[str, tuple]]]
+
 
 class ControlTotalError(RuntimeError):
     """A store differs from its input after a load."""
@@ -34,28 +40,34 @@ def dated_inputs(tables: Tables) -> dict[str, DataFrame]:
     return {LEDGER: ledger, LAKE: tables.lake, REPORTING: tables.reporting}
 
 
-def load_days(rows: DataFrame, path: str, day: str) -> DataFrame:
+def load_days(rows: DataFrame, path: str, day: str, verified: VerifiedStores | None = None) -> DataFrame:
     """Make a table partitioned by `day` hold exactly `rows`, writing only the days that differ, and return it.
 
     What differs is measured on the stored files themselves, so a load that was stopped anywhere is put right by
-    the next. A day that the input no longer has is emptied.
+    the next. A day that the input no longer has is emptied. Loads that follow each other with no other writer in
+    between can share `verified`: each then starts from what the last one measured, and not from another pass.
     """
-    store = Location(rows.sparkSession, path)
+    store, verified = Location(rows.sparkSession, path), {} if verified is None else verified
     store.make_folder()
-    wanted, stored = _control_totals(rows, day), _read(rows, path)
-    stale = {name for name, _ in wanted.items() ^ _control_totals(stored, day).items()}
-    if not stale:
-        return stored
-
-    is_stale = _partition_name(day).isin(*stale)
-    replace_partitions(rows.where(is_stale).hint("rebalance", day), path, day)
-    for emptied in stale - wanted.keys():
-        rows.drop(day).where("false").write.mode("overwrite").parquet((store / f"{day}={emptied}").path)
-
-    stored = _read(rows, path)
-    loaded = _control_totals(stored.where(is_stale), day)
-    if differing := [name for name in stale if loaded.get(name) != wanted.get(name)]:
-        raise ControlTotalError(f"{path} differs from its input on {', '.join(sorted(differing))}")
+    wanted = _control_totals(rows, day)
+    if path in verified:
+        # Withdrawn until this load is verified too, so that a stop leaves no outdated totals behind.
+        stored, held = verified.pop(path)
+    else:
+        stored = _read(rows, path)
+        held = _control_totals(stored, day)
+
+    if stale := {name for name, _ in wanted.items() ^ held.items()}:
+        is_stale = _in_partitions(day, stale)
+        replace_partitions(rows.where(is_stale).hint("rebalance", day), path, day)
+        for emptied in stale - wanted.keys():
+            rows.drop(day).where("false").write.mode("overwrite").parquet((store / f"{day}={emptied}").path)
+
+        stored = _read(rows, path)
+        loaded = _control_totals(stored.where(is_stale), day)
+        if differing := [name for name in stale if loaded.get(name) != wanted.get(name)]:
+            raise ControlTotalError(f"{path} differs from its input on {', '.join(sorted(differing))}")
+    verified[path] = stored, wanted
     return stored
 
 
@@ -67,28 +79,41 @@ def _partition_name(day: str) -> Column:
     return F.coalesce(F.col(day).cast("string"), F.lit(_UNDATED))
 
 
+def _in_partitions(day: str, names: Collection[str]) -> Column:
+    """Whether a row is in one of the partitions. It compares dates, so that Parquet can skip other days' rows."""
+    dates = [F.expr(f"DATE '{name}'") for name in names if name != _UNDATED]
+    return F.col(day).isin(dates) | (F.col(day).isNull() & F.lit(_UNDATED in names))
+
+
 def _control_totals(rows: DataFrame, day: str) -> dict[str, tuple]:
     """Each partition's count, total amount and digest."""
     days = rows.groupBy(day).agg(F.count("*"), F.sum("incentive_amount"), digest_of(rows.columns))
     return {row[0]: row[1:] for row in days.withColumn(day, _partition_name(day)).collect()}
 
 
-def load_stores(inputs: Mapping[str, DataFrame], stores: Tables) -> dict[str, DataFrame]:
+def load_stores(
+    inputs: Mapping[str, DataFrame], stores: Tables, verified: VerifiedStores | None = None
+) -> dict[str, DataFrame]:
     """Load the `dated_inputs` side by side."""
-    loads = {name: partial(load_days, df, stores.path(name), PARTITION_COLUMNS[name]) for name, df in inputs.items()}
-    return side_by_side(stores.spark, loads)
+    load = partial(load_days, verified=verified)
+    loads = {name: partial(load, df, stores.path(name), PARTITION_COLUMNS[name]) for name, df in inputs.items()}
+    with default_settings(stores.spark, {_LISTING_TASKS: str(shuffle_partitions(stores.spark))}):
+        return side_by_side(stores.spark, loads)
 
 
-def update_dated_stores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def update_dated_stores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, verified: VerifiedStores | None = None
+) -> DataFrame:
     """Bring the daily partitions of ledger, lake and reporting up to date, and return each stored day's totals.
 
     The output folder can then be read as an input. Name it before the original one, which has the other tables.
+    `verified` is that of `load_days`.
     """
     stores = Tables(spark, output_dir or scratch_path(spark, "stores"))
     ids, amount = F.count_distinct("transaction_id"), F.sum("incentive_amount")
     figures = named(row_count=F.count("*"), distinct_ids=ids, total_amount=amount)
     totals = {
         name: rows.groupBy(*named(partition_date=PARTITION_COLUMNS[name])).agg(*figures)
-        for name, rows in load_stores(dated_inputs(Tables(spark, data_dir)), stores).items()
+        for name, rows in load_stores(dated_inputs(Tables(spark, data_dir)), stores, verified).items()
     }
     return stack_labelled("table_name", totals)

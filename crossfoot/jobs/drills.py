@@ -64,10 +64,12 @@ def dated_store_load(
     """Store the days before today in partitions, and then load everything; the stores must equal their inputs."""
     as_of = as_of or now()
     folder, inputs = output_dir or scratch_path(spark, "drill"), dated_inputs(Tables(spark, data_dir))
-    stores = Tables(spark, folder)
+    stores, verified = Tables(spark, folder), {}
     new = [name for name in inputs if not Location(spark, stores.path(name)).exists()]
-    load_stores({name: inputs[name].where(F.col(PARTITION_COLUMNS[name]) < as_of.date()) for name in new}, stores)
-    return update_dated_stores(spark, data_dir, folder)
+    load_stores(
+        {name: inputs[name].where(F.col(PARTITION_COLUMNS[name]) < as_of.date()) for name in new}, stores, verified
+    )
+    return update_dated_stores(spark, data_dir, folder, verified)
 
 
 def lake_version_history(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:

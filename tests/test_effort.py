@@ -11,16 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.catalog import plain_sql, runnables
+from crossfoot.jobs.dated_store import load_stores
+from crossfoot.jobs.drills import dated_store_load
 from crossfoot.jobs.extract import roll_extract_forward
 from crossfoot.jobs.repair import repair_day
 from crossfoot.primitives.joins import lookup
 from crossfoot.primitives.sieve import possibly_matching
+from crossfoot.session import default_settings
 from crossfoot.sources.files import Location
 from crossfoot.sources.scratch import materialize, scratch_scope
 from crossfoot.sources.tables import LAKE, LEDGER, LEDGER_PARTITION, Tables
 from crossfoot.sources.versioned import VersionedTable, month_partition
 from tests.checking import NOTHING_IS_SMALL, assert_same, rows, run_sql, settings
-from tests.made_up import AS_OF, frame, write_tables
+from tests.made_up import AS_OF, deliver, frame, write_tables
 
 HISTORY = 40_000
 
@@ -34,7 +37,7 @@ def claims(date_column: str, count: int = HISTORY, **more: object) -> list[dict]
 
 @pytest.fixture
 def effort(spark, tmp_path) -> Callable[[Callable], tuple[object, Counter]]:
-    """Run something with an event log of its own, and count the rows that its tasks `read` and `shuffled`."""
+    """Run something with an event log of its own, and count its `tasks` and the rows they `read` and `shuffled`."""
 
     def measure(action: Callable) -> tuple[object, Counter]:
         context, folder = spark.sparkContext._jsc.sc(), tmp_path / "events"
@@ -55,6 +58,7 @@ def effort(spark, tmp_path) -> Callable[[Callable], tuple[object, Counter]]:
         counts = Counter()
         for line in (folder / "effort").read_text().splitlines():
             if metrics := json.loads(line).get("Task Metrics"):
+                counts["tasks"] += 1
                 counts["read"] += metrics["Input Metrics"]["Records Read"]
                 counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         return result, counts
@@ -116,6 +120,24 @@ def test_a_refresh_reads_again_only_the_partitions_of_changed_months(spark, tmp_
     assert HISTORY < counts["read"] < 1.2 * HISTORY
 
 
+def test_a_second_load_reads_neither_the_verified_store_nor_the_files_of_unchanged_days_again(spark, tmp_path, effort):
+    lake = claims("load_date")
+    deliver(tmp_path / "in", lake=lake[400:])
+    data_dir = deliver(tmp_path / "in", lake=lake[:400])
+    result, counts = effort(lambda: dated_store_load(spark, data_dir).toArrow())
+    assert_same(result, run_sql(data_dir, plain_sql(dated_store_load)))
+    # Each load totals its input, the first writes and verifies the history, and the figures are read from the store.
+    assert counts["read"] < 5.1 * HISTORY
+
+
+def test_listing_a_store_takes_fewer_tasks_than_it_has_days(spark, tmp_path, effort):
+    days = [{"load_date": AS_OF.date() - timedelta(days=back)} for back in range(60)]
+    inputs, stores = {LAKE: frame(spark, "lake", days).coalesce(1)}, Tables(spark, str(tmp_path / "stores"))
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        _, counts = effort(lambda: load_stores(inputs, stores))
+    assert counts["tasks"] < len(days)
+
+
 def test_the_sieve_passes_every_wanted_key_and_few_others(spark):
     history = spark.range(300_000).union(spark.sql("SELECT NULL"))
     wanted = history.where("id % 100 = 0 OR id IS NULL").select(F.col("id").cast("int"))

@@ -219,6 +219,23 @@ def test_a_dated_store_rewrites_only_changed_days_and_survives_a_stop(spark, tmp
     assert load(*later, "2024-01-01") == {"2024-01-01"}
 
 
+def test_loads_that_share_their_totals_keep_odd_rows_and_measure_again_after_a_stop(spark, tmp_path):
+    def load(*days: str | None) -> None:
+        lake = frame(spark, "lake", [{"load_date": day} for day in days])
+        assert_same(dated_store.load_days(lake, str(tmp_path), "load_date", verified), lake)
+
+    verified, odd_days = {}, ("0001-01-01", "9999-12-31", "9999-12-31", None)
+    load(*odd_days)
+    load(*odd_days, None)
+    with stopping(dated_store, "replace_partitions", afterwards=True), pytest.raises(Stopped):
+        load(*odd_days)
+    load(*odd_days, None)
+    written = files(tmp_path)
+    load(*odd_days, None)
+    assert files(tmp_path) == written
+    load()
+
+
 def test_a_load_that_loses_rows_fails(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(dated_store, "replace_partitions", lambda *_: None)
     with pytest.raises(dated_store.ControlTotalError, match="2024-01-01"):
