@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,14 @@ from crossfoot.functions.dates import since
 from crossfoot.functions.digests import digest_of
 from crossfoot.operators import extract
 from crossfoot.policy import DASHBOARD_YEARS
-from crossfoot.primitives.joins import lookup
+from crossfoot.primitives.joins import equijoin
 from crossfoot.primitives.rows import sort_rows
 from crossfoot.sources.files import join_path
 from crossfoot.sources.history import DayRange
 from crossfoot.sources.reports import write_report
 from crossfoot.sources.scratch import scratch_path, staged
 from crossfoot.sources.tables import LEDGER_PARTITION, Tables
-from crossfoot.sources.versioned import VersionedTable, month_partition
+from crossfoot.sources.versioned import VersionedTable, month_label, month_partition
 
 
 def bi_extract(
@@ -48,27 +48,37 @@ def refresh_extract(
     Each month is stored with a digest of its claims and of the partners and programs that they name, and is built
     again only if that differs. This catches claims that arrive weeks late and edits to old ones, which a comparison
     of dates would miss. If the ledger has its partition column, only those months' partitions are read again.
+    The pass that takes the digests also gives the monthly figures and the hot partners.
     """
     month = month_partition("transaction_date")
     facts = ledger.where(since("transaction_date", as_of, years=DASHBOARD_YEARS))
-    current = _month_digests(facts.drop(LEDGER_PARTITION), partners, programs)
+    tallies = _digested_tallies(facts.drop(LEDGER_PARTITION), partners, as_of)
+    current = _month_digests(tallies.monthly, programs)
     changed = {int(label) for label, _ in current.items() ^ store.notes.items()}
     if changed or not store.version:
         day = LEDGER_PARTITION if LEDGER_PARTITION in facts.columns else "transaction_date"
         affected = facts.where(any_of([F.lit(False), *(DayRange.of_month(label).contains(day) for label in changed)]))
-        store.commit(extract.bi_extract(affected, partners, programs, as_of), month, replacing=changed, notes=current)
+        rows = extract.bi_extract(affected, partners, programs, as_of, tallies=tallies)
+        store.commit(rows, month, replacing=changed, notes=current)
     return changed
 
 
-def _month_digests(facts: DataFrame, partners: DataFrame, programs: DataFrame) -> dict[str, str]:
-    shown = {"partner_id": extract.partner_dimension(partners), "program_code": extract.program_dimension(programs)}
-    cells = facts.groupBy(month_partition("transaction_date").alias("month"), *shown)
-    described = cells = staged(cells.agg(digest_of(facts.columns).alias("claims")))
-    for key, table in shown.items():
-        records = table.groupBy(key).agg(digest_of(table.columns).alias(f"{key}_records"))
-        described = lookup(described, staged(records), key, keys_like=cells)
-    months = described.groupBy("month").agg(digest_of(described.columns))
-    return {str(month): digest for month, digest in months.collect()}
+def _digested_tallies(facts: DataFrame, partners: DataFrame, as_of: datetime) -> extract.FactTallies:
+    """The facts' tallies, each row with a `digest` of its claims and of the partner records that they name."""
+    cells = extract.fact_cells(extract.date_dimensions(facts, as_of), claims=F.xxhash64(digest_of(facts.columns)))
+    described = _with_records(cells, extract.partner_dimension(partners), "partner_id")
+    return extract.fact_tallies(described, digest=digest_of(["claims", "records"]))
+
+
+def _month_digests(monthly: DataFrame, programs: DataFrame) -> dict[str, str]:
+    described = _with_records(monthly, extract.program_dimension(programs), "program_code")
+    months = described.groupBy("txn_year", "txn_month").agg(digest_of(["digest", "records"]))
+    return {str(month_label(date(year, month, 1))): digest for year, month, digest in months.collect()}
+
+
+def _with_records(totals: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add a digest of each key's `records`. No key is hot, as the totals hold it at most once per program and month."""
+    return equijoin(totals, staged(table.groupBy(key).agg(*named(records=digest_of(table.columns)))), key)
 
 
 def rolling_extract(spark: SparkSession, output_dir: str) -> VersionedTable:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ _CALENDAR = ("txn_year", "txn_month", "txn_month_name", "txn_quarter", "week_sta
 _PARTNER = ("partner_id", "partner_name", "partner_tier", "region", "country", "partner_type")
 _PROGRAM = ("program_code", "program_name", "program_type", "program_budget")
 _MONTHLY = {
-    "monthly_txn_count": "transaction_count",
+    "monthly_txn_count": ROWS,
     "monthly_total_incentive": "total_incentive",
     "monthly_active_partners": "active_partners",
     "monthly_error_count": "error_count",
@@ -116,6 +117,36 @@ def budget_utilization(monthly: DataFrame, programs: DataFrame) -> DataFrame:
     )
 
 
+class FactTallies(NamedTuple):
+    """What the extract needs from a first pass: the figures per program and month, and the facts per partner."""
+
+    monthly: DataFrame
+    by_partner: DataFrame
+
+
+def fact_cells(facts: DataFrame, **further: Column) -> DataFrame:
+    """The facts' count, amount and errors per program, month and partner, with any further aggregates."""
+    measures = {ROWS: F.count("*"), "amount": F.sum("incentive_amount"), "errors": F.count_if(has_status("ERROR"))}
+    return facts.groupBy(*_PROGRAM_MONTH, "partner_id").agg(*named(**measures, **further))
+
+
+def _cell_totals() -> list[Column]:
+    figures = named(
+        total_incentive=money(F.sum("amount")), active_partners=F.count("partner_id"), error_count=F.sum("errors")
+    )
+    return [F.sum(ROWS).alias(ROWS), *figures]
+
+
+def fact_tallies(cells: DataFrame, **further: Column) -> FactTallies:
+    """Sum up `fact_cells` both ways in one pass, with any further aggregates."""
+    both_ways = cells.groupingSets([_PROGRAM_MONTH, ["partner_id"]], *_PROGRAM_MONTH, "partner_id")
+    totals = staged(both_ways.agg(*_cell_totals(), *named(is_monthly=F.grouping("partner_id") == 1, **further)))
+    return FactTallies(
+        monthly=totals.where("is_monthly").drop("is_monthly", "partner_id"),
+        by_partner=totals.where("NOT is_monthly").select("partner_id", ROWS),
+    )
+
+
 def bi_extract(
     ledger: DataFrame,
     partners: DataFrame,
@@ -123,23 +154,22 @@ def bi_extract(
     as_of: datetime,
     years: int = DASHBOARD_YEARS,
     ordered: bool = False,
+    tallies: FactTallies | None = None,
 ) -> DataFrame:
     """One flat row per fact with its dimensions, tier and month's figures, which must not be summed over rows.
 
     Everything that depends only on program and month is put together first, so the facts meet it in a
-    single join. `ordered` sorts the latest first, at the price of shuffling the whole extract.
+    single join. `ordered` sorts the latest first, at the price of shuffling the whole extract. If the facts'
+    `tallies` are at hand, they save a pass over the ledger; they may cover further months.
     """
     facts = settlement_tiers(date_dimensions(ledger, as_of, years))
-    # The first pass gives the monthly figures, and also tells the second which keys are hot.
-    measures = {ROWS: F.count("*"), "amount": F.sum("incentive_amount"), "errors": F.count_if(has_status("ERROR"))}
-    cells = staged(facts.groupBy(*_PROGRAM_MONTH, "partner_id").agg(*named(**measures)))
-    monthly = cells.groupBy(*_PROGRAM_MONTH).agg(
-        *named(transaction_count=F.sum(ROWS), total_incentive=money(F.sum("amount"))),
-        *named(active_partners=F.count("partner_id"), error_count=F.sum("errors")),
-    )
-    months = _against_budget(monthly, programs).select(
+    if tallies is None:
+        # The first pass gives the monthly figures, and also tells the second which keys are hot.
+        cells = staged(fact_cells(facts))
+        tallies = FactTallies(monthly=cells.groupBy(*_PROGRAM_MONTH).agg(*_cell_totals()), by_partner=cells)
+    months = _against_budget(tallies.monthly, programs).select(
         "txn_year", "txn_month", *_PROGRAM, *named(**_MONTHLY), "budget_utilization_pct"
     )
-    with_partner = lookup(facts, partner_dimension(partners), "partner_id", keys_like=cells)
-    extract = lookup(with_partner, staged(months), _PROGRAM_MONTH, keys_like=cells).select(*EXTRACT_COLUMNS)
+    with_partner = lookup(facts, partner_dimension(partners), "partner_id", keys_like=tallies.by_partner)
+    extract = lookup(with_partner, staged(months), _PROGRAM_MONTH, keys_like=tallies.monthly).select(*EXTRACT_COLUMNS)
     return sort_rows(extract, F.desc("transaction_date")) if ordered else extract

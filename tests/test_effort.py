@@ -99,6 +99,7 @@ def test_a_repair_shuffles_only_the_months_that_it_changes(spark, tmp_path, effo
         ("support_report", {"ledger": claims("transaction_date")}, 3),
         ("support_report", {"cases": [{"case_id": number, "priority": "P1"} for number in range(HISTORY)]}, 1),
         ("bi_extract", {"ledger": claims("transaction_date"), "partners": [{"partner_id": "P", "active_flag": 1}]}, 2),
+        ("roll_extract_forward", {"ledger": claims("transaction_date")}, 2),
     ],
 )
 def test_a_report_scans_its_table_only_so_often(spark, tmp_path, effort, name, tables, scans):

@@ -172,6 +172,28 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, odd_dir, tmp_pat
     assert len(refresh(ledger, partners.withColumn("region", F.upper("region")), programs, AS_OF)) == 26
 
 
+def test_a_refresh_notices_edits_among_null_keys_and_copies_when_nothing_is_small(spark, tmp_path):
+    def refresh() -> set[int]:
+        store = VersionedTable(spark, str(tmp_path / "store"))
+        data_dir = write_tables(tmp_path / f"in{store.version}", ledger=ledger, partners=partners, programs=programs)
+        tables = Tables(spark, data_dir)
+        with settings(spark, NOTHING_IS_SMALL):
+            changed = extract.refresh_extract(store, tables.ledger, tables.partners, tables.programs, AS_OF)
+        assert_same(store.read(), expected(data_dir, "bi_extract"))
+        return changed
+
+    keys = [(None, None), (None, "A"), ("P", None), ("P", "A"), ("P", "A"), ("", "A")]
+    ledger = [{"transaction_date": "2023-05-02", "partner_id": one, "program_code": other} for one, other in keys]
+    ledger += [{"transaction_date": "2023-06-02", "program_code": "B", "incentive_amount": 3, "status": "ERROR"}, {}]
+    partners = [{"partner_id": partner, "active_flag": 1} for partner in ("P", "P", None)]
+    programs = [{"program_code": program, "budget_amount": 9} for program in ("A", "B", None)]
+    assert refresh() == {202305, 202306}
+    ledger[0]["transaction_id"] = "T"
+    assert refresh() == {202305}
+    programs += programs[1:]
+    assert refresh() == {202306}
+
+
 def test_a_repair_stopped_midway_and_repeated_loses_and_doubles_nothing(spark, odd_dir, tmp_path):
     def run():
         return repair.reporting_repair_merge(spark, odd_dir, str(tmp_path))
