daily_support_run: pick pending claims and count duplicate keys once

Symptom: The daily run scanned the ledger twelve times and ran the final count over all booking keys twice.
Evidence: On 0.13 GB three full scans each kept only the same 174,400 pending claims, and sorting the duplicates read their 54 MB shuffle a second time just to sample it.
Fix: The investigation stores the recent pending claims once for the reports that need them, and the duplicates are gathered before they are sorted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1362 -> 1094 s, shuffle 2.48 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 5.09 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 3942 -> 3009 s, shuffle 15.07 -> 15.12 GB, spill 0.00 -> 0.00 GB, read 34.96 -> 30.66 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1203 -> 1077 s, shuffle 2.40 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 5.01 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from crossfoot.clock import now
 from crossfoot.functions.columns import named
+from crossfoot.functions.rules import has_status
 from crossfoot.operators.eligibility import eligibility_check
 from crossfoot.operators.loads import load_delay_trace
 from crossfoot.operators.settlement import settlement_lag_breaches, settlement_lag_by_program
 from crossfoot.policy import LOOKBACK_MONTHS, STANDING_RULES, DailyRules
 from crossfoot.primitives.rows import stack_labelled
 from crossfoot.sources.reports import write_reports
-from crossfoot.sources.scratch import scratch_path
+from crossfoot.sources.scratch import scratch_path, staged
 from crossfoot.sources.tables import Tables
 
 
@@ -29,14 +30,16 @@ def root_cause_investigation(
     """Find late settlements, rate them by program, check eligibility and trace load delays.
 
     Writes the four reports and returns, from what was written, each one's counts and worst gap or delay.
+    Two of them look only at the pending claims, so those are picked out of the ledger once.
     """
     as_of = as_of or now()
     tables = Tables(spark, data_dir)
     ledger = tables.ledger_since(as_of, months=LOOKBACK_MONTHS)
+    pending = staged(ledger.where(has_status("PENDING")))
     reports = {
-        "settlement_lag_breaches": settlement_lag_breaches(ledger, as_of, threshold_days=rules.threshold_days),
+        "settlement_lag_breaches": settlement_lag_breaches(pending, as_of, threshold_days=rules.threshold_days),
         "settlement_lag_by_program": settlement_lag_by_program(ledger, as_of, rules.threshold_days),
-        "eligibility_check": eligibility_check(ledger, tables.partners, as_of),
+        "eligibility_check": eligibility_check(pending, tables.partners, as_of),
         "load_delay_trace": load_delay_trace(tables.load_log, as_of),
     }
     breaches, programs, labels, loads = write_reports(reports, output_dir or scratch_path(spark, "root_cause")).values()

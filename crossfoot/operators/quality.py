@@ -13,7 +13,7 @@ from crossfoot.functions.dates import day_of, midnight, since
 from crossfoot.functions.numbers import or_zero, percentage
 from crossfoot.policy import BOOKING_KEY, CRITICAL_FIELDS, KNOWN_STATUSES, RECENT_DAYS
 from crossfoot.primitives.joins import flag_matches, lookup, with_totals
-from crossfoot.primitives.rows import sort_rows
+from crossfoot.primitives.rows import sort_findings
 
 
 def null_check(
@@ -41,7 +41,7 @@ def repeated_keys(df: DataFrame, keys: Sequence[str] = BOOKING_KEY) -> DataFrame
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str] = BOOKING_KEY) -> DataFrame:
     """The report of repeated keys over the whole history, most repeated first."""
-    return sort_rows(repeated_keys(df, keys), F.desc("duplicate_count"))
+    return sort_findings(repeated_keys(df, keys), F.desc("duplicate_count"))
 
 
 def orphan_records(

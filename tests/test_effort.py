@@ -37,7 +37,7 @@ def claims(date_column: str, count: int = HISTORY, **more: object) -> list[dict]
 
 @pytest.fixture
 def effort(spark, tmp_path) -> Callable[[Callable], tuple[object, Counter]]:
-    """Run something with an event log of its own, and count its `tasks` and the rows they `read` and `shuffled`."""
+    """Run something with an event log of its own, counting `tasks` and rows `read`, `shuffled` and `fetched`."""
 
     def measure(action: Callable) -> tuple[object, Counter]:
         context, folder = spark.sparkContext._jsc.sc(), tmp_path / "events"
@@ -61,6 +61,7 @@ def effort(spark, tmp_path) -> Callable[[Callable], tuple[object, Counter]]:
                 counts["tasks"] += 1
                 counts["read"] += metrics["Input Metrics"]["Records Read"]
                 counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                counts["fetched"] += metrics["Shuffle Read Metrics"]["Total Records Read"]
         return result, counts
 
     return measure
@@ -99,6 +100,7 @@ def test_a_repair_shuffles_only_the_months_that_it_changes(spark, tmp_path, effo
         ("support_report", {"ledger": claims("transaction_date")}, 3),
         ("support_report", {"cases": [{"case_id": number, "priority": "P1"} for number in range(HISTORY)]}, 1),
         ("bi_extract", {"ledger": claims("transaction_date"), "partners": [{"partner_id": "P", "active_flag": 1}]}, 2),
+        ("root_cause_investigation", {"ledger": claims("transaction_date") + LATE}, 2),
         ("roll_extract_forward", {"ledger": claims("transaction_date")}, 2),
     ],
 )
@@ -108,6 +110,14 @@ def test_a_report_scans_its_table_only_so_often(spark, tmp_path, effort, name, t
     assert counts["read"] // HISTORY == scans
 
 
+def test_sorting_the_duplicate_keys_does_not_count_all_keys_again(spark, tmp_path, effort):
+    ledger = claims("transaction_date")
+    data_dir = write_tables(tmp_path / "in", ledger=[*ledger, ledger[0], {}, {}, {}])
+    result, counts = effort(lambda: runnables()["duplicate_keys"](spark, data_dir).toArrow())
+    assert rows(result, "transaction_id", "duplicate_count") == [(None, 3), ("0", 2)]
+    assert counts["fetched"] < 1.1 * HISTORY
+
+
 def test_a_refresh_reads_again_only_the_partitions_of_changed_months(spark, tmp_path, effort):
     def book(records: list[dict]) -> None:
         dated = frame(spark, "ledger", records).withColumn(LEDGER_PARTITION, F.col("transaction_date").cast("date"))

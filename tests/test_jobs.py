@@ -21,6 +21,7 @@ from crossfoot.jobs import (
     quality,
     reconciliation,
     repair,
+    root_cause,
     rule_suite,
     support,
     version_history,
@@ -85,6 +86,13 @@ def test_a_daily_run_on_empty_tables_still_accounts_for_every_output(spark, empt
     assert len(counts) == 16 and +Counter(counts) == {"null_check": 1, "support_report": 11}
 
 
+def test_the_reports_on_pending_claims_keep_nulls_and_copies_when_nothing_is_small(spark, odd_dir, tmp_path):
+    with settings(spark, NOTHING_IS_SMALL):
+        root_cause.root_cause_investigation(spark, odd_dir, str(tmp_path))
+    for name in ("settlement_lag_breaches", "eligibility_check"):
+        assert_same(spark.read.parquet(str(tmp_path / name)), expected(odd_dir, name))
+
+
 def test_the_audit_log_keeps_every_run_and_one_attempt_of_each(spark, odd_dir, tmp_path):
     log = tmp_path / "recon_audit_log"
     reconciliation.daily_reconciliation(spark, odd_dir, str(tmp_path))
